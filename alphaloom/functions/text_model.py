@@ -1,0 +1,53 @@
+"""A pretrained sequence classifier exported to ONNX, run inside Spark tasks.
+
+The model folder must hold ``model.onnx``, ``tokenizer.json`` and
+``config.json`` (with ``id2label``), e.g. a financial-news sentiment model
+exported with its tokenizer.  It must sit on storage every executor can read.
+onnxruntime and tokenizers are imported lazily, on the executors.
+"""
+
+from __future__ import annotations
+
+import json
+import os
+from typing import Sequence
+
+MODEL_DIR_CONF = "alphaloom.sentiment.model_dir"
+
+
+class OnnxTextClassifier:
+    """Callable: list of texts -> list of raw labels (argmax of the logits)."""
+
+    def __init__(self, model_dir: str, max_length: int = 512):
+        import numpy as np
+        import onnxruntime as ort
+        from tokenizers import Tokenizer
+
+        self._np = np
+        self.tokenizer = Tokenizer.from_file(os.path.join(model_dir, "tokenizer.json"))
+        self.tokenizer.enable_truncation(max_length=max_length)
+        self.tokenizer.enable_padding()
+        self.session = ort.InferenceSession(os.path.join(model_dir, "model.onnx"))
+        with open(os.path.join(model_dir, "config.json"), encoding="utf-8") as fh:
+            id2label = json.load(fh)["id2label"]
+        self.labels = {int(k): v for k, v in id2label.items()}
+        self.inputs = {i.name for i in self.session.get_inputs()}
+
+    def __call__(self, texts: Sequence[str]) -> list[str | None]:
+        if not texts:
+            return []
+        np = self._np
+        enc = self.tokenizer.encode_batch(list(texts))
+        feed = {
+            "input_ids": np.array([e.ids for e in enc], dtype=np.int64),
+            "attention_mask": np.array([e.attention_mask for e in enc], dtype=np.int64),
+        }
+        if "token_type_ids" in self.inputs:
+            feed["token_type_ids"] = np.array([e.type_ids for e in enc], dtype=np.int64)
+        logits = self.session.run(None, {k: v for k, v in feed.items() if k in self.inputs})[0]
+        return [self.labels.get(int(i)) for i in logits.argmax(axis=1)]
+
+
+def onnx_classifier_factory(model_dir: str):
+    """Factory for ``classify_sentiment``: builds the classifier once per task."""
+    return lambda: OnnxTextClassifier(model_dir)
