@@ -93,3 +93,50 @@ def scope_filter(bars: DataFrame, tickers: DataFrame | list[str] | None, start=N
         return out.join(tickers.select("ticker").where(F.col("ticker").isNotNull()).distinct(),
                         "ticker", "left_semi")
     return out.where(F.col("ticker").isin(list(tickers)))
+
+
+# Reference SQL (DuckDB), used by tests to check the operators above.  NaN is
+# turned into NULL first, as the operators do.
+RAW_BARS_CTE = """
+raw_bars AS (
+  SELECT seq, ticker, date,
+         CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
+         CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
+         CASE WHEN isnan(low) THEN NULL ELSE low END AS low,
+         CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
+         CASE WHEN isnan(volume) THEN NULL ELSE volume END AS volume
+  FROM bar_history)"""
+
+FIRST_BARS_CTE = RAW_BARS_CTE + """,
+first_bars AS (
+  SELECT * FROM raw_bars
+  QUALIFY row_number() OVER (PARTITION BY ticker, date ORDER BY seq) = 1)"""
+
+VALID_BAR_PREDICATE = """open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL
+  AND volume IS NOT NULL AND close > 0 AND volume >= 0"""
+
+CLEAN_BARS_CTE = FIRST_BARS_CTE + f""",
+clean_bars AS (
+  SELECT ticker, date, open, high, low, close, volume FROM first_bars WHERE {VALID_BAR_PREDICATE})"""
+
+DEDUP_BARS_SQL = f"WITH {FIRST_BARS_CTE} SELECT seq, ticker, date, open, high, low, close, volume FROM first_bars"
+
+FILTER_VALID_BARS_SQL = (f"WITH {RAW_BARS_CTE} SELECT seq, ticker, date, open, high, low, close, volume "
+                         f"FROM raw_bars WHERE {VALID_BAR_PREDICATE}")
+
+CLEAN_MARKET_BARS_SQL = f"WITH {CLEAN_BARS_CTE} SELECT * FROM clean_bars"
+
+QUARANTINE_BAD_BARS_SQL = f"""WITH {RAW_BARS_CTE},
+ranked AS (SELECT *, row_number() OVER (PARTITION BY ticker, date ORDER BY seq) AS rn FROM raw_bars)
+SELECT seq, ticker, date,
+  CASE WHEN rn > 1 THEN 'duplicate'
+       WHEN open IS NULL OR high IS NULL OR low IS NULL OR close IS NULL OR volume IS NULL THEN 'missing_value'
+       WHEN close <= 0 THEN 'nonpositive_close'
+       ELSE 'negative_volume' END AS reason
+FROM ranked
+WHERE rn > 1 OR NOT ({VALID_BAR_PREDICATE})"""
+
+SCOPE_FILTER_SQL = f"""WITH {CLEAN_BARS_CTE}
+SELECT * FROM clean_bars
+WHERE ticker IN (SELECT ticker FROM tickers WHERE sector = 'Technology')
+  AND date BETWEEN DATE '2020-01-01' AND DATE '2022-12-31'"""

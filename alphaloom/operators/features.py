@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT_PARAMS, StrategyParams
 from ..functions.windows import rolling, series_window
 from ..sources.schemas import BAR_VALUE_COLUMNS
+from .cleaning import CLEAN_BARS_CTE
 
 PANEL_FEATURES = ["ret_1d", "logret_1d", "fwd_ret_5d", "dollar_volume", "adv_shares_20d",
                   "adv_dollars_20d", "vol_21d", "hl_range"]
@@ -63,3 +64,44 @@ def build_feature_store(panel: DataFrame, daily: DataFrame) -> DataFrame:
         "sent_sum": F.coalesce(F.col("sent_sum"), F.lit(0.0)),
         "sent_count": F.coalesce(F.col("sent_count"), F.lit(0).cast("long")),
     })
+
+
+# Reference SQL (DuckDB) for the features above, built on the clean bar CTE.
+BAR_FEATURES_CTE = CLEAN_BARS_CTE + """,
+bar_step AS (
+  SELECT *,
+    close / lag(close) OVER w - 1 AS ret_1d,
+    ln(close) - lag(ln(close)) OVER w AS logret_1d,
+    lead(close, 5) OVER w / close - 1 AS fwd_ret_5d,
+    close * volume AS dollar_volume,
+    CASE WHEN count(volume) OVER w20 = 20 THEN avg(volume) OVER w20 END AS adv_shares_20d,
+    CASE WHEN count(close * volume) OVER w20 = 20 THEN avg(close * volume) OVER w20 END AS adv_dollars_20d,
+    (high - low) / (close + 1e-12) AS hl_range,
+    row_number() OVER w AS row_no
+  FROM clean_bars
+  WINDOW w AS (PARTITION BY ticker ORDER BY date),
+         w20 AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)),
+bar_features AS (
+  SELECT *,
+    CASE WHEN count(ret_1d) OVER w21 = 21 THEN stddev_samp(ret_1d) OVER w21 END AS vol_21d
+  FROM bar_step
+  WINDOW w21 AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN 20 PRECEDING AND CURRENT ROW)),
+returns_panel AS (
+  SELECT ticker, date, open, high, low, close, volume, ret_1d, logret_1d, fwd_ret_5d, dollar_volume,
+         adv_shares_20d, adv_dollars_20d, vol_21d, hl_range
+  FROM bar_features WHERE row_no > 1)"""
+RETURNS_PANEL_SQL = f"WITH {BAR_FEATURES_CTE} SELECT * FROM returns_panel"
+SIMPLE_RETURNS_SQL = f"WITH {BAR_FEATURES_CTE} SELECT ticker, date, close, ret_1d FROM bar_features"
+LOG_RETURNS_SQL = f"WITH {BAR_FEATURES_CTE} SELECT ticker, date, logret_1d FROM bar_features"
+FORWARD_RETURNS_SQL = f"WITH {BAR_FEATURES_CTE} SELECT ticker, date, close, fwd_ret_5d FROM bar_features"
+AVERAGE_DAILY_VOLUME_SQL = (f"WITH {BAR_FEATURES_CTE} SELECT ticker, date, dollar_volume, adv_shares_20d, "
+                            f"adv_dollars_20d FROM bar_features")
+ROLLING_VOLATILITY_SQL = f"WITH {BAR_FEATURES_CTE} SELECT ticker, date, ret_1d, vol_21d FROM bar_features"
+HIGH_LOW_RANGE_SQL = f"WITH {BAR_FEATURES_CTE} SELECT ticker, date, hl_range FROM bar_features"
+ROLLING_ZSCORE_SQL = f"""WITH {BAR_FEATURES_CTE}
+SELECT ticker, date,
+  CASE WHEN count(close) OVER w60 = 60 THEN
+    CASE WHEN max(close) OVER w60 = min(close) OVER w60 THEN 0.0::DOUBLE
+         ELSE (close - avg(close) OVER w60) / (stddev_samp(close) OVER w60 + 1e-12) END END AS z_close_60
+FROM clean_bars
+WINDOW w60 AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN 59 PRECEDING AND CURRENT ROW)"""

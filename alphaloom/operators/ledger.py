@@ -85,3 +85,35 @@ def backtest_weekly(targets: DataFrame, params: StrategyParams = DEFAULT_PARAMS)
         "strategy_ret_1d": F.coalesce(F.try_divide(F.col("nav"), F.lag("nav").over(w)) - F.lit(1.0), F.lit(0.0)),
     })
     return out.drop("_pw", "_first", "_g", "_c")
+
+
+# Reference SQL (DuckDB): the account simulated row by row with a recursive CTE,
+# an independent statement of the same recurrence (DuckDB's dayofweek: Friday = 5).
+def _backtest_cte() -> str:
+    from .signals import SIGNALS_CTE
+    new_w = ("(CASE WHEN t.is_reb THEN b.w + least(0.25::DOUBLE, greatest(-0.25::DOUBLE, t.target_weight_raw - b.w)) "
+             "ELSE b.w END)")
+    g = "(1.0::DOUBLE + b.w * t.ret_1d)"
+    c = f"(t.exec_cost_bps / 10000.0::DOUBLE * abs({new_w} - b.w))"
+    w0 = ("(CASE WHEN is_reb THEN least(0.25::DOUBLE, greatest(-0.25::DOUBLE, target_weight_raw)) "
+          "ELSE 0.0::DOUBLE END)")
+    c0 = f"(exec_cost_bps / 10000.0::DOUBLE * abs({w0}))"
+    return f"""{SIGNALS_CTE},
+ledger_rows AS (
+  SELECT ticker, date, ret_1d, target_weight_raw, exec_cost_bps, dayofweek(date) = 5 AS is_reb,
+         row_number() OVER (PARTITION BY ticker ORDER BY date) AS rn
+  FROM sized),
+ledger(ticker, rn, date, w, turnover, nav, trade_cost, strategy_ret_1d) AS (
+  SELECT ticker, rn, date, {w0}, abs({w0}), 100000.0::DOUBLE * (1.0::DOUBLE - {c0}), 100000.0::DOUBLE * {c0},
+         0.0::DOUBLE
+  FROM ledger_rows WHERE rn = 1
+  UNION ALL
+  SELECT t.ticker, t.rn, t.date, {new_w}, abs({new_w} - b.w), b.nav * {g} * (1.0::DOUBLE - {c}),
+         b.nav * {g} * {c}, (b.nav * {g} * (1.0::DOUBLE - {c})) / b.nav - 1.0::DOUBLE
+  FROM ledger b JOIN ledger_rows t ON t.ticker = b.ticker AND t.rn = b.rn + 1)"""
+
+
+BACKTEST_CTE = _backtest_cte()
+BACKTEST_WEEKLY_SQL = ("WITH RECURSIVE " + BACKTEST_CTE +
+                       " SELECT ticker, date, w AS position_weight, turnover, trade_cost, nav, strategy_ret_1d"
+                       " FROM ledger")

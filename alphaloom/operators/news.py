@@ -56,3 +56,32 @@ def news_text(news: DataFrame) -> DataFrame:
     else:
         text = title
     return news.withColumn("text", text)
+
+
+# Reference SQL (DuckDB) for the news operators.
+PARSED_NEWS_CTE = r"""
+parsed_news AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(published_utc, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})')
+         THEN TRY_CAST(published_utc AS TIMESTAMPTZ) END AS published_ts
+  FROM news_raw),
+normalized_news AS (
+  SELECT seq, ticker, id, published_ts AS published_utc, CAST(timezone('UTC', published_ts) AS DATE) AS date,
+         coalesce(title, '') AS title, description, coalesce(article_url, '') AS article_url
+  FROM parsed_news)"""
+
+CLEAN_NEWS_CTE = PARSED_NEWS_CTE + """,
+clean_news AS (
+  SELECT * FROM normalized_news
+  QUALIFY row_number() OVER (PARTITION BY ticker, id ORDER BY seq) = 1)"""
+
+NORMALIZE_NEWS_DATES_SQL = (f"WITH {PARSED_NEWS_CTE} SELECT seq, ticker, id, published_utc, date, title, article_url "
+                            f"FROM normalized_news")
+
+DEDUP_NEWS_SQL = """SELECT seq, ticker, id, published_utc, title FROM news_raw
+QUALIFY row_number() OVER (PARTITION BY ticker, id ORDER BY seq) = 1"""
+
+CLEAN_NEWS_SQL = f"WITH {CLEAN_NEWS_CTE} SELECT * FROM clean_news WHERE date IS NOT NULL"
+
+NEWS_TEXT_SQL = (f"WITH {CLEAN_NEWS_CTE} SELECT seq, title || '. ' || coalesce(description, '') AS text "
+                 f"FROM clean_news WHERE date IS NOT NULL")

@@ -171,3 +171,48 @@ def alpha_forward_correlation(alphas: DataFrame) -> DataFrame:
         _ic("alpha_sentiment", fwd).alias("ic_sentiment"),
         _ic("alpha_combined", fwd).alias("ic_combined"),
         F.count_if(both).alias("n_combined"))
+
+
+# Reference SQL (DuckDB) for the per-ticker figures, on the recursive ledger.
+def _with_ledger(select: str) -> str:
+    from .ledger import BACKTEST_CTE
+    return "WITH RECURSIVE " + BACKTEST_CTE + ", " + select
+
+
+PERFORMANCE_METRICS_SQL = _with_ledger("""
+dd AS (SELECT *, nav / max(nav) OVER (PARTITION BY ticker ORDER BY date
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - 1 AS drawdown FROM ledger),
+agg AS (SELECT ticker, arg_min(nav, date) AS first_nav, arg_max(nav, date) AS final_nav, count(*) AS n,
+               stddev_samp(strategy_ret_1d) AS sd, avg(strategy_ret_1d) AS mean_r,
+               count(*) FILTER (WHERE strategy_ret_1d > 0) AS wins, avg(turnover) AS avg_turnover,
+               sum(trade_cost) AS total_cost, min(drawdown) AS max_drawdown
+        FROM dd GROUP BY ticker)
+SELECT ticker, final_nav / first_nav - 1 AS total_return,
+       pow(final_nav / first_nav, 252.0 / n) - 1 AS annual_return,
+       sd * sqrt(252) AS annual_vol,
+       CASE WHEN sd < 1e-12 THEN 0.0 ELSE sqrt(252) * mean_r / sd END AS sharpe,
+       max_drawdown, avg_turnover, total_cost, final_nav, wins / n AS win_rate, mean_r AS avg_daily_return
+FROM agg""")
+
+MONTHLY_STRATEGY_RETURNS_SQL = _with_ledger("""
+m AS (SELECT ticker, date_trunc('month', date)::DATE AS month, date, nav, strategy_ret_1d FROM ledger)
+SELECT ticker, month, count(*) AS n_rows, product(1 + strategy_ret_1d) - 1 AS month_return,
+       arg_max(nav, date) AS end_nav
+FROM m GROUP BY ticker, month""")
+
+PANEL_DAILY_RETURNS_SQL = _with_ledger("""
+d AS (SELECT date, count(*) AS n_tickers, avg(strategy_ret_1d) AS mean_ret, sum(nav) AS total_nav,
+             sum(trade_cost) AS total_cost FROM ledger GROUP BY date)
+SELECT * FROM d""")
+
+TEAR_SHEET_SERIES_SQL = _with_ledger("""
+s AS (SELECT ticker, date, nav,
+        nav / max(nav) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - 1
+          AS drawdown,
+        w AS position_weight,
+        CASE WHEN count(strategy_ret_1d) OVER w63 = 63 THEN
+          avg(strategy_ret_1d) OVER w63 / (stddev_samp(strategy_ret_1d) OVER w63 + 1e-12) * sqrt(252) END
+          AS rolling_sharpe
+      FROM ledger
+      WINDOW w63 AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN 62 PRECEDING AND CURRENT ROW))
+SELECT * FROM s""")

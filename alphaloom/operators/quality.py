@@ -143,3 +143,65 @@ def regime_changes(regimes: DataFrame) -> DataFrame:
     return (regimes.withColumn("from_regime", prev)
             .where(F.col("from_regime").isNotNull() & (F.col("from_regime") != F.col("regime")))
             .select("ticker", "date", "from_regime", F.col("regime").alias("to_regime"), "v"))
+
+
+# Reference SQL (DuckDB) for the bar and news quality reports.
+def _quality_sql() -> dict[str, str]:
+    from .cleaning import RAW_BARS_CTE, VALID_BAR_PREDICATE
+    from .news import PARSED_NEWS_CTE
+    bars = f"""WITH {RAW_BARS_CTE},
+ranked AS (SELECT *, row_number() OVER (PARTITION BY ticker, date ORDER BY seq) AS rn FROM raw_bars),
+flagged AS (SELECT *,
+  CASE WHEN rn > 1 THEN 'duplicate'
+       WHEN open IS NULL OR high IS NULL OR low IS NULL OR close IS NULL OR volume IS NULL THEN 'missing_value'
+       WHEN close <= 0 THEN 'nonpositive_close'
+       WHEN volume < 0 THEN 'negative_volume' END AS reason
+  FROM ranked)
+SELECT ticker, count(*) AS raw_rows,
+  count(*) FILTER (WHERE reason = 'duplicate') AS duplicate_rows,
+  count(*) FILTER (WHERE reason = 'missing_value') AS missing_value_rows,
+  count(*) FILTER (WHERE reason = 'nonpositive_close') AS nonpositive_close_rows,
+  count(*) FILTER (WHERE reason = 'negative_volume') AS negative_volume_rows,
+  count(*) FILTER (WHERE reason IS NULL) AS clean_rows,
+  count(*) FILTER (WHERE reason IS NULL AND high < low) AS high_below_low,
+  count(*) FILTER (WHERE reason IS NULL AND dayofweek(date) IN (0, 6)) AS weekend_rows,
+  min(date) FILTER (WHERE reason IS NULL) AS first_date,
+  max(date) FILTER (WHERE reason IS NULL) AS last_date
+FROM flagged GROUP BY ticker"""
+    news = f"""WITH {PARSED_NEWS_CTE},
+ranked AS (SELECT *, row_number() OVER (PARTITION BY ticker, id ORDER BY seq) AS rn FROM parsed_news)
+SELECT ticker, count(*) AS raw_rows,
+  count(*) FILTER (WHERE rn > 1) AS duplicate_rows,
+  count(*) FILTER (WHERE rn = 1 AND published_ts IS NULL) AS undated_rows,
+  count(*) FILTER (WHERE rn = 1 AND published_ts IS NOT NULL) AS clean_rows,
+  count(*) FILTER (WHERE id IS NULL) AS null_id_rows,
+  count(*) FILTER (WHERE rn = 1 AND published_ts IS NOT NULL AND coalesce(title, '') = '') AS empty_title_rows,
+  count(*) FILTER (WHERE rn = 1 AND published_ts IS NOT NULL
+                   AND dayofweek(CAST(timezone('UTC', published_ts) AS DATE)) IN (0, 6)) AS weekend_rows
+FROM ranked GROUP BY ticker"""
+    gaps = f"""WITH {RAW_BARS_CTE},
+first_bars AS (SELECT * FROM raw_bars QUALIFY row_number() OVER (PARTITION BY ticker, date ORDER BY seq) = 1),
+clean_bars AS (SELECT ticker, date FROM first_bars WHERE {VALID_BAR_PREDICATE}),
+market AS (SELECT DISTINCT date FROM clean_bars WHERE dayofweek(date) NOT IN (0, 6)),
+spans AS (SELECT ticker, count(*) AS n_bars, min(date) AS first_date, max(date) AS last_date,
+                 count(*) FILTER (WHERE dayofweek(date) IN (0, 6)) AS weekend_bars FROM clean_bars GROUP BY ticker),
+expected AS (SELECT s.ticker, m.date, c.date IS NULL AS missing
+             FROM spans s JOIN market m ON m.date BETWEEN s.first_date AND s.last_date
+             LEFT JOIN clean_bars c ON c.ticker = s.ticker AND c.date = m.date),
+runs AS (SELECT ticker, missing,
+           row_number() OVER (PARTITION BY ticker ORDER BY date)
+           - row_number() OVER (PARTITION BY ticker, missing ORDER BY date) AS grp FROM expected),
+longest AS (SELECT ticker, max(n) AS longest_gap FROM
+              (SELECT ticker, grp, count(*) AS n FROM runs WHERE missing GROUP BY ticker, grp) GROUP BY ticker),
+counts AS (SELECT ticker, count(*) AS expected_days, count(*) FILTER (WHERE missing) AS missing_days
+           FROM expected GROUP BY ticker)
+SELECT s.ticker, s.n_bars, s.first_date, s.last_date, coalesce(c.expected_days, 0) AS expected_days,
+       coalesce(c.missing_days, 0) AS missing_days, coalesce(l.longest_gap, 0) AS longest_gap, s.weekend_bars
+FROM spans s LEFT JOIN counts c ON s.ticker = c.ticker LEFT JOIN longest l ON s.ticker = l.ticker"""
+    return {"bar_quality_report": bars, "news_quality_report": news, "bar_gap_report": gaps}
+
+
+QUALITY_SQL = _quality_sql()
+BAR_QUALITY_REPORT_SQL = QUALITY_SQL["bar_quality_report"]
+NEWS_QUALITY_REPORT_SQL = QUALITY_SQL["news_quality_report"]
+BAR_GAP_REPORT_SQL = QUALITY_SQL["bar_gap_report"]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.columns import label_score, normalized_label
-from .news import news_text
+from .news import CLEAN_NEWS_CTE, news_text
 
 SCORED_COLUMNS = ["seq", "ticker", "id", "date", "sentiment_label", "sentiment_score"]
 
@@ -88,3 +88,33 @@ def classify_sentiment(news: DataFrame, classifier_factory: Callable[[], Classif
     return (labelled.withColumn("sentiment_label", normalized_label("label"))
             .withColumn("sentiment_score", label_score("sentiment_label"))
             .drop("label", "text"))
+
+
+# Reference SQL (DuckDB) for the sentiment operators, on the clean news CTE.
+LABEL_SCORE_SQL_EXPR = """CASE WHEN contains(sentiment_label, 'positive') THEN 1.0::DOUBLE
+     WHEN contains(sentiment_label, 'negative') THEN -1.0::DOUBLE ELSE 0.0::DOUBLE END"""
+
+LABEL_TO_SCORE_SQL = f"""WITH labels AS (
+  SELECT label, coalesce(lower(label), 'neutral') AS sentiment_label, count(*) AS n_rows
+  FROM article_scores GROUP BY label)
+SELECT label, sentiment_label, {LABEL_SCORE_SQL_EXPR} AS sentiment_score, n_rows FROM labels"""
+
+SCORED_NEWS_CTE = CLEAN_NEWS_CTE + f""",
+latest_labels AS (
+  SELECT id, label FROM (SELECT DISTINCT id, label, scored_at FROM article_scores WHERE id IS NOT NULL)
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY scored_at DESC, label DESC NULLS LAST) = 1),
+labelled_news AS (
+  SELECT n.seq, n.ticker, n.id, n.date, coalesce(lower(l.label), 'neutral') AS sentiment_label
+  FROM clean_news n LEFT JOIN latest_labels l ON n.id = l.id
+  WHERE n.date IS NOT NULL),
+scored_news AS (
+  SELECT seq, ticker, id, date, sentiment_label, {LABEL_SCORE_SQL_EXPR} AS sentiment_score FROM labelled_news),
+daily_sentiment AS (
+  SELECT ticker, date, avg(sentiment_score) AS sent_mean, sum(sentiment_score) AS sent_sum,
+         count(sentiment_score) AS sent_count
+  FROM scored_news GROUP BY ticker, date)"""
+
+SCORE_NEWS_SQL = f"WITH {SCORED_NEWS_CTE} SELECT * FROM scored_news"
+DAILY_SENTIMENT_SQL = f"WITH {SCORED_NEWS_CTE} SELECT * FROM daily_sentiment"
+NEUTRAL_SENTIMENT_SQL = (f"WITH {CLEAN_NEWS_CTE} SELECT seq, ticker, date, 'neutral' AS sentiment_label, "
+                         f"0.0::DOUBLE AS sentiment_score FROM clean_news WHERE date IS NOT NULL")
