@@ -23,6 +23,14 @@ def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def param(v) -> Column:
+    """A strategy parameter as a column: literals become double literals, columns pass through.
+
+    Lets one plan serve many parameter sets when the parameters travel as columns.
+    """
+    return v if isinstance(v, Column) else F.lit(float(v))
+
+
 def nan_to_null(c: str | Column) -> Column:
     """NaN counts as missing: turn it into NULL (NaN compares true with > in Spark)."""
     c = col_of(c)

@@ -17,61 +17,83 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..config import DEFAULT_PARAMS, StrategyParams
+from ..config import DEFAULT_PARAMS, WEEKDAY_CODES, StrategyParams
+from ..functions.columns import param
 from ..functions.windows import running, series_window
 
 
+def rebalance_dow(params: StrategyParams = DEFAULT_PARAMS) -> Column:
+    """dayofweek() code of the rebalance weekday (the weekday may be a column of names)."""
+    day = params.rebalance_weekday
+    if not isinstance(day, Column):
+        return F.lit(params.rebalance_dow)
+    name = F.upper(F.substring(F.trim(day), 1, 3))
+    code = None
+    for label, value in WEEKDAY_CODES.items():
+        code = F.when(name == label, F.lit(value)) if code is None else code.when(name == label, F.lit(value))
+    return code
+
+
 def is_rebalance(params: StrategyParams = DEFAULT_PARAMS, date_col: str = "date") -> Column:
     """A row rebalances when its date falls on the schedule weekday; no make-up day."""
-    return F.dayofweek(F.col(date_col)) == F.lit(params.rebalance_dow)
+    return F.dayofweek(F.col(date_col)) == rebalance_dow(params)
 
 
-def _capped_step(prev_w: Column, target: Column, cap: float) -> Column:
+def _capped_step(prev_w: Column, target: Column, cap: Column) -> Column:
     move = target - prev_w
-    return prev_w + F.least(F.lit(float(cap)), F.greatest(F.lit(float(-cap)), move))
+    return prev_w + F.least(cap, F.greatest(-cap, move))
 
 
-def turnover_capped_weights(rebalances: DataFrame, cap: float, key: str = "ticker") -> DataFrame:
+def turnover_capped_weights(rebalances: DataFrame, cap, key: str | list[str] = "ticker") -> DataFrame:
     """Walk each key's weight toward its targets, moving at most ``cap`` per rebalance.
 
     Input rows: (key, date, target_weight_raw), rebalance rows only.  Output adds
     position_weight and ``capped`` (|target - previous weight| > cap), one row per input.
+    ``cap`` is a number or a column that is constant within a key.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     elem = F.struct(F.col("date").alias("date"), F.col("target_weight_raw").alias("t"))
-    lists = rebalances.groupBy(key).agg(F.array_sort(F.collect_list(elem)).alias("_xs"))
+    lists = rebalances.groupBy(*keys).agg(F.array_sort(F.collect_list(elem)).alias("_xs"),
+                                          F.first(param(cap)).alias("_cap"))
     out_type = "array<struct<date:date,t:double,w:double,capped:boolean>>"
     zero = F.struct(F.lit(0.0).alias("w"), F.lit(None).cast(out_type).alias("out"))
+    cap_col = F.col("_cap")
 
     def step(acc, x):
-        new_w = _capped_step(acc["w"], x["t"], cap)
+        new_w = _capped_step(acc["w"], x["t"], cap_col)
         rec = F.struct(x["date"].alias("date"), x["t"].alias("t"), new_w.alias("w"),
-                       (F.abs(x["t"] - acc["w"]) > F.lit(float(cap))).alias("capped"))
+                       (F.abs(x["t"] - acc["w"]) > cap_col).alias("capped"))
         return F.struct(new_w.alias("w"),
                         F.concat(F.coalesce(acc["out"], F.array().cast(out_type)), F.array(rec)).alias("out"))
 
-    folded = lists.select(key, F.aggregate("_xs", zero, step)["out"].alias("_out"))
-    return folded.select(key, F.inline("_out")).select(
-        key, "date", F.col("t").alias("target_weight_raw"), F.col("w").alias("position_weight"), "capped")
+    folded = lists.select(*keys, F.aggregate("_xs", zero, step)["out"].alias("_out"))
+    return folded.select(*keys, F.inline("_out")).select(
+        *keys, "date", F.col("t").alias("target_weight_raw"), F.col("w").alias("position_weight"), "capped")
 
 
-def backtest_weekly(targets: DataFrame, params: StrategyParams = DEFAULT_PARAMS) -> DataFrame:
-    """Daily position_weight, turnover, trade_cost, nav and strategy_ret_1d per ticker.
+def backtest_weekly(targets: DataFrame, params: StrategyParams = DEFAULT_PARAMS,
+                    key: str | list[str] = "ticker") -> DataFrame:
+    """Daily position_weight, turnover, trade_cost, nav and strategy_ret_1d per account.
 
     Needs date, ret_1d, target_weight_raw and exec_cost_bps; other columns pass through.
+    An account is one ``key`` value (a ticker, or e.g. a (config, ticker) pair).
     """
-    reb = targets.where(is_rebalance(params)).select("ticker", "date", "target_weight_raw")
-    weights = turnover_capped_weights(reb, params.max_turnover).select(
-        "ticker", "date", F.col("position_weight").alias("_w_set"), F.lit(0).alias("_kind"))
+    keys = [key] if isinstance(key, str) else list(key)
+    cap = params.max_turnover
+    reb = targets.where(is_rebalance(params)).select(*keys, "date", "target_weight_raw",
+                                                     param(cap).alias("_cap"))
+    weights = turnover_capped_weights(reb, F.col("_cap"), keys).select(
+        *keys, "date", F.col("position_weight").alias("_w_set"), F.lit(0).alias("_kind"))
     rows = targets.withColumn("_kind", F.lit(1))
     # Rebalance weights sort just before their own day's row, then are carried forward.
     merged = rows.unionByName(weights, allowMissingColumns=True)
-    w_all = series_window("ticker", ["date", "_kind"])
+    w_all = series_window(keys, ["date", "_kind"])
     held = (merged.withColumn("position_weight",
                               F.coalesce(F.last("_w_set", ignorenulls=True).over(running(w_all)), F.lit(0.0)))
             .where(F.col("_kind") == 1).drop("_w_set", "_kind"))
 
-    w = series_window()
-    cap0 = float(params.initial_capital)
+    w = series_window(keys)
+    cap0 = param(params.initial_capital)
     step = held.withColumns({
         "_pw": F.lag("position_weight", 1, 0.0).over(w),
         "_first": F.row_number().over(w) == 1,
@@ -79,9 +101,9 @@ def backtest_weekly(targets: DataFrame, params: StrategyParams = DEFAULT_PARAMS)
         "turnover": F.abs(F.col("position_weight") - F.col("_pw")),
         "_g": F.when(F.col("_first"), F.lit(1.0)).otherwise(F.lit(1.0) + F.col("_pw") * F.col("ret_1d")),
     }).withColumn("_c", F.col("exec_cost_bps") / F.lit(10000.0) * F.col("turnover"))
-    navs = step.withColumn("nav", F.lit(cap0) * F.product(F.col("_g") * (F.lit(1.0) - F.col("_c"))).over(running(w)))
+    navs = step.withColumn("nav", cap0 * F.product(F.col("_g") * (F.lit(1.0) - F.col("_c"))).over(running(w)))
     out = navs.withColumns({
-        "trade_cost": F.lag("nav", 1, cap0).over(w) * F.col("_g") * F.col("_c"),
+        "trade_cost": F.coalesce(F.lag("nav", 1).over(w), cap0) * F.col("_g") * F.col("_c"),
         "strategy_ret_1d": F.coalesce(F.try_divide(F.col("nav"), F.lag("nav").over(w)) - F.lit(1.0), F.lit(0.0)),
     })
     return out.drop("_pw", "_first", "_g", "_c")

@@ -16,17 +16,19 @@ from ..functions.windows import rolling, running, series_window
 from ..sources.schemas import METRIC_COLUMNS
 
 
-def drawdown(nav: str = "nav", key: str = "ticker") -> Column:
+def drawdown(nav: str = "nav", key: str | list[str] = "ticker") -> Column:
     """nav / running peak - 1 (at most 0)."""
     return F.col(nav) / F.max(nav).over(running(series_window(key))) - F.lit(1.0)
 
 
-def performance_metrics(backtest: DataFrame, params: StrategyParams = DEFAULT_PARAMS) -> DataFrame:
-    """The ten figures per ticker."""
+def performance_metrics(backtest: DataFrame, params: StrategyParams = DEFAULT_PARAMS,
+                        key: str | list[str] = "ticker") -> DataFrame:
+    """The ten figures per account (ticker by default)."""
+    keys = [key] if isinstance(key, str) else list(key)
     r = F.col("strategy_ret_1d")
     bpy = params.bars_per_year
-    stats = (backtest.withColumn("_dd", drawdown())
-             .groupBy("ticker").agg(
+    stats = (backtest.withColumn("_dd", drawdown(key=keys))
+             .groupBy(*keys).agg(
                  F.min_by("nav", "date").alias("_first_nav"),
                  F.max_by("nav", "date").alias("final_nav"),
                  F.count(F.lit(1)).alias("_n"),
@@ -43,7 +45,7 @@ def performance_metrics(backtest: DataFrame, params: StrategyParams = DEFAULT_PA
         "sharpe": sharpe_expr(F.col("avg_daily_return"), F.col("_sd"), bpy),
         "win_rate": F.col("_wins") / F.col("_n"),
     })
-    return out.select("ticker", *METRIC_COLUMNS)
+    return out.select(*keys, *METRIC_COLUMNS)
 
 
 def round_metrics(metrics: DataFrame, digits: int = 10) -> DataFrame:

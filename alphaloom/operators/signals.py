@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_PARAMS, StrategyParams
-from ..functions.columns import clip
+from ..functions.columns import clip, param
 from ..functions.windows import forward_fill, rolling_zscore, series_window
 
 ALPHA_COLUMNS = ["alpha_trend", "alpha_reversion", "alpha_sentiment", "regime", "alpha_combined"]
@@ -19,7 +19,7 @@ def carried_volatility(c: str = "vol_21d") -> Column:
 
 
 def regime_of(v: Column, params: StrategyParams = DEFAULT_PARAMS) -> Column:
-    return F.when(v > F.lit(float(params.vol_regime_threshold)), F.lit("risk_off")).otherwise(F.lit("risk_on"))
+    return F.when(v > param(params.vol_regime_threshold), F.lit("risk_off")).otherwise(F.lit("risk_on"))
 
 
 def with_volatility_regime(panel: DataFrame, params: StrategyParams = DEFAULT_PARAMS) -> DataFrame:
@@ -54,14 +54,22 @@ def with_alphas(features: DataFrame, params: StrategyParams = DEFAULT_PARAMS,
                 keep_raw: bool = False) -> DataFrame:
     """Clipped sleeves, regime and the regime-gated blend (NULL when any sleeve is NULL).
 
-    With ``keep_raw`` the unclipped z-scores, v and the pre-clip blend stay as columns.
+    With ``keep_raw`` the unclipped z-scores and the pre-clip blend stay as columns.
+    """
+    return gate_signals(with_raw_signal_zscores(features, params), params, keep_raw)
+
+
+def gate_signals(z: DataFrame, params: StrategyParams = DEFAULT_PARAMS, keep_raw: bool = False) -> DataFrame:
+    """From unclipped z-scores and v: clipped sleeves, regime and the gated, clipped blend.
+
+    Row-wise only, so the regime threshold may be a column (one plan for many parameter sets).
     """
     b = params.clip_bound
-    z = with_raw_signal_zscores(features, params)
     sleeves = z.withColumns({
         "alpha_trend": clip("trend_z", -b, b),
         "alpha_reversion": clip("reversion_z", -b, b),
         "alpha_sentiment": clip("sentiment_z", -b, b),
+        "regime": regime_of(F.col("v"), params),
     })
     blend = F.when(F.col("regime") == "risk_on", _blend(params.risk_on_weights)).otherwise(
         _blend(params.risk_off_weights))

@@ -34,9 +34,9 @@ def _raw(spark: SparkSession, data_dir: str) -> RawInputs:
 
 
 def _pipeline(spark: SparkSession, data_dir: str, params: StrategyParams = DEFAULT_PARAMS,
-              warehouse: Warehouse | None = None) -> StrategyPipeline:
+              warehouse: Warehouse | None = None, store: set[str] | None = None) -> StrategyPipeline:
     raw = _raw(spark, data_dir)
-    return StrategyPipeline(raw.bar_history, raw.news_raw, raw.article_scores, params, warehouse)
+    return StrategyPipeline(raw.bar_history, raw.news_raw, raw.article_scores, params, warehouse, store=store)
 
 
 def _clean_bars(spark, data_dir) -> DataFrame:
@@ -168,17 +168,17 @@ def neutral_sentiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_news_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean articles with landed labels turned into scores; stores the scored news table."""
     wh = Warehouse.for_run(spark, "score_news")
-    return _pipeline(spark, data_dir, warehouse=wh).scored_news
+    return _pipeline(spark, data_dir, warehouse=wh, store={"scored_news"}).scored_news
 
 
 def daily_sentiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = Warehouse.for_run(spark, "daily_sentiment")
-    return _pipeline(spark, data_dir, warehouse=wh).daily_sentiment
+    return _pipeline(spark, data_dir, warehouse=wh, store={"daily_sentiment"}).daily_sentiment
 
 
 def build_feature_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = Warehouse.for_run(spark, "build_feature_store")
-    return _pipeline(spark, data_dir, warehouse=wh).feature_store
+    return _pipeline(spark, data_dir, warehouse=wh, store={"feature_store"}).feature_store
 
 
 def news_quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,7 +203,7 @@ def approx_article_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_alphas_job(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = Warehouse.for_run(spark, "build_alphas")
-    return _pipeline(spark, data_dir, warehouse=wh).alphas.select(*ALPHA_OUTPUT)
+    return _pipeline(spark, data_dir, warehouse=wh, store={"alphas"}).alphas.select(*ALPHA_OUTPUT)
 
 
 def raw_signal_zscores_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,7 +241,7 @@ def export_alphas_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_targets_job(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = Warehouse.for_run(spark, "build_targets")
-    return _pipeline(spark, data_dir, warehouse=wh).targets.select(*TARGET_OUTPUT)
+    return _pipeline(spark, data_dir, warehouse=wh, store={"targets"}).targets.select(*TARGET_OUTPUT)
 
 
 def liquidity_flag_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -285,7 +285,9 @@ def alpha_forward_correlation_job(spark: SparkSession, data_dir: str) -> DataFra
 def backtest_weekly_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audits the targets, then simulates and stores the backtest table."""
     wh = Warehouse.for_run(spark, "backtest_weekly")
-    return _pipeline(spark, data_dir, warehouse=wh).backtest.select(*BACKTEST_OUTPUT)
+    # Targets are stored: the audit and the simulation then read them instead of recomputing.
+    pipe = _pipeline(spark, data_dir, warehouse=wh, store={"targets", "backtest"})
+    return pipe.backtest.select(*BACKTEST_OUTPUT)
 
 
 def rebalance_calendar_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -299,19 +301,24 @@ def turnover_capped_weights_job(spark: SparkSession, data_dir: str) -> DataFrame
     return ledger.turnover_capped_weights(reb, CAPPED_WEIGHTS_CAP)
 
 
+def _audited(spark: SparkSession, data_dir: str, label: str) -> StrategyPipeline:
+    """A pipeline whose targets are stored once, so the audit and the ledger both read them."""
+    return _pipeline(spark, data_dir, warehouse=Warehouse.for_run(spark, label), store={"targets"})
+
+
 def _backtest(spark, data_dir) -> DataFrame:
-    return _pipeline(spark, data_dir).backtest
+    return _audited(spark, data_dir, "backtest").backtest
 
 
 def performance_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = Warehouse.for_run(spark, "performance_metrics")
-    return _pipeline(spark, data_dir, warehouse=wh).metrics
+    return _pipeline(spark, data_dir, warehouse=wh, store={"targets", "metrics"}).metrics
 
 
 def write_metrics_json_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes one JSON object per ticker and returns the rounded figures read back."""
     wh = Warehouse.for_run(spark, "write_metrics_json")
-    metrics = _pipeline(spark, data_dir).metrics
+    metrics = _pipeline(spark, data_dir, warehouse=wh, store={"targets"}).metrics
     files.write_metrics_json(metrics, wh.path("metrics_json"))
     return files.read_metrics_json(spark, wh.path("metrics_json"))
 
@@ -333,7 +340,7 @@ def panel_daily_returns_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sector_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = _pipeline(spark, data_dir)
+    p = _audited(spark, data_dir, "sector_metrics")
     return performance.sector_metrics(p.metrics, _raw(spark, data_dir).tickers)
 
 
@@ -342,7 +349,7 @@ def regime_performance_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_tickers_by_sharpe_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return performance.top_tickers_by_sharpe(_pipeline(spark, data_dir).metrics)
+    return performance.top_tickers_by_sharpe(_audited(spark, data_dir, "top_tickers").metrics)
 
 
 def trading_activity_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -355,7 +362,7 @@ def walk_forward_splits_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def walk_forward_test_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = _pipeline(spark, data_dir)
+    p = _audited(spark, data_dir, "walk_forward")
     s = splits.walk_forward_splits(p.targets.select("ticker", "date"))
     return splits.walk_forward_test_metrics(s, p.backtest)
 

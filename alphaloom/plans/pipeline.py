@@ -33,7 +33,8 @@ class StrategyPipeline:
 
     def __init__(self, raw_bars: DataFrame, raw_news: DataFrame | None, scores: DataFrame | None,
                  params: StrategyParams = DEFAULT_PARAMS, warehouse: Warehouse | None = None,
-                 scored_news: DataFrame | None = None, strict: bool = True):
+                 scored_news: DataFrame | None = None, strict: bool = True,
+                 store: set[str] | None = None):
         self.raw_bars = raw_bars
         self.raw_news = raw_news
         self.scores = scores
@@ -41,6 +42,8 @@ class StrategyPipeline:
         self.warehouse = warehouse
         self._scored_news = scored_news
         self.strict = strict
+        # Stages written to the warehouse (all of them when not given).
+        self.store = store
 
     def with_stages(self, **stages: DataFrame) -> "StrategyPipeline":
         """Use already built stages (e.g. shared by several parameter sets) instead of building them."""
@@ -49,7 +52,9 @@ class StrategyPipeline:
         return self
 
     def _store(self, df: DataFrame, name: str) -> DataFrame:
-        return self.warehouse.save(df, name) if self.warehouse is not None else df
+        if self.warehouse is None or (self.store is not None and name not in self.store):
+            return df
+        return self.warehouse.save(df, name)
 
     @cached_property
     def clean_bars(self) -> DataFrame:

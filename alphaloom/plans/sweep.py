@@ -1,47 +1,71 @@
 """The strategy once per parameter set.
 
-Stages that no parameter touches (clean bars, clean and scored news, daily
-sentiment) are built and stored once.  The feature store is stored once per
-distinct volatility lookback.  Each parameter set then contributes its own
-signal, sizing, ledger and metrics plan, and all sets are written as one union.
-
-Window frame lengths are plan constants, so a parameter set cannot be a
-column; the parameter table (a handful of fixed rows) is read on the driver
-to build one plan per set.
+Parameters come in two kinds.  Window lengths and lags (vol_lookback,
+mom_lookback, rev_lookback, z_window) shape the plan itself, so each distinct
+combination of them gets its own signal plan.  Every other parameter is a
+plain number: the parameter table is joined onto the signal rows, and
+regime, sizing, costs, the ledger and the metrics run once for all parameter
+sets, with (config_id, ticker) as the account key.
+
+Stages no parameter touches (clean bars, clean and scored news, daily
+sentiment) are built and stored once.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_PARAMS, StrategyParams
-from ..operators import features
+from ..operators import features, ledger, performance, signals, sizing
 from ..sources.schemas import METRIC_COLUMNS
 from ..sources.warehouse import Warehouse
 from .pipeline import StrategyPipeline
 
+STRUCTURAL = ("vol_lookback", "mom_lookback", "rev_lookback", "z_window")
+SCALAR = ("vol_regime_threshold", "max_position", "min_adv_dollars", "vol_target", "base_cost_bps", "slip_bps",
+          "initial_capital", "max_turnover")
+# Parameter tables larger than this are joined without broadcasting.
+BROADCAST_CONFIG_LIMIT = 10_000
+
 
 def parameter_sweep(raw_bars: DataFrame, raw_news: DataFrame, scores: DataFrame, configs: DataFrame,
                     warehouse: Warehouse, base: StrategyParams = DEFAULT_PARAMS) -> DataFrame:
     """Ten performance figures per (config_id, ticker)."""
     shared = StrategyPipeline(raw_bars, raw_news, scores, base, warehouse)
     clean_bars, daily = shared.clean_bars, shared.daily_sentiment
+
+    # Distinct window shapes: a handful of rows read on the driver to build one plan each.
+    shapes = configs.select(*STRUCTURAL).distinct().orderBy(*STRUCTURAL).collect()
     feature_stores: dict[int, DataFrame] = {}
     parts = []
-    for row in configs.orderBy("config_id").collect():
-        params = base.with_overrides(row.asDict())
+    for shape in shapes:
+        params = base.with_overrides(shape.asDict())
         if params.vol_lookback not in feature_stores:
             panel = features.build_returns_panel(clean_bars, params)
             feature_stores[params.vol_lookback] = warehouse.save(
                 features.build_feature_store(panel, daily), f"feature_store_vol{params.vol_lookback}")
-        pipe = StrategyPipeline(raw_bars, raw_news, scores, params).with_stages(
-            clean_bars=clean_bars, daily_sentiment=daily, feature_store=feature_stores[params.vol_lookback])
-        parts.append(pipe.metrics.select(F.lit(int(row["config_id"])).cast("long").alias("config_id"),
-                                         "ticker", *METRIC_COLUMNS))
+        z = signals.with_raw_signal_zscores(feature_stores[params.vol_lookback], params)
+        parts.append(z.select("ticker", "date", "close", "ret_1d", "adv_dollars_20d", "v", *signals.RAW_Z_COLUMNS,
+                              *[F.lit(int(shape[c])).alias(c) for c in STRUCTURAL]))
     if not parts:
         return warehouse.spark.createDataFrame(
             [], "config_id bigint, ticker string, " + ", ".join(f"{c} double" for c in METRIC_COLUMNS))
-    return warehouse.save(reduce(DataFrame.unionByName, parts), "sweep_metrics")
+    z_all = warehouse.save(reduce(DataFrame.unionByName, parts), "sweep_signal_inputs")
+
+    cfg = configs.select("config_id", *[F.col(c).cast("int") for c in STRUCTURAL],
+                         *[F.col(c).cast("double") for c in SCALAR], "rebalance_weekday")
+    if configs.count() <= BROADCAST_CONFIG_LIMIT:
+        cfg = F.broadcast(cfg)
+    rows = z_all.join(cfg, list(STRUCTURAL))
+    as_columns = replace(base, rebalance_weekday=F.col("rebalance_weekday"),
+                         **{c: F.col(c) for c in SCALAR})
+    targets = sizing.with_position_sizing(signals.gate_signals(rows, as_columns), as_columns)
+    keys = ["config_id", "ticker"]
+    backtest = ledger.backtest_weekly(targets, as_columns, key=keys)
+    metrics = performance.performance_metrics(backtest, as_columns, key=keys)
+    return warehouse.save(metrics.select(F.col("config_id").cast("long").alias("config_id"), "ticker",
+                                         *METRIC_COLUMNS), "sweep_metrics")
