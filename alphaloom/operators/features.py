@@ -66,8 +66,9 @@ def build_feature_store(panel: DataFrame, daily: DataFrame) -> DataFrame:
     })
 
 
-# Reference SQL (DuckDB) for the features above, built on the clean bar CTE.
-BAR_FEATURES_CTE = CLEAN_BARS_CTE + """,
+# Reference SQL (DuckDB) for the features above.  FEATURES_OF_CLEAN_BARS reads a
+# ``clean_bars`` relation, so it serves both the clean table and the merged one.
+FEATURES_OF_CLEAN_BARS = """
 bar_step AS (
   SELECT *,
     close / lag(close) OVER w - 1 AS ret_1d,
@@ -90,6 +91,7 @@ returns_panel AS (
   SELECT ticker, date, open, high, low, close, volume, ret_1d, logret_1d, fwd_ret_5d, dollar_volume,
          adv_shares_20d, adv_dollars_20d, vol_21d, hl_range
   FROM bar_features WHERE row_no > 1)"""
+BAR_FEATURES_CTE = CLEAN_BARS_CTE + "," + FEATURES_OF_CLEAN_BARS
 RETURNS_PANEL_SQL = f"WITH {BAR_FEATURES_CTE} SELECT * FROM returns_panel"
 SIMPLE_RETURNS_SQL = f"WITH {BAR_FEATURES_CTE} SELECT ticker, date, close, ret_1d FROM bar_features"
 LOG_RETURNS_SQL = f"WITH {BAR_FEATURES_CTE} SELECT ticker, date, logret_1d FROM bar_features"
@@ -105,3 +107,12 @@ SELECT ticker, date,
          ELSE (close - avg(close) OVER w60) / (stddev_samp(close) OVER w60 + 1e-12) END END AS z_close_60
 FROM clean_bars
 WINDOW w60 AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN 59 PRECEDING AND CURRENT ROW)"""
+
+
+def _after_upsert_sql() -> str:
+    from .upsert import UPSERT_BAR_PAYLOADS_SQL
+    return ("WITH clean_bars AS (SELECT ticker, date, open, high, low, close, volume FROM ("
+            f"{UPSERT_BAR_PAYLOADS_SQL})), {FEATURES_OF_CLEAN_BARS} SELECT * FROM returns_panel")
+
+
+RETURNS_PANEL_AFTER_UPSERT_SQL = _after_upsert_sql()

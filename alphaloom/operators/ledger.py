@@ -139,3 +139,22 @@ BACKTEST_CTE = _backtest_cte()
 BACKTEST_WEEKLY_SQL = ("WITH RECURSIVE " + BACKTEST_CTE +
                        " SELECT ticker, date, w AS position_weight, turnover, trade_cost, nav, strategy_ret_1d"
                        " FROM ledger")
+
+
+def _capped_weights_sql(cap: float = 0.05) -> str:
+    from .signals import SIGNALS_CTE
+    step = f"least({cap}::DOUBLE, greatest(-{cap}::DOUBLE, t.target_weight_raw - b.w))"
+    return f"""WITH RECURSIVE {SIGNALS_CTE},
+reb AS (SELECT ticker, date, target_weight_raw,
+               row_number() OVER (PARTITION BY ticker ORDER BY date) AS rn
+        FROM sized WHERE dayofweek(date) = 5),
+walk(ticker, rn, date, target_weight_raw, w, capped) AS (
+  SELECT ticker, rn, date, target_weight_raw, least({cap}::DOUBLE, greatest(-{cap}::DOUBLE, target_weight_raw)),
+         abs(target_weight_raw) > {cap} FROM reb WHERE rn = 1
+  UNION ALL
+  SELECT t.ticker, t.rn, t.date, t.target_weight_raw, b.w + {step}, abs(t.target_weight_raw - b.w) > {cap}
+  FROM walk b JOIN reb t ON t.ticker = b.ticker AND t.rn = b.rn + 1)
+SELECT ticker, date, target_weight_raw, w AS position_weight, capped FROM walk"""
+
+
+TURNOVER_CAPPED_WEIGHTS_SQL = _capped_weights_sql(0.05)

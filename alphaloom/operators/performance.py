@@ -218,3 +218,73 @@ s AS (SELECT ticker, date, nav,
       FROM ledger
       WINDOW w63 AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN 62 PRECEDING AND CURRENT ROW))
 SELECT * FROM s""")
+
+LEDGER_WITH_TARGETS = """
+bt AS (SELECT l.ticker, l.date, l.w AS position_weight, l.turnover, l.trade_cost, l.nav, l.strategy_ret_1d,
+              s.regime, s.target_weight_raw, s.exec_cost_bps
+       FROM ledger l JOIN sized s ON l.ticker = s.ticker AND l.date = s.date)"""
+
+REGIME_PERFORMANCE_SQL = _with_ledger(LEDGER_WITH_TARGETS + """,
+g AS (SELECT ticker, regime, count(*) AS n_rows, avg(strategy_ret_1d) AS mean_ret, stddev_samp(strategy_ret_1d) AS sd,
+             count(*) FILTER (WHERE strategy_ret_1d > 0) AS wins FROM bt GROUP BY ticker, regime)
+SELECT ticker, regime, n_rows, mean_ret,
+       CASE WHEN sd < 1e-12 THEN 0.0 ELSE sqrt(252) * mean_ret / sd END AS sharpe, wins / n_rows AS win_rate
+FROM g""")
+
+TRADING_ACTIVITY_SUMMARY_SQL = _with_ledger(LEDGER_WITH_TARGETS + """,
+f AS (SELECT *, coalesce(lag(position_weight) OVER (PARTITION BY ticker ORDER BY date), 0.0) AS prev_w FROM bt)
+SELECT ticker, count(*) FILTER (WHERE dayofweek(date) = 5) AS rebalance_rows,
+       count(*) FILTER (WHERE turnover > 0) AS trading_rows,
+       count(*) FILTER (WHERE dayofweek(date) = 5 AND abs(target_weight_raw - prev_w) > 0.25) AS capped_rows,
+       count(*) FILTER (WHERE exec_cost_bps = 25) AS ceiling_cost_rows,
+       max(target_weight_raw) AS max_target, max(turnover) AS max_turnover, sum(turnover) AS total_turnover
+FROM f GROUP BY ticker""")
+
+_METRICS_BODY = PERFORMANCE_METRICS_SQL[PERFORMANCE_METRICS_SQL.index("dd AS ("):]
+
+SECTOR_METRICS_SQL = _with_ledger(_METRICS_BODY.replace("\nSELECT ticker, final_nav", ",\nm AS (SELECT ticker, final_nav", 1)
+                                  + """),
+j AS (SELECT m.*, t.sector FROM m LEFT JOIN tickers t ON m.ticker = t.ticker)
+SELECT sector, count(*) AS n_tickers, avg(sharpe) AS mean_sharpe, avg(total_return) AS mean_total_return,
+       avg(max_drawdown) AS mean_max_drawdown, sum(total_cost) AS total_cost
+FROM j GROUP BY sector""")
+
+TOP_TICKERS_BY_SHARPE_SQL = _with_ledger(
+    _METRICS_BODY.replace("\nSELECT ticker, final_nav", ",\nm AS (SELECT ticker, final_nav", 1) + """)
+SELECT CAST(row_number() OVER (ORDER BY sharpe DESC, ticker) AS INTEGER) AS sharpe_rank, ticker, sharpe,
+       total_return, max_drawdown
+FROM m WHERE sharpe IS NOT NULL ORDER BY sharpe DESC, ticker LIMIT 10""")
+
+DRAWDOWN_EPISODES_SQL = _with_ledger("""
+f AS (SELECT ticker, date, nav, nav < max(nav) OVER (PARTITION BY ticker ORDER BY date
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS under FROM ledger),
+g AS (SELECT *, sum(CASE WHEN under THEN 0 ELSE 1 END) OVER (PARTITION BY ticker ORDER BY date
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS grp FROM f),
+e AS (SELECT ticker, grp, min(date) FILTER (WHERE NOT under) AS peak_date, max(nav) FILTER (WHERE NOT under) AS peak_nav,
+             arg_min(date, (nav, date)) FILTER (WHERE under) AS trough_date, min(nav) FILTER (WHERE under) AS trough_nav,
+             count(*) FILTER (WHERE under) AS n_rows
+      FROM g GROUP BY ticker, grp),
+r AS (SELECT *, lead(peak_date) OVER (PARTITION BY ticker ORDER BY grp) AS recovery_date FROM e)
+SELECT ticker, peak_date, trough_date, recovery_date, trough_nav / peak_nav - 1 AS depth, n_rows
+FROM r WHERE n_rows > 0""")
+
+
+def _ic_sql(x: str) -> str:
+    both = f"{x} IS NOT NULL AND fwd_ret_5d IS NOT NULL"
+    return (f"CASE WHEN count(*) FILTER (WHERE {both}) >= 2 AND var_pop({x}) FILTER (WHERE {both}) > 0 "
+            f"AND var_pop(fwd_ret_5d) FILTER (WHERE {both}) > 0 THEN corr({x}, fwd_ret_5d) END")
+
+
+def _alpha_ic_sql() -> str:
+    from .signals import SIGNALS_CTE
+    return f"""WITH {SIGNALS_CTE}
+SELECT ticker, {_ic_sql('alpha_trend')} AS ic_trend, {_ic_sql('alpha_reversion')} AS ic_reversion,
+       {_ic_sql('alpha_sentiment')} AS ic_sentiment, {_ic_sql('alpha_combined')} AS ic_combined,
+       count(*) FILTER (WHERE alpha_combined IS NOT NULL AND fwd_ret_5d IS NOT NULL) AS n_combined
+FROM alphas GROUP BY ticker"""
+
+
+ALPHA_FORWARD_CORRELATION_SQL = _alpha_ic_sql()
+
+ROUNDED_METRICS_SQL = ("SELECT ticker, " + ", ".join(f"round({c}, 10) AS {c}" for c in METRIC_COLUMNS)
+                       + " FROM (" + PERFORMANCE_METRICS_SQL + ")")

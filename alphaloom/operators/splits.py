@@ -66,3 +66,39 @@ def walk_forward_test_metrics(splits: DataFrame, backtest: DataFrame,
         F.coalesce(F.col("_ret"), F.lit(0.0)).alias("test_return"),
         F.when(n >= 2, sharpe_expr(F.col("_mean"), F.col("_sd"), params.bars_per_year)).alias("test_sharpe"),
         F.col("_mdd").alias("test_max_drawdown"))
+
+
+# Reference SQL (DuckDB) for the splits and per-window figures.
+def _splits_cte() -> str:
+    from .ledger import BACKTEST_CTE
+    return BACKTEST_CTE + """,
+spans AS (SELECT ticker, min(date) AS first_date, max(date) AS last_date FROM sized GROUP BY ticker),
+steps AS (SELECT ticker, first_date, last_date, k,
+                 CAST(first_date + to_months(24 + k) AS DATE) AS month_k
+          FROM spans, range(0, 1 + GREATEST(0, CAST(datediff('month', first_date, last_date) AS BIGINT))) AS r(k)),
+sticky AS (SELECT *, min(dayofmonth(month_k)) OVER (PARTITION BY ticker ORDER BY k
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS day_k FROM steps),
+split_rows AS (SELECT ticker, CAST(k + 1 AS INTEGER) AS split_id, first_date AS train_start,
+                      make_date(year(month_k), month(month_k), day_k) AS train_end, last_date FROM sticky),
+splits AS (SELECT ticker, split_id, train_start, train_end, train_end + 1 AS test_start,
+                  CAST(train_end + 1 + INTERVAL 3 MONTH AS DATE) AS test_end, last_date FROM split_rows)"""
+
+
+SPLITS_CTE = _splits_cte()
+WALK_FORWARD_SPLITS_SQL = ("WITH RECURSIVE " + SPLITS_CTE + " SELECT ticker, split_id, train_start, train_end, "
+                           "test_start, test_end FROM splits WHERE test_end <= last_date")
+WALK_FORWARD_TEST_METRICS_SQL = "WITH RECURSIVE " + SPLITS_CTE + """,
+kept AS (SELECT * FROM splits WHERE test_end <= last_date),
+inside AS (SELECT k.ticker, k.split_id, l.date, l.nav, l.strategy_ret_1d,
+                  l.nav / max(l.nav) OVER (PARTITION BY k.ticker, k.split_id ORDER BY l.date
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - 1 AS dd
+           FROM kept k JOIN ledger l ON l.ticker = k.ticker AND l.date BETWEEN k.test_start AND k.test_end),
+stats AS (SELECT ticker, split_id, count(*) AS n, product(1 + strategy_ret_1d) - 1 AS ret,
+                 avg(strategy_ret_1d) AS mean_r, stddev_samp(strategy_ret_1d) AS sd, min(dd) AS mdd
+          FROM inside GROUP BY ticker, split_id)
+SELECT k.ticker, k.split_id, k.test_start, k.test_end, coalesce(s.n, 0) AS n_rows,
+       coalesce(s.ret, 0.0) AS test_return,
+       CASE WHEN coalesce(s.n, 0) < 2 THEN NULL WHEN s.sd < 1e-12 THEN 0.0 ELSE sqrt(252) * s.mean_r / s.sd END
+         AS test_sharpe,
+       s.mdd AS test_max_drawdown
+FROM kept k LEFT JOIN stats s ON k.ticker = s.ticker AND k.split_id = s.split_id"""

@@ -93,3 +93,49 @@ def insert_news(history: DataFrame, page_versions: DataFrame) -> DataFrame:
     key_match = (F.col("ticker") == F.col("_k_ticker")) & F.col("id").eqNullSafe(F.col("_k_id"))
     new = page_versions.join(keys, key_match, "left_anti").where(F.col("date").isNotNull())
     return history.select(*STORED_NEWS_COLUMNS).unionByName(new.select(*STORED_NEWS_COLUMNS))
+
+
+# Reference SQL (DuckDB) for the two merges.
+def _upsert_sql() -> tuple[str, str]:
+    from ..sources.landing import ISO_INSTANT_SQL, PAGE_ITEMS_CTE, PAYLOAD_BARS_CTE
+    from .cleaning import CLEAN_BARS_CTE, VALID_BAR_PREDICATE
+    from .news import CLEAN_NEWS_CTE
+    bars = f"""WITH {CLEAN_BARS_CTE}, {PAYLOAD_BARS_CTE},
+valid_payload_bars AS (
+  SELECT * FROM (
+    SELECT payload_id, pos, ticker, fetched_at, date,
+           CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
+           CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
+           CASE WHEN isnan(low) THEN NULL ELSE low END AS low,
+           CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
+           CASE WHEN isnan(volume) THEN NULL ELSE volume END AS volume
+    FROM payload_bars)
+  WHERE {VALID_BAR_PREDICATE}),
+winners AS (
+  SELECT * FROM valid_payload_bars
+  QUALIFY row_number() OVER (PARTITION BY ticker, date ORDER BY fetched_at DESC, payload_id DESC, pos DESC) = 1)
+SELECT ticker, date, open, high, low, close, volume, 'payload' AS source FROM winners
+UNION ALL
+SELECT c.ticker, c.date, c.open, c.high, c.low, c.close, c.volume, 'history' AS source FROM clean_bars c
+WHERE NOT EXISTS (SELECT 1 FROM winners w WHERE w.ticker = c.ticker AND w.date = c.date)"""
+    news = f"""WITH {CLEAN_NEWS_CTE}, {PAGE_ITEMS_CTE},
+page_versions AS (
+  SELECT ticker, id, {ISO_INSTANT_SQL.format(x="published_utc")} AS published_utc, title, description, article_url,
+         fetched_at, request_id, page_no, pos, page_id
+  FROM page_items),
+first_versions AS (
+  SELECT ticker, id, published_utc, CAST(timezone('UTC', published_utc) AS DATE) AS date,
+         coalesce(title, '') AS title, description, coalesce(article_url, '') AS article_url
+  FROM page_versions
+  QUALIFY row_number() OVER (PARTITION BY ticker, id ORDER BY fetched_at, request_id, page_no, pos, page_id) = 1),
+history AS (SELECT * FROM clean_news WHERE date IS NOT NULL)
+SELECT ticker, id, published_utc, date, title, description, article_url, 'history' AS origin FROM history
+UNION ALL
+SELECT f.ticker, f.id, f.published_utc, f.date, f.title, f.description, f.article_url, 'pages' AS origin
+FROM first_versions f
+WHERE f.date IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM history h WHERE h.ticker = f.ticker AND h.id IS NOT DISTINCT FROM f.id)"""
+    return bars, news
+
+
+UPSERT_BAR_PAYLOADS_SQL, UPSERT_NEWS_PAGES_SQL = _upsert_sql()

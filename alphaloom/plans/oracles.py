@@ -8,7 +8,8 @@ check; this module only names them.
 
 from __future__ import annotations
 
-from ..operators import cleaning, features, ledger, news, performance, quality, sentiment, signals
+from ..operators import cleaning, features, ledger, news, performance, quality, sentiment, signals, splits, upsert
+from ..sources import landing
 
 ORACLE_SQL: dict[str, str] = {
     "dedup_bars": cleaning.DEDUP_BARS_SQL,
@@ -55,4 +56,22 @@ ORACLE_SQL: dict[str, str] = {
     "panel_daily_returns": performance.PANEL_DAILY_RETURNS_SQL,
     "tear_sheet_series": performance.TEAR_SHEET_SERIES_SQL,
     "run_strategy_end_to_end": performance.PERFORMANCE_METRICS_SQL,
+    "regime_performance": performance.REGIME_PERFORMANCE_SQL,
+    "trading_activity_summary": performance.TRADING_ACTIVITY_SUMMARY_SQL,
+    "sector_metrics": performance.SECTOR_METRICS_SQL,
+    "top_tickers_by_sharpe": performance.TOP_TICKERS_BY_SHARPE_SQL,
+    "drawdown_episodes": performance.DRAWDOWN_EPISODES_SQL,
+    "alpha_forward_correlation": performance.ALPHA_FORWARD_CORRELATION_SQL,
+    "turnover_capped_weights": ledger.TURNOVER_CAPPED_WEIGHTS_SQL,
+    "walk_forward_splits": splits.WALK_FORWARD_SPLITS_SQL,
+    "walk_forward_test_metrics": splits.WALK_FORWARD_TEST_METRICS_SQL,
+    "ingest_bar_payloads": landing.INGEST_BAR_PAYLOADS_SQL,
+    "ingest_news_pages": landing.INGEST_NEWS_PAGES_SQL,
+    "news_page_chain_check": landing.NEWS_PAGE_CHAIN_CHECK_SQL,
+    "payload_quality_report": landing.PAYLOAD_QUALITY_REPORT_SQL,
+    "upsert_bar_payloads": upsert.UPSERT_BAR_PAYLOADS_SQL,
+    "upsert_news_pages": upsert.UPSERT_NEWS_PAGES_SQL,
+    "returns_panel_after_upsert": features.RETURNS_PANEL_AFTER_UPSERT_SQL,
+    "export_clean_news_csv": news.CLEAN_NEWS_SQL,
+    "write_metrics_json": performance.ROUNDED_METRICS_SQL,
 }

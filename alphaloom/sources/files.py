@@ -8,12 +8,13 @@ from pyspark.sql import types as T
 
 from ..sources.schemas import METRIC_COLUMNS
 
-# CSV options that round-trip any text: quote every field, escape quotes by
-# doubling, keep leading/trailing spaces, multi-line records, and an explicit
-# empty-string marker so "" and NULL stay distinct.
+# CSV options that round-trip any text: quotes escaped by doubling, leading and
+# trailing spaces kept, multi-line records.  An empty string is written as a
+# quoted "" and NULL as an empty field; the reader maps quoted-empty to a
+# sentinel (a NUL character, which text never holds) and back to "".
+EMPTY_SENTINEL = "\u0000"
 CSV_WRITE_OPTIONS = {
     "header": "true",
-    "quoteAll": "true",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
@@ -31,8 +32,8 @@ CSV_READ_OPTIONS = {
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "emptyValue": "",
-    "nullValue": None,
+    "emptyValue": EMPTY_SENTINEL,
+    "nullValue": "",
     "encoding": "UTF-8",
     "mode": "FAILFAST",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -52,9 +53,10 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read header CSV files written by ``write_csv`` with an explicit schema."""
     reader = spark.read.schema(schema)
     for k, v in CSV_READ_OPTIONS.items():
-        if v is not None:
-            reader = reader.option(k, v)
-    return reader.csv(path)
+        reader = reader.option(k, v)
+    df = reader.csv(path)
+    text = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
+    return df.withColumns({c: F.when(F.col(c) == EMPTY_SENTINEL, F.lit("")).otherwise(F.col(c)) for c in text})
 
 
 def write_metrics_json(metrics: DataFrame, path: str, digits: int = 10) -> None:

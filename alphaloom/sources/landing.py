@@ -126,3 +126,66 @@ def payload_quality_report(payloads: DataFrame) -> DataFrame:
         F.sum("_null_elems").cast("long").alias("null_value_elements"),
         F.count_if(F.col("_late")).alias("late_landings"))
 
+
+
+# Reference SQL (DuckDB) for the landing jobs.
+ISO_INSTANT_SQL = (r"CASE WHEN regexp_full_match({x}, '\d{{4}}-\d{{2}}-\d{{2}}T\d{{2}}:\d{{2}}:\d{{2}}(\.\d+)?"
+                   r"(Z|[+-]\d{{2}}:\d{{2}})') THEN TRY_CAST({x} AS TIMESTAMPTZ) END")
+
+PAYLOAD_BARS_CTE = """
+payloads AS (SELECT DISTINCT ON (payload_id) * FROM bar_payloads ORDER BY payload_id),
+payload_elements AS (
+  SELECT payload_id, ticker, fetched_at, UNNEST(range(1, len(results) + 1)) AS pos, UNNEST(results) AS e
+  FROM payloads WHERE results IS NOT NULL),
+payload_bars AS (
+  SELECT payload_id, pos::INTEGER AS pos, ticker, fetched_at,
+         DATE '1970-01-01' + CAST(floor(e.t / 86400000) AS INTEGER) AS date,
+         e.o AS open, e.h AS high, e.l AS low, e.c AS close, e.v AS volume
+  FROM payload_elements)"""
+
+INGEST_BAR_PAYLOADS_SQL = f"WITH {PAYLOAD_BARS_CTE} SELECT * FROM payload_bars"
+
+PAGE_ITEMS_CTE = f"""
+pages AS (SELECT DISTINCT ON (page_id) * FROM news_pages ORDER BY page_id),
+page_elements AS (
+  SELECT page_id, ticker, request_id, page_no, fetched_at, UNNEST(range(1, len(results) + 1)) AS pos,
+         UNNEST(results) AS e
+  FROM pages WHERE results IS NOT NULL),
+page_items AS (
+  SELECT page_id, pos::INTEGER AS pos, ticker, request_id, page_no, fetched_at, e.id AS id,
+         e.published_utc AS published_utc, e.title AS title, e.description AS description,
+         e.article_url AS article_url
+  FROM page_elements)"""
+
+INGEST_NEWS_PAGES_SQL = f"""WITH {PAGE_ITEMS_CTE}
+SELECT page_id, pos, row_number() OVER (ORDER BY fetched_at, request_id, page_no, pos, page_id) AS seq, ticker,
+       request_id, page_no, fetched_at, id, published_utc, title, description, article_url
+FROM page_items"""
+
+NEWS_PAGE_CHAIN_CHECK_SQL = """WITH pages AS (SELECT DISTINCT ON (page_id) * FROM news_pages ORDER BY page_id),
+marked AS (SELECT *, max(page_no) OVER (PARTITION BY request_id) AS mx FROM pages),
+per_fetch AS (
+  SELECT request_id, any_value(ticker) AS ticker, count(DISTINCT page_no) AS n_pages, max(page_no) AS max_page_no,
+         count(*) FILTER (WHERE (next_url IS NULL AND page_no < mx) OR (next_url IS NOT NULL AND page_no = mx))
+           AS bad_links,
+         count(*) FILTER (WHERE results IS NULL) AS null_result_pages,
+         coalesce(sum(coalesce(len(results), 0)), 0) AS n_items
+  FROM marked GROUP BY request_id)
+SELECT request_id, ticker, n_pages, max_page_no, max_page_no - n_pages AS missing_pages, bad_links,
+       null_result_pages, n_items, (max_page_no - n_pages = 0 AND bad_links = 0) AS complete
+FROM per_fetch"""
+
+PAYLOAD_QUALITY_REPORT_SQL = """WITH copies AS (SELECT payload_id, count(*) AS n FROM bar_payloads GROUP BY payload_id),
+payloads AS (SELECT DISTINCT ON (payload_id) * FROM bar_payloads ORDER BY payload_id),
+flagged AS (
+  SELECT p.ticker, p.status, c.n,
+         p.results_count IS DISTINCT FROM coalesce(len(p.results), 0) AS mismatch,
+         coalesce(len(list_filter(p.results, lambda e: e.o IS NULL OR e.h IS NULL OR e.l IS NULL OR e.c IS NULL
+                                               OR e.v IS NULL)), 0) AS null_elements,
+         coalesce(p.fetched_at < max(p.fetched_at) OVER (PARTITION BY p.ticker ORDER BY p.payload_id
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), false) AS late
+  FROM payloads p JOIN copies c ON p.payload_id = c.payload_id)
+SELECT ticker, count(*) AS payloads, sum(n) - count(*) AS repeat_rows,
+       count(*) FILTER (WHERE status = 'ERROR') AS error_payloads, count(*) FILTER (WHERE mismatch) AS count_mismatch,
+       sum(null_elements) AS null_value_elements, count(*) FILTER (WHERE late) AS late_landings
+FROM flagged GROUP BY ticker"""

@@ -55,9 +55,38 @@ CASES = {
     "panel_daily_returns": (jobs.panel_daily_returns_job, ["date"]),
     "tear_sheet_series": (jobs.tear_sheet_series_job, ["ticker", "date"]),
     "run_strategy_end_to_end": (jobs.run_strategy_end_to_end_job, ["ticker"]),
+    "regime_performance": (jobs.regime_performance_job, ["ticker", "regime"]),
+    "trading_activity_summary": (jobs.trading_activity_summary_job, ["ticker"]),
+    "sector_metrics": (jobs.sector_metrics_job, ["sector"]),
+    "top_tickers_by_sharpe": (jobs.top_tickers_by_sharpe_job, ["sharpe_rank"]),
+    "drawdown_episodes": (jobs.drawdown_episodes_job, ["ticker", "peak_date"]),
+    "alpha_forward_correlation": (jobs.alpha_forward_correlation_job, ["ticker"]),
+    "turnover_capped_weights": (jobs.turnover_capped_weights_job, ["ticker", "date"]),
+    "walk_forward_splits": (jobs.walk_forward_splits_job, ["ticker", "train_end"]),
+    "walk_forward_test_metrics": (jobs.walk_forward_test_metrics_job, ["ticker", "split_id"]),
+    "ingest_bar_payloads": (jobs.ingest_bar_payloads_job, ["payload_id", "pos"]),
+    "ingest_news_pages": (jobs.ingest_news_pages_job, ["page_id", "pos"]),
+    "news_page_chain_check": (jobs.news_page_chain_check_job, ["request_id"]),
+    "payload_quality_report": (jobs.payload_quality_report_job, ["ticker"]),
+    "upsert_bar_payloads": (jobs.upsert_bar_payloads_job, ["ticker", "date"]),
+    "upsert_news_pages": (jobs.upsert_news_pages_job, ["ticker", "id"]),
+    "returns_panel_after_upsert": (jobs.returns_panel_after_upsert_job, ["ticker", "date"]),
+    "export_clean_news_csv": (jobs.export_clean_news_csv_job, ["seq"]),
+    "write_metrics_json": (jobs.write_metrics_json_job, ["ticker"]),
 }
 
 
+# Row-wise and windowed features agree to 1e-9; figures compounded over thousands
+# of NAV steps may differ by summation order, so they get 1e-7.
+EXACT = {"dedup_bars", "filter_valid_bars", "clean_market_bars", "quarantine_bad_bars", "scope_filter",
+         "bar_quality_report", "bar_gap_report", "build_returns_panel", "simple_returns", "log_returns",
+         "forward_returns", "average_daily_volume", "rolling_volatility", "high_low_range", "rolling_zscore",
+         "normalize_news_dates", "dedup_news", "clean_news", "news_text", "news_quality_report", "label_to_score",
+         "neutral_sentiment", "score_news", "daily_sentiment", "build_feature_store", "sentiment_coverage",
+         "ingest_bar_payloads", "ingest_news_pages", "news_page_chain_check", "payload_quality_report",
+         "upsert_bar_payloads", "upsert_news_pages", "returns_panel_after_upsert", "export_clean_news_csv"}
+
+
 def test_every_reference_statement_has_a_case():
     assert set(ORACLE_SQL) == set(CASES)
 
@@ -83,6 +112,5 @@ def test_job_matches_reference_sql(spark, data_root, name, which):
     actual = spark_rows(job(spark, data_dir))
     expected = frame_rows(duckdb_rows(data_dir, ORACLE_SQL[name]))
     # NAV-based figures compound thousands of rows; allow for summation order.
-    rel = 1e-7 if name in ("performance_metrics", "run_strategy_end_to_end", "backtest_weekly",
-                           "monthly_strategy_returns", "panel_daily_returns", "tear_sheet_series") else 1e-9
+    rel = 1e-9 if name in EXACT else 1e-7
     assert_same_rows(actual, expected, keys, rel)
