@@ -58,6 +58,20 @@ def news_text(news: DataFrame) -> DataFrame:
     return news.withColumn("text", text)
 
 
+def article_counts_by_month(raw: DataFrame) -> DataFrame:
+    """Distinct ids per (ticker, UTC month) among rows with a parsed instant and an id.
+
+    Counted exactly in two aggregation stages: (ticker, month, id) keys are
+    deduplicated map-side and shuffled, then counted per (ticker, month).  A
+    HyperLogLog sketch would shuffle less, but one register collision in a small
+    month already exceeds a 5% error, so the count stays exact.
+    """
+    dated = normalize_news_dates(raw.select("ticker", "id", "published_utc")).where(
+        F.col("published_utc").isNotNull() & F.col("id").isNotNull())
+    keys = dated.select("ticker", F.trunc("date", "month").alias("month"), "id").distinct()
+    return keys.groupBy("ticker", "month").agg(F.count(F.lit(1)).cast("double").alias("approx_articles"))
+
+
 # Reference SQL (DuckDB) for the news operators.
 PARSED_NEWS_CTE = r"""
 parsed_news AS (
@@ -83,5 +97,10 @@ QUALIFY row_number() OVER (PARTITION BY ticker, id ORDER BY seq) = 1"""
 
 CLEAN_NEWS_SQL = f"WITH {CLEAN_NEWS_CTE} SELECT * FROM clean_news WHERE date IS NOT NULL"
 
+APPROX_ARTICLE_COUNTS_SQL = f"""WITH {PARSED_NEWS_CTE}
+SELECT ticker, CAST(date_trunc('month', timezone('UTC', published_ts)) AS DATE) AS month,
+       CAST(count(DISTINCT id) AS DOUBLE) AS approx_articles
+FROM parsed_news WHERE published_ts IS NOT NULL AND id IS NOT NULL GROUP BY 1, 2"""
+
 NEWS_TEXT_SQL = (f"WITH {CLEAN_NEWS_CTE} SELECT seq, title || '. ' || coalesce(description, '') AS text "
                  f"FROM clean_news WHERE date IS NOT NULL")

@@ -191,11 +191,8 @@ def sentiment_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_article_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate distinct articles per feed and UTC month (HyperLogLog++, ~1% error)."""
-    raw = _raw(spark, data_dir).news_raw.select("ticker", "id", "published_utc")
-    dated = news.normalize_news_dates(raw).where(F.col("published_utc").isNotNull() & F.col("id").isNotNull())
-    return (dated.withColumn("month", F.trunc("date", "month")).groupBy("ticker", "month")
-            .agg(F.approx_count_distinct("id", 0.01).cast("double").alias("approx_articles")))
+    """Distinct articles per feed and UTC month over the whole raw archive."""
+    return news.article_counts_by_month(_raw(spark, data_dir).news_raw)
 
 
 # ---------------------------------------------------------------- signals and sizing

@@ -31,6 +31,7 @@ ORACLE_SQL: dict[str, str] = {
     "dedup_news": news.DEDUP_NEWS_SQL,
     "clean_news": news.CLEAN_NEWS_SQL,
     "news_text": news.NEWS_TEXT_SQL,
+    "approx_article_counts": news.APPROX_ARTICLE_COUNTS_SQL,
     "news_quality_report": quality.NEWS_QUALITY_REPORT_SQL,
     "label_to_score": sentiment.LABEL_TO_SCORE_SQL,
     "neutral_sentiment": sentiment.NEUTRAL_SENTIMENT_SQL,

@@ -30,6 +30,7 @@ CASES = {
     "dedup_news": (jobs.dedup_news_job, ["seq"]),
     "clean_news": (jobs.clean_news_job, ["seq"]),
     "news_text": (jobs.news_text_job, ["seq"]),
+    "approx_article_counts": (jobs.approx_article_counts_job, ["ticker", "month"]),
     "news_quality_report": (jobs.news_quality_report_job, ["ticker"]),
     "label_to_score": (jobs.label_to_score_job, ["label"]),
     "neutral_sentiment": (jobs.neutral_sentiment_job, ["seq"]),
@@ -81,7 +82,7 @@ CASES = {
 EXACT = {"dedup_bars", "filter_valid_bars", "clean_market_bars", "quarantine_bad_bars", "scope_filter",
          "bar_quality_report", "bar_gap_report", "build_returns_panel", "simple_returns", "log_returns",
          "forward_returns", "average_daily_volume", "rolling_volatility", "high_low_range", "rolling_zscore",
-         "normalize_news_dates", "dedup_news", "clean_news", "news_text", "news_quality_report", "label_to_score",
+         "normalize_news_dates", "dedup_news", "clean_news", "news_text", "approx_article_counts", "news_quality_report", "label_to_score",
          "neutral_sentiment", "score_news", "daily_sentiment", "build_feature_store", "sentiment_coverage",
          "ingest_bar_payloads", "ingest_news_pages", "news_page_chain_check", "payload_quality_report",
          "upsert_bar_payloads", "upsert_news_pages", "returns_panel_after_upsert", "export_clean_news_csv"}
