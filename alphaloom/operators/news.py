@@ -48,6 +48,16 @@ def clean_news(raw: DataFrame) -> DataFrame:
     return normalized.where(F.col("date").isNotNull()).select(*CLEAN_NEWS_COLUMNS)
 
 
+def clean_news_keys(raw: DataFrame) -> DataFrame:
+    """The clean news rows without their text: (seq, ticker, id, published_utc, date).
+
+    The same rows as ``clean_news``.  Consumers that only score and count
+    articles use it so the dedup never sorts or shuffles titles and bodies.
+    """
+    first = dedup_news(raw.select("seq", "ticker", "id", "published_utc"))
+    return normalize_news_dates(first).where(F.col("date").isNotNull())
+
+
 def news_text(news: DataFrame) -> DataFrame:
     """Classifier input: title + '. ' + description (null parts read as empty)."""
     title = F.coalesce(F.col("title"), F.lit("")) if "title" in news.columns else F.lit("")

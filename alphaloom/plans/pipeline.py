@@ -64,14 +64,21 @@ class StrategyPipeline:
     def clean_news(self) -> DataFrame:
         return self._store(news.clean_news(self.raw_news), "clean_news")
 
+    def _stores(self, name: str) -> bool:
+        return self.warehouse is not None and (self.store is None or name in self.store)
+
     @cached_property
     def scored_news(self) -> DataFrame:
+        # Scoring needs no text: unless clean news is stored anyway (then its Parquet
+        # columns are pruned), score the text-free clean rows.
+        articles = self.clean_news if (self._stores("clean_news") or "clean_news" in self.__dict__) \
+            else news.clean_news_keys(self.raw_news)
         if self._scored_news is not None:
             scored = self._scored_news
         elif self.scores is None:
-            scored = sentiment.neutral_sentiment(self.clean_news)
+            scored = sentiment.neutral_sentiment(articles)
         else:
-            scored = sentiment.score_news(self.clean_news, self.scores)
+            scored = sentiment.score_news(articles, self.scores)
         return self._store(scored.select(*sentiment.SCORED_COLUMNS), "scored_news")
 
     @cached_property
