@@ -41,14 +41,17 @@ def rolling_zscore(c: str | Column, n: int, w: WindowSpec, epsilon: float = 1e-1
     """(x - mean) / (sample sd + epsilon) over the trailing n rows, current row included.
 
     NULL until n non-null values exist; exactly 0 when all n values are equal, so
-    rounding noise in a constant window is not magnified by the epsilon.
+    rounding noise of the mean in a constant window is not magnified by the
+    epsilon.  Spark's sample deviation is a running-moment update that is exactly
+    0 for a constant frame and positive otherwise, so it doubles as the flatness
+    test without extra max/min aggregates over the frame.
     """
     c = col_of(c)
     frame = trailing(w, n)
     full = F.count(c).over(frame) == F.lit(int(n))
-    flat = F.max(c).over(frame) == F.min(c).over(frame)
-    z = (c - F.avg(c).over(frame)) / (F.stddev_samp(c).over(frame) + F.lit(float(epsilon)))
-    return F.when(full, F.when(flat, F.lit(0.0)).otherwise(z))
+    sd = F.stddev_samp(c).over(frame)
+    z = (c - F.avg(c).over(frame)) / (sd + F.lit(float(epsilon)))
+    return F.when(full, F.when(sd == F.lit(0.0), F.lit(0.0)).otherwise(z))
 
 
 def forward_fill(c: str | Column, w: WindowSpec, default: float | None = 0.0) -> Column:
