@@ -34,7 +34,7 @@ class StrategyPipeline:
     def __init__(self, raw_bars: DataFrame, raw_news: DataFrame | None, scores: DataFrame | None,
                  params: StrategyParams = DEFAULT_PARAMS, warehouse: Warehouse | None = None,
                  scored_news: DataFrame | None = None, strict: bool = True,
-                 store: set[str] | None = None):
+                 store: set[str] | None = None, labels: DataFrame | None = None):
         self.raw_bars = raw_bars
         self.raw_news = raw_news
         self.scores = scores
@@ -44,6 +44,8 @@ class StrategyPipeline:
         self.strict = strict
         # Stages written to the warehouse (all of them when not given).
         self.store = store
+        # Optional (id, label) table already reduced to one label per article.
+        self.labels = labels
 
     def with_stages(self, **stages: DataFrame) -> "StrategyPipeline":
         """Use already built stages (e.g. shared by several parameter sets) instead of building them."""
@@ -75,6 +77,8 @@ class StrategyPipeline:
             else news.clean_news_keys(self.raw_news)
         if self._scored_news is not None:
             scored = self._scored_news
+        elif self.labels is not None:
+            scored = sentiment.attach_labels(articles, self.labels)
         elif self.scores is None:
             scored = sentiment.neutral_sentiment(articles)
         else:

@@ -2,10 +2,13 @@
 
 The ticker universe is split into hash buckets; every ticker belongs to
 exactly one batch and tickers never interact, so a batch's result equals the
-whole run's rows for its tickers.  A batch commits by writing its metrics
-folder, whose ``_SUCCESS`` marker the output committer creates only when the
-whole write succeeded.  A restart skips committed batches and rewrites any
-half-written one, so no ticker is lost, repeated or computed twice.
+whole run's rows for its tickers.  The raw bars and news are first staged once,
+partitioned by batch, so each batch reads only its own partition; the label
+table is reduced once to one label per article.  A batch commits by writing its
+metrics folder, whose ``_SUCCESS`` marker the output committer creates only
+when the whole write succeeded.  A restart skips committed batches (and
+committed staging) and rewrites any half-written one, so no ticker is lost,
+repeated or computed twice.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_PARAMS, StrategyParams
+from ..operators import sentiment
 from ..sources.schemas import METRIC_COLUMNS
 from ..sources.warehouse import Warehouse
 from .pipeline import StrategyPipeline
@@ -26,6 +30,14 @@ def ticker_batch(n_batches: int) -> Column:
     return F.pmod(F.xxhash64(F.col("ticker")), F.lit(int(n_batches)))
 
 
+def _staged(warehouse: Warehouse, name: str, raw: DataFrame, n_batches: int) -> DataFrame:
+    """Raw rows written once, partitioned by batch; later reads prune to one batch."""
+    if not warehouse.exists(name):
+        (raw.withColumn("batch", ticker_batch(n_batches)).write.mode("overwrite")
+         .partitionBy("batch").parquet(warehouse.path(name)))
+    return warehouse.load(name)
+
+
 def batch_path(warehouse: Warehouse, batch: int) -> str:
     return warehouse.path(f"metrics_batches/batch={batch}")
 
@@ -39,16 +51,24 @@ def resume_strategy_run(raw_bars: DataFrame, raw_news: DataFrame, scores: DataFr
     interruption would; calling again with the same warehouse resumes.
     """
     spark = warehouse.spark
+    bars = _staged(warehouse, "staged_bars", raw_bars, n_batches)
+    news = _staged(warehouse, "staged_news", raw_news, n_batches)
+    if not warehouse.exists("article_labels"):
+        warehouse.save(sentiment.latest_label_per_article(scores), "article_labels")
+    labels = warehouse.load("article_labels")
+    # Batch numbers that hold any ticker: at most n_batches small integers.
+    occupied = {int(r[0]) for r in bars.select("batch").distinct().collect()}
     done_now = 0
     for batch in range(n_batches):
-        if warehouse.exists(f"metrics_batches/batch={batch}"):
+        if batch not in occupied or warehouse.exists(f"metrics_batches/batch={batch}"):
             continue
         if max_new_batches is not None and done_now >= max_new_batches:
             break
-        in_batch = ticker_batch(n_batches) == F.lit(batch)
         stages = Warehouse(spark, warehouse.path(f"stages/batch={batch}"))
-        pipe = StrategyPipeline(raw_bars.where(in_batch), raw_news.where(in_batch), scores, params, stages)
-        metrics = pipe.run().select("ticker", *METRIC_COLUMNS)
+        pipe = StrategyPipeline(bars.where(F.col("batch") == batch).drop("batch"),
+                                news.where(F.col("batch") == batch).drop("batch"), None, params, stages,
+                                store={"targets"}, labels=labels)
+        metrics = pipe.metrics.select("ticker", *METRIC_COLUMNS)
         metrics.write.mode("overwrite").parquet(batch_path(warehouse, batch))
         done_now += 1
     return stored_metrics(warehouse)
