@@ -156,11 +156,17 @@ def trading_activity_summary(backtest: DataFrame, params: StrategyParams = DEFAU
 
 
 def _ic(x: str, y: str) -> Column:
+    """Pearson correlation over rows where both values exist; NULL below 2 rows or at zero variance.
+
+    Built from the sample covariance and deviations of the paired rows, whose
+    aggregates guard their own small-n cases; Spark's corr() would raise on a
+    zero-variance series under ANSI mode.
+    """
     both = F.col(x).isNotNull() & F.col(y).isNotNull()
-    n = F.count_if(both)
-    sx = F.stddev_pop(F.when(both, F.col(x)))
-    sy = F.stddev_pop(F.when(both, F.col(y)))
-    return F.when((n >= 2) & (sx > 0) & (sy > 0), F.corr(x, y))
+    xs, ys = F.when(both, F.col(x)), F.when(both, F.col(y))
+    sx, sy = F.stddev_samp(xs), F.stddev_samp(ys)
+    ok = (F.count_if(both) >= 2) & (sx > 0) & (sy > 0)
+    return F.when(ok, F.try_divide(F.covar_samp(xs, ys), sx * sy))
 
 
 def alpha_forward_correlation(alphas: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -194,3 +195,16 @@ def test_forward_fill_default(spark):
                                                                .alias("f")).orderBy("date").collect()]
     assert out == [0.0, 2.0, 2.0]
 
+
+
+def test_signal_correlation_with_flat_or_short_series(spark):
+    rows = [("A", 1.0, 0.5, 1.0, 1.0, 2.0), ("A", 1.0, 0.6, 2.0, 3.0, 3.0), ("A", 1.0, 0.9, 3.0, 2.0, 7.0),
+            ("B", None, 1.0, 1.0, 1.0, 1.0)]
+    df = spark.createDataFrame(rows, "ticker string, alpha_trend double, alpha_reversion double, "
+                                     "alpha_sentiment double, alpha_combined double, fwd_ret_5d double")
+    out = {r.ticker: r for r in performance.alpha_forward_correlation(df).collect()}
+    a = out["A"]
+    assert a.ic_trend is None
+    assert a.ic_sentiment == pytest.approx(float(np.corrcoef([1.0, 2.0, 3.0], [2.0, 3.0, 7.0])[0, 1]), rel=1e-9)
+    assert a.n_combined == 3
+    assert out["B"].ic_reversion is None and out["B"].n_combined == 1
