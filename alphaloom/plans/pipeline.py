@@ -46,11 +46,13 @@ class StrategyPipeline:
         self.store = store
         # Optional (id, label) table already reduced to one label per article.
         self.labels = labels
+        self._given: set[str] = set()
 
     def with_stages(self, **stages: DataFrame) -> "StrategyPipeline":
         """Use already built stages (e.g. shared by several parameter sets) instead of building them."""
         for name, df in stages.items():
             self.__dict__[name] = df
+            self._given.add(name)
         return self
 
     def _store(self, df: DataFrame, name: str) -> DataFrame:
@@ -71,9 +73,9 @@ class StrategyPipeline:
 
     @cached_property
     def scored_news(self) -> DataFrame:
-        # Scoring needs no text: unless clean news is stored anyway (then its Parquet
-        # columns are pruned), score the text-free clean rows.
-        articles = self.clean_news if (self._stores("clean_news") or "clean_news" in self.__dict__) \
+        # Scoring needs no text: unless clean news is stored or handed in (then its
+        # Parquet columns are pruned), score the text-free clean rows.
+        articles = self.clean_news if (self._stores("clean_news") or "clean_news" in self._given) \
             else news.clean_news_keys(self.raw_news)
         if self._scored_news is not None:
             scored = self._scored_news
