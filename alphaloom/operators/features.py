@@ -22,11 +22,6 @@ PANEL_COLUMNS = ["ticker", "date", *BAR_VALUE_COLUMNS, *PANEL_FEATURES]
 SENTIMENT_COLUMNS = ["sent_mean", "sent_sum", "sent_count"]
 
 
-def with_simple_return(bars: DataFrame, key: str = "ticker") -> DataFrame:
-    w = series_window(key)
-    return bars.withColumn("ret_1d", F.col("close") / F.lag("close").over(w) - F.lit(1.0))
-
-
 def with_market_features(bars: DataFrame, params: StrategyParams = DEFAULT_PARAMS) -> DataFrame:
     """Add the eight panel features to every clean bar (first rows included)."""
     w = series_window()

@@ -48,11 +48,6 @@ def performance_metrics(backtest: DataFrame, params: StrategyParams = DEFAULT_PA
     return out.select(*keys, *METRIC_COLUMNS)
 
 
-def round_metrics(metrics: DataFrame, digits: int = 10) -> DataFrame:
-    """Round the ten figures half away from zero; NULL stays NULL."""
-    return metrics.withColumns({c: F.round(F.col(c), digits) for c in METRIC_COLUMNS})
-
-
 def tear_sheet_series(backtest: DataFrame, params: StrategyParams = DEFAULT_PARAMS) -> DataFrame:
     """nav, drawdown, position_weight and the 63-bar rolling Sharpe per ticker and day."""
     w = series_window()

@@ -12,7 +12,6 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ..config import DEFAULT_PARAMS, StrategyParams
 from ..operators import cleaning, features, ledger, news, performance, sentiment, signals, sizing, validation
@@ -21,6 +20,8 @@ from ..sources.warehouse import Warehouse
 
 ALPHA_OUTPUT = ["ticker", "date", *signals.ALPHA_COLUMNS]
 TARGET_OUTPUT = ["ticker", "date", "close", "ret_1d", "liquidity_ok", "target_weight_raw", "exec_cost_bps"]
+# Stages that later stages window or group by ticker: stored bucketed by ticker.
+TICKER_SERIES_STAGES = {"returns_panel", "feature_store", "targets", "alphas", "backtest"}
 BACKTEST_OUTPUT = ["ticker", "date", "position_weight", "turnover", "trade_cost", "nav", "strategy_ret_1d"]
 
 
@@ -58,6 +59,8 @@ class StrategyPipeline:
     def _store(self, df: DataFrame, name: str) -> DataFrame:
         if self.warehouse is None or (self.store is not None and name not in self.store):
             return df
+        if name in TICKER_SERIES_STAGES:
+            return self.warehouse.save_bucketed(df, name)
         return self.warehouse.save(df, name)
 
     @cached_property
@@ -135,16 +138,3 @@ class StrategyPipeline:
         if self.warehouse is not None:
             write_metrics_json(self.metrics, self.warehouse.path("metrics_json"))
         return self.metrics
-
-
-def empty_daily_sentiment(spark) -> DataFrame:
-    return spark.createDataFrame([], "ticker string, date date, sent_mean double, sent_sum double, sent_count bigint")
-
-
-def with_ticker_filter(df: DataFrame, tickers: DataFrame) -> DataFrame:
-    """Rows of the listed tickers only (left-semi join on exact ticker)."""
-    return df.join(tickers.select("ticker"), "ticker", "left_semi")
-
-
-def select_output(df: DataFrame, cols: list[str]) -> DataFrame:
-    return df.select(*[F.col(c) for c in cols])

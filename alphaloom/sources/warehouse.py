@@ -13,6 +13,7 @@ object stores and local disks alike.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -52,16 +53,6 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(jpath))
 
 
-def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a small file atomically enough for a commit marker (single create call)."""
-    fs, jpath = _fs(spark, path)
-    out = fs.create(jpath, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
 class Warehouse:
     """A folder of named Parquet tables."""
 
@@ -77,6 +68,24 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def table_name(self, name: str) -> str:
+        """Catalog name of a bucketed table of this warehouse (unique per warehouse folder)."""
+        digest = hashlib.sha1(self.root.encode("utf-8")).hexdigest()[:16]
+        return f"alphaloom_{digest}_{name}"
+
+    def save_bucketed(self, df: DataFrame, name: str, key: str = "ticker", order: str = "date") -> DataFrame:
+        """Store ``df`` bucketed by ``key`` and sorted by (key, order); read it back pre-partitioned.
+
+        Later per-key windows and aggregations on the table need no shuffle.  The
+        bucket count is the session's shuffle partition count; rows are first
+        hash-partitioned the same way, so each bucket is written as one file.
+        """
+        n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        table = self.table_name(name)
+        (df.repartition(n, key).write.mode("overwrite").bucketBy(n, key).sortBy(key, order)
+         .option("path", self.path(name)).saveAsTable(table))
+        return self.spark.table(table)
+
     def save(self, df: DataFrame, name: str, partition_by: list[str] | None = None,
              dynamic: bool = False) -> DataFrame:
         """Overwrite table ``name`` with ``df`` and return it read back from storage."""
