@@ -289,3 +289,23 @@ ALPHA_FORWARD_CORRELATION_SQL = _alpha_ic_sql()
 
 ROUNDED_METRICS_SQL = ("SELECT ticker, " + ", ".join(f"round({c}, 10) AS {c}" for c in METRIC_COLUMNS)
                        + " FROM (" + PERFORMANCE_METRICS_SQL + ")")
+
+
+def signal_decay(alphas: DataFrame, horizons: tuple[int, ...] = (1, 5, 20)) -> DataFrame:
+    """Correlation of the blended signal with forward returns over several horizons, per ticker.
+
+    One row per (ticker, horizon): how fast the signal's predictive edge fades.
+    Forward returns count rows (bars); the correlation uses rows where both the
+    signal and that horizon's return exist, NULL below 2 rows or at zero variance.
+    """
+    w = series_window()
+    fwd = {h: F.lead("close", h).over(w) / F.col("close") - F.lit(1.0) for h in horizons}
+    wide = alphas.select("ticker", "alpha_combined", *[fwd[h].alias(f"_fwd{h}") for h in horizons])
+    aggs = []
+    for h in horizons:
+        both = F.col("alpha_combined").isNotNull() & F.col(f"_fwd{h}").isNotNull()
+        aggs += [_ic("alpha_combined", f"_fwd{h}").alias(f"_ic{h}"), F.count_if(both).alias(f"_n{h}")]
+    per_ticker = wide.groupBy("ticker").agg(*aggs)
+    rows = F.array(*[F.struct(F.lit(h).alias("horizon"), F.col(f"_ic{h}").alias("ic"),
+                              F.col(f"_n{h}").alias("n_rows")) for h in horizons])
+    return per_ticker.select("ticker", F.inline(rows))

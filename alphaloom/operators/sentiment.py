@@ -11,7 +11,7 @@ from __future__ import annotations
 from typing import Callable, Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -118,3 +118,22 @@ SCORE_NEWS_SQL = f"WITH {SCORED_NEWS_CTE} SELECT * FROM scored_news"
 DAILY_SENTIMENT_SQL = f"WITH {SCORED_NEWS_CTE} SELECT * FROM daily_sentiment"
 NEUTRAL_SENTIMENT_SQL = (f"WITH {CLEAN_NEWS_CTE} SELECT seq, ticker, date, 'neutral' AS sentiment_label, "
                          f"0.0::DOUBLE AS sentiment_score FROM clean_news WHERE date IS NOT NULL")
+
+
+def news_sentiment_drift(scored: DataFrame, months: int = 12) -> DataFrame:
+    """Per ticker and UTC month: article count, mean score, and drift from the trailing mean.
+
+    trailing_mean is the article-weighted mean score over the ``months`` calendar
+    months before the month (NULL when none of them has articles); drift is the
+    month's mean minus it.  The window runs over one row per (ticker, month), a
+    series bounded by the calendar.
+    """
+    monthly = (scored.withColumn("month", F.trunc("date", "month"))
+               .groupBy("ticker", "month")
+               .agg(F.count(F.lit(1)).alias("n_articles"), F.sum("sentiment_score").alias("_sum"))
+               .withColumn("_m", F.year("month") * 12 + F.month("month")))
+    w = Window.partitionBy("ticker").orderBy("_m").rangeBetween(-int(months), -1)
+    trailing = F.try_divide(F.sum("_sum").over(w), F.sum("n_articles").over(w))
+    out = monthly.select("ticker", "month", "n_articles", (F.col("_sum") / F.col("n_articles")).alias("mean_score"),
+                         trailing.alias("trailing_mean"))
+    return out.withColumn("drift", F.col("mean_score") - F.col("trailing_mean"))

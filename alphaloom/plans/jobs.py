@@ -190,6 +190,11 @@ def sentiment_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.sentiment_coverage(p.feature_store, p.daily_sentiment)
 
 
+def news_sentiment_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly feed tone against its trailing twelve months, from landed labels."""
+    return sentiment.news_sentiment_drift(_pipeline(spark, data_dir).scored_news)
+
+
 def approx_article_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct articles per feed and UTC month over the whole raw archive."""
     return news.article_counts_by_month(_raw(spark, data_dir).news_raw)
@@ -272,6 +277,11 @@ def feature_warmup_dates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.feature_warmup_dates(_pipeline(spark, data_dir).alphas)
 
 
+def signal_decay_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Blended-signal correlation with 1-, 5- and 20-bar forward returns per ticker."""
+    return performance.signal_decay(_pipeline(spark, data_dir).alphas)
+
+
 def alpha_forward_correlation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return performance.alpha_forward_correlation(_pipeline(spark, data_dir).alphas)
 
