@@ -1,0 +1,23 @@
+"""Distributed classification: any classifier factory, sub-batches of the configured size."""
+
+from alphaloom.operators import news, sentiment
+from alphaloom.sources.raw import read_table
+
+
+def test_classifier_labels_every_article_in_small_batches(spark, data_root):
+    clean = news.clean_news(read_table(spark, f"{data_root}/sf0.001", "news_raw"))
+
+    def factory():
+        # A stand-in classifier for the test: label by text length; batches over 4 are an error.
+        labels = ["Positive", "negative", None]
+
+        def classify(texts):
+            assert 0 < len(texts) <= 4
+            return [labels[len(t) % 3] for t in texts]
+        return classify
+
+    scored = sentiment.classify_sentiment(clean, factory, batch_size=4)
+    rows = scored.join(news.news_text(clean).select("seq", "text"), "seq").collect()
+    assert len(rows) == clean.count()
+    expected = {0: ("positive", 1.0), 1: ("negative", -1.0), 2: ("neutral", 0.0)}
+    assert all((r.sentiment_label, r.sentiment_score) == expected[len(r.text) % 3] for r in rows)
