@@ -48,12 +48,12 @@ def build_returns_panel(bars: DataFrame, params: StrategyParams = DEFAULT_PARAMS
     return full.where(F.col("_row") > 1).select(*PANEL_COLUMNS)
 
 
-def build_feature_store(panel: DataFrame, daily: DataFrame) -> DataFrame:
+def with_daily_sentiment(rows: DataFrame, daily: DataFrame) -> DataFrame:
     """Left-join daily sentiment by exact (ticker, day); quiet days become 0.
 
-    Sentiment on days without a panel row is dropped, never moved.
+    Sentiment on days without a row is dropped, never moved to another day.
     """
-    joined = panel.join(daily.select("ticker", "date", *SENTIMENT_COLUMNS), ["ticker", "date"], "left")
+    joined = rows.join(daily.select("ticker", "date", *SENTIMENT_COLUMNS), ["ticker", "date"], "left")
     return joined.withColumns({
         "sent_mean": F.coalesce(F.col("sent_mean"), F.lit(0.0)),
         "sent_sum": F.coalesce(F.col("sent_sum"), F.lit(0.0)),
@@ -61,6 +61,25 @@ def build_feature_store(panel: DataFrame, daily: DataFrame) -> DataFrame:
     })
 
 
+def build_feature_store(panel: DataFrame, daily: DataFrame) -> DataFrame:
+    """The returns panel with that day's sentiment (0 on quiet days)."""
+    return with_daily_sentiment(panel, daily)
+
+
+def build_feature_store_from_bars(bars: DataFrame, daily: DataFrame,
+                                  params: StrategyParams = DEFAULT_PARAMS) -> DataFrame:
+    """Feature store straight from clean bars: join sentiment first, then run the panel windows.
+
+    The same rows as ``build_feature_store(build_returns_panel(bars), daily)``.
+    Joining on the clean bars lets the join reuse the (ticker, date) partitioning
+    the bar dedup already produced, so the bars are shuffled once more, by
+    ticker, for all windows, instead of once for the windows and twice again
+    around a join on the finished panel.
+    """
+    full = with_market_features(with_daily_sentiment(bars, daily), params)
+    return full.where(F.col("_row") > 1).select(*PANEL_COLUMNS, *SENTIMENT_COLUMNS)
+
+
 # Reference SQL (DuckDB) for the features above.  FEATURES_OF_CLEAN_BARS reads a
 # ``clean_bars`` relation, so it serves both the clean table and the merged one.
 FEATURES_OF_CLEAN_BARS = """

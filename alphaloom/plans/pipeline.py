@@ -96,11 +96,18 @@ class StrategyPipeline:
 
     @cached_property
     def returns_panel(self) -> DataFrame:
+        if "feature_store" in self.__dict__:
+            # Already built: the panel is the feature store without its sentiment columns.
+            return self._store(self.feature_store.select(*features.PANEL_COLUMNS), "returns_panel")
         return self._store(features.build_returns_panel(self.clean_bars, self.params), "returns_panel")
 
     @cached_property
     def feature_store(self) -> DataFrame:
-        return self._store(features.build_feature_store(self.returns_panel, self.daily_sentiment), "feature_store")
+        if "returns_panel" in self._given:
+            built = features.build_feature_store(self.returns_panel, self.daily_sentiment)
+        else:
+            built = features.build_feature_store_from_bars(self.clean_bars, self.daily_sentiment, self.params)
+        return self._store(built, "feature_store")
 
     @cached_property
     def targets(self) -> DataFrame:
@@ -129,8 +136,8 @@ class StrategyPipeline:
 
     def run(self) -> DataFrame:
         """Build and store every stage; returns the metrics table."""
-        for stage in ("clean_bars", "clean_news", "scored_news", "daily_sentiment", "returns_panel",
-                      "feature_store", "targets", "alphas", "backtest", "metrics"):
+        for stage in ("clean_bars", "clean_news", "scored_news", "daily_sentiment", "feature_store",
+                      "returns_panel", "targets", "alphas", "backtest", "metrics"):
             if stage in ("clean_news", "scored_news", "daily_sentiment") and self.raw_news is None \
                     and self._scored_news is None:
                 continue

@@ -45,9 +45,9 @@ def parameter_sweep(raw_bars: DataFrame, raw_news: DataFrame, scores: DataFrame,
     for shape in shapes:
         params = base.with_overrides(shape.asDict())
         if params.vol_lookback not in feature_stores:
-            panel = features.build_returns_panel(clean_bars, params)
-            feature_stores[params.vol_lookback] = warehouse.save(
-                features.build_feature_store(panel, daily), f"feature_store_vol{params.vol_lookback}")
+            feature_stores[params.vol_lookback] = warehouse.save_bucketed(
+                features.build_feature_store_from_bars(clean_bars, daily, params),
+                f"feature_store_vol{params.vol_lookback}")
         z = signals.with_raw_signal_zscores(feature_stores[params.vol_lookback], params)
         parts.append(z.select("ticker", "date", "close", "ret_1d", "adv_dollars_20d", "v", *signals.RAW_Z_COLUMNS,
                               *[F.lit(int(shape[c])).alias(c) for c in STRUCTURAL]))

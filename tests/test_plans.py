@@ -46,6 +46,13 @@ def test_feature_windows_share_one_ticker_shuffle(pipeline):
     assert len(re.findall(r"hashpartitioning\(ticker#\d+, \d+\)", plan)) == 1
 
 
+def test_targets_shuffle_bars_by_ticker_once(pipeline):
+    plan = _plan(pipeline.targets)
+    # Bars: dedup by (ticker, date), then one ticker shuffle for every window, the
+    # sentiment join riding on the dedup's partitioning.
+    assert len(re.findall(r"hashpartitioning\(ticker#\d+, \d+\)", plan)) == 1
+
+
 def test_ledger_adds_no_shuffle_over_stored_targets(spark, pipeline, tmp_path):
     pipeline.targets.write.parquet(str(tmp_path / "targets"))
     stored = spark.read.parquet(str(tmp_path / "targets"))
