@@ -20,6 +20,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+# Set to "false" to store per-ticker stages as plain Parquet instead of bucketed
+# catalog tables (e.g. where the metastore does not allow creating tables).
+BUCKETED_CONF = "alphaloom.warehouse.bucketed"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -80,6 +83,8 @@ class Warehouse:
         bucket count is the session's shuffle partition count; rows are first
         hash-partitioned the same way, so each bucket is written as one file.
         """
+        if self.spark.conf.get(BUCKETED_CONF, "true").lower() == "false":
+            return self.save(df, name)
         n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         table = self.table_name(name)
         (df.repartition(n, key).write.mode("overwrite").bucketBy(n, key).sortBy(key, order)
