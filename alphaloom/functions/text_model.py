@@ -12,7 +12,7 @@ import json
 import os
 from typing import Sequence
 
-MODEL_DIR_CONF = "alphaloom.sentiment.model_dir"
+MODEL_DIR_CONF = "spark.alphaloom.sentiment.model_dir"
 
 
 class OnnxTextClassifier:

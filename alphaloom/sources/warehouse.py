@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 # Set to "false" to store per-ticker stages as plain Parquet instead of bucketed
 # catalog tables (e.g. where the metastore does not allow creating tables).
-BUCKETED_CONF = "alphaloom.warehouse.bucketed"
+BUCKETED_CONF = "spark.alphaloom.warehouse.bucketed"
 
 
 def shared_dir(spark: SparkSession) -> str:
