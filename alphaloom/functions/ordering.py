@@ -3,8 +3,8 @@
 ``row_number()`` over an unpartitioned window pulls every row into one task.
 ``global_row_number`` instead range-partitions the rows by the sort key,
 numbers rows inside each partition, and adds the row count of all earlier
-partitions.  Only one count per partition travels to the driver side of the
-plan (a tiny broadcast), so the cost grows with the data, not with one task.
+partitions.  The offsets table holds one row per partition and is broadcast,
+so the cost grows with the data, never with one task.
 """
 
 from __future__ import annotations
