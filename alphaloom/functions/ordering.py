@@ -14,18 +14,26 @@ from pyspark.sql import functions as F
 
 
 def global_row_number(df: DataFrame, order: list[str | Column], name: str = "row_no") -> DataFrame:
-    """Number all rows 1..n by ``order`` (ascending keys; ties broken by the order list)."""
+    """Number all rows 1..n by ``order`` (ascending keys, which must identify a row).
+
+    After range partitioning and an in-partition sort, ``monotonically_increasing_id``
+    holds the partition index in its upper bits and the row's position within the
+    partition in its lower 33 bits, so numbering needs no further shuffle.
+    """
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    ranged = df.repartitionByRange(*order_cols).withColumn("_part", F.spark_partition_id())
-    local_w = Window.partitionBy("_part").orderBy(*order_cols)
-    numbered = ranged.withColumn("_local", F.row_number().over(local_w))
-    counts = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    ranged = (df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
+              .withColumn("_mid", F.monotonically_increasing_id()))
+    located = ranged.withColumns({
+        "_part": F.shiftright(F.col("_mid"), 33),
+        "_local": F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)) + F.lit(1),
+    })
+    counts = located.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: the offset table is bounded by the partition count.
     offsets = counts.withColumn(
         "_offset",
         F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)),
     ).select("_part", "_offset")
-    return (numbered.join(F.broadcast(offsets), "_part")
+    return (located.join(F.broadcast(offsets), "_part")
             .withColumn(name, (F.col("_offset") + F.col("_local")).cast("long"))
-            .drop("_part", "_local", "_offset"))
+            .drop("_part", "_local", "_offset", "_mid"))
