@@ -309,3 +309,23 @@ def signal_decay(alphas: DataFrame, horizons: tuple[int, ...] = (1, 5, 20)) -> D
     rows = F.array(*[F.struct(F.lit(h).alias("horizon"), F.col(f"_ic{h}").alias("ic"),
                               F.col(f"_n{h}").alias("n_rows")) for h in horizons])
     return per_ticker.select("ticker", F.inline(rows))
+
+
+def regime_transition_returns(backtest: DataFrame, horizon: int = 10) -> DataFrame:
+    """What follows each regime flip: strategy and buy-and-hold returns over the next ``horizon`` bars.
+
+    One row per row whose regime differs from the previous row's.  strategy_ret
+    compounds strategy_ret_1d over the ``horizon`` rows after the flip; hold_ret
+    is close ``horizon`` rows later over the flip day's close, minus 1.  Both are
+    NULL when fewer than ``horizon`` rows follow.
+    """
+    w = series_window()
+    ahead = w.rowsBetween(1, int(horizon))
+    flagged = backtest.select(
+        "ticker", "date", "regime", "close",
+        F.lag("regime").over(w).alias("from_regime"),
+        F.when(F.count("strategy_ret_1d").over(ahead) == F.lit(int(horizon)),
+               F.product(F.lit(1.0) + F.col("strategy_ret_1d")).over(ahead) - F.lit(1.0)).alias("strategy_ret"),
+        (F.lead("close", int(horizon)).over(w) / F.col("close") - F.lit(1.0)).alias("hold_ret"))
+    return flagged.where(F.col("from_regime").isNotNull() & (F.col("from_regime") != F.col("regime"))).select(
+        "ticker", "date", "from_regime", F.col("regime").alias("to_regime"), "strategy_ret", "hold_ret")

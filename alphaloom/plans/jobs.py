@@ -351,6 +351,11 @@ def sector_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return performance.sector_metrics(p.metrics, _raw(spark, data_dir).tickers)
 
 
+def regime_transition_returns_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strategy and buy-and-hold returns over the 10 bars after each regime flip."""
+    return performance.regime_transition_returns(_backtest(spark, data_dir))
+
+
 def regime_performance_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return performance.regime_performance(_backtest(spark, data_dir))
 

@@ -55,3 +55,23 @@ def test_signal_decay_matches_pandas(spark, data_root):
             assert r.n_rows == len(both)
             ic = float(np.corrcoef(both["a"], both["f"])[0, 1]) if len(both) >= 2 else None
             assert _same(r.ic, ic, 1e-7)
+
+
+def test_regime_transition_returns_matches_pandas(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    bt = _pipeline(spark, data_dir).backtest.select("ticker", "date", "regime", "close", "strategy_ret_1d").toPandas()
+    expected = {}
+    for t, g in bt.sort_values("date").groupby("ticker"):
+        g = g.reset_index(drop=True)
+        for i in range(1, len(g)):
+            if g.regime[i] != g.regime[i - 1]:
+                nxt = g.strategy_ret_1d[i + 1:i + 11]
+                strat = float(np.prod(1 + nxt) - 1) if len(nxt) == 10 else None
+                hold = float(g.close[i + 10] / g.close[i] - 1) if i + 10 < len(g) else None
+                expected[(t, g.date[i])] = (g.regime[i - 1], g.regime[i], strat, hold)
+    out = jobs.regime_transition_returns_job(spark, data_dir).collect()
+    assert len(out) == len(expected) and len(out) > 0
+    for r in out:
+        e = expected[(r.ticker, r.date)]
+        assert (r.from_regime, r.to_regime) == e[:2]
+        assert _same(r.strategy_ret, e[2], 1e-9) and _same(r.hold_ret, e[3], 1e-12)
