@@ -76,6 +76,7 @@ def quarantine_bad_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bar_quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker: raw bars, rejected bars by reason, clean bars, and oddities cleaning keeps."""
     return quality.bar_quality_report(_raw(spark, data_dir).bar_history)
 
 
@@ -87,6 +88,7 @@ def scope_filter_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bar_gap_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker: market days inside its history without a clean bar, and the longest such run."""
     return quality.bar_gap_report(_clean_bars(spark, data_dir))
 
 
@@ -101,27 +103,33 @@ def _bar_features(spark, data_dir) -> DataFrame:
 
 
 def simple_returns_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Close-to-close return of every clean bar (NULL on a ticker's first bar)."""
     return _bar_features(spark, data_dir).select("ticker", "date", "close", "ret_1d")
 
 
 def log_returns_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log return of every clean bar (NULL on a ticker's first bar)."""
     return _bar_features(spark, data_dir).select("ticker", "date", "logret_1d")
 
 
 def forward_returns_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-bar-ahead return label of every clean bar, for evaluating signals only."""
     return _bar_features(spark, data_dir).select("ticker", "date", "close", "fwd_ret_5d")
 
 
 def average_daily_volume_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dollar volume and 20-bar average volume in shares and dollars of every clean bar."""
     return _bar_features(spark, data_dir).select("ticker", "date", "dollar_volume", "adv_shares_20d",
                                                  "adv_dollars_20d")
 
 
 def rolling_volatility_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily return and its 21-bar sample volatility for every clean bar."""
     return _bar_features(spark, data_dir).select("ticker", "date", "ret_1d", "vol_21d")
 
 
 def high_low_range_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """High-low range relative to the close for every clean bar (negative when high < low)."""
     return _bar_features(spark, data_dir).select("ticker", "date", "hl_range")
 
 
@@ -136,12 +144,14 @@ def rolling_zscore_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_news_dates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw article with its parsed UTC instant and day; missing titles and links blanked."""
     raw = _raw(spark, data_dir).news_raw.select("seq", "ticker", "id", "published_utc", "title", "article_url")
     return news.normalize_news_dates(raw).select("seq", "ticker", "id", "published_utc", "date", "title",
                                                  "article_url")
 
 
 def dedup_news_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First-arrived row of each article per company feed, before any date check."""
     raw = _raw(spark, data_dir).news_raw.select("seq", "ticker", "id", "published_utc", "title")
     return news.dedup_news(raw)
 
@@ -153,14 +163,17 @@ def clean_news_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def news_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text a classifier reads for each clean article: title, '. ', description."""
     return news.news_text(_clean_news(spark, data_dir)).select("seq", "text")
 
 
 def label_to_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct raw classifier label with its normalised label, score and row count."""
     return sentiment.label_to_score(_raw(spark, data_dir).article_scores)
 
 
 def neutral_sentiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every clean article scored neutral: the fallback without any label source."""
     return sentiment.neutral_sentiment(_clean_news(spark, data_dir)).select(
         "seq", "ticker", "date", "sentiment_label", "sentiment_score")
 
@@ -182,10 +195,12 @@ def build_feature_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def news_quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed: raw rows, re-deliveries, undated first copies, clean rows, missing ids and titles."""
     return quality.news_quality_report(_raw(spark, data_dir).news_raw)
 
 
 def sentiment_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker: how much daily sentiment reaches trading days and how much is lost."""
     p = _pipeline(spark, data_dir)
     return quality.sentiment_coverage(p.feature_store, p.daily_sentiment)
 
@@ -209,21 +224,25 @@ def build_alphas_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_signal_zscores_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unclipped trend, reversion and sentiment z-scores per ticker and day."""
     p = _pipeline(spark, data_dir)
     return signals.with_raw_signal_zscores(p.feature_store).select("ticker", "date", *signals.RAW_Z_COLUMNS)
 
 
 def volatility_regime_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carried volatility and risk_on / risk_off regime per panel day."""
     p = _pipeline(spark, data_dir)
     return signals.with_volatility_regime(p.returns_panel).select("ticker", "date", "vol_21d", "v", "regime")
 
 
 def clipped_signal_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker: how many sleeve values and blends the clip bound cuts, and regime counts."""
     p = _pipeline(spark, data_dir)
     return quality.clipped_signal_counts(signals.with_alphas(p.feature_store, keep_raw=True))
 
 
 def regime_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a ticker's regime flips, with the carried volatility."""
     p = _pipeline(spark, data_dir)
     return quality.regime_changes(signals.with_volatility_regime(p.returns_panel))
 
@@ -247,16 +266,19 @@ def build_targets_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def liquidity_flag_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each panel day's 20-bar dollar volume reaches the tradable minimum."""
     panel = _pipeline(spark, data_dir).returns_panel
     return panel.select("ticker", "date", "adv_dollars_20d", sizing.liquidity_ok().alias("liquidity_ok"))
 
 
 def position_sizing_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each day's target weight arises: signal weight, annual volatility, scaling, liquidity."""
     t = _pipeline(spark, data_dir).targets
     return t.select("ticker", "date", "base_weight", "annual_vol", "vol_scale", "target_weight_raw")
 
 
 def execution_cost_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cost in basis points of trading each panel day, rising with carried volatility."""
     panel = signals.with_volatility_regime(_pipeline(spark, data_dir).returns_panel)
     return panel.select("ticker", "date", "v", sizing.exec_cost_bps(F.col("v")).alias("exec_cost_bps"))
 
@@ -270,10 +292,12 @@ def latest_targets_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_targets_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violation counts per ticker in the targets table; fails when a required column is missing."""
     return validation.audit_targets(_pipeline(spark, data_dir).targets.select(*TARGET_OUTPUT))
 
 
 def feature_warmup_dates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker, the first date each feature and signal has a value."""
     return quality.feature_warmup_dates(_pipeline(spark, data_dir).alphas)
 
 
@@ -283,6 +307,7 @@ def signal_decay_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alpha_forward_correlation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker, each signal's correlation with the five-bar forward return."""
     return performance.alpha_forward_correlation(_pipeline(spark, data_dir).alphas)
 
 
@@ -298,11 +323,13 @@ def backtest_weekly_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rebalance_calendar_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each panel day is a rebalance day (a Friday that has a bar)."""
     panel = _pipeline(spark, data_dir).returns_panel
     return panel.select("ticker", "date", ledger.is_rebalance().alias("is_rebalance"))
 
 
 def turnover_capped_weights_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weights walked toward their targets on Fridays, at most 0.05 per rebalance."""
     t = _pipeline(spark, data_dir).targets
     reb = t.where(ledger.is_rebalance()).select("ticker", "date", "target_weight_raw")
     return ledger.turnover_capped_weights(reb, CAPPED_WEIGHTS_CAP)
@@ -331,22 +358,27 @@ def write_metrics_json_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tear_sheet_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily NAV, drawdown, position weight and 63-bar rolling Sharpe per ticker."""
     return performance.tear_sheet_series(_backtest(spark, data_dir))
 
 
 def drawdown_episodes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run of NAV below its running high: peak, trough, recovery and depth."""
     return performance.drawdown_episodes(_backtest(spark, data_dir))
 
 
 def monthly_strategy_returns_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compounded calendar-month strategy returns and month-end NAV per ticker."""
     return performance.monthly_strategy_returns(_backtest(spark, data_dir))
 
 
 def panel_daily_returns_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All accounts per day: count, mean return, total NAV and total cost."""
     return performance.panel_daily_returns(_backtest(spark, data_dir))
 
 
 def sector_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean Sharpe, return and drawdown, and total cost, per sector."""
     p = _audited(spark, data_dir, "sector_metrics")
     return performance.sector_metrics(p.metrics, _raw(spark, data_dir).tickers)
 
@@ -357,23 +389,28 @@ def regime_transition_returns_job(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def regime_performance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean return, Sharpe and win rate of strategy returns per ticker and regime."""
     return performance.regime_performance(_backtest(spark, data_dir))
 
 
 def top_tickers_by_sharpe_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten tickers with the best strategy Sharpe ratio."""
     return performance.top_tickers_by_sharpe(_audited(spark, data_dir, "top_tickers").metrics)
 
 
 def trading_activity_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker: rebalances, trades, capped moves, cost-ceiling days, largest moves."""
     return performance.trading_activity_summary(_backtest(spark, data_dir))
 
 
 def walk_forward_splits_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expanding-window train and test date ranges per ticker, stepping monthly."""
     t = _pipeline(spark, data_dir).targets
     return splits.walk_forward_splits(t.select("ticker", "date"))
 
 
 def walk_forward_test_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return, Sharpe and drawdown of the continuous backtest inside each test window."""
     p = _audited(spark, data_dir, "walk_forward")
     s = splits.walk_forward_splits(p.targets.select("ticker", "date"))
     return splits.walk_forward_test_metrics(s, p.backtest)
@@ -390,6 +427,7 @@ def ingest_bar_payloads_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_news_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One raw article row per item of the landed news pages, numbered in arrival order."""
     wh = Warehouse.for_run(spark, "ingest_news_pages")
     return wh.save(landing.flatten_news_pages(_raw(spark, data_dir).news_pages), "page_news")
 
@@ -404,6 +442,7 @@ def news_page_chain_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payload_quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker: landed payloads, repeats, errors, count mismatches, null values, late landings."""
     return landing.payload_quality_report(_raw(spark, data_dir).bar_payloads)
 
 
@@ -460,6 +499,7 @@ def run_strategy_end_to_end_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def resume_strategy_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The end-to-end run in restartable ticker batches; returns the stored metrics."""
     from .resume import resume_strategy_run
     wh = Warehouse.for_run(spark, "resume_strategy_run")
     raw = _raw(spark, data_dir)
@@ -467,6 +507,7 @@ def resume_strategy_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parameter_sweep_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten performance figures per parameter set and ticker."""
     from .sweep import parameter_sweep
     wh = Warehouse.for_run(spark, "parameter_sweep")
     raw = _raw(spark, data_dir)
