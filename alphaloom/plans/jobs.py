@@ -185,11 +185,13 @@ def score_news_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_sentiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean, sum and count of article scores per ticker and UTC day; stores the table."""
     wh = Warehouse.for_run(spark, "daily_sentiment")
     return _pipeline(spark, data_dir, warehouse=wh, store={"daily_sentiment"}).daily_sentiment
 
 
 def build_feature_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returns panel with that day's sentiment (0 on quiet days); stores the table."""
     wh = Warehouse.for_run(spark, "build_feature_store")
     return _pipeline(spark, data_dir, warehouse=wh, store={"feature_store"}).feature_store
 
@@ -219,6 +221,7 @@ def approx_article_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_alphas_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clipped sleeves, regime and gated blend per ticker and day; stores the alphas table."""
     wh = Warehouse.for_run(spark, "build_alphas")
     return _pipeline(spark, data_dir, warehouse=wh, store={"alphas"}).alphas.select(*ALPHA_OUTPUT)
 
@@ -261,6 +264,7 @@ def export_alphas_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_targets_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Target weight and execution cost per ticker and day; stores the targets table."""
     wh = Warehouse.for_run(spark, "build_targets")
     return _pipeline(spark, data_dir, warehouse=wh, store={"targets"}).targets.select(*TARGET_OUTPUT)
 
@@ -345,6 +349,7 @@ def _backtest(spark, data_dir) -> DataFrame:
 
 
 def performance_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten performance figures per ticker; stores the metrics table."""
     wh = Warehouse.for_run(spark, "performance_metrics")
     return _pipeline(spark, data_dir, warehouse=wh, store={"targets", "metrics"}).metrics
 
