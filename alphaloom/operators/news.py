@@ -31,11 +31,17 @@ def normalize_news_dates(news: DataFrame) -> DataFrame:
 
 
 def dedup_news(news: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Smallest-seq row of each (ticker, id); null ids are one key per ticker."""
+    """Smallest-seq row of each (ticker, id); null ids are one key per ticker.
+
+    The first seq per key is a hash aggregation over three narrow columns
+    (combined map-side, so a hot key never gathers in one task); the rows
+    themselves are then kept by a shuffled hash semi-join on the unique seq,
+    which moves each article's text once and never sorts it.
+    """
     keep = [c for c in (keep or news.columns) if c not in ("seq", "ticker", "id")]
-    first = F.min(F.struct("seq", *keep)).alias("_first")
-    return (news.groupBy("ticker", "id").agg(first)
-            .select("_first.seq", "ticker", "id", *[f"_first.{c}" for c in keep]))
+    firsts = news.groupBy("ticker", "id").agg(F.min("seq").alias("seq")).select("seq")
+    rows = news.select("seq", "ticker", "id", *keep)
+    return rows.join(firsts.hint("shuffle_hash"), "seq", "left_semi")
 
 
 def clean_news(raw: DataFrame) -> DataFrame:
