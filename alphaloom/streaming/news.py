@@ -41,18 +41,25 @@ def first_arrivals(raw_stream: DataFrame) -> DataFrame:
 
     # Defined inside so Spark ships it to the Python workers by value.
     def keep_first(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """Emit the smallest-seq row of a key the first time the key is seen, then nothing."""
+        """Emit the smallest-seq row of a key the first time the key is seen, then nothing.
+
+        Rows arrive in Arrow chunks; only the earliest row so far is kept, so a key
+        with very many rows in one micro-batch never sits in memory whole.
+        """
         if state.exists:
             for _ in batches:
                 pass
             return
-        frames = [b for b in batches if len(b)]
-        if not frames:
+        best = None
+        for chunk in batches:
+            if len(chunk):
+                candidate = chunk.loc[[chunk["seq"].idxmin()], cols]
+                if best is None or candidate["seq"].iloc[0] < best["seq"].iloc[0]:
+                    best = candidate
+        if best is None:
             return
-        rows = pd.concat(frames, ignore_index=True)
-        first = rows.loc[[rows["seq"].idxmin()], cols]
-        state.update((int(first["seq"].iloc[0]),))
-        yield first
+        state.update((int(best["seq"].iloc[0]),))
+        yield best
 
     return raw_stream.select(*cols).groupBy("ticker", "id").applyInPandasWithState(
         keep_first, FIRST_ARRIVAL_SCHEMA, SEEN_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
