@@ -40,6 +40,7 @@ ORACLE_SQL: dict[str, str] = {
     "build_feature_store": signals.FEATURE_STORE_SQL,
     "sentiment_coverage": signals.SENTIMENT_COVERAGE_SQL,
     "build_alphas": signals.ALPHAS_SQL,
+    "export_alphas": signals.ALPHAS_SQL,
     "raw_signal_zscores": signals.RAW_SIGNAL_ZSCORES_SQL,
     "volatility_regime": signals.VOLATILITY_REGIME_SQL,
     "regime_changes": signals.REGIME_CHANGES_SQL,

@@ -39,6 +39,7 @@ CASES = {
     "build_feature_store": (jobs.build_feature_store_job, ["ticker", "date"]),
     "sentiment_coverage": (jobs.sentiment_coverage_job, ["ticker"]),
     "build_alphas": (jobs.build_alphas_job, ["ticker", "date"]),
+    "export_alphas": (jobs.export_alphas_job, ["ticker", "date"]),
     "raw_signal_zscores": (jobs.raw_signal_zscores_job, ["ticker", "date"]),
     "volatility_regime": (jobs.volatility_regime_job, ["ticker", "date"]),
     "regime_changes": (jobs.regime_changes_job, ["ticker", "date"]),

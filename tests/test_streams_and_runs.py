@@ -160,3 +160,21 @@ def test_metrics_json_round_trip(spark, data_root):
         for c in METRIC_COLUMNS:
             v = getattr(r, c)
             assert v is None or round(v, 10) == pytest.approx(v, abs=1e-15)
+
+
+def test_every_sweep_config_equals_its_own_run(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    raw = [read_table(spark, data_dir, n) for n in ("bar_history", "news_raw", "article_scores")]
+    sweep = jobs.parameter_sweep_metrics_job(spark, data_dir)
+    for cfg in read_table(spark, data_dir, "strategy_configs").collect():
+        params = jobs.DEFAULT_PARAMS.with_overrides(cfg.asDict())
+        expected = spark_rows(StrategyPipeline(*raw, params=params).metrics)
+        got = spark_rows(sweep.where(F.col("config_id") == cfg.config_id).drop("config_id"))
+        assert_same_rows(got, expected, ["ticker"], rel=1e-9)
+
+
+def test_model_sentiment_run_without_a_model_is_the_neutral_run(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    bars, raw_news = (read_table(spark, data_dir, n) for n in ("bar_history", "news_raw"))
+    expected = spark_rows(StrategyPipeline(bars, raw_news, None).metrics)
+    assert_same_rows(spark_rows(jobs.run_strategy_with_model_sentiment_job(spark, data_dir)), expected, ["ticker"])
