@@ -19,6 +19,7 @@ from ..functions.columns import label_score, normalized_label
 from .news import CLEAN_NEWS_CTE, news_text
 
 SCORED_COLUMNS = ["seq", "ticker", "id", "date", "sentiment_label", "sentiment_score"]
+DAILY_SCHEMA = "ticker string, date date, sent_mean double, sent_sum double, sent_count bigint"
 
 
 def label_to_score(scores: DataFrame) -> DataFrame:

@@ -76,13 +76,13 @@ class StrategyPipeline:
 
     @cached_property
     def scored_news(self) -> DataFrame:
+        if self._scored_news is not None:
+            return self._store(self._scored_news.select(*sentiment.SCORED_COLUMNS), "scored_news")
         # Scoring needs no text: unless clean news is stored or handed in (then its
         # Parquet columns are pruned), score the text-free clean rows.
         articles = self.clean_news if (self._stores("clean_news") or "clean_news" in self._given) \
             else news.clean_news_keys(self.raw_news)
-        if self._scored_news is not None:
-            scored = self._scored_news
-        elif self.labels is not None:
+        if self.labels is not None:
             scored = sentiment.attach_labels(articles, self.labels)
         elif self.scores is None:
             scored = sentiment.neutral_sentiment(articles)
@@ -92,6 +92,9 @@ class StrategyPipeline:
 
     @cached_property
     def daily_sentiment(self) -> DataFrame:
+        if self.raw_news is None and self._scored_news is None:
+            # No news source at all: every trading day is a quiet day.
+            return self.raw_bars.sparkSession.createDataFrame([], sentiment.DAILY_SCHEMA)
         return self._store(sentiment.daily_sentiment(self.scored_news), "daily_sentiment")
 
     @cached_property

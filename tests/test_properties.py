@@ -51,3 +51,11 @@ def test_weights_turnover_and_drawdown_stay_in_bounds(spark, data_root):
     assert stats[2] >= 0 and stats[3] <= p.params.max_position
     assert stats[4] <= p.params.max_turnover + 1e-12
     assert p.metrics.where(F.col("max_drawdown") > 0).count() == 0
+
+
+def test_missing_or_empty_news_means_quiet_days(spark, data_root):
+    bars, raw_news, scores = _raw(spark, data_root)
+    without = spark_rows(StrategyPipeline(bars, None, None).metrics)
+    empty = spark_rows(StrategyPipeline(bars, raw_news.limit(0), scores).metrics)
+    assert without and len(without) == len(empty)
+    assert_same_rows(without, empty, ["ticker"], rel=1e-12)
