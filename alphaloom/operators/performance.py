@@ -329,3 +329,18 @@ def regime_transition_returns(backtest: DataFrame, horizon: int = 10) -> DataFra
         (F.lead("close", int(horizon)).over(w) / F.col("close") - F.lit(1.0)).alias("hold_ret"))
     return flagged.where(F.col("from_regime").isNotNull() & (F.col("from_regime") != F.col("regime"))).select(
         "ticker", "date", "from_regime", F.col("regime").alias("to_regime"), "strategy_ret", "hold_ret")
+
+
+def sector_rotation_exposure(targets: DataFrame, tickers: DataFrame) -> DataFrame:
+    """Per sector and week (Monday start): tickers with a row, mean target weight, share of liquid rows.
+
+    Shows how sizing rotates across sectors.  Tickers without a sector (or
+    without a master row) form one group with a NULL sector.
+    """
+    sectors = tickers.select("ticker", "sector")
+    rows = targets.select("ticker", "date", "target_weight_raw", "liquidity_ok").join(sectors, "ticker", "left")
+    return (rows.withColumn("week", F.date_trunc("week", F.col("date")).cast("date"))
+            .groupBy("sector", "week").agg(
+                F.count_distinct("ticker").alias("n_tickers"),
+                F.avg("target_weight_raw").alias("mean_target"),
+                F.avg(F.col("liquidity_ok").cast("double")).alias("liquid_share")))

@@ -388,6 +388,11 @@ def sector_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return performance.sector_metrics(p.metrics, _raw(spark, data_dir).tickers)
 
 
+def sector_rotation_exposure_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sector and week: names traded, mean target weight and share of liquid rows."""
+    return performance.sector_rotation_exposure(_pipeline(spark, data_dir).targets, _raw(spark, data_dir).tickers)
+
+
 def regime_transition_returns_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strategy and buy-and-hold returns over the 10 bars after each regime flip."""
     return performance.regime_transition_returns(_backtest(spark, data_dir))

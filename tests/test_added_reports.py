@@ -1,5 +1,6 @@
 """Reports beyond the core strategy, checked against brute-force pandas versions."""
 
+import datetime as dt
 import math
 
 import numpy as np
@@ -75,3 +76,21 @@ def test_regime_transition_returns_matches_pandas(spark, data_root):
         e = expected[(r.ticker, r.date)]
         assert (r.from_regime, r.to_regime) == e[:2]
         assert _same(r.strategy_ret, e[2], 1e-9) and _same(r.hold_ret, e[3], 1e-12)
+
+
+def test_sector_rotation_exposure_matches_pandas(spark, data_root):
+    data_dir = f"{data_root}/sf0.01"
+    targets = _pipeline(spark, data_dir).targets.select("ticker", "date", "target_weight_raw",
+                                                        "liquidity_ok").toPandas()
+    sectors = read_table(spark, data_dir, "tickers").select("ticker", "sector").toPandas()
+    df = targets.merge(sectors, on="ticker", how="left")
+    df["week"] = [d - dt.timedelta(days=d.weekday()) for d in df["date"]]
+    df["sector"] = df["sector"].where(df["sector"].notna(), None)
+    grouped = df.groupby(["sector", "week"], dropna=False).agg(
+        n=("ticker", "nunique"), m=("target_weight_raw", "mean"), l=("liquidity_ok", "mean"))
+    expected = {(s if isinstance(s, str) else None, w): row for (s, w), row in grouped.iterrows()}
+    out = jobs.sector_rotation_exposure_job(spark, data_dir).collect()
+    assert len(out) == len(expected)
+    for r in out:
+        e = expected[(r.sector, r.week)]
+        assert r.n_tickers == e["n"] and _same(r.mean_target, e["m"]) and _same(r.liquid_share, e["l"])
