@@ -344,3 +344,23 @@ def sector_rotation_exposure(targets: DataFrame, tickers: DataFrame) -> DataFram
                 F.count_distinct("ticker").alias("n_tickers"),
                 F.avg("target_weight_raw").alias("mean_target"),
                 F.avg(F.col("liquidity_ok").cast("double")).alias("liquid_share")))
+
+
+def cost_attribution(backtest: DataFrame, params: StrategyParams = DEFAULT_PARAMS) -> DataFrame:
+    """Per ticker and calendar year: trading days and trade cost split by its cost components.
+
+    Each day's trade cost is divided in proportion to its basis points: the fixed
+    base, the fixed slippage, and the volatility bump (the rest of exec_cost_bps).
+    The three parts add up to total_cost.
+    """
+    base, slip = float(params.base_cost_bps), float(params.slip_bps)
+    share = F.try_divide(F.col("trade_cost"), F.col("exec_cost_bps"))
+    rows = backtest.select("ticker", F.year("date").alias("year"), "turnover", "trade_cost",
+                           (share * F.lit(base)).alias("_base"), (share * F.lit(slip)).alias("_slip"),
+                           (share * (F.col("exec_cost_bps") - F.lit(base + slip))).alias("_bump"))
+    return rows.groupBy("ticker", "year").agg(
+        F.count_if(F.col("turnover") > 0).alias("trading_rows"),
+        F.sum("trade_cost").alias("total_cost"),
+        F.sum("_base").alias("base_cost"),
+        F.sum("_slip").alias("slippage_cost"),
+        F.sum("_bump").alias("volatility_cost"))

@@ -393,6 +393,11 @@ def sector_rotation_exposure_job(spark: SparkSession, data_dir: str) -> DataFram
     return performance.sector_rotation_exposure(_pipeline(spark, data_dir).targets, _raw(spark, data_dir).tickers)
 
 
+def cost_attribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker and year: trading days and trade cost split into base, slippage and volatility parts."""
+    return performance.cost_attribution(_backtest(spark, data_dir))
+
+
 def regime_transition_returns_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strategy and buy-and-hold returns over the 10 bars after each regime flip."""
     return performance.regime_transition_returns(_backtest(spark, data_dir))

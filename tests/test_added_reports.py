@@ -94,3 +94,23 @@ def test_sector_rotation_exposure_matches_pandas(spark, data_root):
     for r in out:
         e = expected[(r.sector, r.week)]
         assert r.n_tickers == e["n"] and _same(r.mean_target, e["m"]) and _same(r.liquid_share, e["l"])
+
+
+def test_cost_attribution_parts_add_up(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    bt = _pipeline(spark, data_dir).backtest.select("ticker", "date", "turnover", "trade_cost",
+                                                    "exec_cost_bps").toPandas()
+    bt["year"] = [d.year for d in bt["date"]]
+    share = bt["trade_cost"] / bt["exec_cost_bps"]
+    bt["b"], bt["s"], bt["v"] = share * 10.0, share * 5.0, share * (bt["exec_cost_bps"] - 15.0)
+    grouped = bt.groupby(["ticker", "year"]).agg(n=("turnover", lambda x: int((x > 0).sum())), t=("trade_cost", "sum"),
+                                                 b=("b", "sum"), s=("s", "sum"), v=("v", "sum"))
+    out = jobs.cost_attribution_job(spark, data_dir).collect()
+    assert len(out) == len(grouped)
+    for r in out:
+        e = grouped.loc[(r.ticker, r.year)]
+        assert r.trading_rows == e["n"]
+        for got, want in ((r.total_cost, e["t"]), (r.base_cost, e["b"]), (r.slippage_cost, e["s"]),
+                          (r.volatility_cost, e["v"])):
+            assert _same(got, float(want), 1e-9)
+        assert _same(r.base_cost + r.slippage_cost + r.volatility_cost, r.total_cost, 1e-9)
