@@ -18,6 +18,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 # Set to "false" to store per-ticker stages as plain Parquet instead of bucketed
@@ -100,10 +101,16 @@ class Warehouse:
             if dynamic:
                 writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path(name))
-        return self.load(name)
+        return self.load(name, df.schema)
 
-    def load(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+    def load(self, name: str, schema: StructType | None = None) -> DataFrame:
+        """Read table ``name``.
+
+        A table partitioned by a text column needs its schema: partition values
+        are folder names, and Spark would otherwise read the ticker ``0700`` as 700.
+        """
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(self.path(name))
 
     def exists(self, name: str) -> bool:
         return path_exists(self.spark, f"{self.path(name)}/_SUCCESS")
