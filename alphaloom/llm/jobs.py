@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.raw import table_path
-from . import exact_dedup
+from . import exact_dedup, quality_rules
 
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -21,3 +21,10 @@ def exact_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which document stays in place of each one whose text is equal but for white space."""
     found = exact_dedup.duplicate_groups(_read(spark, data_dir, "documents"))
     return found.withColumn("text_sha256", F.lower(F.hex("text_sha256")))
+
+
+def quality_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text measures of every document and whether the quality rules keep it."""
+    found = quality_rules.judge(_read(spark, data_dir, "documents"), _read(spark, data_dir, "labels"))
+    return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                        "base_failed", "kept")
