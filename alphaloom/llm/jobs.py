@@ -6,17 +6,24 @@ operator with production parameters and reduce long outputs to digests.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.raw import table_path
-from . import exact_dedup, quality_rules
+from . import byte_bpe, exact_dedup, quality_rules
 
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def rank_file(folder: str | None = None) -> str:
+    """The byte-level BPE ranks in ``folder``, by default the one named by ``TOKENIZER_DIR``."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
 def exact_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which document stays in place of each one whose text is equal but for white space."""
     found = exact_dedup.duplicate_groups(_read(spark, data_dir, "documents"))
@@ -28,3 +35,10 @@ def quality_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
     found = quality_rules.judge(_read(spark, data_dir, "documents"), _read(spark, data_dir, "labels"))
     return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                         "base_failed", "kept")
+
+
+def byte_bpe_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token count of every document, with digests of its token ids and of what they decode to."""
+    ranks = byte_bpe.load_ranks(spark, rank_file())
+    found = byte_bpe.round_trip_digests(F.col("text"), ranks)
+    return _read(spark, data_dir, "documents").select("doc_id", found.alias("found")).select("doc_id", "found.*")
