@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.raw import table_path
-from . import byte_bpe, exact_dedup, quality_rules
+from ..sources.warehouse import Warehouse
+from . import byte_bpe, exact_dedup, quality_rules, source_mixing
 
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -42,3 +43,12 @@ def byte_bpe_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ranks = byte_bpe.load_ranks(spark, rank_file())
     found = byte_bpe.round_trip_digests(F.col("text"), ranks)
     return _read(spark, data_dir, "documents").select("doc_id", found.alias("found")).select("doc_id", "found.*")
+
+
+def source_mixing_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that the mix takes from every document, with its source's size and target."""
+    docs = _read(spark, data_dir, "documents")
+    sizes = Warehouse.for_run(spark, "word-counts").save(
+        docs.select("doc_id", "source", source_mixing.word_count(F.col("text")).alias("size")), "sizes")
+    return source_mixing.mix_sources(sizes).select(
+        "doc.doc_id", "doc.size", "source_size", "target", (F.col("doc.size") * F.col("copies")).alias("taken"))
