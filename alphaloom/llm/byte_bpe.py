@@ -29,26 +29,31 @@ from pyspark.sql import functions as F
 #: Splits a text into the words that are encoded separately.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Characters encoded at a time, and words remembered between batches: together under 200 MB.
+# Characters encoded at a time, and words remembered between batches: together under 300 MB.
 BATCH_CHARS = 4_000_000
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 600_000
 # From this length on, contracting one pair at a time takes too many steps.
 LONG_WORD_BYTES = 100
 
+# A key holds the word's number in its upper and the position in its lower 32 bits, so that one ordered pass
+# over all rows finds every neighbour; a hit holds the rank and the position in the same way.
 CONTRACT_LEFTMOST = """
-WITH RECURSIVE state(word, pos, token, done) AS (
-  SELECT word, pos, token, false FROM bytes_of_words
+WITH RECURSIVE state(key, token, done) AS (
+  SELECT word::BIGINT << 32 | pos, token, false FROM bytes_of_words
   UNION ALL
   (WITH paired AS (
-     SELECT word, pos, token, lead(token) OVER w AS next_token, lag(pos) OVER w AS previous_pos
-     FROM state WHERE NOT done WINDOW w AS (PARTITION BY word ORDER BY pos)),
+     SELECT key, token, lead(token) OVER w AS next_token, lead(key) OVER w AS next_key, lag(key) OVER w AS previous_key
+     FROM state WHERE NOT done WINDOW w AS (ORDER BY key)),
    ranked AS (
-     SELECT p.*, m.rank FROM paired p LEFT JOIN merges m ON m.left_token = p.token AND m.right_token = p.next_token),
-   best AS (SELECT word, min(rank) AS rank, arg_min(pos, rank::BIGINT << 32 | pos) AS pos FROM ranked GROUP BY word)
-   SELECT r.word, r.pos, CASE WHEN r.pos = b.pos THEN b.rank ELSE r.token END, b.pos IS NULL
-   FROM ranked r JOIN best b USING (word) WHERE b.pos IS NULL OR r.previous_pos IS DISTINCT FROM b.pos)
+     SELECT p.*, m.rank::BIGINT << 32 | (p.key & 4294967295) AS hit
+     FROM paired p LEFT JOIN merges m
+       ON m.left_token = p.token AND m.right_token = p.next_token AND p.next_key >> 32 = p.key >> 32),
+   best AS (SELECT key >> 32 AS word, min(hit) AS hit FROM ranked GROUP BY ALL)
+   SELECT r.key, CASE WHEN r.hit = b.hit THEN (b.hit >> 32)::INT ELSE r.token END, b.hit IS NULL
+   FROM ranked r JOIN best b ON r.key >> 32 = b.word
+   WHERE b.hit IS NULL OR r.previous_key IS DISTINCT FROM (b.word << 32 | (b.hit & 4294967295)))
 )
-SELECT word, pos, token FROM state WHERE done ORDER BY word, pos
+SELECT (key >> 32)::INT AS word, token FROM state WHERE done ORDER BY key
 """
 
 # Contracts every occurrence of a word's lowest pair at once, left to right without overlap, where the merged
@@ -73,7 +78,7 @@ WITH RECURSIVE state(word, pos, token, done) AS (
    FROM ranked r JOIN best b USING (word) LEFT JOIN merged m ON m.word = r.word AND m.i = r.i
    WHERE NOT EXISTS (FROM merged x WHERE x.word = r.word AND x.i = r.i - 1))
 )
-SELECT word, pos, token FROM state WHERE done ORDER BY word, pos
+SELECT word, token FROM state WHERE done ORDER BY word, pos
 """
 
 DECODE = """
@@ -96,7 +101,10 @@ class Codec:
     def __init__(self, rank_file: bytes):
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
         self.byte_tokens = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
-        self.words: dict[str, tuple[bytes, bytes]] = {}
+        # Of each word its token ids (int32) and the bytes they decode to.  Words used since the last turnover
+        # are in ``recent``, those of the turn before in ``older``.
+        self.recent: tuple[dict[str, bytes], dict[str, bytes]] = ({}, {})
+        self.older: tuple[dict[str, bytes], dict[str, bytes]] = ({}, {})
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
         self._add_table("merges", self._merges())
         self._add_table("vocabulary", pa.table({"token": pa.array(self.ranks.values(), pa.int32()),
@@ -126,7 +134,8 @@ class Codec:
         left, right, rank = pairs.T.copy()
         return pa.table({"left_token": left, "right_token": right, "rank": rank, "calm": lowest[rank] > rank})
 
-    def _contract(self, words: list[bytes], query: str) -> list[np.ndarray]:
+    def _contract(self, words: list[bytes], query: str) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of all words in order, and how many each word has."""
         sizes = np.array([len(w) for w in words])
         starts = np.cumsum(sizes) - sizes
         self.db.register("bytes_of_words", pa.table({
@@ -134,32 +143,46 @@ class Codec:
             "pos": (np.arange(sizes.sum()) - np.repeat(starts, sizes)).astype(np.int32),
             "token": self.byte_tokens[np.frombuffer(b"".join(words), np.uint8)]}))
         found = self.db.execute(query).fetchnumpy()
-        return np.split(np.asarray(found["token"], np.int32), np.flatnonzero(np.diff(found["word"])) + 1)
-
-    def decode(self, sequences: list[np.ndarray]) -> list[bytes]:
-        """The bytes of each token sequence."""
-        sizes = np.array([len(s) for s in sequences], np.int64)
-        if not sizes.sum():
-            return [b""] * len(sequences)
-        starts = np.cumsum(sizes) - sizes
-        self.db.register("tokens", pa.table({
-            "seq": np.repeat(np.arange(len(sequences), dtype=np.int32), sizes),
-            "pos": np.arange(sizes.sum()) - np.repeat(starts, sizes),
-            "token": np.concatenate(sequences).astype(np.int32)}))
-        decoded = [b""] * len(sequences)
-        for seq, hex_bytes in self.db.execute(DECODE).fetchall():
-            decoded[seq] = bytes.fromhex(hex_bytes)
+        return np.asarray(found["token"], np.int32), np.bincount(found["word"], minlength=len(words))
+
+    def decode(self, tokens: np.ndarray, sizes: np.ndarray) -> list[bytes]:
+        """The bytes of each token sequence; the sequences follow one another in ``tokens``."""
+        decoded = [b""] * len(sizes)
+        if len(tokens):
+            starts = np.cumsum(sizes) - sizes
+            self.db.register("tokens", pa.table({
+                "seq": np.repeat(np.arange(len(sizes), dtype=np.int32), sizes),
+                "pos": np.arange(len(tokens)) - np.repeat(starts, sizes), "token": tokens}))
+            for seq, hex_bytes in self.db.execute(DECODE).fetchall():
+                decoded[seq] = bytes.fromhex(hex_bytes)
         return decoded
 
     def _learn(self, words: set[str]) -> None:
-        """Encode and decode new words into ``self.words``: token ids (int32 bytes) and decoded bytes."""
-        new = [(w, w.encode("utf-8", "replace")) for w in words]
-        ids = {w: np.array([self.ranks[b]], np.int32) for w, b in new if b in self.ranks}
-        for query, part in ((CONTRACT_LEFTMOST, [x for x in new if x[0] not in ids and len(x[1]) < LONG_WORD_BYTES]),
-                            (CONTRACT_ALL, [x for x in new if x[0] not in ids and len(x[1]) >= LONG_WORD_BYTES])):
-            if part:
-                ids |= zip([w for w, _ in part], self._contract([b for _, b in part], query))
-        self.words |= zip(ids, zip((i.tobytes() for i in ids.values()), self.decode(list(ids.values()))))
+        """Encode and decode new words."""
+        whole, short, long = [], [], []
+        for word in words:
+            data = word.encode("utf-8", "replace")
+            (whole if data in self.ranks else short if len(data) < LONG_WORD_BYTES else long).append((word, data))
+        for part, query in ((whole, None), (short, CONTRACT_LEFTMOST), (long, CONTRACT_ALL)):
+            if not part:
+                continue
+            if query:
+                tokens, sizes = self._contract([data for _, data in part], query)
+            else:
+                tokens, sizes = np.array([self.ranks[data] for _, data in part], np.int32), np.ones(len(part), np.int64)
+            names, packed, ends = [word for word, _ in part], tokens.tobytes(), np.cumsum(4 * sizes).tolist()
+            self.recent[0].update(zip(names, (packed[i:j] for i, j in zip([0, *ends], ends))))
+            self.recent[1].update(zip(names, self.decode(tokens, sizes)))
+
+    def _recall(self, words: set[str]) -> None:
+        """Have all ``words`` in ``recent``."""
+        if len(self.recent[0]) > REMEMBERED_WORDS // 2:
+            self.older, self.recent = self.recent, ({}, {})
+        missing = words - self.recent[0].keys()
+        known = missing & self.older[0].keys()
+        for recent, older in zip(self.recent, self.older):
+            recent.update((w, older[w]) for w in known)
+        self._learn(missing - known)
 
     def encode(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, bytes]]:
         """Token ids of each text, and the bytes they decode to."""
@@ -171,13 +194,10 @@ class Codec:
                 batch.append(split(texts[at] or ""))
                 chars += len(texts[at] or "")
                 at += 1
-            new = set().union(*batch)
-            if len(self.words) > REMEMBERED_WORDS:
-                self.words.clear()
-            self._learn(new - self.words.keys())
+            self._recall(set().union(*batch))
+            ids_of, bytes_of = (d.__getitem__ for d in self.recent)
             for words in batch:
-                found = [self.words[w] for w in words]
-                yield np.frombuffer(b"".join([f[0] for f in found]), np.int32), b"".join([f[1] for f in found])
+                yield np.frombuffer(b"".join(map(ids_of, words)), np.int32), b"".join(map(bytes_of, words))
 
 
 def encode(text: Column, ranks: Broadcast) -> Column:
@@ -200,7 +220,8 @@ def decode(token_ids: Column, ranks: Broadcast) -> Column:
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = Codec.of(ranks.value)
         for ids in batches:
-            texts = codec.decode([np.array(i or [], np.int32) for i in ids.to_pylist()])
+            sizes = np.array([len(i) if i else 0 for i in ids.to_pylist()], np.int64)
+            texts = codec.decode(ids.flatten().to_numpy(zero_copy_only=False), sizes)
             yield pa.array([t.decode("utf-8", "replace") for t in texts], pa.string())
 
     decoded.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
