@@ -29,9 +29,9 @@ from pyspark.sql import functions as F
 #: Splits a text into the words that are encoded separately.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Characters encoded at a time, and words remembered between batches: together under 300 MB.
-BATCH_CHARS = 4_000_000
-REMEMBERED_WORDS = 600_000
+# Characters encoded at a time, and words remembered between batches: together under 500 MB.
+BATCH_CHARS = 6_000_000
+REMEMBERED_WORDS = 1_200_000
 # From this length on, contracting one pair at a time takes too many steps.
 LONG_WORD_BYTES = 100
 
