@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..sources.raw import table_path
 from ..sources.warehouse import Warehouse
-from . import byte_bpe, exact_dedup, quality_rules, source_mixing
+from . import byte_bpe, exact_dedup, ngram_join, quality_rules, source_mixing
 
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -52,3 +52,8 @@ def source_mixing_job(spark: SparkSession, data_dir: str) -> DataFrame:
         docs.select("doc_id", "source", source_mixing.word_count(F.col("text")).alias("size")), "sizes")
     return source_mixing.mix_sources(sizes).select(
         "doc.doc_id", "doc.size", "source_size", "target", (F.col("doc.size") * F.col("copies")).alias("taken"))
+
+
+def ngram_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near duplicates that every document belongs to."""
+    return ngram_join.near_duplicate_classes(_read(spark, data_dir, "documents"))

@@ -59,20 +59,20 @@ def _merge(a: tuple[bytes, bytes], b: tuple[bytes, bytes]) -> tuple[bytes, bytes
             zlib.compress((twice_a | twice_b | (once_a & once_b)).tobytes(), 1))
 
 
-def build_repeat_filter(keys: DataFrame, bits: int = DEFAULT_BITS) -> Broadcast:
-    """Filter of the values that may be repeated in the single LONG column of ``keys``.
+def build_repeat_filter(keys: DataFrame, bits: int = DEFAULT_BITS, times: int = 2) -> Broadcast:
+    """Filter of the values that may occur twice (or once, with ``times=1``) in the single LONG column of ``keys``.
 
     Executors merge the tasks' filters in a tree; the driver receives one filter
     of ``2**bits`` bits and broadcasts it.  Nulls are ignored.
     """
     parts = keys.mapInArrow(lambda batches: _task_filter(batches, bits), "once binary, twice binary").rdd
     empty = zlib.compress(bytes((1 << bits) // 8), 1)
-    _, twice = parts.map(lambda r: (bytes(r.once), bytes(r.twice))).treeAggregate((empty, empty), _merge, _merge)
-    return keys.sparkSession.sparkContext.broadcast(twice)
+    merged = parts.map(lambda r: (bytes(r.once), bytes(r.twice))).treeAggregate((empty, empty), _merge, _merge)
+    return keys.sparkSession.sparkContext.broadcast(merged[times - 1])
 
 
 def may_repeat(key: Column, repeated: Broadcast, bits: int = DEFAULT_BITS) -> Column:
-    """Whether a LONG key may occur more than once among the keys that ``repeated`` was built from."""
+    """Whether a LONG key may be one of those that the filter ``repeated`` was built for."""
 
     def probe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         twice = np.frombuffer(zlib.decompress(repeated.value), np.uint8)
