@@ -201,17 +201,21 @@ class Codec:
 
 
 def encode(text: Column, ranks: Broadcast) -> Column:
-    """The token ids of a text column, as ARRAY<INT>."""
+    """A struct of the token ids of a text (``token_ids``) and whether they decode to just that text (``intact``)."""
 
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = Codec.of(ranks.value)
         for texts in batches:
-            ids = [i for i, _ in codec.encode(texts.to_pylist())]
+            given = texts.to_pylist()
+            ids, decoded = zip(*codec.encode(given)) if given else ((), ())
             offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-            yield pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, np.int32), *ids]))
+            yield pa.StructArray.from_arrays(
+                [pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, np.int32), *ids])),
+                 pa.array([d == (t or "").encode() for d, t in zip(decoded, given)], pa.bool_())],
+                names=["token_ids", "intact"])
 
     encoded.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    return F.arrow_udf(encoded, "array<int>")(text)
+    return F.arrow_udf(encoded, "token_ids array<int>, intact boolean")(text)
 
 
 def decode(token_ids: Column, ranks: Broadcast) -> Column:
