@@ -9,8 +9,8 @@ DivideSkip, the short lists are merged, which leaves few candidates, and the
 long ones are only probed for those.  Very common passages make long lists and
 so cost next to nothing.
 
-The search is divided over shards.  A document goes to the shards named by the
-minima of its set under ``SHARD_KEYS`` hash functions; two documents of
+The search is divided over shards.  A document goes to ``SHARD_KEYS`` shards,
+each named by the minima of its set under two hash functions; two documents of
 similarity 0.8 miss each other in all of them once in a billion pairs.  Only
 documents that meet another one somewhere are shuffled, equal sets go as one, and
 a shard too large for a task is searched in pairs of blocks.  A shard returns a
@@ -39,15 +39,15 @@ from .repeat_filter import build_repeat_filter, may_repeat
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
-SHARD_KEYS = 13
-# Shingles searched in one task: under 150 MB with the inverted lists.
-BLOCK_SHINGLES = 2_000_000
+SHARD_KEYS = 20
+# Shingles searched in one task: under 100 MB with the inverted lists.
+BLOCK_SHINGLES = 1_000_000
 # With so many candidates, merging the long lists costs less than probing them.
 MERGE_ALL_FROM = 20
 
 _random = np.random.default_rng(5)
 BYTE_VALUES = _random.integers(0, 2**64, 256, np.uint64)
-KEY_FACTORS = _random.integers(0, 2**64, SHARD_KEYS, np.uint64) | np.uint64(1)
+KEY_FACTORS = _random.integers(0, 2**64, 2 * SHARD_KEYS, np.uint64) | np.uint64(1)
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE_BASE = np.uint64(pow(int(BASE), -1, 2**64))
 
@@ -81,6 +81,26 @@ def shingles(text: bytes) -> np.ndarray:
     return np.unique(_mixed((sums[ends] - sums[starts]) * inverse[starts]))
 
 
+def shard_keys(found: np.ndarray) -> np.ndarray:
+    """The shards of a set: one for each pair of minima."""
+    if not len(found):
+        return np.empty(0, np.int64)
+    # In slices, as a very long text times all hash functions would fill the memory.
+    least = np.min([(found[i:i + 4096, None] * KEY_FACTORS).min(axis=0) for i in range(0, len(found), 4096)], axis=0)
+    first, second = least.reshape(2, SHARD_KEYS)
+    return _mixed(_mixed(first + np.arange(SHARD_KEYS, dtype=np.uint64)) ^ second).view(np.int64)
+
+
+def pack(found: np.ndarray) -> bytes:
+    """The upper 40 bits of sorted hashes: enough to tell the shingles of two texts apart."""
+    return (found >> np.uint64(32)).astype(np.uint32).tobytes() + (found >> np.uint64(24)).astype(np.uint8).tobytes()
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    n = len(packed) // 5
+    return (np.frombuffer(packed, np.uint32, n).astype(np.int64) << 8) | np.frombuffer(packed, np.uint8, n, 4 * n)
+
+
 def _set_name(shingle_bytes: bytes) -> int:
     return int.from_bytes(hashlib.blake2b(shingle_bytes, digest_size=8).digest(), "big", signed=True)
 
@@ -93,8 +113,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found = shingles(text or b"")
             sizes.append(len(found))
             names.append(_set_name(found.tobytes()))
-            keys.append(_mixed((found[:, None] * KEY_FACTORS).min(axis=0) + np.arange(SHARD_KEYS, dtype=np.uint64))
-                        .view(np.int64) if len(found) else np.empty(0, np.int64))
+            keys.append(shard_keys(found))
         offsets = np.cumsum([0, *map(len, keys)]).astype(np.int32)
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), batch.column("row_name"), pa.array(sizes, pa.int64()), pa.array(names, pa.int64()),
@@ -104,8 +123,9 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [shingles(text or b"").tobytes() for text in batch.column("text").to_pylist()]
-        yield pa.RecordBatch.from_arrays([pa.array([_set_name(s) for s in found], pa.int64()), pa.array(found, pa.binary())],
+        found = [shingles(text or b"") for text in batch.column("text").to_pylist()]
+        yield pa.RecordBatch.from_arrays([pa.array([_set_name(s.tobytes()) for s in found], pa.int64()),
+                                          pa.array([pack(s) for s in found], pa.binary())],
                                          names=["set_name", "shingles"])
 
 
@@ -159,7 +179,7 @@ def _search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     """Search each run of rows with the same ``shard``; a run may span batches."""
 
     def links(names: list[int], sets: list[bytes]) -> list[tuple[int, int]]:
-        return [(names[a], names[b]) for a, b in search_links([np.frombuffer(s, np.uint64) for s in sets])]
+        return [(names[a], names[b]) for a, b in search_links([unpack(s) for s in sets])]
 
     shard, names, sets = None, [], []
     for batch in batches:
