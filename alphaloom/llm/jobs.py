@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..sources.raw import table_path
 from ..sources.warehouse import Warehouse
-from . import byte_bpe, exact_dedup, ngram_join, quality_rules, source_mixing
+from . import byte_bpe, exact_dedup, ngram_join, quality_rules, source_mixing, warc_archive
 
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -57,3 +57,11 @@ def source_mixing_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def ngram_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near duplicates that every document belongs to."""
     return ngram_join.near_duplicate_classes(_read(spark, data_dir, "documents"))
+
+
+def web_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every page, read the archives back and describe each record."""
+    folder = Warehouse.for_run(spark, "web-archive").root
+    index = warc_archive.write_archive(_read(spark, data_dir, "pages"), folder)
+    return warc_archive.read_archive(index, folder).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
