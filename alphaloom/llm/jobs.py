@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from ..sources.raw import table_path
 from ..sources.warehouse import Warehouse
-from . import byte_bpe, exact_dedup, ngram_join, quality_rules, source_mixing, warc_archive
+from . import (byte_bpe, exact_dedup, lm_scoring, ngram_join, quality_classifier, quality_rules, source_mixing,
+               warc_archive)
 
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -65,3 +66,13 @@ def web_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
     index = warc_archive.write_archive(_read(spark, data_dir, "pages"), folder)
     return warc_archive.read_archive(index, folder).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def quality_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected grade of every document, its chance of being good, and whether that keeps it."""
+    return quality_classifier.select_good(_read(spark, data_dir, "documents"), _read(spark, data_dir, "labels"))
+
+
+def lm_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well a network trained on all documents predicts the words of each."""
+    return lm_scoring.score_documents(_read(spark, data_dir, "documents"))
