@@ -8,13 +8,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.raw import table_path
 from ..sources.warehouse import Warehouse
-from . import (byte_bpe, exact_dedup, lm_scoring, ngram_join, quality_classifier, quality_rules, source_mixing,
-               warc_archive)
+from . import (byte_bpe, exact_dedup, lm_scoring, ngram_join, personal_data, quality_classifier, quality_rules,
+               source_mixing, warc_archive)
 
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -76,3 +76,24 @@ def quality_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def lm_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well a network trained on all documents predicts the words of each."""
     return lm_scoring.score_documents(_read(spark, data_dir, "documents"))
+
+
+def personal_data_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds personal data: counts and a digest of the plain spans, and all spans."""
+    docs = _read(spark, data_dir, "documents")
+    tagger = personal_data.train(docs)
+
+    def of_kind(spans: Column, kind: str) -> Column:
+        return F.filter(spans, lambda s: s.kind == kind)
+
+    def listed(spans: Column) -> Column:
+        # Spans are listed by kind, in the order of KINDS, then by place.
+        by_kind = [F.array_sort(of_kind(spans, kind)) for kind in personal_data.KINDS]
+        return F.array_join(F.transform(F.concat(*by_kind), lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    found = docs.select("doc_id", personal_data.personal_data(F.col("text"), tagger).alias("found"))
+    return found.select(
+        "doc_id",
+        *(F.size(of_kind(F.col("found.plain"), kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS),
+        F.sha2(listed(F.col("found.plain")), 256).alias("base_sha256"),
+        listed(F.concat("found.plain", "found.added")).alias("spans"))
