@@ -109,8 +109,8 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of each document: id, row, set size, a 64-bit name of the set and its shard keys."""
     for batch in batches:
         sizes, names, keys = [], [], []
-        for text in batch.column("text").to_pylist():
-            found = shingles(text or b"")
+        for text in batch.column("text"):
+            found = shingles(text.as_py() or b"")
             sizes.append(len(found))
             names.append(_set_name(found.tobytes()))
             keys.append(shard_keys(found))
@@ -123,9 +123,12 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [shingles(text or b"") for text in batch.column("text").to_pylist()]
-        yield pa.RecordBatch.from_arrays([pa.array([_set_name(s.tobytes()) for s in found], pa.int64()),
-                                          pa.array([pack(s) for s in found], pa.binary())],
+        names, packed = [], []
+        for text in batch.column("text"):
+            found = shingles(text.as_py() or b"")
+            names.append(_set_name(found.tobytes()))
+            packed.append(pack(found))
+        yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(packed, pa.binary())],
                                          names=["set_name", "shingles"])
 
 
@@ -184,7 +187,10 @@ def _search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     shard, names, sets = None, [], []
     for batch in batches:
         found = []
-        for row_shard, name, members in zip(*(batch.column(c).to_pylist() for c in ("shard", "set_name", "shingles"))):
+        # One set at a time: a batch may hold tens of megabytes.
+        rows = zip(batch.column("shard").to_pylist(), batch.column("set_name").to_pylist(),
+                   (s.as_py() for s in batch.column("shingles")))
+        for row_shard, name, members in rows:
             if row_shard != shard:
                 found += links(names, sets) if len(sets) > 1 else []
                 shard, names, sets = row_shard, [], []

@@ -35,22 +35,21 @@ def _positions(keys: np.ndarray, bits: int) -> list[np.ndarray]:
 
 
 def _task_filter(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
-    once = np.zeros(1 << bits, dtype=bool)
-    twice = np.zeros(1 << bits, dtype=bool)
+    once, twice = np.zeros((2, (1 << bits) // 8), np.uint8)
     for batch in batches:
         keys = batch.column(0).drop_null().to_numpy(zero_copy_only=False)
-        if not len(keys):
-            continue
-        # One key's own probes may meet in one bit; that bit counts once.
-        probes = np.sort(np.stack(_positions(keys, bits)), axis=0)
-        fresh = np.ones(probes.shape, dtype=bool)
-        fresh[1:] = probes[1:] != probes[:-1]
-        found, times = np.unique(probes[fresh], return_counts=True)
-        twice[found] |= once[found] | (times > 1)
-        once[found] = True
-    yield pa.RecordBatch.from_arrays(
-        [pa.array([zlib.compress(np.packbits(x).tobytes(), 1)], pa.binary()) for x in (once, twice)],
-        names=["once", "twice"])
+        for at in range(0, len(keys), 1 << 16):
+            # One key's own probes may meet in one bit; that bit counts once.
+            probes = np.sort(np.stack(_positions(keys[at:at + (1 << 16)], bits)), axis=0)
+            fresh = np.ones(probes.shape, dtype=bool)
+            fresh[1:] = probes[1:] != probes[:-1]
+            found, times = np.unique(probes[fresh], return_counts=True)
+            place, bit = found >> 3, (128 >> (found & 7)).astype(np.uint8)
+            again = (times > 1) | (once[place] & bit > 0)
+            np.bitwise_or.at(twice, place[again], bit[again])
+            np.bitwise_or.at(once, place, bit)
+    yield pa.RecordBatch.from_arrays([pa.array([zlib.compress(x.tobytes(), 1)], pa.binary()) for x in (once, twice)],
+                                     names=["once", "twice"])
 
 
 def _merge(a: tuple[bytes, bytes], b: tuple[bytes, bytes]) -> tuple[bytes, bytes]:
