@@ -78,15 +78,18 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
-def fit(slots: list[np.ndarray], grades: np.ndarray) -> OrdinalModel:
-    """Maximum likelihood by adaptive gradient steps; ``slots`` holds the features of each document."""
+def fit(flat: np.ndarray, sizes: np.ndarray, grades: np.ndarray) -> OrdinalModel:
+    """Maximum likelihood by adaptive gradient steps.
+
+    ``flat`` holds the slots of all documents one after another, ``sizes`` how many each has.
+    """
     weights = np.zeros(1 << TABLE_BITS)
-    if not slots:
-        return OrdinalModel(weights.astype(np.float32), np.array([-2.0, -1.0]))
-    documents = np.bincount(np.concatenate(slots), minlength=1 << TABLE_BITS)
-    telling = (documents >= MIN_DOCUMENTS) & (documents <= max(MIN_DOCUMENTS, MAX_SHARE * len(slots)))
+    documents = np.zeros(1 << TABLE_BITS, np.int64)
+    for at in range(0, len(flat), 1 << 20):
+        documents += np.bincount(flat[at:at + (1 << 20)], minlength=1 << TABLE_BITS)
+    telling = (documents >= MIN_DOCUMENTS) & (documents <= max(MIN_DOCUMENTS, MAX_SHARE * len(sizes)))
     telling[np.concatenate(list(RATE_SLOTS.values()))] = True
-    slots = [s[telling[s]] for s in slots]
+    slots = [s[telling[s]] for s in np.split(flat, np.cumsum(sizes)[:-1])] if len(sizes) else []
     # The second threshold lies above the first by the exponential of a free value.
     first, gap = -2.0, 0.0
     squares, cut_squares = np.full(1 << TABLE_BITS, 1e-2), np.full(2, 1e-2)
@@ -129,8 +132,9 @@ def train(docs: DataFrame, labels: DataFrame, max_rated: int = MAX_RATED) -> Ord
              .groupBy("doc_id").agg(F.min(grade).alias("grade")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rated))
     # Broadcast: max_rated rows of two numbers.
     rows = (docs.select("doc_id", "text").join(F.broadcast(rated), "doc_id")
-            .select("doc_id", "grade", _document_slots(F.col("text")).alias("slots")).toPandas().sort_values("doc_id"))
-    return fit([np.asarray(s, np.int64) for s in rows["slots"]], rows["grade"].to_numpy(np.int64))
+            .select("doc_id", "grade", _document_slots(F.col("text")).alias("slots")).toArrow().sort_by("doc_id"))
+    slots = rows["slots"].combine_chunks()
+    return fit(slots.flatten().to_numpy(), np.diff(slots.offsets.to_numpy()), rows["grade"].to_numpy().astype(np.int64))
 
 
 def grade_text(text: Column, model: OrdinalModel) -> Column:
