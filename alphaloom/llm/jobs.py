@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..sources.raw import table_path
 from ..sources.warehouse import Warehouse
 from . import (byte_bpe, exact_dedup, lm_scoring, ngram_join, personal_data, quality_classifier, quality_rules,
-               source_mixing, warc_archive)
+               repeated_text, source_mixing, warc_archive)
 
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -97,3 +97,10 @@ def personal_data_job(spark: SparkSession, data_dir: str) -> DataFrame:
         *(F.size(of_kind(F.col("found.plain"), kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS),
         F.sha2(listed(F.col("found.plain")), 256).alias("base_sha256"),
         listed(F.concat("found.plain", "found.added")).alias("spans"))
+
+
+def repeated_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats earlier text, and a digest of what is left."""
+    found = repeated_text.remove_repeated_text(_read(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept_text")).alias("n_removed"), "n_spans",
+                        F.sha2("kept_text", 256).alias("kept_sha256"))

@@ -70,16 +70,25 @@ def build_repeat_filter(keys: DataFrame, bits: int = DEFAULT_BITS, times: int =
     return keys.sparkSession.sparkContext.broadcast(merged[times - 1])
 
 
+def is_named(keys: np.ndarray, packed: np.ndarray, bits: int = DEFAULT_BITS) -> np.ndarray:
+    """Which of an array's keys the unpacked bits of a filter name."""
+    hit = np.ones(len(keys), dtype=bool)
+    for at in _positions(keys, bits):
+        hit &= (packed[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1 == 1
+    return hit
+
+
+def unpack(packed: Broadcast) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(packed.value), np.uint8)
+
+
 def may_repeat(key: Column, repeated: Broadcast, bits: int = DEFAULT_BITS) -> Column:
     """Whether a LONG key may be one of those that the filter ``repeated`` was built for."""
 
     def probe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        twice = np.frombuffer(zlib.decompress(repeated.value), np.uint8)
+        named = unpack(repeated)
         for keys in batches:
-            hit = np.ones(len(keys), dtype=bool)
-            for at in _positions(keys.fill_null(0).to_numpy(zero_copy_only=False), bits):
-                hit &= (twice[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1 == 1
-            yield pa.array(hit)
+            yield pa.array(is_named(keys.fill_null(0).to_numpy(zero_copy_only=False), named, bits))
 
     # Annotations as objects: postponed ones cannot be resolved from a nested function.
     probe.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
