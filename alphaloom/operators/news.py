@@ -35,13 +35,12 @@ def dedup_news(news: DataFrame, keep: list[str] | None = None) -> DataFrame:
 
     The first seq per key is a hash aggregation over three narrow columns
     (combined map-side, so a hot key never gathers in one task); the rows
-    themselves are then kept by a shuffled hash semi-join on the unique seq,
-    which moves each article's text once and never sorts it.
+    themselves are then kept by a semi-join on the unique seq.
     """
     keep = [c for c in (keep or news.columns) if c not in ("seq", "ticker", "id")]
     firsts = news.groupBy("ticker", "id").agg(F.min("seq").alias("seq")).select("seq")
     rows = news.select("seq", "ticker", "id", *keep)
-    return rows.join(firsts.hint("shuffle_hash"), "seq", "left_semi")
+    return rows.join(firsts, "seq", "left_semi")
 
 
 def clean_news(raw: DataFrame) -> DataFrame:

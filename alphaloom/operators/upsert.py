@@ -79,12 +79,12 @@ def history_news(clean: DataFrame) -> DataFrame:
     })
 
 
-def merge_page_versions(pending: DataFrame, new_versions: DataFrame) -> DataFrame:
-    """Keep the earliest-arrived version per (ticker, id) across two sets of page versions."""
-    return first_page_versions(
-        pending.select("ticker", "id", "published_utc", "date", "title", "description", "article_url", "_arrival")
-        .unionByName(new_versions.select("ticker", "id", "published_utc", "date", "title", "description",
-                                         "article_url", "_arrival")))
+def merge_news(stored: DataFrame, page_versions: DataFrame) -> DataFrame:
+    """One row per (ticker, id): the history row if there is one, else the earliest-arrived page version."""
+    values = [c for c in STORED_NEWS_COLUMNS if c not in ("ticker", "id")]
+    both = stored.select(*STORED_NEWS_COLUMNS).unionByName(page_versions.select(*STORED_NEWS_COLUMNS))
+    first = F.min_by(F.struct(*values), F.struct(F.col("origin") != "history", "_arrival")).alias("_f")
+    return both.groupBy("ticker", "id").agg(first).select("ticker", "id", *[f"_f.{c}" for c in values])
 
 
 def insert_news(history: DataFrame, page_versions: DataFrame) -> DataFrame:

@@ -12,6 +12,10 @@ VIOLATION_COLUMNS = ("null_date", "nonpositive_close", "negative_cost", "null_re
                      "null_cost", "duplicate_date")
 
 
+# Failing tickers that an error names; it counts them all.
+MAX_NAMED = 5
+
+
 class AuditError(ValueError):
     """The targets table is not fit for a backtest."""
 
@@ -48,6 +52,7 @@ def audit_targets(targets: DataFrame) -> DataFrame:
 
 def assert_audit_passed(audit: DataFrame) -> None:
     """Strict mode: fail when any ticker has a violation (one small action)."""
-    failing = audit.where(~F.col("passed")).select("ticker").limit(5).collect()
-    if failing:
-        raise AuditError(f"targets audit failed for tickers {[r.ticker for r in failing]}")
+    failing = audit.where(~F.col("passed"))
+    named = [r.ticker for r in failing.select("ticker").orderBy("ticker").limit(MAX_NAMED).collect()]
+    if named:
+        raise AuditError(f"targets audit failed for {failing.count()} tickers, the first of them {named}")

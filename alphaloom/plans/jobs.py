@@ -16,7 +16,7 @@ from ..functions.windows import rolling_zscore, series_window
 from ..operators import (cleaning, features, ledger, news, performance, quality, sentiment, signals, sizing,
                          splits, upsert, validation)
 from ..sources import files, landing
-from ..sources.raw import RawInputs
+from ..sources.raw import RawInputs, table_path
 from ..sources.schemas import BAR_VALUE_COLUMNS, CLEAN_NEWS, METRIC_COLUMNS
 from ..sources.warehouse import Warehouse
 from .pipeline import ALPHA_OUTPUT, BACKTEST_OUTPUT, TARGET_OUTPUT, StrategyPipeline
@@ -89,7 +89,9 @@ def scope_filter_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bar_gap_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ticker: market days inside its history without a clean bar, and the longest such run."""
-    return quality.bar_gap_report(_clean_bars(spark, data_dir))
+    # Stored: the report reads the bars several times.
+    wh = Warehouse.for_run(spark, "bar_gap_report")
+    return quality.bar_gap_report(wh.save(_clean_bars(spark, data_dir).select("ticker", "date"), "clean_bar_days"))
 
 
 def build_returns_panel_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,7 +205,8 @@ def news_quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentiment_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ticker: how much daily sentiment reaches trading days and how much is lost."""
-    p = _pipeline(spark, data_dir)
+    wh = Warehouse.for_run(spark, "sentiment_coverage")
+    p = _pipeline(spark, data_dir, warehouse=wh, store={"daily_sentiment", "feature_store"})
     return quality.sentiment_coverage(p.feature_store, p.daily_sentiment)
 
 
@@ -444,7 +447,7 @@ def ingest_bar_payloads_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_news_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One raw article row per item of the landed news pages, numbered in arrival order."""
     wh = Warehouse.for_run(spark, "ingest_news_pages")
-    return wh.save(landing.flatten_news_pages(_raw(spark, data_dir).news_pages), "page_news")
+    return wh.save(landing.flatten_news_pages(_raw(spark, data_dir).news_pages, wh), "page_news")
 
 
 def news_page_chain_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -479,12 +482,12 @@ def returns_panel_after_upsert_job(spark: SparkSession, data_dir: str) -> DataFr
     wh = Warehouse.for_run(spark, "returns_panel_after_upsert")
     raw = _raw(spark, data_dir)
     before = cleaning.clean_market_bars(raw.bar_history)
-    wh.save(features.build_returns_panel(before), "returns_panel", partition_by=["ticker"])
+    panel = wh.save(features.build_returns_panel(before), "returns_panel", partition_by=["ticker"])
     merged = _upserted_bars(spark, data_dir, wh)
     touched = merged.where(F.col("source") == "payload").select("ticker").distinct()
     bars = merged.join(touched, "ticker", "left_semi").select("ticker", "date", *BAR_VALUE_COLUMNS)
     wh.save(features.build_returns_panel(bars), "returns_panel", partition_by=["ticker"], dynamic=True)
-    return wh.load("returns_panel").select(*features.PANEL_COLUMNS)
+    return wh.load("returns_panel", panel.schema).select(*features.PANEL_COLUMNS)
 
 
 def upsert_news_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -492,7 +495,7 @@ def upsert_news_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = Warehouse.for_run(spark, "upsert_news_pages")
     raw = _raw(spark, data_dir)
     stored = wh.save_snapshot(upsert.history_news(news.clean_news(raw.news_raw)), "news", 1)
-    versions = upsert.first_page_versions(upsert.page_articles(landing.flatten_news_pages(raw.news_pages)))
+    versions = upsert.first_page_versions(upsert.page_articles(landing.news_page_items(raw.news_pages)))
     merged = wh.save_snapshot(upsert.insert_news(stored, versions), "news", 2)
     return merged.drop("_arrival")
 
@@ -514,9 +517,13 @@ def run_strategy_end_to_end_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def resume_strategy_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The end-to-end run in restartable ticker batches; returns the stored metrics."""
+    """The end-to-end run in restartable ticker batches; returns the stored metrics.
+
+    Called again with the same landed files, it continues the run that was stopped.
+    """
     from .resume import resume_strategy_run
-    wh = Warehouse.for_run(spark, "resume_strategy_run")
+    inputs = [table_path(data_dir, name) for name in ("bar_history", "news_raw", "article_scores")]
+    wh = Warehouse.for_inputs(spark, "resume_strategy_run", inputs)
     raw = _raw(spark, data_dir)
     return resume_strategy_run(raw.bar_history, raw.news_raw, raw.article_scores, wh)
 
@@ -527,33 +534,3 @@ def parameter_sweep_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame
     wh = Warehouse.for_run(spark, "parameter_sweep")
     raw = _raw(spark, data_dir)
     return parameter_sweep(raw.bar_history, raw.news_raw, raw.article_scores, raw.strategy_configs, wh)
-
-
-# ---------------------------------------------------------------- model sentiment
-
-
-def _model_scored_news(spark: SparkSession, clean: DataFrame) -> DataFrame:
-    """Clean news scored by the configured classifier; neutral when no model is configured."""
-    from ..functions.text_model import MODEL_DIR_CONF, onnx_classifier_factory
-    model_dir = spark.conf.get(MODEL_DIR_CONF, None)
-    if not model_dir:
-        return sentiment.neutral_sentiment(clean)
-    return sentiment.classify_sentiment(clean, onnx_classifier_factory(model_dir),
-                                        DEFAULT_PARAMS.inference_batch_size)
-
-
-def classify_sentiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Model labels and scores for every clean article; stores the scored news table."""
-    wh = Warehouse.for_run(spark, "classify_sentiment")
-    scored = _model_scored_news(spark, _clean_news(spark, data_dir))
-    return wh.save(scored.select(*sentiment.SCORED_COLUMNS), "scored_news")
-
-
-def run_strategy_with_model_sentiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The end-to-end run with article sentiment from the text classifier."""
-    wh = Warehouse.for_run(spark, "run_strategy_model_sentiment")
-    raw = _raw(spark, data_dir)
-    clean = wh.save(news.clean_news(raw.news_raw), "clean_news")
-    scored = _model_scored_news(spark, clean)
-    pipe = StrategyPipeline(raw.bar_history, raw.news_raw, None, DEFAULT_PARAMS, wh, scored_news=scored)
-    return pipe.with_stages(clean_news=clean).run().select("ticker", *METRIC_COLUMNS)

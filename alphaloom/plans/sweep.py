@@ -28,8 +28,6 @@ from .pipeline import StrategyPipeline
 STRUCTURAL = ("vol_lookback", "mom_lookback", "rev_lookback", "z_window")
 SCALAR = ("vol_regime_threshold", "max_position", "min_adv_dollars", "vol_target", "base_cost_bps", "slip_bps",
           "initial_capital", "max_turnover")
-# Parameter tables larger than this are joined without broadcasting.
-BROADCAST_CONFIG_LIMIT = 10_000
 
 
 def parameter_sweep(raw_bars: DataFrame, raw_news: DataFrame, scores: DataFrame, configs: DataFrame,
@@ -58,12 +56,12 @@ def parameter_sweep(raw_bars: DataFrame, raw_news: DataFrame, scores: DataFrame,
 
     cfg = configs.select("config_id", *[F.col(c).cast("int") for c in STRUCTURAL],
                          *[F.col(c).cast("double") for c in SCALAR], "rebalance_weekday")
-    if configs.count() <= BROADCAST_CONFIG_LIMIT:
-        cfg = F.broadcast(cfg)
     rows = z_all.join(cfg, list(STRUCTURAL))
     as_columns = replace(base, rebalance_weekday=F.col("rebalance_weekday"),
                          **{c: F.col(c) for c in SCALAR})
-    targets = sizing.with_position_sizing(signals.gate_signals(rows, as_columns), as_columns)
+    # Stored: the ledger reads the targets twice.
+    targets = warehouse.save(sizing.with_position_sizing(signals.gate_signals(rows, as_columns), as_columns),
+                             "sweep_targets")
     keys = ["config_id", "ticker"]
     backtest = ledger.backtest_weekly(targets, as_columns, key=keys)
     metrics = performance.performance_metrics(backtest, as_columns, key=keys)

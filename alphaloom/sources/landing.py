@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import utc_date_of_epoch_millis
 from ..functions.ordering import global_row_number
+from .warehouse import Warehouse
 
 BAR_ROW_COLUMNS = ["payload_id", "pos", "ticker", "fetched_at", "date", "open", "high", "low", "close", "volume"]
 NEWS_ROW_COLUMNS = ["page_id", "pos", "seq", "ticker", "request_id", "page_no", "fetched_at", "id",
@@ -63,13 +64,13 @@ def news_page_items(pages: DataFrame) -> DataFrame:
         F.col("_e.article_url").alias("article_url"))
 
 
-def flatten_news_pages(pages: DataFrame) -> DataFrame:
+def flatten_news_pages(pages: DataFrame, warehouse: Warehouse) -> DataFrame:
     """One raw article row per delivered item; ``seq`` numbers items in arrival order.
 
     Arrival order is (fetched_at, request_id, page_no, pos); page_id only breaks exact ties.
     """
     items = news_page_items(pages)
-    numbered = global_row_number(items, ["fetched_at", "request_id", "page_no", "pos", "page_id"], "seq")
+    numbered = global_row_number(items, ["fetched_at", "request_id", "page_no", "pos", "page_id"], warehouse, "seq")
     return numbered.select(*NEWS_ROW_COLUMNS)
 
 

@@ -24,6 +24,7 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 # Set to "false" to store per-ticker stages as plain Parquet instead of bucketed
 # catalog tables (e.g. where the metastore does not allow creating tables).
 BUCKETED_CONF = "spark.alphaloom.warehouse.bucketed"
+DATABASE = "alphaloom"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -57,6 +58,12 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(jpath))
 
 
+def _files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Path, length and modification time of each file at or right below ``path``."""
+    fs, jpath = _fs(spark, path)
+    return sorted((str(s.getPath()), s.getLen(), s.getModificationTime()) for s in fs.listStatus(jpath))
+
+
 class Warehouse:
     """A folder of named Parquet tables."""
 
@@ -69,28 +76,37 @@ class Warehouse:
         """A fresh folder for one run of a job, under the shared folder."""
         return cls(spark, f"{shared_dir(spark)}/alphaloom/{label}-{uuid.uuid4().hex[:12]}")
 
+    @classmethod
+    def for_inputs(cls, spark: SparkSession, label: str, paths: list[str]) -> "Warehouse":
+        """The folder that belongs to these inputs: the same one on every call until a file of theirs changes."""
+        digest = hashlib.sha1(repr([_files(spark, p) for p in paths]).encode("utf-8")).hexdigest()[:16]
+        return cls(spark, f"{shared_dir(spark)}/alphaloom/{label}-{digest}")
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def table_name(self, name: str) -> str:
-        """Catalog name of a bucketed table of this warehouse (unique per warehouse folder)."""
-        digest = hashlib.sha1(self.root.encode("utf-8")).hexdigest()[:16]
-        return f"alphaloom_{digest}_{name}"
-
     def save_bucketed(self, df: DataFrame, name: str, key: str = "ticker", order: str = "date") -> DataFrame:
         """Store ``df`` bucketed by ``key`` and sorted by (key, order); read it back pre-partitioned.
 
         Later per-key windows and aggregations on the table need no shuffle.  The
         bucket count is the session's shuffle partition count; rows are first
         hash-partitioned the same way, so each bucket is written as one file.
+
+        Spark writes buckets only to catalog tables.  The table's entry is dropped
+        as soon as it was read: the result keeps the layout, the files stay, and no
+        entry is left behind in a lasting catalog.
         """
         if self.spark.conf.get(BUCKETED_CONF, "true").lower() == "false":
             return self.save(df, name)
         n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        table = self.table_name(name)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {DATABASE}")
+        table = f"{DATABASE}.stage_{hashlib.sha1(self.path(name).encode('utf-8')).hexdigest()[:16]}"
         (df.repartition(n, key).write.mode("overwrite").bucketBy(n, key).sortBy(key, order)
          .option("path", self.path(name)).saveAsTable(table))
-        return self.spark.table(table)
+        stored = self.spark.table(table)
+        stored.schema  # resolves the table's files and buckets
+        self.spark.sql(f"DROP TABLE {table}")
+        return stored
 
     def save(self, df: DataFrame, name: str, partition_by: list[str] | None = None,
              dynamic: bool = False) -> DataFrame:
@@ -115,6 +131,10 @@ class Warehouse:
     def exists(self, name: str) -> bool:
         return path_exists(self.spark, f"{self.path(name)}/_SUCCESS")
 
+    def has_partitions(self, name: str) -> bool:
+        """Whether any partition of ``name`` was written; replacing partitions leaves no success marker."""
+        return path_exists(self.spark, self.path(name))
+
     # Snapshots: a merge writes a whole new snapshot folder, then the reader
     # takes the newest committed one.  Writers never touch a snapshot that a
     # reader may hold, so a merge is atomic from the reader's point of view.

@@ -1,129 +1,115 @@
 """Continuous news cleaning and daily sentiment.
 
 Raw news rows land as files in arrival (``seq``) order.  The first row of each
-(ticker, id) is kept; that decision lives in Structured Streaming state keyed
-by (ticker, id), so a re-delivery is dropped however many batches later it
-comes, and each batch costs state lookups for its own keys only.  The state
-and the source offsets are checkpointed, so a stopped query resumes where it
-stopped and a replayed batch produces the same output.
+(ticker, id) is kept.  Which keys were seen is a stored table, so a re-delivery is
+dropped however many batches later it comes: each batch reduces its own rows to
+the first of each key, in a hash aggregation, and drops the keys of earlier batches
+with an anti-join.  Everything runs in the JVM.
+
+A batch writes its rows under its own number and reads only what earlier batches
+wrote.  Replayed after a stop, it overwrites its own rows with the same ones.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..operators import sentiment
-from ..operators.news import CLEAN_NEWS_COLUMNS, normalize_news_dates
-from ..sources.schemas import NEWS_RAW
+from ..operators.news import CLEAN_NEWS_COLUMNS, dedup_news, normalize_news_dates
+from ..sources.schemas import CLEAN_NEWS, NEWS_RAW
 from ..sources.warehouse import Warehouse
 
-FIRST_ARRIVAL_SCHEMA = T.StructType([
-    T.StructField("seq", T.LongType()),
-    T.StructField("ticker", T.StringType()),
-    T.StructField("id", T.StringType()),
-    T.StructField("published_utc", T.StringType()),
-    T.StructField("title", T.StringType()),
-    T.StructField("description", T.StringType()),
-    T.StructField("article_url", T.StringType()),
-])
-SEEN_STATE_SCHEMA = T.StructType([T.StructField("first_seq", T.LongType())])
-
-
-def first_arrivals(raw_stream: DataFrame) -> DataFrame:
-    """Streaming dedup: the first-arrived row per (ticker, id), remembered in state forever."""
-    cols = [f.name for f in FIRST_ARRIVAL_SCHEMA.fields]
-
-    # Defined inside so Spark ships it to the Python workers by value.
-    def keep_first(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """Emit the smallest-seq row of a key the first time the key is seen, then nothing.
-
-        Rows arrive in Arrow chunks; only the earliest row so far is kept, so a key
-        with very many rows in one micro-batch never sits in memory whole.
-        """
-        if state.exists:
-            for _ in batches:
-                pass
-            return
-        best = None
-        for chunk in batches:
-            if len(chunk):
-                candidate = chunk.loc[[chunk["seq"].idxmin()], cols]
-                if best is None or candidate["seq"].iloc[0] < best["seq"].iloc[0]:
-                    best = candidate
-        if best is None:
-            return
-        state.update((int(best["seq"].iloc[0]),))
-        yield best
-
-    return raw_stream.select(*cols).groupBy("ticker", "id").applyInPandasWithState(
-        keep_first, FIRST_ARRIVAL_SCHEMA, SEEN_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
-
-def clean_news_stream(raw_stream: DataFrame) -> DataFrame:
-    """Clean news rows as they arrive: first copy per feed and id, dated, normalised."""
-    return normalize_news_dates(first_arrivals(raw_stream)).where(F.col("date").isNotNull()).select(
-        *CLEAN_NEWS_COLUMNS)
-
-
-def read_news_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
-    return (spark.readStream.schema(NEWS_RAW).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(source_dir))
-
-
-def run_stream_clean_news(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-                          files_per_batch: int = 1) -> DataFrame:
-    """Process everything landed so far (resuming from the checkpoint) and return the clean table.
-
-    The Parquet file sink is exactly-once: its commit log ignores a replayed batch.
-    """
-    cleaned = clean_news_stream(read_news_stream(spark, source_dir, files_per_batch))
-    query = (cleaned.writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", checkpoint_dir).option("path", table_dir)
-             .trigger(availableNow=True).start())
+SEEN_KEYS = T.StructType([T.StructField("ticker", T.StringType()), T.StructField("id", T.StringType()),
+                          T.StructField("batch", T.LongType())])
+DAILY_PARTS = T.StructType([T.StructField("ticker", T.StringType()), T.StructField("date", T.DateType()),
+                            T.StructField("sent_sum", T.DoubleType()), T.StructField("sent_count", T.LongType()),
+                            T.StructField("batch", T.LongType()), T.StructField("month", T.StringType())])
+DAILY = T.StructType([T.StructField("ticker", T.StringType()), T.StructField("date", T.DateType()),
+                      T.StructField("sent_mean", T.DoubleType()), T.StructField("sent_sum", T.DoubleType()),
+                      T.StructField("sent_count", T.LongType()), T.StructField("month", T.StringType())])
+BATCH = "batch"
+CLEAN_NEWS_BATCHES = T.StructType([*CLEAN_NEWS.fields, T.StructField(BATCH, T.LongType())])
+
+
+def _save_batch(rows: DataFrame, warehouse: Warehouse, name: str, batch_id: int, *partitions: str) -> None:
+    """Write a batch's partition of a table, replacing what an earlier attempt left there."""
+    warehouse.save(rows.withColumn(BATCH, F.lit(batch_id).cast("long")), name, partition_by=[BATCH, *partitions], dynamic=True)
+
+
+def _before(warehouse: Warehouse, name: str, schema: T.StructType, batch_id: int) -> DataFrame:
+    """What earlier batches wrote to a table."""
+    if not warehouse.has_partitions(name):
+        return warehouse.spark.createDataFrame([], schema)
+    return warehouse.load(name, schema).where(F.col(BATCH) < batch_id)
+
+
+def first_arrivals(batch: DataFrame, batch_id: int, warehouse: Warehouse) -> DataFrame:
+    """The first row of every (ticker, id) that no earlier batch held; remembers the new keys."""
+    seen = _before(warehouse, "seen_keys", SEEN_KEYS, batch_id).select(
+        F.col("ticker").alias("_ticker"), F.col("id").alias("_id"))
+    columns = ["published_utc", "title", "description", "article_url"]
+    new = dedup_news(batch, columns).join(
+        seen, F.col("ticker").eqNullSafe(F.col("_ticker")) & F.col("id").eqNullSafe(F.col("_id")), "left_anti")
+    new = warehouse.save(new, f"first_arrivals/{batch_id}")
+    _save_batch(new.select("ticker", "id"), warehouse, "seen_keys", batch_id)
+    return new
+
+
+def run_news_stream(spark: SparkSession, source_dir: str, checkpoint_dir: str, files_per_batch: int | None,
+                    apply_batch: Callable[[DataFrame, int], None]) -> None:
+    """Give everything that landed since the checkpoint to ``apply_batch``: at once, or so many files at a time."""
+    reader = spark.readStream.schema(NEWS_RAW)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    query = (reader.parquet(source_dir).writeStream.foreachBatch(apply_batch)
+             .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.schema(cleaned.schema).parquet(table_dir)
 
 
-def merge_daily(previous: DataFrame | None, batch_daily: DataFrame) -> DataFrame:
-    """Add a batch's per-day sums and counts to the stored daily table (sums and counts are additive)."""
-    parts = batch_daily.select("ticker", "date", "sent_sum", "sent_count")
-    if previous is not None:
-        parts = previous.select("ticker", "date", "sent_sum", "sent_count").unionByName(parts)
-    total = parts.groupBy("ticker", "date").agg(F.sum("sent_sum").alias("sent_sum"),
-                                                F.sum("sent_count").alias("sent_count"))
-    return total.select("ticker", "date", (F.col("sent_sum") / F.col("sent_count")).alias("sent_mean"),
-                        "sent_sum", "sent_count")
+def run_stream_clean_news(spark: SparkSession, source_dir: str, warehouse: Warehouse, checkpoint_dir: str,
+                          files_per_batch: int | None = None) -> DataFrame:
+    """Append everything landed so far, cleaned, to the table ``clean_news`` and return the table."""
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        clean = normalize_news_dates(first_arrivals(batch, batch_id, warehouse)).where(F.col("date").isNotNull())
+        _save_batch(clean.select(*CLEAN_NEWS_COLUMNS), warehouse, "clean_news", batch_id)
+
+    run_news_stream(spark, source_dir, checkpoint_dir, files_per_batch, apply_batch)
+    if not warehouse.has_partitions("clean_news"):
+        return spark.createDataFrame([], CLEAN_NEWS)
+    return warehouse.load("clean_news", CLEAN_NEWS_BATCHES).drop(BATCH)
 
 
 def run_stream_daily_sentiment(spark: SparkSession, source_dir: str, scores: DataFrame, warehouse: Warehouse,
-                               checkpoint_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Keep the stored daily sentiment table current as articles arrive, late ones included.
+                               checkpoint_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Keep the stored table ``daily_sentiment`` current as articles arrive, late ones included.
 
-    Each batch's new articles are scored against the static label table and added
-    to the day totals; the table is rewritten as snapshot ``batch_id + 1`` from
-    snapshot ``batch_id`` or older, so a replayed batch rewrites the same snapshot.
+    Each batch's new articles are scored against the static label table and their
+    sums per day are stored.  Only the months they fall in are then summed again,
+    over all batches so far, and replaced in the daily table.
     """
     # The label table is static: reduce it to one label per id once, and store it.
     labels = warehouse.save(sentiment.latest_label_per_article(scores), "article_labels")
-    table = "daily_sentiment"
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        scored = sentiment.attach_labels(batch, labels)
-        previous = warehouse.load_latest(table, before=batch_id + 1)
-        warehouse.save_snapshot(merge_daily(previous, sentiment.daily_sentiment(scored)), table, batch_id + 1)
-
-    cleaned = clean_news_stream(read_news_stream(spark, source_dir, files_per_batch))
-    query = (cleaned.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint_dir)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    latest = warehouse.load_latest(table)
-    if latest is None:
-        return spark.createDataFrame([], "ticker string, date date, sent_mean double, sent_sum double, "
-                                         "sent_count bigint")
-    return latest
+        clean = normalize_news_dates(first_arrivals(batch, batch_id, warehouse)).where(F.col("date").isNotNull())
+        daily = sentiment.daily_sentiment(sentiment.attach_labels(clean, labels))
+        parts = warehouse.save(daily.select("ticker", "date", "sent_sum", "sent_count",
+                                            F.date_format("date", "yyyy-MM").alias("month")), f"new_parts/{batch_id}")
+        changed = parts.select("month").distinct()
+        earlier = _before(warehouse, "daily_parts", DAILY_PARTS, batch_id).join(changed, "month", "left_semi")
+        total = (earlier.select(*parts.columns).unionByName(parts).groupBy("ticker", "date", "month")
+                 .agg(F.sum("sent_sum").alias("sent_sum"), F.sum("sent_count").alias("sent_count")))
+        _save_batch(parts, warehouse, "daily_parts", batch_id, "month")
+        warehouse.save(total.select("ticker", "date", (F.col("sent_sum") / F.col("sent_count")).alias("sent_mean"),
+                                    "sent_sum", "sent_count", "month"),
+                       "daily_sentiment", partition_by=["month"], dynamic=True)
+
+    run_news_stream(spark, source_dir, checkpoint_dir, files_per_batch, apply_batch)
+    if not warehouse.has_partitions("daily_sentiment"):
+        return spark.createDataFrame([], DAILY).drop("month")
+    return warehouse.load("daily_sentiment", DAILY).drop("month")

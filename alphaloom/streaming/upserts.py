@@ -1,68 +1,66 @@
 """Continuous merges of landed vendor data into the stored clean tables.
 
-The stored history table is immutable; landed data accumulates in an overlay
-table (winning payload bars, first page versions), which each micro-batch
-rewrites as a new snapshot from the previous one.  A batch therefore costs the
-size of the overlay (recent data), not of the whole history, and the merged
-table is history combined with the latest overlay.  Snapshot ``batch_id + 1``
-is always built from snapshot ``batch_id`` or older, so a batch replayed after
-a stop rewrites the same snapshot, and the checkpoint resumes the source.
+Each micro-batch is merged into a stored table that any job may read (see
+``merge``).  Both merges give the same table whatever the order, the batches or the
+repeats in which data lands, so a replayed batch changes nothing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..operators import upsert
 from ..sources import landing
 from ..sources.schemas import BAR_PAYLOADS, NEWS_PAGES
 from ..sources.warehouse import Warehouse
+from .merge import create_table, merge_batch
 
 
-def _run(stream: DataFrame, apply_batch, checkpoint_dir: str) -> None:
-    query = (stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint_dir)
-             .trigger(availableNow=True).start())
+def _run(spark: SparkSession, schema: StructType, source_dir: str, checkpoint_dir: str, files_per_batch: int | None,
+         apply_batch: Callable[[DataFrame, int], None]) -> None:
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    query = (reader.parquet(source_dir).writeStream.foreachBatch(apply_batch)
+             .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     query.awaitTermination()
 
 
 def run_stream_bar_upsert(spark: SparkSession, source_dir: str, history: DataFrame, warehouse: Warehouse,
-                          checkpoint_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Merge landed bar payloads as they land; returns the merged bar table (with ``source``).
+                          checkpoint_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Merge bar payloads into the table ``bars`` as they land; returns that table (with ``source``).
 
-    ``history`` is the clean bar table in the stored layout (see ``upsert.history_bars``).
+    ``history`` is what the table starts from, in the stored layout (see ``upsert.history_bars``).
     A late payload with an older fetch never replaces a newer one; a repeated landing changes nothing.
     """
-    overlay = "payload_overlay"
+    create_table(warehouse, "bars", history.select(*upsert.STORED_BAR_COLUMNS))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        winners = upsert.payload_winners(landing.flatten_bar_payloads(batch))
-        previous = warehouse.load_latest(overlay, before=batch_id + 1)
-        merged = winners if previous is None else upsert.merge_bars(previous, winners)
-        warehouse.save_snapshot(merged.select(*upsert.STORED_BAR_COLUMNS), overlay, batch_id + 1)
+        winners = upsert.payload_winners(landing.flatten_bar_payloads(batch)).select(*upsert.STORED_BAR_COLUMNS)
+        merge_batch(warehouse, "bars", winners, batch_id, upsert.merge_bars)
 
-    stream = spark.readStream.schema(BAR_PAYLOADS).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
-    _run(stream, apply_batch, checkpoint_dir)
-    latest = warehouse.load_latest(overlay)
-    return history if latest is None else upsert.merge_bars(history, latest)
+    _run(spark, BAR_PAYLOADS, source_dir, checkpoint_dir, files_per_batch, apply_batch)
+    return warehouse.load("bars", history.select(*upsert.STORED_BAR_COLUMNS).schema)
 
 
 def run_stream_news_pages_upsert(spark: SparkSession, source_dir: str, history: DataFrame, warehouse: Warehouse,
-                                 checkpoint_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Insert articles from landed news pages as they land; returns the merged news table (with ``origin``).
+                                 checkpoint_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Insert articles of news pages into the table ``news`` as they land; returns its dated rows (with ``origin``).
 
-    ``history`` is the clean news table in the stored layout (see ``upsert.history_news``).
-    The earliest-arrived page version of a key wins even when it lands after another version.
+    ``history`` is what the table starts from, in the stored layout (see ``upsert.history_news``).
+    The earliest-arrived page version of a key wins even when it lands after another one.  An
+    undated one wins as well: its row stays in the table, without a date, and keeps others out.
     """
-    overlay = "page_overlay"
+    create_table(warehouse, "news", history.select(*upsert.STORED_NEWS_COLUMNS))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         versions = upsert.first_page_versions(upsert.page_articles(landing.news_page_items(batch)))
-        previous = warehouse.load_latest(overlay, before=batch_id + 1)
-        merged = versions if previous is None else upsert.merge_page_versions(previous, versions)
-        warehouse.save_snapshot(merged, overlay, batch_id + 1)
-
-    stream = spark.readStream.schema(NEWS_PAGES).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
-    _run(stream, apply_batch, checkpoint_dir)
-    latest = warehouse.load_latest(overlay)
-    merged = history if latest is None else upsert.insert_news(history, latest)
-    return merged.drop("_arrival")
+        merge_batch(warehouse, "news", versions.select(*upsert.STORED_NEWS_COLUMNS), batch_id, upsert.merge_news)
+
+    _run(spark, NEWS_PAGES, source_dir, checkpoint_dir, files_per_batch, apply_batch)
+    table = warehouse.load("news", history.select(*upsert.STORED_NEWS_COLUMNS).schema)
+    return table.where(F.col("date").isNotNull()).drop("_arrival")

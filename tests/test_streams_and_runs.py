@@ -44,7 +44,7 @@ def test_stream_clean_news_drops_late_redeliveries_across_restarts(spark):
     for i, rows in enumerate(batches):
         _land(_raw_news(spark, rows), f"{root}/landing")
         # A restart after every landing: the checkpoint carries the seen keys.
-        out = stream_news.run_stream_clean_news(spark, f"{root}/landing", f"{root}/table", f"{root}/ckpt")
+        out = stream_news.run_stream_clean_news(spark, f"{root}/landing", Warehouse(spark, f"{root}/tables"), f"{root}/ckpt")
     everything = _raw_news(spark, [r for b in batches for r in b])
     assert sorted(r.seq for r in out.collect()) == [1, 3, 6, 8]
     assert_same_rows(spark_rows(out), spark_rows(news.clean_news(everything)), ["seq"])
@@ -171,10 +171,3 @@ def test_every_sweep_config_equals_its_own_run(spark, data_root):
         expected = spark_rows(StrategyPipeline(*raw, params=params).metrics)
         got = spark_rows(sweep.where(F.col("config_id") == cfg.config_id).drop("config_id"))
         assert_same_rows(got, expected, ["ticker"], rel=1e-9)
-
-
-def test_model_sentiment_run_without_a_model_is_the_neutral_run(spark, data_root):
-    data_dir = f"{data_root}/sf0.001"
-    bars, raw_news = (read_table(spark, data_dir, n) for n in ("bar_history", "news_raw"))
-    expected = spark_rows(StrategyPipeline(bars, raw_news, None).metrics)
-    assert_same_rows(spark_rows(jobs.run_strategy_with_model_sentiment_job(spark, data_dir)), expected, ["ticker"])
