@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.warehouse import Warehouse
+from .batches import keep_batches_small
 
 CLASSES = 128
 FREQUENT_WORDS = 63
@@ -128,6 +129,7 @@ def train_network(counts: np.ndarray) -> np.ndarray:
 def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, n_words, log_likelihood, mean_log_likelihood`` of every row."""
     spark = docs.sparkSession
+    keep_batches_small(spark)
     store = Warehouse.for_run(spark, "lm-scoring")
     texts = docs.select(F.col(text_col).cast("binary").alias("text"))
     frequent = frequent_words(texts)

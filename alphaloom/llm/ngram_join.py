@@ -34,6 +34,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.warehouse import Warehouse
+from .batches import keep_batches_small
 from .components import connected_components
 from .repeat_filter import build_repeat_filter, may_repeat
 
@@ -211,6 +212,7 @@ def _row_name(doc_id: str = "doc_id", text: str = "text") -> Column:
 
 def _classes(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``doc_id, row_name, n_shingles, component`` of every row; documents of a class share a component."""
+    keep_batches_small(docs.sparkSession)
     store = Warehouse.for_run(docs.sparkSession, "ngram-join")
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("binary").alias("text"),
                         _row_name(id_col, text_col).alias("row_name"))

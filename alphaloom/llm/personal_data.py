@@ -23,6 +23,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .batches import keep_batches_small
+
 KINDS = ("email", "ip", "card", "phone")
 Span = tuple[str, int, int]
 
@@ -287,6 +289,7 @@ def _has_form(kind: str, found: str) -> bool:
 
 def train(docs: DataFrame, text_col: str = "text") -> Tagger:
     """Fit a tagger on at most ``MAX_DOCUMENTS`` documents that hold a digit or an @ sign."""
+    keep_batches_small(docs.sparkSession)
     texts = (docs.select(F.col(text_col).alias("text")).where(F.col("text").rlike("[0-9@]"))
              # Only the surroundings of the signs are needed, and no more than a few of them.
              .select(F.slice(F.regexp_extract_all("text", F.lit(r"(?s)(.{0,80}[0-9@].{0,80})"), F.lit(1)), 1, 8).alias("parts"))

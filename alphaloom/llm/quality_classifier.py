@@ -24,7 +24,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .quality_rules import RULES, MEASURES, measure
+from .batches import keep_batches_small
+from .quality_rules import MEASURES, RULES, measure
 
 JUNK, HARMFUL, GOOD = range(3)
 MAX_RATED = 20_000
@@ -127,6 +128,7 @@ def _document_slots(text: Column) -> Column:
 
 def train(docs: DataFrame, labels: DataFrame, max_rated: int = MAX_RATED) -> OrdinalModel:
     """Fit on ``labels`` (``doc_id, quality, toxic``, each 0 or 1) of ``docs``."""
+    keep_batches_small(docs.sparkSession)
     grade = F.when(F.col("quality") == 0, JUNK).when(F.col("toxic") == 1, HARMFUL).otherwise(GOOD)
     rated = (labels.where("doc_id IS NOT NULL AND quality IN (0, 1) AND toxic IN (0, 1)")
              .groupBy("doc_id").agg(F.min(grade).alias("grade")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rated))

@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.warehouse import Warehouse
+from .batches import keep_batches_small
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -202,6 +203,7 @@ def passes(lang: Column, m: Column, cutoffs: dict[str | None, dict[str, float]])
 
 def measure_documents(docs: DataFrame) -> DataFrame:
     """``doc_id, lang, m`` of every row, stored so that the texts are read once."""
+    keep_batches_small(docs.sparkSession)
     store = Warehouse.for_run(docs.sparkSession, "quality-rules")
     return store.save(docs.select("doc_id", "lang", text_measures(F.col("text")).alias("m")), "measures")
 

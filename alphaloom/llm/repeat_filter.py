@@ -21,6 +21,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .batches import keep_batches_small
+
 # 2**26 bits are 8 MB; about ten million keys keep false alarms under one in a hundred.
 DEFAULT_BITS = 26
 PROBES = 3
@@ -64,6 +66,7 @@ def build_repeat_filter(keys: DataFrame, bits: int = DEFAULT_BITS, times: int =
     Executors merge the tasks' filters in a tree; the driver receives one filter
     of ``2**bits`` bits and broadcasts it.  Nulls are ignored.
     """
+    keep_batches_small(keys.sparkSession)
     parts = keys.mapInArrow(lambda batches: _task_filter(batches, bits), "once binary, twice binary").rdd
     empty = zlib.compress(bytes((1 << bits) // 8), 1)
     merged = parts.map(lambda r: (bytes(r.once), bytes(r.twice))).treeAggregate((empty, empty), _merge, _merge)
