@@ -29,9 +29,9 @@ from pyspark.sql import functions as F
 #: Splits a text into the words that are encoded separately.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Characters encoded at a time, and words remembered between batches: together under 500 MB.
+# Characters encoded at a time, and words remembered between batches: together under 350 MB.
 BATCH_CHARS = 6_000_000
-REMEMBERED_WORDS = 1_200_000
+REMEMBERED_WORDS = 1_000_000
 # From this length on, contracting one pair at a time takes too many steps.
 LONG_WORD_BYTES = 100
 
@@ -101,10 +101,12 @@ class Codec:
     def __init__(self, rank_file: bytes):
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
         self.byte_tokens = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
-        # Of each word its token ids (int32) and the bytes they decode to.  Words used since the last turnover
-        # are in ``recent``, those of the turn before in ``older``.
-        self.recent: tuple[dict[str, bytes], dict[str, bytes]] = ({}, {})
-        self.older: tuple[dict[str, bytes], dict[str, bytes]] = ({}, {})
+        # The token ids (int32) of each word.  Words used since the last turnover are in ``recent``, those of the
+        # turn before in ``older``.
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        # What words decode to that don't decode to themselves.
+        self.altered: dict[str, bytes] = {}
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
         self._add_table("merges", self._merges())
         self._add_table("vocabulary", pa.table({"token": pa.array(self.ranks.values(), pa.int32()),
@@ -171,17 +173,17 @@ class Codec:
             else:
                 tokens, sizes = np.array([self.ranks[data] for _, data in part], np.int32), np.ones(len(part), np.int64)
             names, packed, ends = [word for word, _ in part], tokens.tobytes(), np.cumsum(4 * sizes).tolist()
-            self.recent[0].update(zip(names, (packed[i:j] for i, j in zip([0, *ends], ends))))
-            self.recent[1].update(zip(names, self.decode(tokens, sizes)))
+            self.recent.update(zip(names, (packed[i:j] for i, j in zip([0, *ends], ends))))
+            self.altered.update((word, decoded) for (word, data), decoded in zip(part, self.decode(tokens, sizes))
+                                if decoded != data)
 
     def _recall(self, words: set[str]) -> None:
         """Have all ``words`` in ``recent``."""
-        if len(self.recent[0]) > REMEMBERED_WORDS // 2:
-            self.older, self.recent = self.recent, ({}, {})
-        missing = words - self.recent[0].keys()
-        known = missing & self.older[0].keys()
-        for recent, older in zip(self.recent, self.older):
-            recent.update((w, older[w]) for w in known)
+        if len(self.recent) > REMEMBERED_WORDS // 2:
+            self.older, self.recent = self.recent, {}
+        missing = {w for w in words if w not in self.recent}
+        known = {w for w in missing if w in self.older}
+        self.recent.update((w, self.older[w]) for w in known)
         self._learn(missing - known)
 
     def encode(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, bytes]]:
@@ -195,9 +197,11 @@ class Codec:
                 chars += len(texts[at] or "")
                 at += 1
             self._recall(set().union(*batch))
-            ids_of, bytes_of = (d.__getitem__ for d in self.recent)
-            for words in batch:
-                yield np.frombuffer(b"".join(map(ids_of, words)), np.int32), b"".join(map(bytes_of, words))
+            for text, words in zip(texts[at - len(batch):at], batch):
+                decoded = (text or "").encode("utf-8", "replace")
+                if self.altered and not self.altered.keys().isdisjoint(words):
+                    decoded = b"".join(self.altered.get(w) or w.encode("utf-8", "replace") for w in words)
+                yield np.frombuffer(b"".join(map(self.recent.__getitem__, words)), np.int32), decoded
 
 
 def encode(text: Column, ranks: Broadcast) -> Column:

@@ -95,7 +95,7 @@ def fit(flat: np.ndarray, sizes: np.ndarray, grades: np.ndarray) -> OrdinalModel
     first, gap = -2.0, 0.0
     squares, cut_squares = np.full(1 << TABLE_BITS, 1e-2), np.full(2, 1e-2)
     order = np.random.default_rng(7)
-    for _ in range(EPOCHS):
+    for _ in range(EPOCHS if slots else 0):
         shuffled = order.permutation(len(slots))
         for batch in np.split(shuffled, range(BATCH, len(slots), BATCH)):
             sizes = [len(slots[i]) for i in batch]

@@ -132,9 +132,12 @@ def repeated_windows(found: list[tuple[Place, int, bytes]]) -> Iterator[tuple[Pl
     if len(firsts) < 2:
         return
     parts = [(place, lead, stretch) for (lead, stretch), place in firsts.items()]
-    if sum(len(p[2]) for p in parts) > MAX_ARRAY and (most := max(lead for _, lead, _ in parts)) > (
-            least := min(lead - len(stretch) + LENGTH for _, lead, stretch in parts)):
-        # Equal windows are equally far from their anchor, so far ones and near ones can be told apart first.
+    # Equal windows are equally far from their anchor.
+    most, least = max(lead for _, lead, _ in parts), min(lead - len(stretch) + LENGTH for _, lead, stretch in parts)
+    if most == least:
+        return  # single windows, and all different
+    if sum(len(p[2]) for p in parts) > MAX_ARRAY:
+        # Far and near windows can be told apart first.
         middle = (least + most) // 2
         far = [(place, lead, stretch[:lead - middle - 1 + LENGTH]) for place, lead, stretch in parts if lead > middle]
         near = [((*place[:3], place[3] + max(0, lead - middle)), min(lead, middle), stretch[max(0, lead - middle):])
