@@ -39,6 +39,14 @@ def is_rebalance(params: StrategyParams = DEFAULT_PARAMS, date_col: str = "date"
     return F.dayofweek(F.col(date_col)) == rebalance_dow(params)
 
 
+def on_dates(rows: DataFrame, dates: DataFrame) -> DataFrame:
+    """The rows that rebalance under a schedule given as a table of dates, such as month ends.
+
+    Use it in place of a filter by ``is_rebalance``.  A date without a bar has no make-up day.
+    """
+    return rows.join(dates.select("date").distinct(), "date", "left_semi")
+
+
 def _capped_step(prev_w: Column, target: Column, cap: Column) -> Column:
     move = target - prev_w
     return prev_w + F.least(cap, F.greatest(-cap, move))

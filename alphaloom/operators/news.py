@@ -20,8 +20,11 @@ CLEAN_NEWS_COLUMNS = ["seq", "ticker", "id", "published_utc", "date", "title", "
 def normalize_news_dates(news: DataFrame) -> DataFrame:
     """Parse ``published_utc`` text into a UTC instant and day; blank null titles and links.
 
-    Rows are never removed.  Columns other than those four pass through.
+    Rows are never removed.  Columns other than those four pass through.  A feed
+    without publication times has no dates.
     """
+    if "published_utc" not in news.columns:
+        news = news.withColumn("published_utc", F.lit(None).cast("string"))
     instant = parse_iso_instant("published_utc")
     out = news.withColumn("published_utc", instant).withColumn("date", utc_date_of_instant("published_utc"))
     for c in ("title", "article_url"):
@@ -33,23 +36,32 @@ def normalize_news_dates(news: DataFrame) -> DataFrame:
 def dedup_news(news: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Smallest-seq row of each (ticker, id); null ids are one key per ticker.
 
+    A feed without ids is keyed by its links; without either, every row stays.
+
     The first seq per key is a hash aggregation over three narrow columns
     (combined map-side, so a hot key never gathers in one task); the rows
     themselves are then kept by a semi-join on the unique seq.
     """
+    key = next((c for c in ("id", "article_url") if c in news.columns), None)
+    if "id" not in news.columns:
+        news = news.withColumn("id", F.lit(None).cast("string"))
     keep = [c for c in (keep or news.columns) if c not in ("seq", "ticker", "id")]
-    firsts = news.groupBy("ticker", "id").agg(F.min("seq").alias("seq")).select("seq")
     rows = news.select("seq", "ticker", "id", *keep)
+    if key is None:
+        return rows
+    firsts = news.groupBy("ticker", key).agg(F.min("seq").alias("seq")).select("seq")
     return rows.join(firsts, "seq", "left_semi")
 
 
 def clean_news(raw: DataFrame) -> DataFrame:
     """The clean news table: dated, normalised, first copy per feed and id."""
     cols = [c for c in ("published_utc", "title", "description", "article_url") if c in raw.columns]
-    first = dedup_news(raw.select("seq", "ticker", "id", *cols))
+    ids = [c for c in ("id",) if c in raw.columns]
+    first = dedup_news(raw.select("seq", "ticker", *ids, *cols))
     normalized = normalize_news_dates(first)
-    if "description" not in normalized.columns:
-        normalized = normalized.withColumn("description", F.lit(None).cast("string"))
+    for c in ("title", "description", "article_url"):
+        if c not in normalized.columns:
+            normalized = normalized.withColumn(c, F.lit(None if c == "description" else "").cast("string"))
     return normalized.where(F.col("date").isNotNull()).select(*CLEAN_NEWS_COLUMNS)
 
 
@@ -59,7 +71,9 @@ def clean_news_keys(raw: DataFrame) -> DataFrame:
     The same rows as ``clean_news``.  Consumers that only score and count
     articles use it so the dedup never sorts or shuffles titles and bodies.
     """
-    first = dedup_news(raw.select("seq", "ticker", "id", "published_utc"))
+    # Without ids the links are the key.
+    key = "id" if "id" in raw.columns else "article_url"
+    first = dedup_news(raw.select("seq", "ticker", *[c for c in (key, "published_utc") if c in raw.columns]))
     return normalize_news_dates(first).where(F.col("date").isNotNull())
 
 

@@ -27,13 +27,18 @@ def require_columns(df: DataFrame, required=REQUIRED_TARGET_COLUMNS) -> None:
 
 
 def audit_targets(targets: DataFrame) -> DataFrame:
-    """Violation counts per ticker and ``passed``; raises at once when a required column is missing."""
+    """Violation counts per ticker and ``passed``; raises at once when a required column is missing.
+
+    Targets with an arrival order ``seq`` also get a count of dates that fall along it.
+    """
     require_columns(targets)
     order = ["date", "seq"] if "seq" in targets.columns else ["date"]
     w = series_window("ticker", order)
     # Rows beyond the first of a repeated date: the previous row (in date order) has the same date.
     dup = F.lag("date").over(w) == F.col("date")
-    flagged = targets.withColumn("_dup", F.coalesce(dup, F.lit(False)))
+    # Dates may only fall where the rows have an order of their own.
+    falls = F.lag("date").over(series_window("ticker", ["seq"])) > F.col("date") if "seq" in targets.columns else F.lit(False)
+    flagged = targets.withColumns({"_dup": F.coalesce(dup, F.lit(False)), "_falls": F.coalesce(falls, F.lit(False))})
     out = flagged.groupBy("ticker").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(F.col("date").isNull()).alias("null_date"),
@@ -42,9 +47,10 @@ def audit_targets(targets: DataFrame) -> DataFrame:
         F.count_if(F.col("ret_1d").isNull()).alias("null_return"),
         F.count_if(F.col("target_weight_raw").isNull()).alias("null_target"),
         F.count_if(F.col("exec_cost_bps").isNull()).alias("null_cost"),
-        F.count_if(F.col("_dup")).alias("duplicate_date"))
+        F.count_if(F.col("_dup")).alias("duplicate_date"),
+        *([F.count_if(F.col("_falls")).alias("decreasing_date")] if "seq" in targets.columns else []))
     passed = None
-    for c in VIOLATION_COLUMNS:
+    for c in [c for c in (*VIOLATION_COLUMNS, "decreasing_date") if c in out.columns]:
         term = F.col(c) == 0
         passed = term if passed is None else (passed & term)
     return out.withColumn("passed", passed)

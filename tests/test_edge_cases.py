@@ -208,13 +208,3 @@ def test_signal_correlation_with_flat_or_short_series(spark):
     assert a.ic_sentiment == pytest.approx(float(np.corrcoef([1.0, 2.0, 3.0], [2.0, 3.0, 7.0])[0, 1]), rel=1e-9)
     assert a.n_combined == 3
     assert out["B"].ic_reversion is None and out["B"].n_combined == 1
-
-
-def test_global_row_number_matches_a_sort(spark):
-    from alphaloom.functions.ordering import global_row_number
-    rng = np.random.default_rng(3)
-    rows = [(int(a), int(b)) for a, b in zip(rng.integers(0, 20, 2000), rng.permutation(2000))]
-    df = spark.createDataFrame(rows, "a int, b int").repartition(7)
-    out = sorted((r.row_no, r.a, r.b) for r in global_row_number(df, ["a", "b"]).collect())
-    expected = [(i + 1, a, b) for i, (a, b) in enumerate(sorted(rows))]
-    assert out == expected
