@@ -38,8 +38,9 @@ WINDOWS = LENGTH - ANCHOR + 1  # strings of ANCHOR bytes in a window
 FILTER_BITS = 28
 # Longer texts are searched in slices, whose windows follow one another.
 SLICE = 1 << 22
-# Stretches that together are longer are split by the distance of their windows from the anchor.
-MAX_ARRAY = 200_000
+# Stretches that together are longer are split by the distance of their windows from the anchor.  Parts that have
+# become equal then count once, which leaves far less text for the suffix arrays, the slowest step.
+MAX_ARRAY = 300
 
 # What a task knows of a document's place in the order, and where in it a stretch starts.
 Place = tuple[bool, int, int, int]
