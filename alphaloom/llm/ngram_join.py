@@ -30,13 +30,15 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.warehouse import Warehouse
 from .batches import keep_batches_small
 from .components import connected_components
-from .repeat_filter import build_repeat_filter, may_repeat
+from .repeat_filter import build_repeat_filter, is_named, may_repeat
+from .repeat_filter import unpack as unpack_filter
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
@@ -122,10 +124,12 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["doc_id", "row_name", "n_shingles", "set_name", "keys"])
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sets(batches: Iterator[pa.RecordBatch], wanted: Broadcast) -> Iterator[pa.RecordBatch]:
+    """The sets of the rows that the filter ``wanted`` names."""
+    named = unpack_filter(wanted)
     for batch in batches:
         names, packed = [], []
-        for text in batch.column("text"):
+        for text in batch.column("text").filter(pa.array(is_named(batch.column("row_name").to_numpy(), named))):
             found = shingles(text.as_py() or b"")
             names.append(_set_name(found.tobytes()))
             packed.append(pack(found))
@@ -237,7 +241,7 @@ def _classes(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     members = store.save(keys.join(shards, "key").select("set_name", "row_name", F.explode(pairs).alias("shard")), "members")
 
     wanted = build_repeat_filter(members.select("row_name"), times=1)
-    sets = texts.where(may_repeat(F.col("row_name"), wanted)).mapInArrow(_sets, "set_name long, shingles binary")
+    sets = texts.select("text", "row_name").mapInArrow(lambda batches: _sets(batches, wanted), "set_name long, shingles binary")
     links = store.save(members.select("set_name", "shard").join(sets, "set_name")
                        .repartition(F.col("shard")).sortWithinPartitions("shard")
                        .mapInArrow(_search_shards, "node long, other long"), "found")

@@ -21,6 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..sources.warehouse import Warehouse
 from .batches import keep_batches_small
 
 # 2**26 bits are 8 MB; about ten million keys keep false alarms under one in a hundred.
@@ -67,7 +68,9 @@ def build_repeat_filter(keys: DataFrame, bits: int = DEFAULT_BITS, times: int =
     of ``2**bits`` bits and broadcasts it.  Nulls are ignored.
     """
     keep_batches_small(keys.sparkSession)
-    parts = keys.mapInArrow(lambda batches: _task_filter(batches, bits), "once binary, twice binary").rdd
+    # Stored, so that no task needs two Python processes, one to build and one to merge.
+    parts = Warehouse.for_run(keys.sparkSession, "key-filter").save(
+        keys.mapInArrow(lambda batches: _task_filter(batches, bits), "once binary, twice binary"), "tasks").rdd
     empty = zlib.compress(bytes((1 << bits) // 8), 1)
     merged = parts.map(lambda r: (bytes(r.once), bytes(r.twice))).treeAggregate((empty, empty), _merge, _merge)
     return keys.sparkSession.sparkContext.broadcast(merged[times - 1])
