@@ -88,6 +88,27 @@ def monthly_strategy_returns(backtest: DataFrame) -> DataFrame:
                 F.max_by("nav", "date").alias("end_nav")))
 
 
+def benchmark_relative_returns(backtest: DataFrame) -> DataFrame:
+    """Per ticker and month: strategy return, buy-and-hold return and the panel's mean buy-and-hold return.
+
+    A month runs from the ticker's last row before it, in its first month from its
+    first row, so the months of a ticker compound to its whole return.
+    """
+    by_month = backtest.groupBy("ticker", F.trunc("date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.min_by(F.struct("nav", "close"), "date").alias("first"), F.max_by(F.struct("nav", "close"), "date").alias("last"))
+    # One row per ticker and month: a window holds a ticker's calendar months.
+    begin = F.coalesce(F.lag("last").over(series_window("ticker", "month")), F.col("first"))
+    returns = by_month.withColumn("begin", begin).select(
+        "ticker", "month", "n_rows", *[(F.try_divide(F.col(f"last.{c}"), F.col(f"begin.{c}")) - 1).alias(name)
+                                       for c, name in (("nav", "strategy_return"), ("close", "buy_hold_return"))])
+    panel = returns.groupBy("month").agg(F.avg("buy_hold_return").alias("panel_return"))
+    return returns.join(panel, "month").select(
+        "ticker", "month", "n_rows", "strategy_return", "buy_hold_return", "panel_return",
+        (F.col("strategy_return") - F.col("buy_hold_return")).alias("excess_over_hold"),
+        (F.col("strategy_return") - F.col("panel_return")).alias("excess_over_panel"))
+
+
 def panel_daily_returns(backtest: DataFrame) -> DataFrame:
     """All accounts per day: count, equal-weighted mean return, total NAV and cost."""
     return backtest.groupBy("date").agg(

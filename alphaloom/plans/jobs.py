@@ -342,13 +342,20 @@ def turnover_capped_weights_job(spark: SparkSession, data_dir: str) -> DataFrame
     return ledger.turnover_capped_weights(reb, CAPPED_WEIGHTS_CAP)
 
 
-def _audited(spark: SparkSession, data_dir: str, label: str) -> StrategyPipeline:
-    """A pipeline whose targets are stored once, so the audit and the ledger both read them."""
-    return _pipeline(spark, data_dir, warehouse=Warehouse.for_run(spark, label), store={"targets"})
+def _stored_run(spark: SparkSession, data_dir: str) -> StrategyPipeline:
+    """The run that all reports on one set of landed files share.
+
+    The first report stores the targets, the backtest and the metrics; later ones
+    read them, until a landed file changes.
+    """
+    raw = _raw(spark, data_dir)
+    inputs = [table_path(data_dir, name) for name in ("bar_history", "news_raw", "article_scores")]
+    return StrategyPipeline(raw.bar_history, raw.news_raw, raw.article_scores, DEFAULT_PARAMS,
+                            Warehouse.for_inputs(spark, "reports", inputs), store={"targets", "backtest", "metrics"}, reuse=True)
 
 
 def _backtest(spark, data_dir) -> DataFrame:
-    return _audited(spark, data_dir, "backtest").backtest
+    return _stored_run(spark, data_dir).backtest
 
 
 def performance_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -387,7 +394,7 @@ def panel_daily_returns_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sector_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean Sharpe, return and drawdown, and total cost, per sector."""
-    p = _audited(spark, data_dir, "sector_metrics")
+    p = _stored_run(spark, data_dir)
     return performance.sector_metrics(p.metrics, _raw(spark, data_dir).tickers)
 
 
@@ -406,6 +413,11 @@ def regime_transition_returns_job(spark: SparkSession, data_dir: str) -> DataFra
     return performance.regime_transition_returns(_backtest(spark, data_dir))
 
 
+def benchmark_relative_returns_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly strategy return per ticker against holding it and against the equal-weighted panel."""
+    return performance.benchmark_relative_returns(_backtest(spark, data_dir))
+
+
 def regime_performance_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean return, Sharpe and win rate of strategy returns per ticker and regime."""
     return performance.regime_performance(_backtest(spark, data_dir))
@@ -413,7 +425,7 @@ def regime_performance_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_tickers_by_sharpe_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten tickers with the best strategy Sharpe ratio."""
-    return performance.top_tickers_by_sharpe(_audited(spark, data_dir, "top_tickers").metrics)
+    return performance.top_tickers_by_sharpe(_stored_run(spark, data_dir).metrics)
 
 
 def trading_activity_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -429,7 +441,7 @@ def walk_forward_splits_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def walk_forward_test_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return, Sharpe and drawdown of the continuous backtest inside each test window."""
-    p = _audited(spark, data_dir, "walk_forward")
+    p = _stored_run(spark, data_dir)
     s = splits.walk_forward_splits(p.targets.select("ticker", "date"))
     return splits.walk_forward_test_metrics(s, p.backtest)
 

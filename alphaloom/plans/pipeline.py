@@ -35,7 +35,7 @@ class StrategyPipeline:
     def __init__(self, raw_bars: DataFrame, raw_news: DataFrame | None, scores: DataFrame | None,
                  params: StrategyParams = DEFAULT_PARAMS, warehouse: Warehouse | None = None,
                  scored_news: DataFrame | None = None, strict: bool = True,
-                 store: set[str] | None = None, labels: DataFrame | None = None):
+                 store: set[str] | None = None, labels: DataFrame | None = None, reuse: bool = False):
         self.raw_bars = raw_bars
         self.raw_news = raw_news
         self.scores = scores
@@ -47,6 +47,8 @@ class StrategyPipeline:
         self.store = store
         # Optional (id, label) table already reduced to one label per article.
         self.labels = labels
+        # Read stages that the warehouse already holds instead of building them again.
+        self.reuse = reuse
         self._given: set[str] = set()
 
     def with_stages(self, **stages: DataFrame) -> "StrategyPipeline":
@@ -59,6 +61,8 @@ class StrategyPipeline:
     def _store(self, df: DataFrame, name: str) -> DataFrame:
         if self.warehouse is None or (self.store is not None and name not in self.store):
             return df
+        if self.reuse and self.warehouse.exists(name):
+            return self.warehouse.load(name, df.schema)
         if name in TICKER_SERIES_STAGES:
             return self.warehouse.save_bucketed(df, name)
         return self.warehouse.save(df, name)

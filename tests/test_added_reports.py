@@ -114,3 +114,29 @@ def test_cost_attribution_parts_add_up(spark, data_root):
                           (r.volatility_cost, e["v"])):
             assert _same(got, float(want), 1e-9)
         assert _same(r.base_cost + r.slippage_cost + r.volatility_cost, r.total_cost, 1e-9)
+
+
+def test_benchmark_relative_returns_match_pandas(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    days = _pipeline(spark, data_dir).backtest.select("ticker", "date", "nav", "close").toPandas().sort_values(["ticker", "date"])
+    days["month"] = [d.replace(day=1) for d in days["date"]]
+    expected = {}
+    for ticker, own in days.groupby("ticker"):
+        begin = own.iloc[0]
+        for month, part in own.groupby("month"):
+            end = part.iloc[-1]
+            expected[ticker, month] = (len(part), end["nav"] / begin["nav"] - 1, end["close"] / begin["close"] - 1)
+            begin = end
+    out = jobs.benchmark_relative_returns_job(spark, data_dir).collect()
+    assert len(out) == len(expected)
+    totals = {r.ticker: r.total_return for r in jobs.performance_metrics_job(spark, data_dir).collect()}
+    growth = dict.fromkeys(totals, 1.0)
+    for r in out:
+        panel = np.mean([v[2] for (_, month), v in expected.items() if month == r.month])
+        n, strategy, hold = expected[r.ticker, r.month]
+        assert r.n_rows == n
+        for got, want in ((r.strategy_return, strategy), (r.buy_hold_return, hold), (r.panel_return, panel),
+                          (r.excess_over_hold, strategy - hold), (r.excess_over_panel, strategy - panel)):
+            assert math.isclose(got, want, rel_tol=1e-9, abs_tol=1e-9)
+        growth[r.ticker] *= 1 + r.strategy_return
+    assert all(math.isclose(growth[t] - 1, total, rel_tol=1e-9, abs_tol=1e-9) for t, total in totals.items())
