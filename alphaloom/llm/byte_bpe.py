@@ -105,6 +105,7 @@ class Codec:
         # turn before in ``older``.
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
+        self.remembered_words = REMEMBERED_WORDS
         # What words decode to that don't decode to themselves.
         self.altered: dict[str, bytes] = {}
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
@@ -179,7 +180,7 @@ class Codec:
 
     def _recall(self, words: set[str]) -> None:
         """Have all ``words`` in ``recent``."""
-        if len(self.recent) > REMEMBERED_WORDS // 2:
+        if len(self.recent) > self.remembered_words // 2:
             self.older, self.recent = self.recent, {}
         missing = {w for w in words if w not in self.recent}
         known = {w for w in missing if w in self.older}
@@ -204,11 +205,15 @@ class Codec:
                 yield np.frombuffer(b"".join(map(self.recent.__getitem__, words)), np.int32), decoded
 
 
-def encode(text: Column, ranks: Broadcast) -> Column:
-    """A struct of the token ids of a text (``token_ids``) and whether they decode to just that text (``intact``)."""
+def encode(text: Column, ranks: Broadcast, remembered_words: int = REMEMBERED_WORDS) -> Column:
+    """A struct of the token ids of a text (``token_ids``) and whether they decode to just that text (``intact``).
+
+    Fewer ``remembered_words`` cost time and save about 200 bytes each in every Python worker.
+    """
 
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = Codec.of(ranks.value)
+        codec.remembered_words = remembered_words
         for texts in batches:
             given = texts.to_pylist()
             ids, decoded = zip(*codec.encode(given)) if given else ((), ())
