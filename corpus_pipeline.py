@@ -39,7 +39,8 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text."""
     ranks = byte_bpe.load_ranks(spark, jobs.rank_file())
-    found = byte_bpe.encode(F.col("text"), ranks)
+    # Executors still hold memory of the earlier stages, so the tokenizer gets less of it.
+    found = byte_bpe.encode(F.col("text"), ranks, remembered_words=200_000)
     return (docs.select("doc_id", "source", "lang", found.alias("found"))
             .select("doc_id", "source", "lang", F.size("found.token_ids").alias("n_tokens"), "found.token_ids", "found.intact"))
 
