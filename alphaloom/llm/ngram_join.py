@@ -56,12 +56,12 @@ INVERSE_BASE = np.uint64(pow(int(BASE), -1, 2**64))
 
 
 @lru_cache(maxsize=4)
-def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
+def base_powers(length: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base of the rolling hash and of its inverse, modulo 2**64."""
     return tuple(np.cumprod(np.full(length, b, np.uint64)) for b in (BASE, INVERSE_BASE))
 
 
-def _mixed(values: np.ndarray) -> np.ndarray:
+def mix_bits(values: np.ndarray) -> np.ndarray:
     """Spread the entropy of 64-bit values over all their bits."""
     for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
         values = (values ^ (values >> np.uint64(shift))) * np.uint64(factor)
@@ -74,14 +74,14 @@ def shingles(text: bytes) -> np.ndarray:
     if not words:
         return np.empty(0, np.uint64)
     joined = np.frombuffer(b" ".join(words), np.uint8)
-    powers, inverse = _powers(1 << max(16, len(joined).bit_length()))
+    powers, inverse = base_powers(1 << max(16, len(joined).bit_length()))
     sums = np.zeros(len(joined) + 1, np.uint64)
     np.cumsum(BYTE_VALUES[joined] * powers[:len(joined)], out=sums[1:])
     spaces = np.flatnonzero(joined == 0x20)
     width = min(SHINGLE_WORDS, len(words))
     starts = np.concatenate([[0], spaces + 1])[:len(words) - width + 1]
     ends = np.concatenate([spaces, [len(joined)]])[width - 1:]
-    return np.unique(_mixed((sums[ends] - sums[starts]) * inverse[starts]))
+    return np.unique(mix_bits((sums[ends] - sums[starts]) * inverse[starts]))
 
 
 def shard_keys(found: np.ndarray) -> np.ndarray:
@@ -91,7 +91,7 @@ def shard_keys(found: np.ndarray) -> np.ndarray:
     # In slices, as a very long text times all hash functions would fill the memory.
     least = np.min([(found[i:i + 4096, None] * KEY_FACTORS).min(axis=0) for i in range(0, len(found), 4096)], axis=0)
     first, second = least.reshape(2, SHARD_KEYS)
-    return _mixed(_mixed(first + np.arange(SHARD_KEYS, dtype=np.uint64)) ^ second).view(np.int64)
+    return mix_bits(mix_bits(first + np.arange(SHARD_KEYS, dtype=np.uint64)) ^ second).view(np.int64)
 
 
 def pack(found: np.ndarray) -> bytes:

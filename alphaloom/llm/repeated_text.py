@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.warehouse import Warehouse
-from .ngram_join import BASE, BYTE_VALUES, INVERSE_BASE, _mixed, _powers
+from .ngram_join import BYTE_VALUES, base_powers, mix_bits
 from .repeat_filter import build_repeat_filter, is_named, may_repeat, unpack
 from .suffix_order import suffix_array
 
@@ -51,10 +51,10 @@ def stretches(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
     found = []
     for base in range(0, len(text) - LENGTH + 1, SLICE):
         part = np.frombuffer(text, np.uint8, min(len(text) - base, SLICE + LENGTH - 1), base)
-        powers, inverse = _powers(1 << max(16, len(part).bit_length()))
+        powers, inverse = base_powers(1 << max(16, len(part).bit_length()))
         sums = np.zeros(len(part) + 1, np.uint64)
         np.cumsum(BYTE_VALUES[part] * powers[:len(part)], out=sums[1:])
-        hashes = _mixed((sums[ANCHOR:] - sums[:-ANCHOR]) * inverse[:len(part) - ANCHOR + 1])
+        hashes = mix_bits((sums[ANCHOR:] - sums[:-ANCHOR]) * inverse[:len(part) - ANCHOR + 1])
         # The place in the lower bits: the smallest value then says where it is, and the first of equals wins.
         low_bits = np.uint64((1 << 24) - 1)
         least, width = (hashes & ~low_bits) | np.arange(len(hashes), dtype=np.uint64), 1

@@ -34,9 +34,8 @@ def test_archives_round_trip(spark):
     folder = Warehouse.for_run(spark, "archive-test").root
     index = warc_archive.write_archive(spark.createDataFrame(rows, "page_id long, url string, html string"), folder)
     records = warc_archive.read_archive(index, folder).collect()
-    sha1 = lambda text: hashlib.sha1((text or "").encode()).hexdigest()
-    expected = sorted(str((i, u, "revisit" if t == long and i != 2 else "response", 2 if t == long and i != 2 else None, sha1(t)))
-                      for i, u, t in rows)
+    expected = sorted(str((i, u, "revisit" if t == long and i != 2 else "response", 2 if t == long and i != 2 else None,
+                           hashlib.sha1((t or "").encode()).hexdigest())) for i, u, t in rows)
     assert sorted(str(tuple(r[:5])) for r in records) == expected
     assert all(bytes(r.payload).decode() == (long if r.page_id == 2 else "short" if r.page_id == 4 else "")
                for r in records if r.payload is not None)
