@@ -1,16 +1,18 @@
 """Scoring documents by masked pseudo-likelihood.
 
-A small network sees the words on both sides of a masked one and predicts it; the
+A small network sees ``SIDE`` words on each side of a masked one and predicts it; the
 log-probabilities of all words of a document, each given its neighbours, add up to
 its score.  Fluent text scores high, shuffled or garbled text low.
 
-Words fall into ``CLASSES`` classes: the most frequent words of the corpus have
-one each, all others share classes by their ending.  As the network sees one word
-on either side, the corpus matters to it only through the counts of (left, word,
-right) classes.  Spark counts them over all documents; the counts, at most
-``CLASSES`` cubed, then train the network in numpy with the gradient of the whole
-corpus in every step.  Scoring looks the network's predictions up in a table of the
-same bounded size.
+Every word of the corpus can be predicted.  The most frequent words have a class
+each, all others share classes by their ending; a word's probability is that of its
+class, from the network, times the word's share of all that the corpus has in the
+class.  Spark counts the words.  The common ones, a bounded number, go to every task;
+the counts of all others are joined to the documents that hold them.
+
+Training masks some words of every document, so it grows with the corpus.  In each
+round every task trains on its documents, and the means of the tasks' parameters
+start the next round.
 
 A null text has no words.  A document without words has a log-likelihood of 0 and
 no mean.  Repeated rows count as often as they occur.
@@ -20,7 +22,7 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,100 +32,140 @@ from pyspark.sql import functions as F
 from ..sources.warehouse import Warehouse
 from .batches import keep_batches_small
 
-CLASSES = 128
+CLASSES = 128  # fit in a byte
 FREQUENT_WORDS = 63
 EDGE = 0  # the class of what lies before and after a text
-HIDDEN = 48
-STEPS, RATE = 200, 0.02
-REMEMBERED_WORDS = 500_000
+SIDE = 3
+HIDDEN = 32
+ROUNDS, MASKED = 3, 0.05  # the share of words masked in a round
+LEAST_MASKED = 20_000  # of a thousand documents, if they have as many words
+BATCH, RATE = 512, 0.01
+# A word is common if it is at least this part of the corpus, so there are never more than four million.
+COMMON = 1 / 4_000_000
+COUNTED_WORDS = 500_000  # held by a task at a time
+
+SHAPES = ((2 * SIDE, CLASSES, HIDDEN), (HIDDEN, CLASSES), (CLASSES,))
+OFFSETS = np.array([*range(-SIDE, 0), *range(1, SIDE + 1)])
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = Counter()
+
+    def counted() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], names=["word", "n"])
+
     for batch in batches:
-        counts = Counter()
         for text in batch.column(0).to_pylist():
             counts.update((text or b"").lower().split())
-        yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())],
-                                         names=["word", "n"])
-
-
-def frequent_words(texts: DataFrame) -> list[bytes]:
-    """The most frequent words of the single BINARY column of ``texts``."""
-    counts = texts.mapInArrow(_count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [bytes(r["word"]) for r in counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).collect()]
-
-
-def classifier(frequent: list[bytes]) -> Callable[[bytes], np.ndarray]:
-    """A function from a text to the classes of its words, with an edge at either end."""
-    named = {word: i + 1 for i, word in enumerate(frequent)}
-    known = dict(named)
-
-    def classes(text: bytes) -> np.ndarray:
-        words = text.lower().split()
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-            known.update(named)
-        for word in words:
-            if word not in known:
-                known[word] = 1 + FREQUENT_WORDS + zlib.crc32(word[-3:]) % (CLASSES - 1 - FREQUENT_WORDS)
-        found = np.zeros(len(words) + 2, np.int64)
-        found[1:-1] = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
-        return found
-
-    return classes
-
-
-def cells(classes: np.ndarray) -> np.ndarray:
-    """The number of each (left, right, word) triple of classes."""
-    return (classes[:-2] * CLASSES + classes[2:]) * CLASSES + classes[1:-1]
-
-
-def count_neighbours(texts: DataFrame, frequent: list[bytes], store: Warehouse) -> np.ndarray:
-    """How often each word class stands between each pair of neighbours: a row per pair."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes, total = classifier(frequent), np.zeros(CLASSES ** 3, np.int64)
-        for batch in batches:
-            for text in batch.column(0).to_pylist():
-                np.add.at(total, cells(classes(text or b"")), 1)
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), pa.array(total[seen])], names=["cell", "n"])
-
-    counts = store.save(texts.mapInArrow(count, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")), "neighbours")
-    # At most CLASSES cubed rows of two numbers, however large the corpus.
-    rows = counts.toArrow()
-    table = np.zeros(CLASSES ** 3)
-    table[rows["cell"].to_numpy()] = rows["n"].to_numpy()
-    return table.reshape(CLASSES ** 2, CLASSES)
-
-
-def _forward(p: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Hidden state and log-probabilities of the word, for every pair of neighbours."""
-    hidden = np.tanh((p["left"][:, None] + p["right"][None, :]).reshape(-1, HIDDEN))
-    scores = hidden @ p["out"] + p["bias"]
-    scores -= scores.max(axis=1, keepdims=True)
-    return hidden, scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
-
-
-def train_network(counts: np.ndarray) -> np.ndarray:
-    """Fit the network to the neighbour counts; return its log-probabilities, laid out like the counts."""
-    start = np.random.default_rng(11)
-    p = {"left": start.normal(0, 0.3, (CLASSES, HIDDEN)), "right": start.normal(0, 0.3, (CLASSES, HIDDEN)),
-         "out": start.normal(0, 0.1, (HIDDEN, CLASSES)), "bias": np.log(counts.sum(axis=0) + 1.0)}
-    p = {k: v.astype(np.float32) for k, v in p.items()}
-    share = (counts / max(counts.sum(), 1.0)).astype(np.float32)
-    pairs = share.sum(axis=1, keepdims=True)
-    mean, square = ({k: np.zeros_like(v) for k, v in p.items()} for _ in range(2))
-    for step in range(1, STEPS + 1):
-        hidden, log_p = _forward(p)
-        error = pairs * np.exp(log_p) - share
-        back = ((error @ p["out"].T) * (1 - hidden ** 2)).reshape(CLASSES, CLASSES, HIDDEN)
-        slopes = {"left": back.sum(axis=1), "right": back.sum(axis=0), "out": hidden.T @ error, "bias": error.sum(axis=0)}
-        for k, slope in slopes.items():
-            mean[k] += 0.1 * (slope - mean[k])
-            square[k] += 0.01 * (slope ** 2 - square[k])
-            p[k] -= RATE * (mean[k] / (1 - 0.9 ** step)) / (np.sqrt(square[k] / (1 - 0.99 ** step)) + 1e-8)
-    return _forward(p)[1].astype(np.float32)
+            if len(counts) > COUNTED_WORDS:
+                yield counted()
+                counts.clear()
+    yield counted()
+
+
+def ending_class(word: bytes) -> int:
+    return 1 + FREQUENT_WORDS + zlib.crc32(word[-3:]) % (CLASSES - 1 - FREQUENT_WORDS)
+
+
+class CommonWords(dict):
+    """The number of each common word; any other word has that of its class, counted on from there."""
+
+    def __missing__(self, word: bytes) -> int:
+        return len(self) + ending_class(word)
+
+
+def class_sizes(counts: DataFrame, frequent: dict[bytes, int]) -> np.ndarray:
+    """How many words of the corpus are in each class."""
+    ending = F.crc32(F.expr("substring(word, -3, 3)")) % (CLASSES - 1 - FREQUENT_WORDS) + 1 + FREQUENT_WORDS
+    sizes = np.zeros(CLASSES)
+    for row in counts.groupBy(ending.cast("int").alias("class")).agg(F.sum("n").alias("n")).collect():
+        sizes[row["class"]] = row["n"]
+    for i, (word, n) in enumerate(frequent.items()):
+        sizes[ending_class(word)] -= n
+        sizes[i + 1] = n
+    return sizes
+
+
+def _parts(params: np.ndarray) -> list[np.ndarray]:
+    """Views of the neighbours' weights, the words' weights and the words' biases."""
+    ends = np.cumsum([np.prod(s) for s in SHAPES])
+    return [p.reshape(s) for p, s in zip(np.split(params, ends[:-1]), SHAPES)]
+
+
+def _forward(params: np.ndarray, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hidden state and scores of all classes, for rows of neighbours."""
+    near, out, bias = _parts(params)
+    hidden = near[0][around[:, 0]]
+    for k in range(1, 2 * SIDE):
+        hidden += near[k][around[:, k]]
+    np.tanh(hidden, out=hidden)
+    scores = hidden @ out
+    scores += bias
+    return hidden, scores
+
+
+def _joined(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Texts of classes with edges around each, and the places of their words."""
+    edge = bytes([EDGE]) * SIDE
+    joined = np.frombuffer(edge + edge.join(texts) + edge, np.uint8)
+    return joined, np.flatnonzero(joined != EDGE)
+
+
+def log_probabilities(params: np.ndarray, texts: list[bytes]) -> np.ndarray:
+    """The log-probability of the class of every word, one text after the other."""
+    joined, places = _joined(texts)
+    found = np.empty(len(places))
+    for at in range(0, len(places), 2048):
+        own = places[at:at + 2048]
+        scores = _forward(params, joined[own[:, None] + OFFSETS])[1]
+        true = scores[np.arange(len(own)), joined[own]]
+        top = scores.max(axis=1, keepdims=True)
+        scores -= top
+        found[at:at + 2048] = true - top[:, 0] - np.log(np.exp(scores, out=scores).sum(axis=1))
+    return found
+
+
+def slopes(params: np.ndarray, around: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Gradient of the mean negative log-likelihood of ``words``."""
+    hidden, error = _forward(params, around)
+    error = np.exp(error - error.max(axis=1, keepdims=True))
+    error /= error.sum(axis=1, keepdims=True)
+    error[np.arange(len(words)), words] -= 1
+    error /= len(words)
+    back = (error @ _parts(params)[1].T) * (1 - hidden ** 2)
+    seen = np.eye(CLASSES, dtype=np.float32)[around].reshape(len(words), -1)
+    return np.concatenate([(seen.T @ back).ravel(), (hidden.T @ error).ravel(), error.sum(axis=0)])
+
+
+def train_network(classes: DataFrame, sizes: np.ndarray) -> np.ndarray:
+    """Fit the network to the single BINARY column of ``classes``, a byte per word."""
+    params = np.random.default_rng(11).normal(0, 0.1, sum(int(np.prod(s)) for s in SHAPES)).astype(np.float32)
+    _parts(params)[2][:] = np.log(sizes + 1.0) - np.log(sizes.sum() + 1.0)
+    for turn in range(ROUNDS):
+
+        def learn(batches: Iterator[pa.RecordBatch], start: np.ndarray = params, turn: int = turn) -> Iterator[pa.RecordBatch]:
+            own, mean, square = start.copy(), np.zeros_like(start), np.zeros_like(start)
+            chance, step, n = np.random.default_rng(turn), 0, 0
+            for batch in batches:
+                joined, places = _joined(batch.column(0).to_pylist())
+                masked = chance.choice(places, min(len(places), max(LEAST_MASKED, int(MASKED * len(places)))), replace=False)
+                n += len(masked)
+                for at in range(0, len(masked), BATCH):
+                    some, step = masked[at:at + BATCH], step + 1
+                    slope = slopes(own, joined[some[:, None] + OFFSETS], joined[some])
+                    mean += 0.1 * (slope - mean)
+                    square += 0.01 * (slope ** 2 - square)
+                    own -= RATE / 2 ** turn * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
+            if n:
+                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(own), dtype=np.int32)), pa.array(own * float(n), pa.float64()),
+                                                  pa.array(np.full(len(own), n))], names=["at", "value", "n"])
+
+        # One row per parameter, however many tasks there are.
+        means = (classes.mapInArrow(learn, "at int, value double, n long").groupBy("at")
+                 .agg((F.sum("value") / F.sum("n")).alias("value")).toArrow())
+        params = params.copy()
+        params[means["at"].to_numpy()] = means["value"].to_numpy()
+    return params
 
 
 def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -131,20 +173,52 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     spark = docs.sparkSession
     keep_batches_small(spark)
     store = Warehouse.for_run(spark, "lm-scoring")
-    texts = docs.select(F.col(text_col).cast("binary").alias("text"))
-    frequent = frequent_words(texts)
-    # CLASSES cubed numbers of four bytes: 8 MB.
-    table = spark.sparkContext.broadcast(train_network(count_neighbours(texts, frequent, store)).ravel())
+    text = F.col(text_col).cast("binary")
+    counts = store.save(docs.select(text.alias("text")).mapInArrow(_count_words, "word binary, n long")
+                        .groupBy("word").agg(F.sum("n").alias("n")), "words")
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    common = counts.where(F.col("n") >= total * COMMON).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+    words, times = common["word"].to_pylist(), common["n"].to_numpy()
+    sizes = class_sizes(counts, dict(zip(words[:FREQUENT_WORDS], times.tolist())))
+    shared = spark.sparkContext.broadcast((words, times))
+
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        words, times = shared.value
+        numbers = CommonWords(zip(words, range(len(words))))
+        classes = np.array([*range(1, 1 + len(words[:FREQUENT_WORDS])), *map(ending_class, words[FREQUENT_WORDS:]), *range(CLASSES)], np.uint8)
+        # What other words add is joined later.
+        log_times = np.concatenate([np.log(times), np.zeros(CLASSES)]) - np.log(np.maximum(sizes, 1))[classes]
+        for batch in batches:
+            found, shares, others, ends = [], [], [], [0]
+            for text in batch.to_pylist():
+                own = (text or b"").lower().split()
+                number = np.fromiter(map(numbers.__getitem__, own), np.int64, len(own))
+                found.append(classes[number].tobytes())
+                shares.append(float(log_times[number].sum()))
+                others += [own[i] for i in np.flatnonzero(number >= len(words)).tolist()]
+                ends.append(len(others))
+            yield pa.StructArray.from_arrays(
+                [pa.array(found, pa.binary()), pa.array(shares, pa.float64()),
+                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(others, pa.binary()))], names=["classes", "shares", "others"])
+
+    encode.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    encoded = F.arrow_udf(encode, "classes binary, shares double, others array<binary>")(text)
+    encoded = store.save(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"), encoded.alias("e"))
+                         .select("row", "doc_id", "e.*"), "encoded")
+    network = spark.sparkContext.broadcast(train_network(encoded.select("classes"), sizes))
 
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        classes, log_p = classifier(frequent), table.value
         for batch in batches:
-            found = [cells(classes(text or b"")) for text in batch.to_pylist()]
-            yield pa.StructArray.from_arrays(
-                [pa.array([len(f) for f in found], pa.int64()), pa.array([float(log_p[f].sum(dtype=np.float64)) for f in found], pa.float64())],
-                names=["n_words", "log_likelihood"])
+            texts = batch.to_pylist()
+            of_text = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+            yield pa.array(np.bincount(of_text, log_probabilities(network.value, texts), len(texts)), pa.float64())
 
     score.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    scored = F.arrow_udf(score, "n_words long, log_likelihood double")(F.col(text_col).cast("binary"))
-    return docs.select(F.col(id_col).alias("doc_id"), scored.alias("s")).select(
-        "doc_id", "s.*", F.expr("try_divide(s.log_likelihood, s.n_words)").alias("mean_log_likelihood"))
+    # A word that occurs once adds the logarithm of 1.
+    others = (encoded.select("row", F.explode("others").alias("word")).join(counts.where("n > 1"), "word")
+              .groupBy("row").agg(F.sum(F.log("n")).alias("others")))
+    scored = encoded.select("row", "doc_id", F.length("classes").cast("long").alias("n_words"),
+                            (F.arrow_udf(score, "double")(F.col("classes")) + F.col("shares")).alias("own"))
+    return scored.join(others, "row", "left").select(
+        "doc_id", "n_words", (F.col("own") + F.coalesce("others", F.lit(0.0))).alias("log_likelihood")).withColumn(
+        "mean_log_likelihood", F.expr("try_divide(log_likelihood, n_words)"))

@@ -79,6 +79,35 @@ def test_scores_prefer_text_in_order(spark, data_root):
     assert sum(a > b for a, b in pairs) > 0.85 * len(pairs)
 
 
+def test_scores_tell_real_words_from_garbled_ones(spark):
+    # Made-up text: 'qxzing' ends like 'morning', but only the latter is a word of the corpus.
+    rows = ["good morning to you all", "good qxzing to you all"] + ["good morning to you all"] * 300 + [" ".join(f"f{i}" for i in range(70))] * 900
+    found = {r.doc_id: r for r in lm_scoring.score_documents(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).collect()}
+    assert found[0].n_words == found[1].n_words == 5
+    assert found[0].log_likelihood > found[1].log_likelihood + 3
+
+
+def test_scores_depend_on_words_further_away(spark):
+    # Made-up text: the first word settles the fourth, and those between them say nothing.
+    rows = ["red is the apple", "red is the plum"] + ["red is the apple", "blue is the plum"] * 5_000
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = {r.doc_id: r.log_likelihood for r in lm_scoring.score_documents(docs).where("doc_id < 2").collect()}
+    assert found[0] > found[1] + 1
+
+
+def test_word_probabilities_add_up_to_one(spark, monkeypatch):
+    # Made-up words, each alone in its text: given equal surroundings, their probabilities are those of one choice.
+    words = [f"w{i}" for i in range(300)]
+    rows = [(i, w) for i, w in enumerate(words) for _ in range(1 + i % 3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    scores = {r.doc_id: r.log_likelihood for r in lm_scoring.score_documents(docs).collect()}
+    assert 0.9 < sum(map(math.exp, scores.values())) < 1.000001
+    # Joined counts give what counts held by the tasks give.
+    monkeypatch.setattr(lm_scoring, "COMMON", 1 / 250)
+    joined = {r.doc_id: r.log_likelihood for r in lm_scoring.score_documents(docs).collect()}
+    assert len(joined) == 300 and 0.9 < sum(map(math.exp, joined.values())) < 1.000001
+
+
 def test_targets_are_reshared_up_to_the_limit():
     assert source_mixing.word_targets([100, 100, 100]) == pytest.approx([187.5, 75, 37.5])
     assert source_mixing.word_targets([10, 1000, 0]) == pytest.approx([30, 980, 0])
