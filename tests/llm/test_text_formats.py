@@ -65,6 +65,13 @@ def test_tagger_finds_numbers_that_run_together(spark, data_root):
     (plain, added), (none, nothing) = personal_data.find_spans([both, clean], tagger)
     assert not plain and {both[s:e] for _, s, e in added} == {"4111111111111111", "4012888888881881"}
     assert not none and not nothing
+    # Made-up addresses and numbers in forms that no pattern has.
+    for kind, found in (("phone", "(555) 010-9999"), ("phone", "555-010-9999"), ("card", "4111.1111.1111.1111"),
+                        ("email", "jane.doe (at) example (dot) com"), ("email", "bob at example dot org")):
+        text = f"Please write or call: {found}, thanks a lot."
+        assert personal_data.find_spans([text], tagger) == [([], [(kind, 22, 22 + len(found))])]
+    for harmless in ("born on 2024-01-02 10:30:59 there", "order 123456789 of 4111.1111.1111.1112", "look at the dot on the map", "look at the dot in it"):
+        assert personal_data.find_spans([harmless], tagger) == [([], [])]
 
 
 def test_pipeline_keeps_the_columns_until_the_last_stage(spark, data_root):
