@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import SparkSession
 
 # Documents run to a few kilobytes each, so that Spark's default of ten thousand rows takes hundreds of megabytes
@@ -15,3 +18,17 @@ def keep_batches_small(spark: SparkSession) -> None:
     current = int(spark.conf.get(SETTING))
     if current <= 0 or current > ROWS_PER_BATCH:
         spark.conf.set(SETTING, str(ROWS_PER_BATCH))
+
+
+def text_groups(texts: pa.Array, most_bytes: int) -> Iterator[list[bytes]]:
+    """The texts in order, null ones as empty, in groups of up to ``most_bytes``; a longer text is a group by itself."""
+    group, size = [], 0
+    for text in texts:
+        data = text.as_py() or b""
+        if group and size + len(data) > most_bytes:
+            yield group
+            group, size = [], 0
+        group.append(data)
+        size += len(data)
+    if group:
+        yield group

@@ -1,6 +1,6 @@
 """Jobs over the landed text tables: each takes (spark, data_dir) and returns its whole result.
 
-They read ``documents``, ``labels`` and ``pages`` in ``data_dir``, apply one
+They read ``documents`` and the tables beside it in ``data_dir``, apply one
 operator with production parameters and reduce long outputs to digests.
 """
 
@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from ..sources.raw import table_path
 from ..sources.warehouse import Warehouse
-from . import (byte_bpe, exact_dedup, lm_scoring, ngram_join, personal_data, quality_classifier, quality_rules,
-               repeated_text, source_mixing, warc_archive)
+from . import (byte_bpe, exact_dedup, importance_sampling, lm_scoring, ngram_join, personal_data, quality_classifier,
+               quality_rules, repeated_text, source_mixing, warc_archive)
 
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -104,3 +104,9 @@ def repeated_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
     found = repeated_text.remove_repeated_text(_read(spark, data_dir, "documents"))
     return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept_text")).alias("n_removed"), "n_spans",
                         F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def importance_sampling_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents drawn for how much they read like the benchmark texts, with the weight and score of each."""
+    drawn = importance_sampling.resample(_read(spark, data_dir, "documents"), _read(spark, data_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
