@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..sources.raw import table_path
 from ..sources.warehouse import Warehouse
 from . import (byte_bpe, exact_dedup, importance_sampling, lm_scoring, ngram_join, personal_data, quality_classifier,
-               quality_rules, repeated_text, source_mixing, warc_archive)
+               quality_rules, repeated_text, source_mixing, token_alignment, warc_archive)
 
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -110,3 +110,18 @@ def importance_sampling_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents drawn for how much they read like the benchmark texts, with the weight and score of each."""
     drawn = importance_sampling.resample(_read(spark, data_dir, "documents"), _read(spark, data_dir, "benchmark"))
     return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def tokenizer_files(folder: str | None = None) -> tuple[str, str]:
+    """A byte-level and a sentencepiece tokenizer in ``folder``, by default the one named by ``TOKENIZER_DIR``."""
+    folder = folder or os.environ["TOKENIZER_DIR"]
+    return os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model")
+
+
+def token_alignment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document, with a digest of the groups."""
+    files = token_alignment.load_tokenizers(spark, *tokenizer_files())
+    aligned = token_alignment.align_documents(_read(spark, data_dir, "documents"), files)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    rated = token_alignment.rate_alignments(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return rated.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

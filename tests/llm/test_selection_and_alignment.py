@@ -2,11 +2,14 @@
 
 import hashlib
 import math
+import random
 import re
 import zlib
 from collections import Counter
 
-from alphaloom.llm import importance_sampling
+import pytest
+
+from alphaloom.llm import importance_sampling, jobs, token_alignment
 
 from .conftest import invented_words
 
@@ -50,3 +53,61 @@ def test_draw_from_odd_and_empty_tables(odd_docs, no_docs, odd_rows):
     assert len(ranked) == len(odd_rows)
     assert sorted(r["rank"] for r in ranked if r["rank"]) == list(range(1, 1 + sum(_runs(r[1])[0] >= 20 for r in odd_rows)))
     assert importance_sampling.resample(no_docs, odd_docs).count() == 0
+
+
+def _overlaps(a_ends, b_ends):
+    """Linked tokens and group starts by comparing every pair of tokens."""
+    spans_a, spans_b = (list(zip([0, *ends], ends)) for ends in (a_ends, b_ends))
+    links = [(i, j) for i, a in enumerate(spans_a) for j, b in enumerate(spans_b) if max(a[0], b[0]) < min(a[1], b[1])]
+    cuts = sorted({0, *a_ends} & {0, *b_ends})[:-1]
+    return links, [([s for s, _ in spans_a].index(c), [s for s, _ in spans_b].index(c)) for c in cuts]
+
+
+def test_alignment_matches_all_pairs_of_tokens():
+    chance = random.Random(4)
+    for _ in range(400):
+        length = chance.randint(1, 60)
+        ends = [sorted({length, *(x for x in range(1, length) if chance.random() < share)})
+                for share in (chance.random(), chance.random())]
+        if chance.random() < 0.5:
+            ends[1] = sorted({*ends[0]} ^ {x for x in ends[0][:-1] if chance.random() < 0.1})
+        links_a, links_b, groups = token_alignment.align(*ends)
+        assert (list(zip(links_a, links_b)), groups) == _overlaps(*ends)
+    assert token_alignment.align([], []) == ([], [], [])
+
+
+@pytest.mark.parametrize("most_sent", [token_alignment.MOST_SENT_PAIRS, 0])
+def test_alignments_of_odd_documents(spark, odd_docs, odd_rows, monkeypatch, most_sent):
+    monkeypatch.setattr(token_alignment, "MOST_SENT_PAIRS", most_sent)
+    files = token_alignment.load_tokenizers(spark, *jobs.tokenizer_files())
+    pair = token_alignment.TokenizerPair(*files.value)
+    # Made-up texts: special tokens' strings, characters that the tokenizers split into bytes or normalise.
+    texts = [r[1] for r in odd_rows if len(r[1] or "") < 2_000]
+    texts += ["<|endoftext|></s> it's", "na\u00efve \u65e5\u672c \U0001f642\U0001f9ff", "a \u2581 b", "\ufb01ne \u2126", "two  blanks ", "\0\r\n\tx"]
+    expected, counts = [], Counter()
+    for doc_id, text in enumerate(texts):
+        a = pair.a.encode(" " + (text or ""), add_special_tokens=False).ids
+        b = pair.b.encode(text or "")
+        wanted = (" " + (text or "")).encode()
+        if not text or any(b"".join(names[t] for t in ids) != wanted for names, ids in ((pair.a_bytes, a), (pair.b_bytes, b))):
+            expected.append((doc_id, 0, 0, "", []))
+            continue
+        ends = [[sum(len(names[t]) for t in ids[:n + 1]) for n in range(len(ids))] for names, ids in ((pair.a_bytes, a), (pair.b_bytes, b))]
+        links, groups = _overlaps(*ends)
+        spelled = ";".join(",".join(map(str, a[i:k])) + "|" + ",".join(map(str, b[j:m]))
+                           for (i, j), (k, m) in zip(groups, [*groups[1:], (len(a), len(b))]))
+        links = [(a[i], b[j]) for i, j in links]
+        counts.update(links)
+        expected.append((doc_id, len(a), len(b), spelled, links))
+    most = {b: max(n for (_, other), n in counts.items() if other == b) for _, b in counts}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    found = token_alignment.rate_alignments(token_alignment.align_documents(docs, files))
+    assert sorted(tuple(r) for r in found.select("doc_id", "n_a", "n_b", "groups", "n_links", "n_best", "count_sum").collect()) == [
+        (*e[:4], len(e[4]), sum(counts[x] == most[x[1]] for x in e[4]), sum(counts[x] for x in e[4])) for e in expected]
+    assert sum(e[1] > 0 for e in expected) >= 8
+
+
+def test_alignment_keeps_odd_rows_and_empty_tables(spark, odd_docs, no_docs, odd_rows):
+    files = token_alignment.load_tokenizers(spark, *jobs.tokenizer_files())
+    assert token_alignment.rate_alignments(token_alignment.align_documents(odd_docs, files)).count() == len(odd_rows)
+    assert token_alignment.rate_alignments(token_alignment.align_documents(no_docs, files)).count() == 0
