@@ -18,10 +18,11 @@ count each time.
 
 from __future__ import annotations
 
-import os
+import json
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,10 +30,11 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
+from tiktoken import Encoding
 
 from ..sources.warehouse import Warehouse
 from .batches import keep_batches_small, text_groups
+from .byte_bpe import WORD_PATTERN
 
 # Bytes of text encoded at once: under 200 MB with all tokens.
 GROUP_BYTES = 1_000_000
@@ -49,6 +51,13 @@ def load_tokenizers(spark: SparkSession, byte_level_file: str, piece_file: str)
     return spark.sparkContext.broadcast(tuple(contents))
 
 
+class Side(NamedTuple):
+    """The tokens of one tokenizer in a text: their ids and where they end, in bytes."""
+
+    ids: list[int]
+    ends: list[int]
+
+
 def byte_of_character() -> dict[str, int]:
     """The byte that each character of a byte-level vocabulary stands for.
 
@@ -63,25 +72,28 @@ class TokenizerPair:
     """Both tokenizers and the bytes of their tokens, within one Python worker."""
 
     def __init__(self, byte_level: bytes, pieces: bytes):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
-        self.a = Tokenizer.from_str(byte_level.decode())
-        self.a.encode_special_tokens = True
+        # Ids of merged tokens follow the order of the merges, which makes them the ranks that tiktoken needs.
+        # It splits texts in the same way as the library that the file is for, at a quarter of its time.
+        content, values = json.loads(byte_level), byte_of_character()
+        special = {t["content"] for t in content["added_tokens"]}
+        ranks = {bytes(values[c] for c in token): i for token, i in content["model"]["vocab"].items() if token not in special}
+        self.a = Encoding("byte-level", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.b = SentencePieceProcessor(model_proto=pieces)
-        values = byte_of_character()
-        self.a_bytes = [bytes(values[c] for c in self.a.id_to_token(i)) for i in range(self.a.get_vocab_size())]
+        self.a_bytes = {i: token for token, i in ranks.items()}
         self.b_bytes = [bytes([int(self.b.id_to_piece(i)[3:5], 16)]) if self.b.is_byte(i)
                         else self.b.id_to_piece(i).replace("▁", " ").encode() for i in range(self.b.get_piece_size())]
 
-    def encode(self, texts: list[bytes]) -> Iterator[tuple[list[int], list[int]]]:
-        """Token ids of both sides for each text; none where they don't spell the text."""
+    def encode(self, texts: list[bytes]) -> Iterator[tuple[Side, Side]]:
+        """The tokens of both sides for each text; none where they don't spell the text."""
         strings = [t.decode(errors="replace") for t in texts]
-        encoded = self.a.encode_batch_fast([" " + s for s in strings], add_special_tokens=False)
-        for text, a, b in zip(texts, encoded, self.b.encode(strings, num_threads=1)):
-            a = a.ids
+        for text, string, b in zip(texts, strings, self.b.encode(strings, num_threads=1)):
+            a = self.a.encode_ordinary(" " + string)
             spelled = b" " + text
-            same = text and b"".join(map(self.a_bytes.__getitem__, a)) == spelled \
-                and b"".join(map(self.b_bytes.__getitem__, b)) == spelled
-            yield (a, b) if same else ([], [])
+            a_tokens, b_tokens = [self.a_bytes[t] for t in a], [self.b_bytes[t] for t in b]
+            if text and b"".join(a_tokens) == spelled and b"".join(b_tokens) == spelled:
+                yield Side(a, list(accumulate(map(len, a_tokens)))), Side(b, list(accumulate(map(len, b_tokens))))
+            else:
+                yield Side([], []), Side([], [])
 
 
 @lru_cache(maxsize=1)
@@ -102,44 +114,62 @@ def _agreement(a: list[int], b: list[int], i: int, j: int) -> int:
     return min(n, len(a) - i)
 
 
-def align(a: list[int], b: list[int]) -> tuple[list[int], list[int], list[tuple[int, int]]]:
+def align(a: list[int], b: list[int]) -> Iterator[tuple[int, int, int, int]]:
     """Align two lists of token ends over the same bytes.
 
-    Returns the linked tokens of A and those of B, link by link, and where each group starts in A and in B.
+    Yields stretches ``i, k, j, m``: tokens ``i`` to ``k`` of A and ``j`` to ``m`` of B, both exclusive at the end,
+    correspond one to one if ``k - i == m - j`` and their ends agree, and are a single group if not.
     """
     i = j = 0
-    links_a: list[int] = []
-    links_b: list[int] = []
-    groups: list[tuple[int, int]] = []
     while i < len(a):
         run = _agreement(a, b, i, j)
-        links_a += range(i, i + run)
-        links_b += range(j, j + run)
-        groups += zip(range(i, i + run), range(j, j + run))
-        i, j = i + run, j + run
-        if i == len(a):
-            break
-        groups.append((i, j))
-        links_a.append(i)
-        links_b.append(j)
-        while a[i] != b[j]:
+        if run:
+            yield i, i + run, j, j + run
+            i, j = i + run, j + run
+            if i == len(a):
+                return
+        k, m = i, j
+        while a[k] != b[m]:
+            if a[k] < b[m]:
+                k += 1
+            else:
+                m += 1
+        yield i, k + 1, j, m + 1
+        i, j = k + 1, m + 1
+
+
+class Alignment(NamedTuple):
+    n_groups: int
+    groups: str
+    linked_a: list[int]
+    linked_b: list[int]
+
+
+def align_tokens(a: Side, b: Side) -> Alignment:
+    """The groups of a text, spelled ``a1,a2|b1;a3|b2,b3`` with the ids of each, and the ids that are linked."""
+    n_groups, spelled = 0, []
+    linked_a: list[int] = []
+    linked_b: list[int] = []
+    for i, k, j, m in align(a.ends, b.ends):
+        if a.ends[i] == b.ends[j]:
+            n_groups += k - i
+            linked_a += a.ids[i:k]
+            linked_b += b.ids[j:m]
+            spelled += map("%d|%d".__mod__, zip(a.ids[i:k], b.ids[j:m]))
+            continue
+        n_groups += 1
+        spelled.append(f"{','.join(map(str, a.ids[i:k]))}|{','.join(map(str, b.ids[j:m]))}")
+        linked_a.append(a.ids[i])
+        linked_b.append(b.ids[j])
+        while (i, j) != (k - 1, m - 1):
             # The token that ends first makes way for the next one of its side, which meets the same other token.
-            if a[i] < b[j]:
+            if a.ends[i] < b.ends[j]:
                 i += 1
             else:
                 j += 1
-            links_a.append(i)
-            links_b.append(j)
-        i, j = i + 1, j + 1
-    return links_a, links_b, groups
-
-
-def _spell_groups(a: list[int], b: list[int], groups: list[tuple[int, int]]) -> str:
-    """``a1,a2|b1;a3|b2,b3``: the ids of each group."""
-    names_a, names_b = list(map(str, a)), list(map(str, b))
-    ends = [*groups[1:], (len(a), len(b))]
-    return ";".join([f"{names_a[i]}|{names_b[j]}" if k == i + 1 and m == j + 1
-                     else f"{','.join(names_a[i:k])}|{','.join(names_b[j:m])}" for (i, j), (k, m) in zip(groups, ends)])
+            linked_a.append(a.ids[i])
+            linked_b.append(b.ids[j])
+    return Alignment(n_groups, ";".join(spelled), linked_a, linked_b)
 
 
 def _align_texts(batches: Iterator[pa.RecordBatch], files: Broadcast) -> Iterator[pa.RecordBatch]:
@@ -148,13 +178,12 @@ def _align_texts(batches: Iterator[pa.RecordBatch], files: Broadcast) -> Iterato
         sizes, spelled, links, times = [], [], [], []
         for texts in text_groups(batch.column("text"), GROUP_BYTES):
             for a, b in pair.encode(texts):
-                links_a, links_b, groups = align(list(accumulate(len(pair.a_bytes[t]) for t in a)),
-                                                 list(accumulate(len(pair.b_bytes[t]) for t in b)))
-                linked = np.array(a, np.int64)[links_a] << 32 | np.array(b, np.int64)[links_b]
-                found, counts = np.unique(linked, return_counts=True)
-                sizes.append((len(a), len(b), len(groups), len(linked)))
-                spelled.append(_spell_groups(a, b, groups) if groups else "")
-                links.append(found)
+                found = align_tokens(a, b)
+                linked = np.array(found.linked_a, np.int64) << 32 | np.array(found.linked_b, np.int64)
+                different, counts = np.unique(linked, return_counts=True)
+                sizes.append((len(a.ids), len(b.ids), found.n_groups, len(linked)))
+                spelled.append(found.groups)
+                links.append(different)
                 times.append(counts.astype(np.int32))
         offsets = np.cumsum([0, *map(len, links)]).astype(np.int32)
         columns = [pa.array([s[i] for s in sizes], pa.int64()) for i in range(4)]

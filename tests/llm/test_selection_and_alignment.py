@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import pytest
+from tokenizers import Tokenizer
 
 from alphaloom.llm import importance_sampling, jobs, token_alignment
 
@@ -71,9 +72,11 @@ def test_alignment_matches_all_pairs_of_tokens():
                 for share in (chance.random(), chance.random())]
         if chance.random() < 0.5:
             ends[1] = sorted({*ends[0]} ^ {x for x in ends[0][:-1] if chance.random() < 0.1})
-        links_a, links_b, groups = token_alignment.align(*ends)
-        assert (list(zip(links_a, links_b)), groups) == _overlaps(*ends)
-    assert token_alignment.align([], []) == ([], [], [])
+        found = token_alignment.align_tokens(*(token_alignment.Side(list(range(len(e))), e) for e in ends))
+        links, groups = _overlaps(*ends)
+        assert list(zip(found.linked_a, found.linked_b)) == links and found.n_groups == len(groups)
+        assert [tuple(int(side.split(",")[0]) for side in g.split("|")) for g in found.groups.split(";")] == groups
+    assert list(token_alignment.align([], [])) == []
 
 
 @pytest.mark.parametrize("most_sent", [token_alignment.MOST_SENT_PAIRS, 0])
@@ -81,12 +84,14 @@ def test_alignments_of_odd_documents(spark, odd_docs, odd_rows, monkeypatch, mos
     monkeypatch.setattr(token_alignment, "MOST_SENT_PAIRS", most_sent)
     files = token_alignment.load_tokenizers(spark, *jobs.tokenizer_files())
     pair = token_alignment.TokenizerPair(*files.value)
+    tokenizer = Tokenizer.from_file(jobs.tokenizer_files()[0])
+    tokenizer.encode_special_tokens = True
     # Made-up texts: special tokens' strings, characters that the tokenizers split into bytes or normalise.
     texts = [r[1] for r in odd_rows if len(r[1] or "") < 2_000]
     texts += ["<|endoftext|></s> it's", "na\u00efve \u65e5\u672c \U0001f642\U0001f9ff", "a \u2581 b", "\ufb01ne \u2126", "two  blanks ", "\0\r\n\tx"]
     expected, counts = [], Counter()
     for doc_id, text in enumerate(texts):
-        a = pair.a.encode(" " + (text or ""), add_special_tokens=False).ids
+        a = tokenizer.encode(" " + (text or ""), add_special_tokens=False).ids
         b = pair.b.encode(text or "")
         wanted = (" " + (text or "")).encode()
         if not text or any(b"".join(names[t] for t in ids) != wanted for names, ids in ((pair.a_bytes, a), (pair.b_bytes, b))):
