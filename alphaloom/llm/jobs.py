@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..sources.raw import table_path
 from ..sources.warehouse import Warehouse
 from . import (byte_bpe, exact_dedup, importance_sampling, lm_scoring, ngram_join, personal_data, quality_classifier,
-               quality_rules, repeated_text, source_mixing, token_alignment, warc_archive)
+               quality_rules, repeated_text, source_mixing, token_alignment, vector_join, warc_archive)
 
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -125,3 +125,8 @@ def token_alignment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
     rated = token_alignment.rate_alignments(aligned.withColumn("groups_sha256", digest).drop("groups"))
     return rated.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def vector_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near-duplicate vectors that every embedding belongs to, and its number of links."""
+    return vector_join.similar_vector_classes(_read(spark, data_dir, "embeddings"))

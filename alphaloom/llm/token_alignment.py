@@ -21,7 +21,6 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -40,6 +39,11 @@ from .byte_bpe import WORD_PATTERN
 GROUP_BYTES = 1_000_000
 # Pairs of tokens whose counts are sent to every executor: under 200 MB.  Beyond, Spark shuffles the join.
 MOST_SENT_PAIRS = 2_000_000
+# Token ends are compared as bytes, so many for each, and so many ends at first.
+WIDTH = 4
+FIRST_PROBE = 8
+# Decimal places of a token id.
+PLACES = 10 ** np.arange(6, -1, -1, dtype=np.int32)
 
 
 def load_tokenizers(spark: SparkSession, byte_level_file: str, piece_file: str) -> Broadcast:
@@ -54,8 +58,8 @@ def load_tokenizers(spark: SparkSession, byte_level_file: str, piece_file: str)
 class Side(NamedTuple):
     """The tokens of one tokenizer in a text: their ids and where they end, in bytes."""
 
-    ids: list[int]
-    ends: list[int]
+    ids: np.ndarray
+    ends: np.ndarray
 
 
 def byte_of_character() -> dict[str, int]:
@@ -79,21 +83,19 @@ class TokenizerPair:
         ranks = {bytes(values[c] for c in token): i for token, i in content["model"]["vocab"].items() if token not in special}
         self.a = Encoding("byte-level", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.b = SentencePieceProcessor(model_proto=pieces)
-        self.a_bytes = {i: token for token, i in ranks.items()}
+        self.a_bytes = sorted(ranks, key=ranks.get)
         self.b_bytes = [bytes([int(self.b.id_to_piece(i)[3:5], 16)]) if self.b.is_byte(i)
                         else self.b.id_to_piece(i).replace("▁", " ").encode() for i in range(self.b.get_piece_size())]
+        self.a_lengths, self.b_lengths = (np.array(list(map(len, t)), np.int32) for t in (self.a_bytes, self.b_bytes))
 
     def encode(self, texts: list[bytes]) -> Iterator[tuple[Side, Side]]:
         """The tokens of both sides for each text; none where they don't spell the text."""
         strings = [t.decode(errors="replace") for t in texts]
         for text, string, b in zip(texts, strings, self.b.encode(strings, num_threads=1)):
-            a = self.a.encode_ordinary(" " + string)
-            spelled = b" " + text
-            a_tokens, b_tokens = [self.a_bytes[t] for t in a], [self.b_bytes[t] for t in b]
-            if text and b"".join(a_tokens) == spelled and b"".join(b_tokens) == spelled:
-                yield Side(a, list(accumulate(map(len, a_tokens)))), Side(b, list(accumulate(map(len, b_tokens))))
-            else:
-                yield Side([], []), Side([], [])
+            # Byte-level tokens always spell their text, pieces only if nothing was normalised.
+            same = text and b"".join(map(self.b_bytes.__getitem__, b)) == b" " + text
+            ids = [np.array(x if same else [], np.int32) for x in (self.a.encode_ordinary(" " + string) if same else [], b)]
+            yield tuple(Side(x, np.cumsum(lengths[x], dtype=np.int32)) for x, lengths in zip(ids, (self.a_lengths, self.b_lengths)))
 
 
 @lru_cache(maxsize=1)
@@ -102,74 +104,99 @@ def tokenizer_pair(byte_level: bytes, pieces: bytes) -> TokenizerPair:
     return TokenizerPair(byte_level, pieces)
 
 
-def _agreement(a: list[int], b: list[int], i: int, j: int) -> int:
-    """For how many tokens from ``i`` and ``j`` on the ends agree."""
-    n, step = 0, 1
-    while i + n < len(a) and a[i + n:i + n + step] == b[j + n:j + n + step]:
-        n, step = n + step, 2 * step
-    while step > 1 and i + n < len(a):
+def _agreement(a: bytes, b: bytes, i: int, j: int) -> int:
+    """How many bytes from ``i`` and ``j`` on agree, in whole numbers of ``WIDTH`` bytes."""
+    start, step = i, FIRST_PROBE * WIDTH
+    while i < len(a) and a[i:i + step] == b[j:j + step]:
+        i, j, step = i + step, j + step, 2 * step
+    while step > WIDTH and i < len(a):
         step //= 2
-        if a[i + n:i + n + step] == b[j + n:j + n + step]:
-            n += step
-    return min(n, len(a) - i)
+        if a[i:i + step] == b[j:j + step]:
+            i, j = i + step, j + step
+    return min(i, len(a)) - start
 
 
-def align(a: list[int], b: list[int]) -> Iterator[tuple[int, int, int, int]]:
-    """Align two lists of token ends over the same bytes.
+def align(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Align two arrays of token ends over the same bytes.
 
-    Yields stretches ``i, k, j, m``: tokens ``i`` to ``k`` of A and ``j`` to ``m`` of B, both exclusive at the end,
-    correspond one to one if ``k - i == m - j`` and their ends agree, and are a single group if not.
+    Returns rows ``i, k, j, m``, in turns: tokens ``i`` to ``k`` of A and ``j`` to ``m`` of B (exclusive) first
+    correspond one to one, in a stretch that may be empty, then form a single group of another shape.
     """
+    bytes_a, bytes_b = a.tobytes(), b.tobytes()
+    a, b = a.tolist(), b.tolist()
     i = j = 0
+    found = []
     while i < len(a):
-        run = _agreement(a, b, i, j)
-        if run:
-            yield i, i + run, j, j + run
-            i, j = i + run, j + run
-            if i == len(a):
-                return
-        k, m = i, j
-        while a[k] != b[m]:
-            if a[k] < b[m]:
-                k += 1
-            else:
-                m += 1
-        yield i, k + 1, j, m + 1
-        i, j = k + 1, m + 1
+        run = _agreement(bytes_a, bytes_b, i * WIDTH, j * WIDTH) // WIDTH
+        k, m = i + run, j + run
+        found.append((i, k, j, m))
+        i, j = k, m
+        if i < len(a):
+            while a[k] != b[m]:
+                if a[k] < b[m]:
+                    k += 1
+                else:
+                    m += 1
+            found.append((i, k + 1, j, m + 1))
+            i, j = k + 1, m + 1
+    return np.array(found, np.int64).reshape(-1, 4)
 
 
 class Alignment(NamedTuple):
     n_groups: int
-    groups: str
-    linked_a: list[int]
-    linked_b: list[int]
-
-
-def align_tokens(a: Side, b: Side) -> Alignment:
-    """The groups of a text, spelled ``a1,a2|b1;a3|b2,b3`` with the ids of each, and the ids that are linked."""
-    n_groups, spelled = 0, []
-    linked_a: list[int] = []
-    linked_b: list[int] = []
-    for i, k, j, m in align(a.ends, b.ends):
-        if a.ends[i] == b.ends[j]:
-            n_groups += k - i
-            linked_a += a.ids[i:k]
-            linked_b += b.ids[j:m]
-            spelled += map("%d|%d".__mod__, zip(a.ids[i:k], b.ids[j:m]))
-            continue
-        n_groups += 1
-        spelled.append(f"{','.join(map(str, a.ids[i:k]))}|{','.join(map(str, b.ids[j:m]))}")
-        linked_a.append(a.ids[i])
-        linked_b.append(b.ids[j])
-        while (i, j) != (k - 1, m - 1):
+    groups: bytes
+    linked_a: np.ndarray
+    linked_b: np.ndarray
+
+
+def _link_group(a: Side, b: Side, groups: np.ndarray) -> tuple[list[int], list[int]]:
+    """Tokens that share bytes within each group, by their place in the text."""
+    ends_a, ends_b = a.ends.tolist(), b.ends.tolist()
+    linked_a, linked_b = [], []
+    for i, k, j, m in groups.tolist():
+        linked_a.append(i)
+        linked_b.append(j)
+        while i < k - 1 or j < m - 1:
             # The token that ends first makes way for the next one of its side, which meets the same other token.
-            if a.ends[i] < b.ends[j]:
+            if ends_a[i] < ends_b[j]:
                 i += 1
             else:
                 j += 1
-            linked_a.append(a.ids[i])
-            linked_b.append(b.ids[j])
-    return Alignment(n_groups, ";".join(spelled), linked_a, linked_b)
+            linked_a.append(i)
+            linked_b.append(j)
+    return linked_a, linked_b
+
+
+def _spell(ids: np.ndarray, last: np.ndarray, end: str) -> np.ndarray:
+    """One row of characters per token: its id, then ``end`` after the last one of a group and a comma after others."""
+    ids = ids[:, None]
+    digits = (ids // PLACES % 10 + ord("0")) * (ids >= PLACES)
+    digits[:, -1] = ids[:, 0] % 10 + ord("0")
+    return np.hstack([digits.astype(np.uint8), np.where(last, ord(end), ord(",")).astype(np.uint8)[:, None]])
+
+
+def align_tokens(a: Side, b: Side) -> Alignment:
+    """The groups of a text, spelled ``a1,a2|b1;a3|b2,b3`` with the ids of each, and the ids that are linked."""
+    stretches = align(a.ends, b.ends)
+    other = stretches[1::2]
+    sides, starts = [], []
+    for side, (low, high) in ((a, (0, 1)), (b, (2, 3))):
+        in_other = np.repeat(np.arange(len(stretches)) % 2 == 1, stretches[:, high] - stretches[:, low])
+        first = ~in_other
+        first[other[:, low]] = True
+        sides.append(in_other)
+        starts.append(np.flatnonzero(first))
+    n_groups = len(starts[0])
+    # In the spelling, a token follows all earlier tokens of its side and those of the other side's groups before it.
+    text = np.zeros((len(a.ids) + len(b.ids), len(PLACES) + 1), np.uint8)
+    sizes = [np.diff(s, append=len(side.ids)) for s, side in zip(starts, (a, b))]
+    for side, own, before, end in ((a, 0, starts[1], "|"), (b, 1, starts[0] + sizes[0], ";")):
+        last = np.zeros(len(side.ids), bool)
+        last[starts[own] + sizes[own] - 1] = True
+        text[np.arange(len(side.ids)) + np.repeat(before, sizes[own])] = _spell(side.ids, last, end)
+    linked_a, linked_b = _link_group(a, b, other)
+    return Alignment(n_groups, text[text != 0].tobytes()[:-1],
+                     np.concatenate([a.ids[~sides[0]], a.ids[linked_a]]), np.concatenate([b.ids[~sides[1]], b.ids[linked_b]]))
 
 
 def _align_texts(batches: Iterator[pa.RecordBatch], files: Broadcast) -> Iterator[pa.RecordBatch]:
@@ -179,7 +206,7 @@ def _align_texts(batches: Iterator[pa.RecordBatch], files: Broadcast) -> Iterato
         for texts in text_groups(batch.column("text"), GROUP_BYTES):
             for a, b in pair.encode(texts):
                 found = align_tokens(a, b)
-                linked = np.array(found.linked_a, np.int64) << 32 | np.array(found.linked_b, np.int64)
+                linked = found.linked_a.astype(np.int64) << 32 | found.linked_b
                 different, counts = np.unique(linked, return_counts=True)
                 sizes.append((len(a.ids), len(b.ids), found.n_groups, len(linked)))
                 spelled.append(found.groups)
@@ -189,7 +216,7 @@ def _align_texts(batches: Iterator[pa.RecordBatch], files: Broadcast) -> Iterato
         columns = [pa.array([s[i] for s in sizes], pa.int64()) for i in range(4)]
         lists = [pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, t), *x]))
                  for x, t in ((links, np.int64), (times, np.int32))]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns, pa.array(spelled, pa.string()), *lists],
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns, pa.array(spelled, pa.binary()).cast(pa.string()), *lists],
                                          names=["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups", "links", "times"])
 
 

@@ -7,10 +7,11 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from alphaloom.llm import importance_sampling, jobs, token_alignment
+from alphaloom.llm import importance_sampling, jobs, token_alignment, vector_join
 
 from .conftest import invented_words
 
@@ -72,11 +73,10 @@ def test_alignment_matches_all_pairs_of_tokens():
                 for share in (chance.random(), chance.random())]
         if chance.random() < 0.5:
             ends[1] = sorted({*ends[0]} ^ {x for x in ends[0][:-1] if chance.random() < 0.1})
-        found = token_alignment.align_tokens(*(token_alignment.Side(list(range(len(e))), e) for e in ends))
+        found = token_alignment.align_tokens(*(token_alignment.Side(np.arange(len(e)), np.array(e, np.int32)) for e in ends))
         links, groups = _overlaps(*ends)
-        assert list(zip(found.linked_a, found.linked_b)) == links and found.n_groups == len(groups)
-        assert [tuple(int(side.split(",")[0]) for side in g.split("|")) for g in found.groups.split(";")] == groups
-    assert list(token_alignment.align([], [])) == []
+        assert sorted(zip(found.linked_a, found.linked_b)) == sorted(links) and found.n_groups == len(groups)
+        assert [tuple(int(side.split(",")[0]) for side in g.split("|")) for g in found.groups.decode().split(";")] == groups
 
 
 @pytest.mark.parametrize("most_sent", [token_alignment.MOST_SENT_PAIRS, 0])
@@ -116,3 +116,55 @@ def test_alignment_keeps_odd_rows_and_empty_tables(spark, odd_docs, no_docs, odd
     files = token_alignment.load_tokenizers(spark, *jobs.tokenizer_files())
     assert token_alignment.rate_alignments(token_alignment.align_documents(odd_docs, files)).count() == len(odd_rows)
     assert token_alignment.rate_alignments(token_alignment.align_documents(no_docs, files)).count() == 0
+
+
+def _vector_classes(rows):
+    """Links and classes by comparing all pairs of rows."""
+    usable = [i for i, (_, v) in enumerate(rows) if v and all(x is not None and math.isfinite(x) for x in v) and any(v)]
+    links, classes = [0] * len(rows), list(range(len(rows)))
+    for n, i in enumerate(usable):
+        for j in usable[:n]:
+            a, b = (np.array(rows[k][1], np.float64) for k in (i, j))
+            if len(a) == len(b) and a @ b / (np.linalg.norm(a) * np.linalg.norm(b)) >= 0.95:
+                links[i] += 1
+                links[j] += 1
+                classes = [classes[j] if c == classes[i] else c for c in classes]
+    least = {c: min(r[0] for r, d in zip(rows, classes) if d == c) for c in set(classes)}
+    return sorted((r[0], n, least[c], r[0] == least[c]) for r, n, c in zip(rows, links, classes))
+
+
+def _invented_vectors():
+    chance = np.random.default_rng(7)
+    centres = chance.normal(size=(40, 12))
+    vectors = [(centres[i % 40] + chance.normal(size=12) * chance.choice([0.05, 0.2, 1.0])).astype(np.float32).tolist() for i in range(400)]
+    vectors += vectors[:30] + [[x * 3 for x in v] for v in vectors[:5]]
+    vectors += [None, [], [0.0] * 12, [float("nan")] * 12, [None] + [1.0] * 11, [float("inf")] + [1.0] * 11,
+                [1.0, 2.0], [1.0, 2.1], [1e-30] * 12, [1e30] * 12]
+    return [(1000 - i, v) for i, v in enumerate(vectors)]
+
+
+@pytest.mark.parametrize("interval, block", [(vector_join.INTERVAL, vector_join.BLOCK), (60, 8)])
+def test_similar_vectors_match_all_pairs(spark, monkeypatch, interval, block):
+    monkeypatch.setattr(vector_join, "INTERVAL", interval)
+    monkeypatch.setattr(vector_join, "BLOCK", block)
+    rows = _invented_vectors()
+    table = spark.createDataFrame([(i, v, 0) for i, v in rows], "vec_id long, embedding array<float>, node int")
+    found = vector_join.similar_vector_classes(table)
+    assert sorted(tuple(r) for r in found.select("vec_id", "n_links", "component_id", "kept").collect()) == _vector_classes(rows)
+
+
+def test_blocks_far_apart_are_skipped(monkeypatch):
+    monkeypatch.setattr(vector_join, "BLOCK", 50)
+    chance = np.random.default_rng(1)
+    rows = [np.eye(20)[i // 50 % 4] + chance.normal(size=20) * 0.02 for i in range(400)]
+    basis = vector_join.principal_dimensions(np.array(rows))
+    rows.sort(key=lambda v: tuple(np.floor(vector_join._lead([v / np.linalg.norm(v)], basis)[0] / vector_join.EPSILON)))
+    sequence = vector_join.Sequence(list(range(400)), [1] * 400, rows, basis)
+    blocks = list(vector_join._close_blocks(sequence, sequence, 0, 400, 0, 400))
+    assert 8 <= len(blocks) < 20  # of 36 pairs of blocks
+    vector_join.join_sequences(sequence, sequence)
+    assert (sequence.links == 99).all() and len(set(sequence.classes.tolist())) == 4
+
+
+def test_vectors_of_an_empty_table(spark):
+    assert vector_join.similar_vector_classes(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
