@@ -14,7 +14,7 @@ merged back with a union (not a join), so the ledger adds no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_PARAMS, WEEKDAY_CODES, StrategyParams
@@ -39,12 +39,25 @@ def is_rebalance(params: StrategyParams = DEFAULT_PARAMS, date_col: str = "date"
     return F.dayofweek(F.col(date_col)) == rebalance_dow(params)
 
 
-def on_dates(rows: DataFrame, dates: DataFrame) -> DataFrame:
+def on_schedule(rows: DataFrame, schedule: DataFrame) -> DataFrame:
     """The rows that rebalance under a schedule given as a table of dates, such as month ends.
 
-    Use it in place of a filter by ``is_rebalance``.  A date without a bar has no make-up day.
+    A schedule may hold dates per account: rows match it on all its columns.  A date
+    without a bar has no make-up day.
     """
-    return rows.join(dates.select("date").distinct(), "date", "left_semi")
+    return rows.join(schedule.distinct(), schedule.columns, "left_semi")
+
+
+def standard_schedules(rows: DataFrame) -> DataFrame:
+    """``schedule, date`` over the span of ``rows``: every Friday, and the last weekday of each month and quarter."""
+    span = rows.agg(F.trunc(F.min("date"), "month").alias("first"), F.last_day(F.max("date")).alias("last"))
+    days = span.where("first IS NOT NULL").select(F.explode(F.sequence("first", "last")).alias("date"))
+    end = F.last_day("date")
+    past_friday = F.greatest(F.lit(0), F.weekday(end) - 4)  # weekday() counts from Monday = 0
+    month_end = F.col("date") == F.date_sub(end, past_friday)
+    names = F.array(F.when(F.weekday("date") == 4, F.lit("weekly")), F.when(month_end, F.lit("month_end")),
+                    F.when(month_end & (F.month("date") % 3 == 0), F.lit("quarter_end")))
+    return days.select(F.explode(names).alias("schedule"), "date").where("schedule IS NOT NULL")
 
 
 def _capped_step(prev_w: Column, target: Column, cap: Column) -> Column:
@@ -79,27 +92,37 @@ def turnover_capped_weights(rebalances: DataFrame, cap, key: str | list[str] = "
         *keys, "date", F.col("t").alias("target_weight_raw"), F.col("w").alias("position_weight"), "capped")
 
 
-def backtest_weekly(targets: DataFrame, params: StrategyParams = DEFAULT_PARAMS,
-                    key: str | list[str] = "ticker") -> DataFrame:
-    """Daily position_weight, turnover, trade_cost, nav and strategy_ret_1d per account.
+def with_position_weights(targets: DataFrame, params: StrategyParams = DEFAULT_PARAMS,
+                          key: str | list[str] = "ticker", schedule: DataFrame | None = None) -> DataFrame:
+    """Add position_weight: the turnover-capped weight set at the latest rebalance, 0 before the first.
 
-    Needs date, ret_1d, target_weight_raw and exec_cost_bps; other columns pass through.
-    An account is one ``key`` value (a ticker, or e.g. a (config, ticker) pair).
+    Rows rebalance on the schedule weekday, or on the dates of ``schedule`` if one is given.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    cap = params.max_turnover
-    reb = targets.where(is_rebalance(params)).select(*keys, "date", "target_weight_raw",
-                                                     param(cap).alias("_cap"))
+    due = targets.where(is_rebalance(params)) if schedule is None else on_schedule(targets, schedule)
+    reb = due.select(*keys, "date", "target_weight_raw", param(params.max_turnover).alias("_cap"))
     weights = turnover_capped_weights(reb, F.col("_cap"), keys).select(
         *keys, "date", F.col("position_weight").alias("_w_set"), F.lit(0).alias("_kind"))
     rows = targets.withColumn("_kind", F.lit(1))
     # Rebalance weights sort just before their own day's row, then are carried forward.
     merged = rows.unionByName(weights, allowMissingColumns=True)
     w_all = series_window(keys, ["date", "_kind"])
-    held = (merged.withColumn("position_weight",
+    return (merged.withColumn("position_weight",
                               F.coalesce(F.last("_w_set", ignorenulls=True).over(running(w_all)), F.lit(0.0)))
             .where(F.col("_kind") == 1).drop("_w_set", "_kind"))
 
+
+def backtest_weekly(targets: DataFrame, params: StrategyParams = DEFAULT_PARAMS,
+                    key: str | list[str] = "ticker", schedule: DataFrame | None = None) -> DataFrame:
+    """Daily position_weight, turnover, trade_cost, nav and strategy_ret_1d per account.
+
+    Needs date, ret_1d, target_weight_raw and exec_cost_bps; other columns pass through.
+    An account is one ``key`` value (a ticker, or e.g. a (config, ticker) pair).  It
+    rebalances weekly, or on the dates of ``schedule`` if one is given.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    held = with_position_weights(targets, params, keys, schedule)
+
     w = series_window(keys)
     cap0 = param(params.initial_capital)
     step = held.withColumns({
@@ -117,6 +140,52 @@ def backtest_weekly(targets: DataFrame, params: StrategyParams = DEFAULT_PARAMS,
     return out.drop("_pw", "_first", "_g", "_c")
 
 
+def backtest_shared_account(targets: DataFrame, params: StrategyParams = DEFAULT_PARAMS) -> DataFrame:
+    """One account that trades all tickers: its exposure, turnover, cost, nav and return per date.
+
+    A ticker aims at its target divided by the number of tickers with a row that day,
+    and gives up its weight, free of cost, after its last row.  Weights don't depend on
+    the account's capital, so each ticker's path is built on its own, summed by date
+    with partial aggregation, and only the daily sums (one row per trading day) run
+    through one ordered product.
+    """
+    counts = targets.groupBy("date").agg(F.count(F.lit(1)).alias("n_tickers"))
+    shares = targets.select("ticker", "date", "ret_1d", "target_weight_raw", "exec_cost_bps").join(counts, "date").withColumn(
+        "target_weight_raw", F.col("target_weight_raw") / F.col("n_tickers")).drop("n_tickers")
+    w = series_window()
+    moves = with_position_weights(shares, params).withColumns({
+        "_pw": F.lag("position_weight", 1, 0.0).over(w),
+        "_last": F.lead("date").over(w).isNull(),
+    }).withColumn("_move", F.col("position_weight") - F.col("_pw"))
+    days = moves.groupBy("date").agg(
+        F.count(F.lit(1)).alias("n_tickers"),
+        F.sum(F.col("_pw") * F.col("ret_1d")).alias("_gain"),
+        F.sum(F.abs("_move")).alias("turnover"),
+        F.sum(F.abs("_move") * F.col("exec_cost_bps") / F.lit(10000.0)).alias("_c"),
+        F.sum("_move").alias("_move"),
+        F.sum(F.when(F.col("_last"), F.col("position_weight")).otherwise(0.0)).alias("_given_up"))
+    by_date = Window.orderBy("date")
+    growth = F.lit(1.0) + F.col("_gain")
+    cap0 = param(params.initial_capital)
+    navs = days.withColumns({
+        # Weights given up on a ticker's last date count until the day after.
+        "exposure": F.sum(F.col("_move") - F.col("_given_up")).over(running(by_date)) + F.col("_given_up"),
+        "nav": cap0 * F.product(growth * (F.lit(1.0) - F.col("_c"))).over(running(by_date)),
+    })
+    before = F.lag("nav").over(by_date)
+    return navs.select("date", "n_tickers", "exposure", "turnover",
+                       (F.coalesce(before, cap0) * growth * F.col("_c")).alias("trade_cost"), "nav",
+                       F.coalesce(F.try_divide(F.col("nav"), before) - F.lit(1.0), F.lit(0.0)).alias("strategy_ret_1d"))
+
+
+def compare_schedules(targets: DataFrame, schedules: DataFrame, params: StrategyParams = DEFAULT_PARAMS) -> DataFrame:
+    """The backtest of every ticker under each schedule of a ``schedule, date`` table, as accounts (schedule, ticker)."""
+    # A handful of names, read to repeat the rows once for each.
+    names = sorted(r.schedule for r in schedules.select("schedule").distinct().collect())
+    rows = targets.withColumn("schedule", F.explode(F.array(*map(F.lit, names)).cast("array<string>")))
+    return backtest_weekly(rows, params, ["schedule", "ticker"], schedules.select("schedule", "date"))
+
+
 # Reference SQL (DuckDB): the account simulated row by row with a recursive CTE,
 # an independent statement of the same recurrence (DuckDB's dayofweek: Friday = 5).
 def _backtest_cte() -> str:

@@ -171,7 +171,7 @@ def trading_activity_summary(backtest: DataFrame, params: StrategyParams = DEFAU
         F.sum("turnover").alias("total_turnover"))
 
 
-def _ic(x: str, y: str) -> Column:
+def pearson(x: str, y: str) -> Column:
     """Pearson correlation over rows where both values exist; NULL below 2 rows or at zero variance.
 
     Built from the sample covariance and deviations of the paired rows, whose
@@ -190,10 +190,10 @@ def alpha_forward_correlation(alphas: DataFrame) -> DataFrame:
     fwd = "fwd_ret_5d"
     both = F.col("alpha_combined").isNotNull() & F.col(fwd).isNotNull()
     return alphas.groupBy("ticker").agg(
-        _ic("alpha_trend", fwd).alias("ic_trend"),
-        _ic("alpha_reversion", fwd).alias("ic_reversion"),
-        _ic("alpha_sentiment", fwd).alias("ic_sentiment"),
-        _ic("alpha_combined", fwd).alias("ic_combined"),
+        pearson("alpha_trend", fwd).alias("ic_trend"),
+        pearson("alpha_reversion", fwd).alias("ic_reversion"),
+        pearson("alpha_sentiment", fwd).alias("ic_sentiment"),
+        pearson("alpha_combined", fwd).alias("ic_combined"),
         F.count_if(both).alias("n_combined"))
 
 
@@ -325,7 +325,7 @@ def signal_decay(alphas: DataFrame, horizons: tuple[int, ...] = (1, 5, 20)) -> D
     aggs = []
     for h in horizons:
         both = F.col("alpha_combined").isNotNull() & F.col(f"_fwd{h}").isNotNull()
-        aggs += [_ic("alpha_combined", f"_fwd{h}").alias(f"_ic{h}"), F.count_if(both).alias(f"_n{h}")]
+        aggs += [pearson("alpha_combined", f"_fwd{h}").alias(f"_ic{h}"), F.count_if(both).alias(f"_n{h}")]
     per_ticker = wide.groupBy("ticker").agg(*aggs)
     rows = F.array(*[F.struct(F.lit(h).alias("horizon"), F.col(f"_ic{h}").alias("ic"),
                               F.col(f"_n{h}").alias("n_rows")) for h in horizons])

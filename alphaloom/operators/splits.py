@@ -37,32 +37,53 @@ def walk_forward_splits(dates: DataFrame, params: StrategyParams = DEFAULT_PARAM
                     F.col("first").alias("train_start"), "train_end", "test_start", "test_end"))
 
 
-def walk_forward_test_metrics(splits: DataFrame, backtest: DataFrame,
-                              params: StrategyParams = DEFAULT_PARAMS) -> DataFrame:
-    """Return, Sharpe and drawdown of the continuous backtest inside each test window.
+def rows_in_test_windows(rows: DataFrame, windows: DataFrame, key: str | list[str] = "ticker") -> DataFrame:
+    """Each row of a dated series with every test window of its key that holds its date.
 
-    A range join made exact with an equi-join on (ticker, month): each split is
-    listed under every calendar month its window touches, so a backtest row only
-    meets the few splits that overlap its month, never all splits of its ticker.
+    A range join made exact with an equi-join on (key, month): each window is
+    listed under every calendar month it touches, so a row only meets the few
+    windows that overlap its month, never all windows of its key.
     """
-    months = splits.withColumn("month", F.explode(F.sequence(F.trunc("test_start", "month"),
-                                                             F.trunc("test_end", "month"),
-                                                             F.expr("interval 1 month"))))
-    rows = backtest.select("ticker", "date", "nav", "strategy_ret_1d").withColumn("month", F.trunc("date", "month"))
-    inside = (rows.join(months.select("ticker", "month", "split_id", "test_start", "test_end"), ["ticker", "month"])
-              .where((F.col("date") >= F.col("test_start")) & (F.col("date") <= F.col("test_end"))))
-    w = series_window(["ticker", "split_id"])
+    keys = [key] if isinstance(key, str) else list(key)
+    months = windows.withColumn("month", F.explode(F.sequence(F.trunc("test_start", "month"),
+                                                              F.trunc("test_end", "month"),
+                                                              F.expr("interval 1 month"))))
+    return (rows.withColumn("month", F.trunc("date", "month")).join(months, [*keys, "month"])
+            .where((F.col("date") >= F.col("test_start")) & (F.col("date") <= F.col("test_end"))).drop("month"))
+
+
+def state_at_train_end(series: DataFrame, windows: DataFrame, key: str | list[str] = "ticker") -> DataFrame:
+    """Add to each window the ``state`` of its key's latest series row dated ``train_end`` or earlier (NULL without one).
+
+    With running statistics as the state, any number of overlapping training
+    windows costs one pass over each series.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    marks = series.select(*keys, "date", "state").unionByName(
+        windows.withColumn("date", F.col("train_end")), allowMissingColumns=True)
+    # A date's series row sorts before the windows that end on it, as it has no split_id.
+    w = running(series_window(keys, ["date", "split_id"]))
+    return marks.withColumn("state", F.last("state", ignorenulls=True).over(w)).where("split_id IS NOT NULL").drop("date")
+
+
+def walk_forward_test_metrics(splits: DataFrame, backtest: DataFrame, params: StrategyParams = DEFAULT_PARAMS,
+                              key: str | list[str] = "ticker") -> DataFrame:
+    """Return, Sharpe and drawdown of the continuous backtest inside each test window of an account."""
+    keys = [key] if isinstance(key, str) else list(key)
+    inside = rows_in_test_windows(backtest.select(*keys, "date", "nav", "strategy_ret_1d"),
+                                  splits.select(*keys, "split_id", "test_start", "test_end"), keys)
+    w = series_window([*keys, "split_id"])
     dd = inside.withColumn("_dd", F.col("nav") / F.max("nav").over(running(w)) - F.lit(1.0))
     r = F.col("strategy_ret_1d")
-    stats = dd.groupBy("ticker", "split_id").agg(
+    stats = dd.groupBy(*keys, "split_id").agg(
         F.count(F.lit(1)).alias("_n"),
         (F.product(F.lit(1.0) + r) - F.lit(1.0)).alias("_ret"),
         F.avg(r).alias("_mean"), F.stddev_samp(r).alias("_sd"),
         F.min("_dd").alias("_mdd"))
-    joined = splits.join(stats, ["ticker", "split_id"], "left")
+    joined = splits.join(stats, [*keys, "split_id"], "left")
     n = F.coalesce(F.col("_n"), F.lit(0).cast("long"))
     return joined.select(
-        "ticker", "split_id", "test_start", "test_end", n.alias("n_rows"),
+        *keys, "split_id", "test_start", "test_end", n.alias("n_rows"),
         F.coalesce(F.col("_ret"), F.lit(0.0)).alias("test_return"),
         F.when(n >= 2, sharpe_expr(F.col("_mean"), F.col("_sd"), params.bars_per_year)).alias("test_sharpe"),
         F.col("_mdd").alias("test_max_drawdown"))

@@ -13,8 +13,8 @@ from pyspark.sql import types as T
 
 from ..config import DEFAULT_PARAMS, StrategyParams
 from ..functions.windows import rolling_zscore, series_window
-from ..operators import (cleaning, features, ledger, news, performance, quality, sentiment, signals, sizing,
-                         splits, upsert, validation)
+from ..operators import (cleaning, features, ledger, news, performance, quality, selection, sentiment, signals,
+                         sizing, splits, upsert, validation)
 from ..sources import files, landing
 from ..sources.raw import RawInputs, table_path
 from ..sources.schemas import BAR_VALUE_COLUMNS, CLEAN_NEWS, METRIC_COLUMNS
@@ -446,6 +446,42 @@ def walk_forward_test_metrics_job(spark: SparkSession, data_dir: str) -> DataFra
     return splits.walk_forward_test_metrics(s, p.backtest)
 
 
+def _audited_targets(spark: SparkSession, data_dir: str, wh: Warehouse) -> DataFrame:
+    """Stored targets that passed the audit; a failure stops the job."""
+    targets = _pipeline(spark, data_dir, warehouse=wh, store={"targets"}).targets
+    validation.assert_audit_passed(validation.audit_targets(targets))
+    return targets
+
+
+def compare_rebalance_schedules_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten performance figures per ticker when rebalanced weekly, at month ends and at quarter ends."""
+    targets = _audited_targets(spark, data_dir, Warehouse.for_run(spark, "compare_rebalance_schedules"))
+    backtests = ledger.compare_schedules(targets, ledger.standard_schedules(targets))
+    return performance.performance_metrics(backtests, key=["schedule", "ticker"])
+
+
+def backtest_shared_account_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One account trading all tickers, day by day; audits the targets first and stores the table."""
+    wh = Warehouse.for_run(spark, "backtest_shared_account")
+    return wh.save(ledger.backtest_shared_account(_audited_targets(spark, data_dir, wh)), "shared_account")
+
+
+def walk_forward_parameter_selection_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The parameter set that each training window would have chosen, judged on the test window after it."""
+    from .sweep import sweep_backtests
+    wh = Warehouse.for_run(spark, "walk_forward_parameter_selection")
+    raw = _raw(spark, data_dir)
+    backtests = sweep_backtests(raw.bar_history, raw.news_raw, raw.article_scores, raw.strategy_configs, wh)
+    stored = wh.save(backtests.select("config_id", "ticker", "date", "nav", "strategy_ret_1d"), "sweep_backtests")
+    return selection.select_parameters(stored)
+
+
+def learn_signal_weights_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signal weights learned on each training window, compared with the fixed blend on the test window after it."""
+    wh = Warehouse.for_run(spark, "learn_signal_weights")
+    return selection.learn_signal_weights(_pipeline(spark, data_dir, warehouse=wh, store={"alphas"}).alphas)
+
+
 # ---------------------------------------------------------------- landed vendor data
 
 

@@ -21,18 +21,20 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT_PARAMS, StrategyParams
 from ..operators import features, ledger, performance, signals, sizing
-from ..sources.schemas import METRIC_COLUMNS
 from ..sources.warehouse import Warehouse
-from .pipeline import StrategyPipeline
+from .pipeline import BACKTEST_OUTPUT, StrategyPipeline
 
 STRUCTURAL = ("vol_lookback", "mom_lookback", "rev_lookback", "z_window")
 SCALAR = ("vol_regime_threshold", "max_position", "min_adv_dollars", "vol_target", "base_cost_bps", "slip_bps",
           "initial_capital", "max_turnover")
 
 
-def parameter_sweep(raw_bars: DataFrame, raw_news: DataFrame, scores: DataFrame, configs: DataFrame,
+ACCOUNT = ["config_id", "ticker"]
+
+
+def sweep_backtests(raw_bars: DataFrame, raw_news: DataFrame, scores: DataFrame, configs: DataFrame,
                     warehouse: Warehouse, base: StrategyParams = DEFAULT_PARAMS) -> DataFrame:
-    """Ten performance figures per (config_id, ticker)."""
+    """The backtest of every (config_id, ticker), day by day."""
     shared = StrategyPipeline(raw_bars, raw_news, scores, base, warehouse)
     clean_bars, daily = shared.clean_bars, shared.daily_sentiment
 
@@ -51,7 +53,7 @@ def parameter_sweep(raw_bars: DataFrame, raw_news: DataFrame, scores: DataFrame,
                               *[F.lit(int(shape[c])).alias(c) for c in STRUCTURAL]))
     if not parts:
         return warehouse.spark.createDataFrame(
-            [], "config_id bigint, ticker string, " + ", ".join(f"{c} double" for c in METRIC_COLUMNS))
+            [], "config_id bigint, ticker string, date date, " + ", ".join(f"{c} double" for c in BACKTEST_OUTPUT[2:]))
     z_all = warehouse.save(reduce(DataFrame.unionByName, parts), "sweep_signal_inputs")
 
     cfg = configs.select("config_id", *[F.col(c).cast("int") for c in STRUCTURAL],
@@ -62,8 +64,12 @@ def parameter_sweep(raw_bars: DataFrame, raw_news: DataFrame, scores: DataFrame,
     # Stored: the ledger reads the targets twice.
     targets = warehouse.save(sizing.with_position_sizing(signals.gate_signals(rows, as_columns), as_columns),
                              "sweep_targets")
-    keys = ["config_id", "ticker"]
-    backtest = ledger.backtest_weekly(targets, as_columns, key=keys)
-    metrics = performance.performance_metrics(backtest, as_columns, key=keys)
-    return warehouse.save(metrics.select(F.col("config_id").cast("long").alias("config_id"), "ticker",
-                                         *METRIC_COLUMNS), "sweep_metrics")
+    return ledger.backtest_weekly(targets, as_columns, key=ACCOUNT).select(
+        F.col("config_id").cast("long").alias("config_id"), *BACKTEST_OUTPUT)
+
+
+def parameter_sweep(raw_bars: DataFrame, raw_news: DataFrame, scores: DataFrame, configs: DataFrame,
+                    warehouse: Warehouse, base: StrategyParams = DEFAULT_PARAMS) -> DataFrame:
+    """Ten performance figures per (config_id, ticker)."""
+    backtests = sweep_backtests(raw_bars, raw_news, scores, configs, warehouse, base)
+    return warehouse.save(performance.performance_metrics(backtests, base, key=ACCOUNT), "sweep_metrics")

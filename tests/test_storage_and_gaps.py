@@ -88,7 +88,7 @@ def test_audit_counts_falling_dates(spark):
 def test_schedule_from_a_table_of_dates(spark):
     rows = spark.createDataFrame([("A", dt.date(2025, 1, d)) for d in (29, 30, 31)], "ticker string, date date")
     month_ends = spark.createDataFrame([(dt.date(2025, 1, 31),), (dt.date(2025, 2, 28),)], "date date")
-    assert [r.date.day for r in ledger.on_dates(rows, month_ends).collect()] == [31]
+    assert [r.date.day for r in ledger.on_schedule(rows, month_ends).collect()] == [31]
 
 
 def test_payloads_without_bars_are_an_error(spark):
