@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT_PARAMS, StrategyParams
 from ..functions.columns import sharpe_expr
 from ..functions.windows import running, series_window
+from ..sources.warehouse import Warehouse
 from .performance import pearson
 from .splits import rows_in_test_windows, state_at_train_end, walk_forward_splits, walk_forward_test_metrics
 
@@ -26,7 +27,8 @@ TIE = 1e-9
 RIDGE = 0.001
 
 
-def select_parameters(backtests: DataFrame, default_config: int = 1, params: StrategyParams = DEFAULT_PARAMS) -> DataFrame:
+def select_parameters(backtests: DataFrame, warehouse: Warehouse, default_config: int = 1,
+                      params: StrategyParams = DEFAULT_PARAMS) -> DataFrame:
     """Per ticker and split, the parameter set with the best training Sharpe and how it does on the test window.
 
     ``backtests`` holds the daily backtest of every (config_id, ticker).  Of tied sets
@@ -43,18 +45,21 @@ def select_parameters(backtests: DataFrame, default_config: int = 1, params: Str
     best = F.max("state").over(rivals)
     tied = trained.withColumn("_tied", F.coalesce(F.col("state") >= best - F.lit(TIE), best.isNull()))
     chosen = F.col("config_id") == F.min(F.when(F.col("_tied"), F.col("config_id"))).over(rivals)
-    wanted = tied.withColumn("_chosen", chosen).where(F.col("_chosen") | (F.col("config_id") == default_config))
+    # Stored: the test windows and the result both read it.
+    wanted = warehouse.save(
+        tied.withColumn("_chosen", chosen).where(F.col("_chosen") | (F.col("config_id") == default_config)), "chosen_parameters")
     tested = walk_forward_test_metrics(wanted, backtests, params, account).select(
         *account, "split_id", "test_return", "test_sharpe")
     figures = wanted.select(*account, "split_id", "state", "_chosen").join(tested, [*account, "split_id"])
+    # Each condition holds for one row of a split, so every maximum is that row's value.
+    default = F.col("config_id") == default_config
     found = figures.groupBy("ticker", "split_id").agg(
-        F.max(F.when(F.col("_chosen"), F.struct("config_id", F.col("state").alias("train_sharpe"), "test_return",
-                                                "test_sharpe"))).alias("_c"),
-        F.max(F.when(F.col("config_id") == default_config, F.struct("test_return", "test_sharpe"))).alias("_d"))
+        *(F.max(F.when(F.col("_chosen"), F.col(c))).alias(name) for c, name in (
+            ("config_id", "config_id"), ("state", "train_sharpe"), ("test_return", "test_return"), ("test_sharpe", "test_sharpe"))),
+        *(F.max(F.when(default, F.col(c))).alias(f"default_{c}") for c in ("test_return", "test_sharpe")))
     return splits.join(found, ["ticker", "split_id"], "left").select(
-        "ticker", "split_id", "test_start", "test_end", "_c.config_id", "_c.train_sharpe", "_c.test_return",
-        "_c.test_sharpe", F.col("_d.test_return").alias("default_test_return"),
-        F.col("_d.test_sharpe").alias("default_test_sharpe"))
+        "ticker", "split_id", "test_start", "test_end", "config_id", "train_sharpe", "test_return", "test_sharpe",
+        "default_test_return", "default_test_sharpe")
 
 
 def _determinant(m: list[list[Column]]) -> Column:

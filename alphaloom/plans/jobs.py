@@ -473,7 +473,7 @@ def walk_forward_parameter_selection_job(spark: SparkSession, data_dir: str) ->
     raw = _raw(spark, data_dir)
     backtests = sweep_backtests(raw.bar_history, raw.news_raw, raw.article_scores, raw.strategy_configs, wh)
     stored = wh.save(backtests.select("config_id", "ticker", "date", "nav", "strategy_ret_1d"), "sweep_backtests")
-    return selection.select_parameters(stored)
+    return selection.select_parameters(stored, wh)
 
 
 def learn_signal_weights_job(spark: SparkSession, data_dir: str) -> DataFrame:

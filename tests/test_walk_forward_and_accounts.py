@@ -41,7 +41,7 @@ def _sharpe(r):
     return 0.0 if sd < 1e-12 else math.sqrt(252) * r.mean() / sd
 
 
-def test_selection_matches_pandas(backtests):
+def test_selection_matches_pandas(spark, backtests):
     rows = backtests.toPandas().sort_values("date")
     accounts = {k: g for k, g in rows.groupby(["config_id", "ticker"])}
     expected = []
@@ -58,13 +58,15 @@ def test_selection_matches_pandas(backtests):
                                   "test_sharpe", "default_test_return", "default_test_sharpe"),
                                  (s.ticker, s.split_id, s.test_start, s.test_end, config, trained[config], *figures))))
     assert len({e["config_id"] for e in expected}) > 1 and all(e["config_id"] != 21 for e in expected)
-    assert_same_rows(spark_rows(selection.select_parameters(backtests)), frame_rows(pd.DataFrame(expected)), ["ticker", "split_id"], 1e-7)
+    assert_same_rows(spark_rows(selection.select_parameters(backtests, Warehouse.for_run(spark, "choice"))), frame_rows(pd.DataFrame(expected)), ["ticker", "split_id"], 1e-7)
 
 
-def test_later_rows_never_change_a_choice(backtests):
-    columns = ["ticker", "split_id", "config_id", "train_sharpe"]
-    full = {tuple(r) for r in selection.select_parameters(backtests).select(columns).collect()}
-    early = {tuple(r) for r in selection.select_parameters(backtests.where("date < '2021-01-01'")).select(columns).collect()}
+def test_later_rows_never_change_a_choice(spark, backtests):
+    def choices(rows):
+        found = selection.select_parameters(rows, Warehouse.for_run(spark, "choice"))
+        return {tuple(r) for r in found.select("ticker", "split_id", "config_id", "train_sharpe").collect()}
+
+    early, full = choices(backtests.where("date < '2021-01-01'")), choices(backtests)
     assert early and early < full
 
 
