@@ -69,7 +69,9 @@ def is_valid(kind: str, found: str) -> bool:
     if kind == "email":
         return True
     if kind == "ip":
-        return all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in found.split("."))
+        # Leading zeros go first, as Python converts no number of thousands of digits.
+        parts = [p.lstrip("0") or "0" for p in found.split(".")]
+        return all(len(p) <= 3 and int(p) <= 255 for p in parts)
     digits = re.sub(r"[^0-9]", "", found)
     return 16 <= len(digits) <= 19 and _luhn(digits) if kind == "card" else 8 <= len(digits) <= 15
 

@@ -57,6 +57,10 @@ def test_plain_spans_match_the_patterns():
         assert personal_data.candidates(text) == expected
 
 
+def test_address_with_thousands_of_leading_zeros():
+    assert personal_data.is_valid("ip", "0" * 5_000 + ".1.2.255") and not personal_data.is_valid("ip", "0" * 5_000 + "256.1.2.3")
+
+
 def test_tagger_finds_numbers_that_run_together(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
     tagger = personal_data.train(docs)
