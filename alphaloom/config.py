@@ -50,8 +50,6 @@ class StrategyParams:
     train_years: int = 2
     test_months: int = 3
     rolling_sharpe_window: int = 63
-    # Text classification.
-    inference_batch_size: int = 16
 
     @property
     def rebalance_dow(self) -> int:

@@ -49,7 +49,9 @@ def dedup_news(news: DataFrame, keep: list[str] | None = None) -> DataFrame:
     rows = news.select("seq", "ticker", "id", *keep)
     if key is None:
         return rows
-    firsts = news.groupBy("ticker", key).agg(F.min("seq").alias("seq")).select("seq")
+    # A missing link is an empty one.
+    value = F.col(key) if key == "id" else F.coalesce(F.col(key), F.lit(""))
+    firsts = news.groupBy("ticker", value.alias("key")).agg(F.min("seq").alias("seq")).select("seq")
     return rows.join(firsts, "seq", "left_semi")
 
 
@@ -121,6 +123,10 @@ clean_news AS (
 NORMALIZE_NEWS_DATES_SQL = (f"WITH {PARSED_NEWS_CTE} SELECT seq, ticker, id, published_utc, date, title, article_url "
                             f"FROM normalized_news")
 
+CLEAN_NEWS_WITHOUT_IDS_SQL = f"""WITH {PARSED_NEWS_CTE}, first_per_link AS (
+  SELECT * FROM normalized_news QUALIFY row_number() OVER (PARTITION BY ticker, article_url ORDER BY seq) = 1)
+SELECT seq, ticker, published_utc, date, title, description, article_url FROM first_per_link WHERE date IS NOT NULL"""
+
 DEDUP_NEWS_SQL = """SELECT seq, ticker, id, published_utc, title FROM news_raw
 QUALIFY row_number() OVER (PARTITION BY ticker, id ORDER BY seq) = 1"""
 

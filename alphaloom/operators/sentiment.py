@@ -1,22 +1,16 @@
-"""Article sentiment: labels to scores, daily aggregation, model inference.
+"""Article sentiment: labels to scores and daily aggregation.
 
 Landed classifier labels are joined to clean articles by id.  When no label
-source exists every article is neutral.  ``classify_sentiment`` runs a text
-classifier on the executors in Arrow batches; the classifier is built once
-per task by a factory the caller passes.
+source exists every article is neutral.
 """
 
 from __future__ import annotations
 
-from typing import Callable, Iterator, Sequence
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..functions.columns import label_score, normalized_label
-from .news import CLEAN_NEWS_CTE, news_text
+from .news import CLEAN_NEWS_CTE
 
 SCORED_COLUMNS = ["seq", "ticker", "id", "date", "sentiment_label", "sentiment_score"]
 DAILY_SCHEMA = "ticker string, date date, sent_mean double, sent_sum double, sent_count bigint"
@@ -62,35 +56,6 @@ def daily_sentiment(scored: DataFrame) -> DataFrame:
                  F.count("sentiment_score").alias("sent_count")))
 
 
-# A classifier maps a list of texts to a list of raw labels (None allowed).
-Classifier = Callable[[Sequence[str]], Sequence[str | None]]
-
-
-def classify_sentiment(news: DataFrame, classifier_factory: Callable[[], Classifier],
-                       batch_size: int = 16) -> DataFrame:
-    """Label each article's title/description text with a classifier, then score it.
-
-    The factory runs once per Spark task (iterator pandas UDF); texts go to the
-    classifier in sub-batches of ``batch_size``.  A classifier error fails the task.
-    """
-
-    @F.pandas_udf(T.StringType())
-    def _labels(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        classify = classifier_factory()
-        for texts in batches:
-            values = texts.fillna("").tolist()
-            out: list[str | None] = []
-            for i in range(0, len(values), batch_size):
-                out.extend(classify(values[i:i + batch_size]))
-            yield pd.Series(out, dtype="object")
-
-    with_text = news_text(news)
-    labelled = with_text.withColumn("label", _labels(F.col("text")))
-    return (labelled.withColumn("sentiment_label", normalized_label("label"))
-            .withColumn("sentiment_score", label_score("sentiment_label"))
-            .drop("label", "text"))
-
-
 # Reference SQL (DuckDB) for the sentiment operators, on the clean news CTE.
 LABEL_SCORE_SQL_EXPR = """CASE WHEN contains(sentiment_label, 'positive') THEN 1.0::DOUBLE
      WHEN contains(sentiment_label, 'negative') THEN -1.0::DOUBLE ELSE 0.0::DOUBLE END"""

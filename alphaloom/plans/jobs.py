@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from ..config import DEFAULT_PARAMS, StrategyParams
 from ..functions.windows import rolling_zscore, series_window
 from ..operators import (cleaning, features, ledger, news, performance, quality, selection, sentiment, signals,
-                         sizing, splits, upsert, validation)
+                         sizing, splits, text_classifier, upsert, validation)
 from ..sources import files, landing
 from ..sources.raw import RawInputs, table_path
 from ..sources.schemas import BAR_VALUE_COLUMNS, CLEAN_NEWS, METRIC_COLUMNS
@@ -25,6 +25,8 @@ from .pipeline import ALPHA_OUTPUT, BACKTEST_OUTPUT, TARGET_OUTPUT, StrategyPipe
 SCOPE_SECTOR = "Technology"
 SCOPE_START = "2020-01-01"
 SCOPE_END = "2022-12-31"
+# The sentiment classifier learns from articles before this day; later ones measure it.
+CLASSIFIER_TRAINED_BEFORE = "2025-01-01"
 # Turnover cap of the capped-weights report (tighter than the strategy's own, so it binds).
 CAPPED_WEIGHTS_CAP = 0.05
 
@@ -94,6 +96,11 @@ def bar_gap_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.bar_gap_report(wh.save(_clean_bars(spark, data_dir).select("ticker", "date"), "clean_bar_days"))
 
 
+def audit_date_order_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker: how many raw bars arrived out of date order (``validation.assert_dates_in_order`` fails on any)."""
+    return validation.audit_date_order(_raw(spark, data_dir).bar_history, Warehouse.for_run(spark, "audit_date_order"))
+
+
 def build_returns_panel_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returns panel (first bar of each ticker dropped); stores the panel table."""
     wh = Warehouse.for_run(spark, "build_returns_panel")
@@ -164,6 +171,23 @@ def clean_news_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.save(_clean_news(spark, data_dir), "clean_news")
 
 
+def clean_news_without_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean news of a feed without article ids, told apart by their links; stores the clean news table."""
+    wh = Warehouse.for_run(spark, "clean_news_without_ids")
+    return wh.save(news.clean_news(_raw(spark, data_dir).news_raw.drop("id")).drop("id"), "clean_news")
+
+
+def train_sentiment_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trains a classifier on the landed labels, stores it and labels every clean article with it."""
+    wh = Warehouse.for_run(spark, "train_sentiment_classifier")
+    labelled = text_classifier.with_landed_labels(_clean_news(spark, data_dir), _raw(spark, data_dir).article_scores)
+    articles = wh.save(labelled.select("seq", "date", "title", "description", "landed_label"), "labelled_news")
+    model = text_classifier.train_sentiment_classifier(articles.where(F.col("date") < CLASSIFIER_TRAINED_BEFORE))
+    if model is not None:
+        model.write().overwrite().save(wh.path("sentiment_classifier"))
+    return text_classifier.label_articles(articles, model).select("seq", "landed_label", "predicted_label")
+
+
 def news_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text a classifier reads for each clean article: title, '. ', description."""
     return news.news_text(_clean_news(spark, data_dir)).select("seq", "text")

@@ -8,7 +8,7 @@ check; this module only names them.
 
 from __future__ import annotations
 
-from ..operators import cleaning, features, ledger, news, performance, quality, sentiment, signals, splits, upsert
+from ..operators import cleaning, features, ledger, news, performance, quality, sentiment, signals, splits, upsert, validation
 from ..sources import landing
 
 ORACLE_SQL: dict[str, str] = {
@@ -30,6 +30,8 @@ ORACLE_SQL: dict[str, str] = {
     "normalize_news_dates": news.NORMALIZE_NEWS_DATES_SQL,
     "dedup_news": news.DEDUP_NEWS_SQL,
     "clean_news": news.CLEAN_NEWS_SQL,
+    "clean_news_without_ids": news.CLEAN_NEWS_WITHOUT_IDS_SQL,
+    "audit_date_order": validation.AUDIT_DATE_ORDER_SQL,
     "news_text": news.NEWS_TEXT_SQL,
     "approx_article_counts": news.APPROX_ARTICLE_COUNTS_SQL,
     "news_quality_report": quality.NEWS_QUALITY_REPORT_SQL,

@@ -20,6 +20,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from .. import __version__
+from ..config import DEFAULT_PARAMS
+
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 # Set to "false" to store per-ticker stages as plain Parquet instead of bucketed
 # catalog tables (e.g. where the metastore does not allow creating tables).
@@ -59,9 +62,13 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
 
 
 def _files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
-    """Path, length and modification time of each file at or right below ``path``."""
+    """Path, length and modification time of each file at or below ``path``."""
     fs, jpath = _fs(spark, path)
-    return sorted((str(s.getPath()), s.getLen(), s.getModificationTime()) for s in fs.listStatus(jpath))
+    listed, found = fs.listFiles(jpath, True), []
+    while listed.hasNext():
+        s = listed.next()
+        found.append((str(s.getPath()), s.getLen(), s.getModificationTime()))
+    return sorted(found)
 
 
 class Warehouse:
@@ -77,9 +84,10 @@ class Warehouse:
         return cls(spark, f"{shared_dir(spark)}/alphaloom/{label}-{uuid.uuid4().hex[:12]}")
 
     @classmethod
-    def for_inputs(cls, spark: SparkSession, label: str, paths: list[str]) -> "Warehouse":
-        """The folder that belongs to these inputs: the same one on every call until a file of theirs changes."""
-        digest = hashlib.sha1(repr([_files(spark, p) for p in paths]).encode("utf-8")).hexdigest()[:16]
+    def for_inputs(cls, spark: SparkSession, label: str, paths: list[str], settings=DEFAULT_PARAMS) -> "Warehouse":
+        """The folder that belongs to these inputs: the same one on every call until a file, a setting or the library changes."""
+        named = repr((__version__, settings, [_files(spark, p) for p in paths]))
+        digest = hashlib.sha1(named.encode("utf-8")).hexdigest()[:16]
         return cls(spark, f"{shared_dir(spark)}/alphaloom/{label}-{digest}")
 
     def path(self, name: str) -> str:

@@ -29,6 +29,8 @@ CASES = {
     "normalize_news_dates": (jobs.normalize_news_dates_job, ["seq"]),
     "dedup_news": (jobs.dedup_news_job, ["seq"]),
     "clean_news": (jobs.clean_news_job, ["seq"]),
+    "clean_news_without_ids": (jobs.clean_news_without_ids_job, ["seq"]),
+    "audit_date_order": (jobs.audit_date_order_job, ["ticker"]),
     "news_text": (jobs.news_text_job, ["seq"]),
     "approx_article_counts": (jobs.approx_article_counts_job, ["ticker", "month"]),
     "news_quality_report": (jobs.news_quality_report_job, ["ticker"]),
