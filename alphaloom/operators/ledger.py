@@ -65,19 +65,19 @@ def _capped_step(prev_w: Column, target: Column, cap: Column) -> Column:
     return prev_w + F.least(cap, F.greatest(-cap, move))
 
 
-def turnover_capped_weights(rebalances: DataFrame, cap, key: str | list[str] = "ticker") -> DataFrame:
+def turnover_capped_weights(rebalances: DataFrame, cap, key: str | list[str] = "ticker", start=0.0) -> DataFrame:
     """Walk each key's weight toward its targets, moving at most ``cap`` per rebalance.
 
     Input rows: (key, date, target_weight_raw), rebalance rows only.  Output adds
     position_weight and ``capped`` (|target - previous weight| > cap), one row per input.
-    ``cap`` is a number or a column that is constant within a key.
+    ``cap`` and ``start``, the weight before the first rebalance, are numbers or columns that are constant within a key.
     """
     keys = [key] if isinstance(key, str) else list(key)
     elem = F.struct(F.col("date").alias("date"), F.col("target_weight_raw").alias("t"))
     lists = rebalances.groupBy(*keys).agg(F.array_sort(F.collect_list(elem)).alias("_xs"),
-                                          F.first(param(cap)).alias("_cap"))
+                                          F.first(param(cap)).alias("_cap"), F.first(param(start)).alias("_start"))
     out_type = "array<struct<date:date,t:double,w:double,capped:boolean>>"
-    zero = F.struct(F.lit(0.0).alias("w"), F.lit(None).cast(out_type).alias("out"))
+    zero = F.struct(F.col("_start").alias("w"), F.lit(None).cast(out_type).alias("out"))
     cap_col = F.col("_cap")
 
     def step(acc, x):
@@ -92,23 +92,30 @@ def turnover_capped_weights(rebalances: DataFrame, cap, key: str | list[str] = "
         *keys, "date", F.col("t").alias("target_weight_raw"), F.col("w").alias("position_weight"), "capped")
 
 
+def _opening(rows: DataFrame, column: str, default: Column) -> Column:
+    """What an account brings along from before its first row, if the rows say so."""
+    return F.coalesce(F.col(column), default) if column in rows.columns else default
+
+
 def with_position_weights(targets: DataFrame, params: StrategyParams = DEFAULT_PARAMS,
                           key: str | list[str] = "ticker", schedule: DataFrame | None = None) -> DataFrame:
     """Add position_weight: the turnover-capped weight set at the latest rebalance, 0 before the first.
 
     Rows rebalance on the schedule weekday, or on the dates of ``schedule`` if one is given.
+    With a column ``open_weight``, an account starts from that weight instead of 0.
     """
+    opening = _opening(targets, "open_weight", F.lit(0.0))
     keys = [key] if isinstance(key, str) else list(key)
     due = targets.where(is_rebalance(params)) if schedule is None else on_schedule(targets, schedule)
-    reb = due.select(*keys, "date", "target_weight_raw", param(params.max_turnover).alias("_cap"))
-    weights = turnover_capped_weights(reb, F.col("_cap"), keys).select(
+    reb = due.select(*keys, "date", "target_weight_raw", param(params.max_turnover).alias("_cap"), opening.alias("_start"))
+    weights = turnover_capped_weights(reb, F.col("_cap"), keys, F.col("_start")).select(
         *keys, "date", F.col("position_weight").alias("_w_set"), F.lit(0).alias("_kind"))
     rows = targets.withColumn("_kind", F.lit(1))
     # Rebalance weights sort just before their own day's row, then are carried forward.
     merged = rows.unionByName(weights, allowMissingColumns=True)
     w_all = series_window(keys, ["date", "_kind"])
     return (merged.withColumn("position_weight",
-                              F.coalesce(F.last("_w_set", ignorenulls=True).over(running(w_all)), F.lit(0.0)))
+                              F.coalesce(F.last("_w_set", ignorenulls=True).over(running(w_all)), opening))
             .where(F.col("_kind") == 1).drop("_w_set", "_kind"))
 
 
@@ -118,16 +125,18 @@ def backtest_weekly(targets: DataFrame, params: StrategyParams = DEFAULT_PARAMS,
 
     Needs date, ret_1d, target_weight_raw and exec_cost_bps; other columns pass through.
     An account is one ``key`` value (a ticker, or e.g. a (config, ticker) pair).  It
-    rebalances weekly, or on the dates of ``schedule`` if one is given.
+    rebalances weekly, or on the dates of ``schedule`` if one is given.  Columns
+    ``open_weight`` and ``open_nav`` continue an account from the day before its first row.
     """
     keys = [key] if isinstance(key, str) else list(key)
     held = with_position_weights(targets, params, keys, schedule)
 
     w = series_window(keys)
-    cap0 = param(params.initial_capital)
+    open_nav = _opening(targets, "open_nav", F.lit(None).cast("double"))
+    cap0 = F.coalesce(open_nav, param(params.initial_capital))
     step = held.withColumns({
-        "_pw": F.lag("position_weight", 1, 0.0).over(w),
-        "_first": F.row_number().over(w) == 1,
+        "_pw": F.coalesce(F.lag("position_weight", 1).over(w), _opening(targets, "open_weight", F.lit(0.0))),
+        "_first": (F.row_number().over(w) == 1) & open_nav.isNull(),
     }).withColumns({
         "turnover": F.abs(F.col("position_weight") - F.col("_pw")),
         "_g": F.when(F.col("_first"), F.lit(1.0)).otherwise(F.lit(1.0) + F.col("_pw") * F.col("ret_1d")),
@@ -135,9 +144,10 @@ def backtest_weekly(targets: DataFrame, params: StrategyParams = DEFAULT_PARAMS,
     navs = step.withColumn("nav", cap0 * F.product(F.col("_g") * (F.lit(1.0) - F.col("_c"))).over(running(w)))
     out = navs.withColumns({
         "trade_cost": F.coalesce(F.lag("nav", 1).over(w), cap0) * F.col("_g") * F.col("_c"),
-        "strategy_ret_1d": F.coalesce(F.try_divide(F.col("nav"), F.lag("nav").over(w)) - F.lit(1.0), F.lit(0.0)),
+        "strategy_ret_1d": F.coalesce(
+            F.try_divide(F.col("nav"), F.coalesce(F.lag("nav").over(w), open_nav)) - F.lit(1.0), F.lit(0.0)),
     })
-    return out.drop("_pw", "_first", "_g", "_c")
+    return out.drop("_pw", "_first", "_g", "_c", "open_weight", "open_nav")
 
 
 def backtest_shared_account(targets: DataFrame, params: StrategyParams = DEFAULT_PARAMS) -> DataFrame:

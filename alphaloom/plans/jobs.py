@@ -572,6 +572,18 @@ def upsert_news_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.drop("_arrival")
 
 
+def daily_trade_list_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Starts from the history, merges the landed bars and pages, brings the strategy up to date and lists the next trades."""
+    from .daily import DailyStrategy
+    raw, wh = _raw(spark, data_dir), Warehouse.for_run(spark, "daily_trade_list")
+    daily = DailyStrategy(wh, upsert.history_bars(cleaning.clean_market_bars(raw.bar_history)),
+                          upsert.history_news(news.clean_news(raw.news_raw)))
+    daily.update("history", raw.article_scores)
+    daily.land("landed", raw.article_scores, upsert.payload_winners(landing.flatten_bar_payloads(raw.bar_payloads)),
+               upsert.first_page_versions(upsert.page_articles(landing.news_page_items(raw.news_pages))))
+    return wh.save(daily.trade_list(), "trade_list")
+
+
 def export_clean_news_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes clean news as header CSV and returns it read back with the explicit schema."""
     wh = Warehouse.for_run(spark, "export_clean_news_csv")
