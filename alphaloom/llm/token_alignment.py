@@ -42,8 +42,6 @@ MOST_SENT_PAIRS = 2_000_000
 # Token ends are compared as bytes, so many for each, and so many ends at first.
 WIDTH = 4
 FIRST_PROBE = 8
-# Decimal places of a token id.
-PLACES = 10 ** np.arange(6, -1, -1, dtype=np.int32)
 
 
 def load_tokenizers(spark: SparkSession, byte_level_file: str, piece_file: str) -> Broadcast:
@@ -167,12 +165,16 @@ def _link_group(a: Side, b: Side, groups: np.ndarray) -> tuple[list[int], list[i
     return linked_a, linked_b
 
 
+@lru_cache(maxsize=None)
+def _decimals(n: int) -> np.ndarray:
+    """The decimal digits of all ids below ``n`` (ten million at most), as eight characters each with zero bytes at the end."""
+    return np.arange(n).astype("S8").view("<u8")
+
+
 def _spell(ids: np.ndarray, last: np.ndarray, end: str) -> np.ndarray:
-    """One row of characters per token: its id, then ``end`` after the last one of a group and a comma after others."""
-    ids = ids[:, None]
-    digits = (ids // PLACES % 10 + ord("0")) * (ids >= PLACES)
-    digits[:, -1] = ids[:, 0] % 10 + ord("0")
-    return np.hstack([digits.astype(np.uint8), np.where(last, ord(end), ord(",")).astype(np.uint8)[:, None]])
+    """Eight characters per token: its id, then ``end`` after the last one of a group and a comma after others."""
+    ends = np.where(last, np.uint64(ord(end)), np.uint64(ord(",")))
+    return _decimals(1 << int(ids.max(initial=0)).bit_length())[ids] | ends << np.uint64(56)
 
 
 def align_tokens(a: Side, b: Side) -> Alignment:
@@ -188,14 +190,14 @@ def align_tokens(a: Side, b: Side) -> Alignment:
         starts.append(np.flatnonzero(first))
     n_groups = len(starts[0])
     # In the spelling, a token follows all earlier tokens of its side and those of the other side's groups before it.
-    text = np.zeros((len(a.ids) + len(b.ids), len(PLACES) + 1), np.uint8)
+    text = np.zeros(len(a.ids) + len(b.ids), "<u8")
     sizes = [np.diff(s, append=len(side.ids)) for s, side in zip(starts, (a, b))]
     for side, own, before, end in ((a, 0, starts[1], "|"), (b, 1, starts[0] + sizes[0], ";")):
         last = np.zeros(len(side.ids), bool)
         last[starts[own] + sizes[own] - 1] = True
         text[np.arange(len(side.ids)) + np.repeat(before, sizes[own])] = _spell(side.ids, last, end)
     linked_a, linked_b = _link_group(a, b, other)
-    return Alignment(n_groups, text[text != 0].tobytes()[:-1],
+    return Alignment(n_groups, text.tobytes().translate(None, b"\0")[:-1],
                      np.concatenate([a.ids[~sides[0]], a.ids[linked_a]]), np.concatenate([b.ids[~sides[1]], b.ids[linked_b]]))
 
 
