@@ -10,7 +10,9 @@ mostly share one, so texts fall into stretches of windows with a common anchor.
 Bloom filter picks the anchors that may occur twice; only their stretches are
 shuffled, equal ones reduced to the first within each task.  The stretches that
 meet at an anchor are then ordered in one suffix array, where equal windows are
-neighbours, and all but the first of each are removed.
+neighbours, and all but the first of each are removed.  An anchor inside a very
+common phrase can bring a stretch from every document.  Beyond ``MOST_STRETCHES``, its
+windows become rows named by a digest, and Spark finds the first of each as a minimum.
 
 A null text is an empty one.  Rows that share both id and text are one document; a
 null id comes after all others.
@@ -19,6 +21,7 @@ null id comes after all others.
 from __future__ import annotations
 
 import bisect
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -42,6 +45,9 @@ SLICE = 1 << 22
 # become equal then count once, which leaves far less text for the suffix arrays, the slowest step.
 MAX_ARRAY = 300
 
+# Different stretches at one anchor that a task holds at once: a few megabytes.
+MOST_STRETCHES = 20_000
+
 # What a task knows of a document's place in the order, and where in it a stretch starts.
 Place = tuple[bool, int, int, int]
 
@@ -191,14 +197,27 @@ def _merged(ranges: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     return merged
 
 
-def _settled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Ranges to remove, from rows in the order of their anchors."""
+def _windows(place: Place, stretch: bytes) -> Iterator[tuple]:
+    """Each window of a stretch as an open question: it goes if another one of its name comes earlier."""
+    no_id, doc_id, row_name, start = place
+    for i in range(len(stretch) - LENGTH + 1):
+        name = hashlib.blake2b(stretch[i:i + LENGTH], digest_size=16).digest()
+        yield row_name, start + i, start + i + LENGTH, no_id, doc_id, name
+
+
+SETTLED = "row_name long, start long, stop long, no_id boolean, doc_id long, window binary"
+
 
-    def output(ranges: list[tuple[int, int, int]]) -> pa.RecordBatch:
-        columns = zip(*ranges) if ranges else ((), (), ())
-        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["row_name", "start", "stop"])
+def _settled(batches: Iterator[pa.RecordBatch], most_stretches: int) -> Iterator[pa.RecordBatch]:
+    """Ranges to remove, from rows in the order of their anchors, and the windows of anchors with too many stretches."""
 
-    anchor, found = None, []
+    def output(ranges: list[tuple]) -> pa.RecordBatch:
+        types = (pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.binary())
+        return pa.RecordBatch.from_arrays(
+            [pa.array([r[i] if i < len(r) else None for r in ranges], t) for i, t in enumerate(types)],
+            names=[f.split()[0] for f in SETTLED.split(", ")])
+
+    anchor, found, too_many = None, [], False
     for batch in batches:
         ranges = []
         columns = [batch.column(i).to_pylist() for i in range(7)]
@@ -209,8 +228,16 @@ def _settled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if own != anchor:
                 if len(found) > 1:
                     ranges += _merged([(p[2], p[3], end) for p, end in repeated_windows(found)])
-                anchor, found = own, []
+                anchor, found, too_many = own, [], False
             found.append(((no_id, doc_id, row_name, start), lead, stretch.as_py()))
+            if too_many or len(found) > most_stretches:
+                too_many = True
+                for place, _, text in found:
+                    ranges += _windows(place, text)
+                    if len(ranges) > 50_000:
+                        yield output(ranges)
+                        ranges = []
+                found = []
         yield output(ranges)
     if len(found) > 1:
         yield output(_merged([(p[2], p[3], end) for p, end in repeated_windows(found)]))
@@ -231,7 +258,15 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["doc_id", "n_bytes", "n_spans", "kept_text"])
 
 
-def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def _later_windows(windows: DataFrame) -> DataFrame:
+    """All but the first of the windows of each name."""
+    place = F.struct("no_id", "doc_id", "row_name", "start")
+    firsts = windows.groupBy("window").agg(F.min(place).alias("first"))
+    return windows.join(firsts, "window").where(place != F.col("first")).select("row_name", "start", "stop")
+
+
+def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                         most_stretches: int = MOST_STRETCHES) -> DataFrame:
     """``doc_id, n_bytes, n_spans, kept_text`` (BINARY, as cuts may part characters) of every row."""
     store = Warehouse.for_run(docs.sparkSession, "repeated-text")
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
@@ -240,7 +275,10 @@ def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str
     met = texts.mapInArrow(lambda batches: _meeting(batches, repeated), SCHEMA)
     # Rows that are settled already have no anchor; they are dealt by document.
     dealt = F.coalesce("anchor", "row_name")
-    ranges = (met.repartition(dealt).sortWithinPartitions("anchor").mapInArrow(_settled, "row_name long, start long, stop long"))
+    settled = store.save(met.repartition(dealt).sortWithinPartitions("anchor").mapInArrow(
+        lambda batches: _settled(batches, most_stretches), SETTLED), "settled")
+    ranges = settled.where("window IS NULL").select("row_name", "start", "stop").unionByName(
+        _later_windows(settled.where("window IS NOT NULL")))
     ranges = store.save(ranges.groupBy("row_name").agg(F.collect_list(F.struct("start", "stop")).alias("ranges")), "ranges")
 
     changed = build_repeat_filter(ranges.select("row_name"), times=1)

@@ -6,6 +6,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pytest
 
 from alphaloom.llm import exact_dedup, ngram_join, repeated_text
 from alphaloom.llm.suffix_order import suffix_array
@@ -96,7 +97,8 @@ def _brute_force(rows):
     return result
 
 
-def test_repeated_text_is_cut_as_by_comparing_all_windows(spark):
+@pytest.mark.parametrize("most_stretches", [repeated_text.MOST_STRETCHES, 5])
+def test_repeated_text_is_cut_as_by_comparing_all_windows(spark, most_stretches):
     chance = random.Random(8)
     passages = [" ".join(invented_words(100 + i, 40)) for i in range(4)]
     rows = []
@@ -108,7 +110,7 @@ def test_repeated_text_is_cut_as_by_comparing_all_windows(spark):
         at = chance.randint(0, len(text))
         rows.append((doc_id, text[:at] + chance.choice(("", "#")) + text[at:]))
     rows += [(60, None), (61, ""), (62, passages[0][:100]), (63, passages[0][:99])]
-    found = repeated_text.remove_repeated_text(spark.createDataFrame(rows, "doc_id long, text string").repartition(5))
+    found = repeated_text.remove_repeated_text(spark.createDataFrame(rows, "doc_id long, text string").repartition(5), most_stretches=most_stretches)
     assert {r.doc_id: (r.n_bytes, r.n_spans, bytes(r.kept_text)) for r in found.collect()} == _brute_force(rows)
 
 
