@@ -4,7 +4,7 @@ A text is split into words by the tokenizer's pattern and every distinct word of
 a batch becomes rows (word, position, token), one per byte at first.  A recursive
 query joins neighbouring tokens with the merge table and contracts the leftmost
 pair of lowest rank of each word, until no word has a pair left.  Decoding joins
-token rows with the vocabulary and concatenates their bytes in order.
+a document's token rows with the vocabulary and concatenates their bytes in order.
 
 Spark splits the documents over tasks and nothing is shuffled.  Words already
 encoded by a Python worker are remembered, up to a fixed number.  A null text
@@ -81,10 +81,10 @@ WITH RECURSIVE state(word, pos, token, done) AS (
 SELECT word, token FROM state WHERE done ORDER BY word, pos
 """
 
-DECODE = """
-SELECT seq, string_agg(hex_bytes, '' ORDER BY pos) AS hex_bytes
-FROM tokens JOIN vocabulary USING (token) GROUP BY seq
-"""
+# Tokens decoded at a time; a sequence may go on in the next part.
+DECODED_TOKENS = 500_000
+# The vocabulary spells each byte as the character of that number.
+DECODE = "SELECT string_agg(spelling, '' ORDER BY pos) FROM tokens JOIN vocabulary USING (token)"
 
 
 def load_ranks(spark: SparkSession, path: str) -> Broadcast:
@@ -106,12 +106,13 @@ class Codec:
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
         self.remembered_words = REMEMBERED_WORDS
-        # What words decode to that don't decode to themselves.
-        self.altered: dict[str, bytes] = {}
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
         self._add_table("merges", self._merges())
         self._add_table("vocabulary", pa.table({"token": pa.array(self.ranks.values(), pa.int32()),
-                                                "hex_bytes": [t.hex() for t in self.ranks]}))
+                                                "spelling": [t.decode("latin-1") for t in self.ranks]}))
+        # Bytes of each token; the last entry stands for ids that are none.
+        self.token_sizes = np.zeros(max(self.ranks.values()) + 2, np.int64)
+        self.token_sizes[list(self.ranks.values())] = list(map(len, self.ranks))
 
     @classmethod
     def of(cls, rank_file: bytes) -> Codec:
@@ -149,19 +150,23 @@ class Codec:
         return np.asarray(found["token"], np.int32), np.bincount(found["word"], minlength=len(words))
 
     def decode(self, tokens: np.ndarray, sizes: np.ndarray) -> list[bytes]:
-        """The bytes of each token sequence; the sequences follow one another in ``tokens``."""
-        decoded = [b""] * len(sizes)
-        if len(tokens):
-            starts = np.cumsum(sizes) - sizes
-            self.db.register("tokens", pa.table({
-                "seq": np.repeat(np.arange(len(sizes), dtype=np.int32), sizes),
-                "pos": np.arange(len(tokens)) - np.repeat(starts, sizes), "token": tokens}))
-            for seq, hex_bytes in self.db.execute(DECODE).fetchall():
-                decoded[seq] = bytes.fromhex(hex_bytes)
-        return decoded
+        """The bytes of each token sequence; the sequences follow one another in ``tokens``.
+
+        Ids that are no token decode to nothing.
+        """
+        parts = [b""]
+        for at in range(0, len(tokens), DECODED_TOKENS):
+            part = tokens[at:at + DECODED_TOKENS]
+            self.db.register("tokens", pa.table({"pos": np.arange(len(part), dtype=np.int32), "token": part}))
+            parts.append((self.db.execute(DECODE).fetchall()[0][0] or "").encode("latin-1"))
+        decoded = b"".join(parts)
+        nothing = len(self.token_sizes) - 1
+        token_ends = np.append(0, np.cumsum(self.token_sizes[np.where((tokens >= 0) & (tokens < nothing), tokens, nothing)]))
+        ends = token_ends[np.append(0, np.cumsum(sizes)).astype(np.int64)].tolist()
+        return [decoded[i:j] for i, j in zip(ends, ends[1:])]
 
     def _learn(self, words: set[str]) -> None:
-        """Encode and decode new words."""
+        """Encode new words."""
         whole, short, long = [], [], []
         for word in words:
             data = word.encode("utf-8", "replace")
@@ -175,8 +180,6 @@ class Codec:
                 tokens, sizes = np.array([self.ranks[data] for _, data in part], np.int32), np.ones(len(part), np.int64)
             names, packed, ends = [word for word, _ in part], tokens.tobytes(), np.cumsum(4 * sizes).tolist()
             self.recent.update(zip(names, (packed[i:j] for i, j in zip([0, *ends], ends))))
-            self.altered.update((word, decoded) for (word, data), decoded in zip(part, self.decode(tokens, sizes))
-                                if decoded != data)
 
     def _recall(self, words: set[str]) -> None:
         """Have all ``words`` in ``recent``."""
@@ -198,11 +201,8 @@ class Codec:
                 chars += len(texts[at] or "")
                 at += 1
             self._recall(set().union(*batch))
-            for text, words in zip(texts[at - len(batch):at], batch):
-                decoded = (text or "").encode("utf-8", "replace")
-                if self.altered and not self.altered.keys().isdisjoint(words):
-                    decoded = b"".join(self.altered.get(w) or w.encode("utf-8", "replace") for w in words)
-                yield np.frombuffer(b"".join(map(self.recent.__getitem__, words)), np.int32), decoded
+            ids = [np.frombuffer(b"".join(map(self.recent.__getitem__, words)), np.int32) for words in batch]
+            yield from zip(ids, self.decode(np.concatenate(ids), np.array(list(map(len, ids)))))
 
 
 def encode(text: Column, ranks: Broadcast, remembered_words: int = REMEMBERED_WORDS) -> Column:

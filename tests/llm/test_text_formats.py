@@ -27,6 +27,29 @@ def test_tokens_match_the_tokenizer_library(spark, data_root, odd_rows):
         assert r.token_ids == library.encode_ordinary(r.text or "") and r.intact and r.decoded == (r.text or "")
 
 
+def test_decoding_reads_the_ids(spark, monkeypatch):
+    codec = byte_bpe.Codec(byte_bpe.load_ranks(spark, jobs.rank_file()).value)
+    texts = ["the cat", None, "naïve cat", "", "a cat and the cat"]
+    monkeypatch.setattr(byte_bpe, "DECODED_TOKENS", 3)
+    assert [decoded for _, decoded in codec.encode(texts)] == [(t or "").encode() for t in texts]
+    # One wrong id shows in every text that holds it.
+    codec.recent[" cat"] = codec.recent["the"]
+    assert [decoded.decode() for _, decoded in codec.encode(texts)] == ["thethe", "", "naïvethe", "", "athe and thethe"]
+
+
+def test_digests_cover_ids_and_decoded_bytes(spark, odd_rows):
+    ranks = byte_bpe.load_ranks(spark, jobs.rank_file())
+    library = _encoding(ranks)
+    texts = spark.createDataFrame([(r[1],) for r in odd_rows], "text string")
+    found = texts.select("text", byte_bpe.round_trip_digests(F.col("text"), ranks).alias("d"))
+    for r in found.select("text", "d.*").collect():
+        ids = library.encode_ordinary(r.text or "")
+        assert (r.n_tokens, r.ids_sha256, r.decoded_sha256) == (
+            len(ids), hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest(),
+            hashlib.sha256((r.text or "").encode()).hexdigest())
+    assert found.where("false").select("d.*").count() == 0
+
+
 def test_archives_round_trip(spark):
     # Made-up pages: the long payload occurs three times, once without a page id.
     long = "<p>é</p>" * 200
