@@ -1,6 +1,6 @@
 """Exact deduplication of documents by a two-pass Bloom filter.
 
-Pass one builds a fixed-size filter of text hashes that may be repeated.  Pass
+Pass one builds a filter of text hashes that may be repeated.  Pass
 two sends only the rows that the filter names through a shuffle; every other
 row is known to be unique and passes straight through.
 

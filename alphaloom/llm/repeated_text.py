@@ -38,7 +38,6 @@ from .suffix_order import suffix_array
 LENGTH = 100
 ANCHOR = 16
 WINDOWS = LENGTH - ANCHOR + 1  # strings of ANCHOR bytes in a window
-FILTER_BITS = 28
 # Longer texts are searched in slices, whose windows follow one another.
 SLICE = 1 << 22
 # Stretches that together are longer are split by the distance of their windows from the anchor.  Parts that have
@@ -101,7 +100,7 @@ def _meeting(batches: Iterator[pa.RecordBatch], repeated: Broadcast) -> Iterator
         for doc_id, row_name, text in zip(batch.column("doc_id").to_pylist(), batch.column("row_name").to_pylist(),
                                           (t.as_py() or b"" for t in batch.column("text"))):
             anchors, starts, counts, at = stretches(text)
-            keep = is_named(anchors, named, FILTER_BITS)
+            keep = is_named(anchors, named)
             for anchor, start, count, place_of_anchor in zip(*(x[keep].tolist() for x in (anchors, starts, counts, at))):
                 stretch = text[start:start + count + LENGTH - 1]
                 place = (doc_id is None, doc_id or 0, row_name, start)
@@ -271,7 +270,9 @@ def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str
     store = Warehouse.for_run(docs.sparkSession, "repeated-text")
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
     texts = texts.withColumn("row_name", F.xxhash64("doc_id", "text"))
-    repeated = build_repeat_filter(texts.select("text").mapInArrow(_anchors, "anchor long"), FILTER_BITS)
+    # A window's smallest hash changes about twice in as many bytes as it has hashes.
+    n_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    repeated = build_repeat_filter(texts.select("text").mapInArrow(_anchors, "anchor long"), n_keys=2 * n_bytes // WINDOWS)
     met = texts.mapInArrow(lambda batches: _meeting(batches, repeated), SCHEMA)
     # Rows that are settled already have no anchor; they are dealt by document.
     dealt = F.coalesce("anchor", "row_name")

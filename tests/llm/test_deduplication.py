@@ -7,8 +7,9 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from alphaloom.llm import exact_dedup, ngram_join, repeated_text
+from alphaloom.llm import exact_dedup, ngram_join, repeat_filter, repeated_text
 from alphaloom.llm.suffix_order import suffix_array
 
 from .conftest import invented_words
@@ -23,6 +24,17 @@ def test_suffix_array_sorts_suffixes():
         assert suffix_array(text) == sorted(range(len(text)), key=lambda i: text[i:])
 
 
+@pytest.mark.parametrize("n", [0, 1_000, 2_000_000])
+def test_filters_grow_with_their_keys(spark, n):
+    # Every thousandth number comes twice.
+    numbers = spark.range(n).unionByName(spark.range(0, n, 1_000))
+    key = F.xxhash64("id")
+    repeated = repeat_filter.build_repeat_filter(numbers.select(key))
+    named = numbers.distinct().where(repeat_filter.may_repeat(key, repeated))
+    assert named.where("id % 1000 = 0").count() == -(-n // 1_000)
+    assert named.where("id % 1000 <> 0").count() <= n / 100
+
+
 def test_exact_groups_match_a_dictionary(odd_docs, odd_rows):
     groups = defaultdict(list)
     for doc_id, text, *_ in odd_rows:
