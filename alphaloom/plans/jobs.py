@@ -13,8 +13,8 @@ from pyspark.sql import types as T
 
 from ..config import DEFAULT_PARAMS, StrategyParams
 from ..functions.windows import rolling_zscore, series_window
-from ..operators import (cleaning, features, ledger, news, performance, quality, selection, sentiment, signals,
-                         sizing, splits, text_classifier, upsert, validation)
+from ..operators import (cleaning, features, ledger, news, performance, quality, research, selection, sentiment,
+                         signals, sizing, splits, text_classifier, upsert, validation)
 from ..sources import files, landing
 from ..sources.raw import RawInputs, table_path
 from ..sources.schemas import BAR_VALUE_COLUMNS, CLEAN_NEWS, METRIC_COLUMNS
@@ -506,6 +506,44 @@ def learn_signal_weights_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.learn_signal_weights(_pipeline(spark, data_dir, warehouse=wh, store={"alphas"}).alphas)
 
 
+# ---------------------------------------------------------------- studies
+
+
+def news_price_reaction_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean abnormal return per sentiment on the trading days around an article."""
+    pipe = _pipeline(spark, data_dir)
+    return research.news_price_reaction(pipe.returns_panel, pipe.scored_news)
+
+
+def strategy_ablation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Performance per ticker of the full strategy and of runs without sentiment, without the gate and a day late."""
+    wh = Warehouse.for_run(spark, "strategy_ablation")
+    features_read = _pipeline(spark, data_dir, warehouse=wh, store={"feature_store"}).feature_store
+    targets = wh.save(research.strategy_variants(features_read), "variant_targets")
+    metrics = performance.performance_metrics(research.backtest_variants(targets), key=["variant", "ticker"])
+    return metrics.select("variant", "ticker", "total_return", "annual_vol", "sharpe", "max_drawdown", "total_cost", "final_nav")
+
+
+def vendor_revision_impact_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What merging the landed bars would change in past regimes, targets and account values; merges into a copy."""
+    wh = Warehouse.for_run(spark, "vendor_revision_impact")
+    after = _upserted_bars(spark, data_dir, wh)
+    before = wh.load_latest("bars", before=2)
+    moods = wh.save(_pipeline(spark, data_dir).daily_sentiment, "daily_sentiment")
+
+    def backtest(bars: DataFrame, name: str) -> DataFrame:
+        own = Warehouse(spark, wh.path(name))
+        return _pipeline(spark, data_dir, warehouse=own, store={"targets", "backtest"}).with_stages(
+            clean_bars=bars.select("ticker", "date", *BAR_VALUE_COLUMNS), daily_sentiment=moods).backtest
+
+    return research.revision_impact(before, after, backtest(before, "before"), backtest(after, "after"))
+
+
+def simulate_yearly_risk_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance of loss and the 5% worst return and drawdown of each ticker's simulated years."""
+    return research.yearly_risk(_backtest(spark, data_dir))
+
+
 # ---------------------------------------------------------------- landed vendor data
 
 
