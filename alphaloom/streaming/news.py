@@ -1,10 +1,10 @@
 """Continuous news cleaning and daily sentiment.
 
 Raw news rows land as files in arrival (``seq``) order.  The first row of each
-(ticker, id) is kept.  Which keys were seen is a stored table, so a re-delivery is
-dropped however many batches later it comes: each batch reduces its own rows to
-the first of each key, in a hash aggregation, and drops the keys of earlier batches
-with an anti-join.  Everything runs in the JVM.
+(ticker, id) is kept.  Which keys were seen is stored (see ``seen_keys``), so a
+re-delivery is dropped however many batches later it comes: each batch reduces its own
+rows to the first of each key, in a hash aggregation, and drops the keys of earlier
+batches with an anti-join.  Everything runs in the JVM.
 
 A batch writes its rows under its own number and reads only what earlier batches
 wrote.  Replayed after a stop, it overwrites its own rows with the same ones.
@@ -22,9 +22,8 @@ from ..operators import sentiment
 from ..operators.news import CLEAN_NEWS_COLUMNS, dedup_news, normalize_news_dates
 from ..sources.schemas import CLEAN_NEWS, NEWS_RAW
 from ..sources.warehouse import Warehouse
+from .seen_keys import SeenKeys
 
-SEEN_KEYS = T.StructType([T.StructField("ticker", T.StringType()), T.StructField("id", T.StringType()),
-                          T.StructField("batch", T.LongType())])
 DAILY_PARTS = T.StructType([T.StructField("ticker", T.StringType()), T.StructField("date", T.DateType()),
                             T.StructField("sent_sum", T.DoubleType()), T.StructField("sent_count", T.LongType()),
                             T.StructField("batch", T.LongType()), T.StructField("month", T.StringType())])
@@ -49,13 +48,13 @@ def _before(warehouse: Warehouse, name: str, schema: T.StructType, batch_id: int
 
 def first_arrivals(batch: DataFrame, batch_id: int, warehouse: Warehouse) -> DataFrame:
     """The first row of every (ticker, id) that no earlier batch held; remembers the new keys."""
-    seen = _before(warehouse, "seen_keys", SEEN_KEYS, batch_id).select(
-        F.col("ticker").alias("_ticker"), F.col("id").alias("_id"))
+    keys = SeenKeys(warehouse)
+    seen = keys.before(batch_id, batch).select(F.col("ticker").alias("_ticker"), F.col("id").alias("_id"))
     columns = ["published_utc", "title", "description", "article_url"]
     new = dedup_news(batch, columns).join(
         seen, F.col("ticker").eqNullSafe(F.col("_ticker")) & F.col("id").eqNullSafe(F.col("_id")), "left_anti")
     new = warehouse.save(new, f"first_arrivals/{batch_id}")
-    _save_batch(new.select("ticker", "id"), warehouse, "seen_keys", batch_id)
+    keys.add(batch_id, new)
     return new
 
 
