@@ -68,7 +68,8 @@ def market_calendar(bars: DataFrame) -> DataFrame:
 
 def bar_gap_report(bars: DataFrame) -> DataFrame:
     """Per ticker: bars, span, market days expected and missing, longest run of missing days."""
-    cal = market_calendar(bars)
+    # Days stored in order take so few bytes that Spark would rather send all bars to every task than the calendar.
+    cal = F.broadcast(market_calendar(bars))
     located = bars.select("ticker", "date").join(cal, "date")
     w = series_window()
     # Gaps between consecutive market-day bars of a ticker, in market-day positions.

@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from alphaloom.operators import quality
 from alphaloom.plans import jobs
 from alphaloom.plans.pipeline import StrategyPipeline
 from alphaloom.sources.raw import read_table
@@ -62,6 +63,13 @@ def test_ledger_adds_no_shuffle_over_stored_targets(spark, pipeline, tmp_path):
     assert len(re.findall(r"Arguments: hashpartitioning\(", plan)) == 2
 
 
+def test_gap_report_sends_out_the_calendar_and_never_the_bars(spark, tmp_path):
+    spark.sql("SELECT concat('T', id % 9) AS ticker, date_add(DATE '2020-01-01', CAST(id DIV 9 AS INT)) AS date "
+              "FROM range(900)").write.parquet(str(tmp_path / "bars"))
+    plan = _plan(quality.bar_gap_report(spark.read.parquet(str(tmp_path / "bars"))))
+    assert "BroadcastHashJoin Inner BuildRight" in plan and "BuildLeft" not in plan
+
+
 def test_filters_reach_the_scan(spark, data_root):
     plan = _plan(jobs.scope_filter_job(spark, f"{data_root}/sf0.001"))
     assert "PushedFilters: [IsNotNull(date)" in plan or "GreaterThanOrEqual(date" in plan
