@@ -8,7 +8,7 @@ single ``withColumns``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from .columns import col_of
@@ -20,6 +20,16 @@ def series_window(key: str | list[str] = "ticker", order: str | list[str] = "dat
     return Window.partitionBy(*keys).orderBy(*orders)
 
 
+def dealt_by_series(rows: DataFrame, key: str | list[str] = "ticker") -> DataFrame:
+    """``rows`` partitioned for windows over ``key``, in as many parts as the session shuffles into.
+
+    Adaptive execution would merge shuffled parts up to a compressed size.  A chain of
+    windows takes many times that in memory: its sorts spill, and few tasks end unevenly.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def trailing(w: WindowSpec, n: int) -> WindowSpec:
     """The row and the n - 1 rows before it."""
     return w.rowsBetween(-(int(n) - 1), Window.currentRow)

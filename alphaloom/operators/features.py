@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_PARAMS, StrategyParams
-from ..functions.windows import rolling, series_window
+from ..functions.windows import dealt_by_series, rolling, series_window
 from ..sources.schemas import BAR_VALUE_COLUMNS
 from .cleaning import CLEAN_BARS_CTE
 
@@ -76,7 +76,7 @@ def build_feature_store_from_bars(bars: DataFrame, daily: DataFrame,
     ticker, for all windows, instead of once for the windows and twice again
     around a join on the finished panel.
     """
-    full = with_market_features(with_daily_sentiment(bars, daily), params)
+    full = with_market_features(dealt_by_series(with_daily_sentiment(bars, daily)), params)
     return full.where(F.col("_row") > 1).select(*PANEL_COLUMNS, *SENTIMENT_COLUMNS)
 
 

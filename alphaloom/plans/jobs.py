@@ -19,7 +19,7 @@ from ..sources import files, landing
 from ..sources.raw import RawInputs, table_path
 from ..sources.schemas import BAR_VALUE_COLUMNS, CLEAN_NEWS, METRIC_COLUMNS
 from ..sources.warehouse import Warehouse
-from .pipeline import ALPHA_OUTPUT, BACKTEST_OUTPUT, TARGET_OUTPUT, StrategyPipeline
+from .pipeline import ALPHA_OUTPUT, BACKTEST_OUTPUT, REPORT_TARGETS, TARGET_OUTPUT, StrategyPipeline
 
 # Scope used by the sector scope report: Technology names over 2020-2022.
 SCOPE_SECTOR = "Technology"
@@ -36,9 +36,11 @@ def _raw(spark: SparkSession, data_dir: str) -> RawInputs:
 
 
 def _pipeline(spark: SparkSession, data_dir: str, params: StrategyParams = DEFAULT_PARAMS,
-              warehouse: Warehouse | None = None, store: set[str] | None = None) -> StrategyPipeline:
+              warehouse: Warehouse | None = None, store: set[str] | None = None,
+              target_columns: list[str] | None = None) -> StrategyPipeline:
     raw = _raw(spark, data_dir)
-    return StrategyPipeline(raw.bar_history, raw.news_raw, raw.article_scores, params, warehouse, store=store)
+    return StrategyPipeline(raw.bar_history, raw.news_raw, raw.article_scores, params, warehouse, store=store,
+                            target_columns=target_columns)
 
 
 def _clean_bars(spark, data_dir) -> DataFrame:
@@ -375,7 +377,8 @@ def _stored_run(spark: SparkSession, data_dir: str) -> StrategyPipeline:
     raw = _raw(spark, data_dir)
     inputs = [table_path(data_dir, name) for name in ("bar_history", "news_raw", "article_scores")]
     return StrategyPipeline(raw.bar_history, raw.news_raw, raw.article_scores, DEFAULT_PARAMS,
-                            Warehouse.for_inputs(spark, "reports", inputs), store={"targets", "backtest", "metrics"}, reuse=True)
+                            Warehouse.for_inputs(spark, "reports", inputs), store={"targets", "backtest", "metrics"}, reuse=True,
+                            target_columns=REPORT_TARGETS)
 
 
 def _backtest(spark, data_dir) -> DataFrame:
@@ -533,7 +536,7 @@ def vendor_revision_impact_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def backtest(bars: DataFrame, name: str) -> DataFrame:
         own = Warehouse(spark, wh.path(name))
-        return _pipeline(spark, data_dir, warehouse=own, store={"targets", "backtest"}).with_stages(
+        return _pipeline(spark, data_dir, warehouse=own, store={"targets", "backtest"}, target_columns=REPORT_TARGETS).with_stages(
             clean_bars=bars.select("ticker", "date", *BAR_VALUE_COLUMNS), daily_sentiment=moods).backtest
 
     return research.revision_impact(before, after, backtest(before, "before"), backtest(after, "after"))

@@ -22,6 +22,8 @@ ALPHA_OUTPUT = ["ticker", "date", *signals.ALPHA_COLUMNS]
 TARGET_OUTPUT = ["ticker", "date", "close", "ret_1d", "liquidity_ok", "target_weight_raw", "exec_cost_bps"]
 # Stages that later stages window or group by ticker: stored bucketed by ticker.
 TICKER_SERIES_STAGES = {"returns_panel", "feature_store", "targets", "alphas", "backtest"}
+# What the ledger and the reports on a backtest read of the targets.
+REPORT_TARGETS = ["ticker", "date", "close", "ret_1d", "regime", "target_weight_raw", "exec_cost_bps"]
 BACKTEST_OUTPUT = ["ticker", "date", "position_weight", "turnover", "trade_cost", "nav", "strategy_ret_1d"]
 
 
@@ -35,7 +37,8 @@ class StrategyPipeline:
     def __init__(self, raw_bars: DataFrame, raw_news: DataFrame | None, scores: DataFrame | None,
                  params: StrategyParams = DEFAULT_PARAMS, warehouse: Warehouse | None = None,
                  scored_news: DataFrame | None = None, strict: bool = True,
-                 store: set[str] | None = None, labels: DataFrame | None = None, reuse: bool = False):
+                 store: set[str] | None = None, labels: DataFrame | None = None, reuse: bool = False,
+                 target_columns: list[str] | None = None):
         self.raw_bars = raw_bars
         self.raw_news = raw_news
         self.scores = scores
@@ -49,6 +52,8 @@ class StrategyPipeline:
         self.labels = labels
         # Read stages that the warehouse already holds instead of building them again.
         self.reuse = reuse
+        # Columns that the targets and the backtest carry (all when not given; ``alphas`` needs them all).
+        self.target_columns = target_columns
         self._given: set[str] = set()
 
     def with_stages(self, **stages: DataFrame) -> "StrategyPipeline":
@@ -120,7 +125,8 @@ class StrategyPipeline:
     def targets(self) -> DataFrame:
         """Feature store + signals + sizing in one pass over the ticker windows."""
         alphas = signals.with_alphas(self.feature_store, self.params)
-        return self._store(sizing.with_position_sizing(alphas, self.params), "targets")
+        sized = sizing.with_position_sizing(alphas, self.params)
+        return self._store(sized.select(*self.target_columns) if self.target_columns else sized, "targets")
 
     @cached_property
     def alphas(self) -> DataFrame:
