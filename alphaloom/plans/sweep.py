@@ -27,7 +27,8 @@ from .pipeline import BACKTEST_OUTPUT, StrategyPipeline
 STRUCTURAL = ("vol_lookback", "mom_lookback", "rev_lookback", "z_window")
 SCALAR = ("vol_regime_threshold", "max_position", "min_adv_dollars", "vol_target", "base_cost_bps", "slip_bps",
           "initial_capital", "max_turnover")
-
+# The parameters that the ledger reads.
+LEDGER_PARAMS = ("initial_capital", "max_turnover", "rebalance_weekday")
 
 ACCOUNT = ["config_id", "ticker"]
 
@@ -61,9 +62,9 @@ def sweep_backtests(raw_bars: DataFrame, raw_news: DataFrame, scores: DataFrame,
     rows = z_all.join(cfg, list(STRUCTURAL))
     as_columns = replace(base, rebalance_weekday=F.col("rebalance_weekday"),
                          **{c: F.col(c) for c in SCALAR})
-    # Stored: the ledger reads the targets twice.
-    targets = warehouse.save(sizing.with_position_sizing(signals.gate_signals(rows, as_columns), as_columns),
-                             "sweep_targets")
+    # Stored: the ledger reads the targets twice.  There is a row per parameter set, so only what the ledger needs.
+    targets = warehouse.save(sizing.with_position_sizing(signals.gate_signals(rows, as_columns), as_columns).select(
+        *ACCOUNT, "date", "ret_1d", "target_weight_raw", "exec_cost_bps", *LEDGER_PARAMS), "sweep_targets")
     return ledger.backtest_weekly(targets, as_columns, key=ACCOUNT).select(
         F.col("config_id").cast("long").alias("config_id"), *BACKTEST_OUTPUT)
 
