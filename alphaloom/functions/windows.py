@@ -24,7 +24,7 @@ def dealt_by_series(rows: DataFrame, key: str | list[str] = "ticker") -> DataFra
     """``rows`` partitioned for windows over ``key``, in as many parts as the session shuffles into.
 
     Adaptive execution would merge shuffled parts up to a compressed size.  A chain of
-    windows takes many times that in memory: its sorts spill, and few tasks end unevenly.
+    windows takes many times that in memory: its sorts can spill, and few tasks end unevenly.
     """
     keys = [key] if isinstance(key, str) else list(key)
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

@@ -19,6 +19,8 @@ from . import ledger, signals, sizing
 REACTION_DAYS = range(-5, 11)
 SENTIMENTS = {1: "positive", 0: "neutral", -1: "negative"}
 
+VARIANTS = ("full", "no_sentiment", "no_gate", "next_day")
+
 STRETCH_DAYS = 21
 STRETCHES = 12
 # Keeps the sampling error of a 5% quantile's rank near 0.2 points.
@@ -65,18 +67,19 @@ def strategy_variants(feature_store: DataFrame, params: StrategyParams = DEFAULT
     ``no_sentiment`` scores every article 0, ``no_gate`` blends every row with the
     risk_on weights, and ``next_day`` trades on the target of the row before.
     """
-    z = signals.with_raw_signal_zscores(feature_store, params)
+    # The signal windows run once, for all variants.
+    z = signals.with_raw_signal_zscores(feature_store, params).select(
+        "ticker", "date", "ret_1d", "adv_dollars_20d", "v", *signals.RAW_Z_COLUMNS)
+    rows = z.withColumn("variant", F.explode(F.array(*map(F.lit, VARIANTS))))
     # A signal that never changes has a score of 0 wherever its window is full.
-    silent = z.withColumn("sentiment_z", F.when(F.col("sentiment_z").isNotNull(), F.lit(0.0)))
-    ungated = replace(params, risk_off_weights=params.risk_on_weights)
-
-    def targets(variant: str, rows: DataFrame, own: StrategyParams = params) -> DataFrame:
-        return sizing.with_position_sizing(signals.gate_signals(rows, own), own).select(
-            F.lit(variant).alias("variant"), "ticker", "date", "ret_1d", "target_weight_raw", "exec_cost_bps")
-
-    late = targets("next_day", z).withColumn("target_weight_raw", F.lag("target_weight_raw", 1, 0.0).over(series_window()))
-    return (targets("full", z).unionByName(targets("no_sentiment", silent))
-            .unionByName(targets("no_gate", z, ungated)).unionByName(late))
+    silent = (F.col("variant") == "no_sentiment") & F.col("sentiment_z").isNotNull()
+    rows = rows.withColumn("sentiment_z", F.when(silent, F.lit(0.0)).otherwise(F.col("sentiment_z")))
+    # No volatility exceeds a missing threshold, so every row counts as risk_on.
+    own = replace(params, vol_regime_threshold=F.when(F.col("variant") != "no_gate", F.lit(float(params.vol_regime_threshold))))
+    targets = sizing.with_position_sizing(signals.gate_signals(rows, own), own).select(
+        "variant", "ticker", "date", "ret_1d", "target_weight_raw", "exec_cost_bps")
+    late = F.lag("target_weight_raw", 1, 0.0).over(series_window(["variant", "ticker"]))
+    return targets.withColumn("target_weight_raw", F.when(F.col("variant") == "next_day", late).otherwise(F.col("target_weight_raw")))
 
 
 def backtest_variants(targets: DataFrame, params: StrategyParams = DEFAULT_PARAMS) -> DataFrame:

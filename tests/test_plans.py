@@ -6,10 +6,12 @@ import re
 
 import pytest
 
-from alphaloom.operators import quality
+from alphaloom.operators import quality, research
 from alphaloom.plans import jobs
-from alphaloom.plans.pipeline import StrategyPipeline
-from alphaloom.sources.raw import read_table
+from alphaloom.plans.pipeline import REPORT_TARGETS, StrategyPipeline
+from alphaloom.plans.sweep import LEDGER_PARAMS, sweep_backtests
+from alphaloom.sources.raw import RawInputs, read_table
+from alphaloom.sources.warehouse import Warehouse
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 
@@ -70,6 +72,28 @@ def test_gap_report_sends_out_the_calendar_and_never_the_bars(spark, tmp_path):
     assert "BroadcastHashJoin Inner BuildRight" in plan and "BuildLeft" not in plan
 
 
+def test_series_windows_run_in_as_many_tasks_as_the_session_shuffles_into(pipeline):
+    # Adaptive execution merges other shuffles into few parts, whose windows can spill.
+    assert re.search(r"hashpartitioning\(ticker#\d+, 8\), REPARTITION_BY_NUM", _plan(pipeline.feature_store))
+
+
+def test_reports_store_only_the_columns_they_read(spark, data_root):
+    assert jobs._stored_run(spark, f"{data_root}/sf0.001").targets.columns == REPORT_TARGETS
+
+
+def test_variants_share_one_pass_over_the_signal_windows(pipeline):
+    plan = _plan(research.strategy_variants(pipeline.feature_store))
+    assert len([line for line in plan.splitlines() if "ReadSchema" in line and "close" in line]) == 1
+
+
+def test_a_sweep_stores_what_its_ledger_reads(spark, data_root):
+    raw = RawInputs(spark, f"{data_root}/sf0.001")
+    wh = Warehouse.for_run(spark, "sweep-columns-test")
+    sweep_backtests(raw.bar_history, raw.news_raw, raw.article_scores, raw.strategy_configs.where("config_id = 1"), wh)
+    assert wh.load("sweep_targets").columns == [
+        "config_id", "ticker", "date", "ret_1d", "target_weight_raw", "exec_cost_bps", *LEDGER_PARAMS]
+
+
 def test_filters_reach_the_scan(spark, data_root):
     plan = _plan(jobs.scope_filter_job(spark, f"{data_root}/sf0.001"))
     assert "PushedFilters: [IsNotNull(date)" in plan or "GreaterThanOrEqual(date" in plan
