@@ -7,11 +7,12 @@ reads the input as it is, not what is left of it.
 Every window of ``LENGTH`` bytes is named by the smallest hash of the short strings
 inside it, its anchor.  Equal windows have equal anchors, and neighbouring windows
 mostly share one, so texts fall into stretches of windows with a common anchor.  A
-Bloom filter picks the anchors that may occur twice; only their stretches are
-shuffled, equal ones reduced to the first within each task.  The stretches that
-meet at an anchor are then ordered in one suffix array, where equal windows are
-neighbours, and all but the first of each are removed.  An anchor inside a very
-common phrase can bring a stretch from every document.  Beyond ``MOST_STRETCHES``, its
+window reaches at least ``REACH`` bytes further than its anchor on one side.  A Bloom
+filter picks the anchors that may occur twice together with those bytes; only windows
+around them are shuffled, equal stretches reduced to the first within each task.  The
+stretches that meet at their anchors are then ordered in suffix arrays, where equal
+windows have one rank, and all but the first of each are removed.  An anchor inside a
+very common phrase can bring a stretch from every document.  Beyond ``MOST_STRETCHES``, its
 windows become rows named by a digest, and Spark finds the first of each as a minimum.
 
 A null text is an empty one.  Rows that share both id and text are one document; a
@@ -20,7 +21,6 @@ null id comes after all others.
 
 from __future__ import annotations
 
-import bisect
 import hashlib
 from collections.abc import Iterator
 
@@ -33,16 +33,17 @@ from pyspark.sql import functions as F
 from ..sources.warehouse import Warehouse
 from .ngram_join import BYTE_VALUES, base_powers, mix_bits
 from .repeat_filter import build_repeat_filter, is_named, may_repeat, unpack
-from .suffix_order import suffix_array
+from .suffix_order import prefix_ranks
 
 LENGTH = 100
 ANCHOR = 16
 WINDOWS = LENGTH - ANCHOR + 1  # strings of ANCHOR bytes in a window
+REACH = (LENGTH - ANCHOR) // 2
 # Longer texts are searched in slices, whose windows follow one another.
 SLICE = 1 << 22
-# Stretches that together are longer are split by the distance of their windows from the anchor.  Parts that have
-# become equal then count once, which leaves far less text for the suffix arrays, the slowest step.
-MAX_ARRAY = 300
+# Bytes ordered in one suffix array, which takes some fifty times as much memory.  Stretches of many anchors share an
+# array; those of one anchor that are longer together are split by the distance of their windows from it.
+MAX_ARRAY = 1 << 20
 
 # Different stretches at one anchor that a task holds at once: a few megabytes.
 MOST_STRETCHES = 20_000
@@ -51,8 +52,12 @@ MOST_STRETCHES = 20_000
 Place = tuple[bool, int, int, int]
 
 
-def stretches(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor, first window, number of windows and place of the anchor of each stretch of a text."""
+def stretches(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The stretches of a text, each parted by the side of the anchor on which its windows reach further.
+
+    Of each part: its anchor, the hash of the anchor with ``REACH`` bytes on that side, the first window, the number of
+    windows and the place of the anchor.
+    """
     found = []
     for base in range(0, len(text) - LENGTH + 1, SLICE):
         part = np.frombuffer(text, np.uint8, min(len(text) - base, SLICE + LENGTH - 1), base)
@@ -67,15 +72,20 @@ def stretches(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
             step = min(width, WINDOWS - width)
             least, width = np.minimum(least[:-step], least[step:]), width + step
         at = (least & low_bits).astype(np.int64)
-        first = np.flatnonzero(np.diff(at, prepend=-1))
-        found.append((hashes[at[first]].view(np.int64), first + base, np.diff(first, append=len(at)), at[first] + base))
-    return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.empty(0, np.int64),) * 4
+        before = np.arange(len(at)) < at - REACH
+        first = np.flatnonzero((np.diff(at, prepend=-1) != 0) | np.diff(before, prepend=False))
+        count, at, before = np.diff(first, append=len(at)), at[first], before[first]
+        begin = at - REACH * before
+        sides = mix_bits((sums[begin + ANCHOR + REACH] - sums[begin]) * inverse[begin])
+        sides[before] = ~sides[before]  # one string before an anchor and after another does not repeat
+        found.append((hashes[at].view(np.int64), sides.view(np.int64), first + base, count, at + base))
+    return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.empty(0, np.int64),) * 5
 
 
-def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [np.empty(0, np.int64), *(stretches(text.as_py() or b"")[0] for text in batch.column("text"))]
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found))], names=["anchor"])
+        found = [np.empty(0, np.int64), *(stretches(text.as_py() or b"")[1] for text in batch.column("text"))]
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found))], names=["side"])
 
 
 SCHEMA = "anchor long, no_id boolean, doc_id long, row_name long, start long, stop long, lead int, stretch binary"
@@ -92,16 +102,21 @@ def _removed(place: Place, stop: int) -> tuple:
 
 
 def _meeting(batches: Iterator[pa.RecordBatch], repeated: Broadcast) -> Iterator[pa.RecordBatch]:
-    """Stretches whose anchor may occur twice, the first of equal ones; what the others cover is removed."""
+    """Stretches whose windows may occur twice, the first of equal ones; what the others cover is removed."""
     named = unpack(repeated)
     firsts: dict[bytes, tuple[Place, int, int]] = {}
     for batch in batches:
         removed = []
         for doc_id, row_name, text in zip(batch.column("doc_id").to_pylist(), batch.column("row_name").to_pylist(),
                                           (t.as_py() or b"" for t in batch.column("text"))):
-            anchors, starts, counts, at = stretches(text)
-            keep = is_named(anchors, named)
-            for anchor, start, count, place_of_anchor in zip(*(x[keep].tolist() for x in (anchors, starts, counts, at))):
+            anchors, sides, starts, counts, at = stretches(text)
+            keep = is_named(sides, named)
+            anchors, starts, counts, at = (x[keep] for x in (anchors, starts, counts, at))
+            # Both parts of a stretch go as one.
+            whole = np.flatnonzero(np.diff(at, prepend=-1))
+            counts = np.add.reduceat(counts, whole) if len(whole) else counts
+            for anchor, start, count, place_of_anchor in zip(
+                    anchors[whole].tolist(), starts[whole].tolist(), counts.tolist(), at[whole].tolist()):
                 stretch = text[start:start + count + LENGTH - 1]
                 place = (doc_id is None, doc_id or 0, row_name, start)
                 first = firsts.setdefault(stretch, (place, anchor, place_of_anchor - start))
@@ -127,62 +142,51 @@ def _meeting(batches: Iterator[pa.RecordBatch], repeated: Broadcast) -> Iterator
 
 
 def repeated_windows(found: list[tuple[Place, int, bytes]]) -> Iterator[tuple[Place, int]]:
-    """Ranges of text covered by windows that occur earlier, in stretches (place, lead, text) around one anchor."""
+    """Ranges of text covered by windows that occur earlier, in stretches (place, lead, text) around their anchors."""
     firsts: dict[tuple[int, bytes], Place] = {}
     for place, lead, stretch in found:
-        first = firsts.setdefault((lead, stretch), place)
-        if first != place:
-            firsts[lead, stretch] = min(first, place)
-            later = max(first, place)
-            yield later, later[3] + len(stretch)
+        yield from _later_copy(firsts, place, lead, stretch)
     if len(firsts) < 2:
         return
-    parts = [(place, lead, stretch) for (lead, stretch), place in firsts.items()]
-    # Equal windows are equally far from their anchor.
-    most, least = max(lead for _, lead, _ in parts), min(lead - len(stretch) + LENGTH for _, lead, stretch in parts)
-    if most == least:
-        return  # single windows, and all different
-    if sum(len(p[2]) for p in parts) > MAX_ARRAY:
-        # Far and near windows can be told apart first.
+    if sum(len(stretch) for _, stretch in firsts) > MAX_ARRAY:
+        # Equal windows are equally far from their anchor, so that far and near ones can be told apart first.
+        most, least = max(lead for lead, _ in firsts), min(lead - len(stretch) + LENGTH for lead, stretch in firsts)
+        if most == least:
+            return  # single windows, and all different
         middle = (least + most) // 2
-        far = [(place, lead, stretch[:lead - middle - 1 + LENGTH]) for place, lead, stretch in parts if lead > middle]
-        near = [((*place[:3], place[3] + max(0, lead - middle)), min(lead, middle), stretch[max(0, lead - middle):])
-                for place, lead, stretch in parts if lead - len(stretch) + LENGTH <= middle]
-        yield from repeated_windows(far)
-        yield from repeated_windows(near)
+        parts = [(place, lead, stretch) for (lead, stretch), place in firsts.items()]
+        yield from repeated_windows([(place, lead, stretch[:lead - middle - 1 + LENGTH])
+                                     for place, lead, stretch in parts if lead > middle])
+        yield from repeated_windows(
+            [((*place[:3], place[3] + max(0, lead - middle)), min(lead, middle), stretch[max(0, lead - middle):])
+             for place, lead, stretch in parts if lead - len(stretch) + LENGTH <= middle])
         return
 
-    # UTF-8 has neither FF nor FE: one parts the stretches, the other stands for 0, which ends the whole.
-    joined = b"\xff".join(p[2] for p in parts).replace(b"\0", b"\xfe") + b"\xff\0"
-    begins, whole = [], bytearray(len(joined))
-    at = 0
-    for _, _, stretch in parts:
-        begins.append(at)
-        whole[at:at + len(stretch) - LENGTH + 1] = b"\1" * (len(stretch) - LENGTH + 1)
-        at += len(stretch) + 1
-
-    def settle(equal: list[int]) -> Iterator[tuple[Place, int]]:
-        places = []
-        for start in equal:
-            i = bisect.bisect_right(begins, start) - 1
-            place = parts[i][0]
-            places.append((*place[:3], place[3] + start - begins[i]))
-        first = min(places)
-        return ((p, p[3] + LENGTH) for p in places if p != first)
-
-    equal: list[int] = []
-    window = b""
-    for start in suffix_array(joined):
-        if whole[start]:
-            own = joined[start:start + LENGTH]
-            if own == window:
-                equal.append(start)
-            else:
-                if len(equal) > 1:
-                    yield from settle(equal)
-                equal, window = [start], own
-    if len(equal) > 1:
-        yield from settle(equal)
+    # In the order of their places, so that the first of equal windows is the one to stay.
+    parts = sorted((place, stretch) for (_, stretch), place in firsts.items())
+    sizes = np.array([len(stretch) for _, stretch in parts])
+    begins = np.cumsum(sizes) - sizes
+    ranks = prefix_ranks(np.frombuffer(b"".join(stretch for _, stretch in parts), np.uint8), LENGTH)
+    windows = np.flatnonzero(np.arange(len(ranks)) <= np.repeat(begins + sizes - LENGTH, sizes))
+    first = np.full(len(ranks) + 1, len(ranks))
+    np.minimum.at(first, ranks[windows], windows)
+    later = windows[first[ranks[windows]] < windows]
+    # Windows that follow one another cover one range.
+    begins_run = np.diff(later, prepend=-2) != 1
+    ends_run = np.diff(later, append=len(ranks) + 1) != 1
+    for start, last in zip(later[begins_run].tolist(), later[ends_run].tolist()):
+        i = int(np.searchsorted(begins, start, "right")) - 1
+        place, begin = parts[i][0], int(begins[i])
+        yield (*place[:3], place[3] + start - begin), place[3] + last - begin + LENGTH
+
+
+def _later_copy(firsts: dict[tuple[int, bytes], Place], place: Place, lead: int, stretch: bytes) -> Iterator[tuple[Place, int]]:
+    """Note a stretch in ``firsts``; of two equal ones the later is covered as a whole."""
+    first = firsts.setdefault((lead, stretch), place)
+    if first != place:
+        firsts[lead, stretch] = min(first, place)
+        later = max(first, place)
+        yield later, later[3] + len(stretch)
 
 
 def _merged(ranges: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
@@ -216,7 +220,11 @@ def _settled(batches: Iterator[pa.RecordBatch], most_stretches: int) -> Iterator
             [pa.array([r[i] if i < len(r) else None for r in ranges], t) for i, t in enumerate(types)],
             names=[f.split()[0] for f in SETTLED.split(", ")])
 
-    anchor, found, too_many = None, [], False
+    def settle() -> list[tuple]:
+        return _merged([(p[2], p[3], end) for p, end in repeated_windows(waiting)])
+
+    anchor, firsts, too_many = None, {}, False  # the different stretches at the current anchor
+    waiting, size = [], 0  # those of anchors before
     for batch in batches:
         ranges = []
         columns = [batch.column(i).to_pylist() for i in range(7)]
@@ -225,21 +233,26 @@ def _settled(batches: Iterator[pa.RecordBatch], most_stretches: int) -> Iterator
                 ranges.append((row_name, start, stop))
                 continue
             if own != anchor:
-                if len(found) > 1:
-                    ranges += _merged([(p[2], p[3], end) for p, end in repeated_windows(found)])
-                anchor, found, too_many = own, [], False
-            found.append(((no_id, doc_id, row_name, start), lead, stretch.as_py()))
-            if too_many or len(found) > most_stretches:
+                if len(firsts) > 1:
+                    waiting += [(place, lead, text) for (lead, text), place in firsts.items()]
+                    size += sum(len(text) for _, text in firsts)
+                if size > MAX_ARRAY // 2:
+                    ranges += settle()
+                    waiting, size = [], 0
+                anchor, firsts, too_many = own, {}, False
+            place = no_id, doc_id, row_name, start
+            ranges += [(p[2], p[3], end) for p, end in _later_copy(firsts, place, lead, stretch.as_py())]
+            if too_many or len(firsts) > most_stretches:
                 too_many = True
-                for place, _, text in found:
-                    ranges += _windows(place, text)
+                for (_, text), first in firsts.items():
+                    ranges += _windows(first, text)
                     if len(ranges) > 50_000:
                         yield output(ranges)
                         ranges = []
-                found = []
+                firsts = {}
         yield output(ranges)
-    if len(found) > 1:
-        yield output(_merged([(p[2], p[3], end) for p, end in repeated_windows(found)]))
+    waiting += [(place, lead, text) for (lead, text), place in firsts.items()]
+    yield output(settle())
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -270,9 +283,9 @@ def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str
     store = Warehouse.for_run(docs.sparkSession, "repeated-text")
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
     texts = texts.withColumn("row_name", F.xxhash64("doc_id", "text"))
-    # A window's smallest hash changes about twice in as many bytes as it has hashes.
+    # A window's smallest hash changes about twice in as many bytes as it has hashes; about half of the stretches have two parts.
     n_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    repeated = build_repeat_filter(texts.select("text").mapInArrow(_anchors, "anchor long"), n_keys=2 * n_bytes // WINDOWS)
+    repeated = build_repeat_filter(texts.select("text").mapInArrow(_sides, "side long"), n_keys=3 * n_bytes // WINDOWS)
     met = texts.mapInArrow(lambda batches: _meeting(batches, repeated), SCHEMA)
     # Rows that are settled already have no anchor; they are dealt by document.
     dealt = F.coalesce("anchor", "row_name")

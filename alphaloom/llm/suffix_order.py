@@ -1,68 +1,46 @@
-"""Suffix arrays in linear time by grouping suffixes under their Lyndon prefixes.
+"""Suffix arrays by doubling: suffixes in the order of 8, 16, 32, ... of their first bytes.
 
-Suffixes start out grouped by their first symbol.  The groups are processed from
-the highest down.  Each suffix of a group points to the nearest earlier suffix of a
-lower group; suffixes that are pointed to move up into new groups, the further the
-more pointers they have.  At the end every group shares its longest Lyndon prefix.
-A second pass emits the order: each suffix emitted places those whose Lyndon
-prefix ends right before it, so that nothing is ever renamed or sorted again.
+A suffix's place among all for the first ``n`` bytes, and that of the suffix ``n``
+bytes further on, together order it by its first ``2 * n`` bytes.  So every step is one
+sort of numbers, whatever the text repeats.
 """
 
 from __future__ import annotations
 
+import numpy as np
+
+
+def prefix_ranks(text: np.ndarray, depth: int) -> np.ndarray:
+    """The rank of every suffix of ``text`` (bytes) by its first ``depth`` bytes, at least 8; equal ones share a rank.
+
+    A suffix that ends before goes on with zeros.
+    """
+    keys, width = text.astype(np.uint64), 1
+    while width < 8:
+        keys, width = (keys << np.uint64(8 * width)) | _shifted(keys, width), 2 * width
+    ranks, most = _ranked(keys)
+    while width < depth and most < len(text):
+        step = min(width, depth - width)
+        ranks, most = _ranked(ranks * np.uint64(most + 1) + _shifted(ranks, step))
+        width += step
+    return ranks.astype(np.int64)
 
-def suffix_array(text: bytes) -> list[int]:
-    """Starts of the suffixes of ``text`` in order.  The last byte must be lower than all others."""
-    size = len(text)
-    order = sorted(range(size), key=text.__getitem__)
-    place, group, sizes = [0] * size, [0] * size, [0] * size
-    start = 0
-    for i, suffix in enumerate(order):
-        if i and text[suffix] != text[order[i - 1]]:
-            start = i
-        place[suffix], group[suffix] = i, start
-        sizes[start] += 1
-    before = list(range(-1, size - 1))  # the nearest earlier suffix of a lower group, once its group is processed
 
-    end = size
-    while end:
-        start = group[order[end - 1]]
-        pointers: dict[int, int] = {}
-        for suffix in order[start:end]:
-            lower = before[suffix]
-            while lower >= 0 and group[lower] >= start:
-                lower = before[lower]
-            before[suffix] = lower
-            if lower >= 0:
-                pointers[lower] = pointers.get(lower, 0) + 1
-        end = start
-        levels = set(pointers.values())
-        for level in sorted(levels, reverse=True) if len(levels) > 1 else levels:
-            moved: dict[int, list[int]] = {}
-            for suffix, times in pointers.items():
-                old = group[suffix]
-                if times == level and sizes[old] > 1:
-                    moved.setdefault(old, []).append(suffix)
-            for old, suffixes in moved.items():
-                if len(suffixes) == sizes[old]:
-                    continue  # the whole group moves up, that is, stays where it is
-                new = old + sizes[old] - len(suffixes)
-                for to, suffix in enumerate(suffixes, new):
-                    at, other = place[suffix], order[to]
-                    order[at], order[to] = other, suffix
-                    place[other], place[suffix] = at, to
-                    group[suffix] = new
-                sizes[old] -= len(suffixes)
-                sizes[new] = len(suffixes)
+def _shifted(values: np.ndarray, by: int) -> np.ndarray:
+    return np.concatenate([values[by:], np.zeros(min(by, len(values)), values.dtype)])
 
-    free, placed = list(range(size)), bytearray(size)
-    order[0], placed[-1] = size - 1, 1
-    for i in range(size):
-        suffix = order[i] - 1
-        while suffix >= 0 and not placed[suffix]:
-            start = group[suffix]
-            order[free[start]] = suffix
-            free[start] += 1
-            placed[suffix] = 1
-            suffix = before[suffix]
-    return order
+
+def _ranked(keys: np.ndarray) -> tuple[np.ndarray, int]:
+    """The rank of each key among the different ones, from 1, and how many those are."""
+    order = np.argsort(keys)
+    ordered = keys[order]
+    new = np.ones(len(keys), np.uint64)
+    new[1:] = ordered[1:] != ordered[:-1]
+    ranks = np.empty(len(keys), np.uint64)
+    ranks[order] = np.cumsum(new, dtype=np.uint64)
+    return ranks, int(ranks[order[-1]]) if len(keys) else 0
+
+
+def suffix_array(text: bytes) -> list[int]:
+    """Starts of the suffixes of ``text`` in order.  The last byte must be lower than all others."""
+    return np.argsort(prefix_ranks(np.frombuffer(text, np.uint8), len(text))).tolist()

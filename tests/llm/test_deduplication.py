@@ -126,6 +126,19 @@ def test_repeated_text_is_cut_as_by_comparing_all_windows(spark, most_stretches)
     assert {r.doc_id: (r.n_bytes, r.n_spans, bytes(r.kept_text)) for r in found.collect()} == _brute_force(rows)
 
 
+def test_only_texts_with_a_common_window_can_meet():
+    own = [" ".join(invented_words(i, 60)).encode() for i in range(40)]
+    phrase = " ".join(invented_words(99, 40)).encode()
+
+    def met(shared):
+        sides = [set(repeated_text.stretches(text[:150] + shared + text[150:])[1].tolist()) for text in own]
+        return [bool(a & b) for a, b in zip(sides, sides[1:])]
+
+    # A phrase too short for its anchor and the bytes beside it brings nothing together.
+    assert not any(met(phrase[:repeated_text.ANCHOR + repeated_text.REACH - 2]))
+    assert all(met(phrase[:100]))
+
+
 def test_large_meetings_are_split_without_losing_windows(monkeypatch):
     text = " ".join(invented_words(1, 40)).encode()
     found = []
