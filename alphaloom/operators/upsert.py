@@ -79,19 +79,29 @@ def history_news(clean: DataFrame) -> DataFrame:
     })
 
 
+def _not_in_history(history: DataFrame, page_versions: DataFrame) -> DataFrame:
+    """Page versions of the (ticker, id) that history lacks."""
+    keys = history.select(F.col("ticker").alias("_k_ticker"), F.col("id").alias("_k_id"))
+    key_match = (F.col("ticker") == F.col("_k_ticker")) & F.col("id").eqNullSafe(F.col("_k_id"))
+    return page_versions.join(keys, key_match, "left_anti")
+
+
 def merge_news(stored: DataFrame, page_versions: DataFrame) -> DataFrame:
-    """One row per (ticker, id): the history row if there is one, else the earliest-arrived page version."""
+    """The rows from pages that belong beside the history rows of ``stored``.
+
+    One row per (ticker, id) that history lacks: its earliest-arrived page version.
+    History rows never change, so they are not among the result, and only their keys are read.
+    """
     values = [c for c in STORED_NEWS_COLUMNS if c not in ("ticker", "id")]
-    both = stored.select(*STORED_NEWS_COLUMNS).unionByName(page_versions.select(*STORED_NEWS_COLUMNS))
-    first = F.min_by(F.struct(*values), F.struct(F.col("origin") != "history", "_arrival")).alias("_f")
-    return both.groupBy("ticker", "id").agg(first).select("ticker", "id", *[f"_f.{c}" for c in values])
+    pages = stored.where("origin <> 'history'").select(*STORED_NEWS_COLUMNS).unionByName(page_versions.select(*STORED_NEWS_COLUMNS))
+    first = F.min_by(F.struct(*values), "_arrival").alias("_f")
+    versions = pages.groupBy("ticker", "id").agg(first).select("ticker", "id", *[f"_f.{c}" for c in values])
+    return _not_in_history(stored.where("origin = 'history'"), versions)
 
 
 def insert_news(history: DataFrame, page_versions: DataFrame) -> DataFrame:
     """History rows unchanged plus the first page version of keys history lacks, when dated."""
-    keys = history.select(F.col("ticker").alias("_k_ticker"), F.col("id").alias("_k_id"))
-    key_match = (F.col("ticker") == F.col("_k_ticker")) & F.col("id").eqNullSafe(F.col("_k_id"))
-    new = page_versions.join(keys, key_match, "left_anti").where(F.col("date").isNotNull())
+    new = _not_in_history(history, page_versions).where(F.col("date").isNotNull())
     return history.select(*STORED_NEWS_COLUMNS).unionByName(new.select(*STORED_NEWS_COLUMNS))
 
 

@@ -1,6 +1,6 @@
 """The strategy kept up to date as bars and news land.
 
-Bars, news and the strategy's rows are stored tables, one partition per ticker.  A
+Bars, news and the strategy's rows are stored tables, partitioned by ticker (see ``streaming.merge``).  A
 landing is merged into the first two.  Every strategy row carries a fingerprint of
 the inputs of its day, so the first day on which a ticker's stored rows no longer
 match its bars and sentiment shows what to redo: from that day on, with just enough
@@ -20,7 +20,7 @@ from ..functions.windows import series_window
 from ..operators import features, ledger, sentiment, signals, sizing, upsert, validation
 from ..sources.schemas import BAR_VALUE_COLUMNS
 from ..sources.warehouse import Warehouse
-from ..streaming.merge import create_table, merge_batch
+from ..streaming.merge import create_table, merge_batch, read_merged, replace_parts
 
 STRATEGY_ROWS = ("ticker string, date date, close double, regime string, alpha_combined double, target_weight_raw double, "
                  "exec_cost_bps double, position_weight double, turnover double, trade_cost double, nav double, "
@@ -38,13 +38,16 @@ class DailyStrategy:
     def __init__(self, warehouse: Warehouse, bars: DataFrame, news: DataFrame, params: StrategyParams = DEFAULT_PARAMS):
         self.warehouse, self.params = warehouse, params
         self.schemas = {}
-        for name, rows, columns in (("bars", bars, upsert.STORED_BAR_COLUMNS), ("news", news, upsert.STORED_NEWS_COLUMNS)):
-            create_table(warehouse, name, rows.select(*columns))
+        for name, rows, columns, within in (("bars", bars, upsert.STORED_BAR_COLUMNS, None),
+                                            ("news", news, upsert.STORED_NEWS_COLUMNS, "origin")):
+            create_table(warehouse, name, rows.select(*columns), within)
             self.schemas[name] = rows.select(*columns).schema
-        create_table(warehouse, "strategy", warehouse.spark.createDataFrame([], STRATEGY_ROWS))
+        none = warehouse.spark.createDataFrame([], STRATEGY_ROWS)
+        create_table(warehouse, "strategy", none)
+        self.schemas["strategy"] = none.schema
 
     def table(self, name: str) -> DataFrame:
-        return self.warehouse.load(name, self.schemas.get(name, STRATEGY_ROWS))
+        return read_merged(self.warehouse, name, self.schemas[name])
 
     def land(self, landing: str, scores: DataFrame, bars: DataFrame | None = None, news: DataFrame | None = None) -> None:
         """Merge one landing (see ``upsert.payload_winners`` and ``upsert.first_page_versions``) and redo what it changes.
@@ -52,10 +55,10 @@ class DailyStrategy:
         ``landing`` names it; a repeated name stands for the same rows.
         """
         touched = []
-        for name, rows, columns, merge in (("bars", bars, upsert.STORED_BAR_COLUMNS, upsert.merge_bars),
-                                           ("news", news, upsert.STORED_NEWS_COLUMNS, upsert.merge_news)):
+        for name, rows, columns, merge, within in (("bars", bars, upsert.STORED_BAR_COLUMNS, upsert.merge_bars, None),
+                                                   ("news", news, upsert.STORED_NEWS_COLUMNS, upsert.merge_news, "origin")):
             if rows is not None:
-                merge_batch(self.warehouse, name, rows.select(*columns), landing, merge)
+                merge_batch(self.warehouse, name, rows.select(*columns), landing, merge, within)
                 touched.append(self.warehouse.load(f"{name}_changes/{landing}", self.schemas[name]).select("ticker"))
         if touched:
             tickers = touched[0].unionByName(touched[-1]).distinct()
@@ -103,8 +106,10 @@ class DailyStrategy:
                                              F.max_by("nav", "date").alias("open_nav"))
         columns = self.table("strategy").columns
         redone = ledger.backtest_weekly(targets.join(opening, "ticker", "left"), p).select(*columns)
-        merged = steps.save(kept.select(*columns).unionByName(redone), "strategy")
-        self.warehouse.save(merged.repartition("ticker"), "strategy", partition_by=["ticker"], dynamic=True)
+        # A part also holds tickers that nothing changed for.
+        same = read_merged(self.warehouse, "strategy", self.schemas["strategy"], changes).join(changes, "ticker", "left_anti")
+        merged = steps.save(kept.select(*columns).unionByName(redone).unionByName(same), "strategy")
+        replace_parts(self.warehouse, "strategy", merged)
 
     def trade_list(self) -> DataFrame:
         """Each ticker's latest row and the weight change due at its next rebalance if the target stays."""

@@ -1,37 +1,63 @@
-"""Tables that micro-batches merge into, one ticker's partition at a time.
+"""Tables that micro-batches merge into, one part at a time.
 
-A batch reads and rewrites only the partitions of the tickers it holds.  It first
-stores its merged rows under its own number, then replaces the partitions from
-there.  A batch that is replayed after a stop finds those rows and replaces the
-partitions again, whatever state the stop left them in.
+A hash of the ticker deals the rows into a fixed number of parts, each a partition of
+the table, so the number of files does not grow with the tickers.  A batch reads and
+rewrites only the parts of the tickers it holds.  It first stores its merged rows
+under its own number, then replaces the partitions from there.  A batch that is
+replayed after a stop finds those rows and replaces the partitions again, whatever
+state the stop left them in.
+
+A table may also be partitioned by a column ``within`` each of which values a merge
+replaces or leaves alone: partitions that get no merged rows stay as they are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from ..sources.warehouse import Warehouse
 
-PARTITION = "ticker"
+PART = "part"
+PARTS = 64
+
+
+def _part() -> Column:
+    return F.pmod(F.xxhash64("ticker"), F.lit(PARTS)).cast("int").alias(PART)
+
 
+def replace_parts(warehouse: Warehouse, name: str, rows: DataFrame, within: str | None = None, dynamic: bool = True) -> None:
+    """Write ``rows`` in place of the partitions they fall in, or of the whole table."""
+    folders = [within, PART] if within else [PART]
+    # Rebalanced: a part that holds a very large ticker is written by several tasks.
+    warehouse.save(rows.select("*", _part()).hint("rebalance", *folders), name, partition_by=folders, dynamic=dynamic)
 
-def create_table(warehouse: Warehouse, name: str, rows: DataFrame) -> None:
+
+def create_table(warehouse: Warehouse, name: str, rows: DataFrame, within: str | None = None) -> None:
     """Store the first version of a merged table, unless it is there."""
     if not warehouse.exists(name):
-        warehouse.save(rows.repartition(PARTITION), name, partition_by=[PARTITION])
+        replace_parts(warehouse, name, rows, within, dynamic=False)
+
+
+def read_merged(warehouse: Warehouse, name: str, schema: StructType, tickers: DataFrame | None = None) -> DataFrame:
+    """The rows of a merged table; with ``tickers``, only of the parts that those fall in."""
+    # Named in the schema, as an empty table has no partitions to tell it from.
+    rows = warehouse.load(name, StructType([*schema.fields, StructField(PART, IntegerType())]))
+    if tickers is not None:
+        rows = rows.where(F.col(PART).isin([r[PART] for r in tickers.select(_part()).distinct().collect()]))
+    return rows.select(*schema.names)
 
 
 def merge_batch(warehouse: Warehouse, name: str, changes: DataFrame, batch_id: int,
-                merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-    """Replace the partitions of the tickers in ``changes`` by ``merge(stored rows, changes)``."""
+                merge: Callable[[DataFrame, DataFrame], DataFrame], within: str | None = None) -> None:
+    """Replace the partitions that ``merge(stored rows, changes)`` has rows in; it gets all rows of the parts in ``changes``."""
     staged = f"{name}_batches/{batch_id}"
     if not warehouse.exists(staged):
         schema = changes.schema
         changes = warehouse.save(changes, f"{name}_changes/{batch_id}")
-        touched = changes.select(PARTITION).distinct()
-        stored = warehouse.load(name, schema).join(touched, PARTITION, "left_semi").select(*schema.names)
+        stored = read_merged(warehouse, name, schema, changes)
         warehouse.save(merge(stored, changes).select(*schema.names), staged)
-    merged = warehouse.load(staged, changes.schema)
-    warehouse.save(merged.repartition(PARTITION), name, partition_by=[PARTITION], dynamic=True)
+    replace_parts(warehouse, name, warehouse.load(staged, changes.schema), within)

@@ -17,7 +17,7 @@ from ..operators import upsert
 from ..sources import landing
 from ..sources.schemas import BAR_PAYLOADS, NEWS_PAGES
 from ..sources.warehouse import Warehouse
-from .merge import create_table, merge_batch
+from .merge import create_table, merge_batch, read_merged
 
 
 def _run(spark: SparkSession, schema: StructType, source_dir: str, checkpoint_dir: str, files_per_batch: int | None,
@@ -44,7 +44,7 @@ def run_stream_bar_upsert(spark: SparkSession, source_dir: str, history: DataFra
         merge_batch(warehouse, "bars", winners, batch_id, upsert.merge_bars)
 
     _run(spark, BAR_PAYLOADS, source_dir, checkpoint_dir, files_per_batch, apply_batch)
-    return warehouse.load("bars", history.select(*upsert.STORED_BAR_COLUMNS).schema)
+    return read_merged(warehouse, "bars", history.select(*upsert.STORED_BAR_COLUMNS).schema)
 
 
 def run_stream_news_pages_upsert(spark: SparkSession, source_dir: str, history: DataFrame, warehouse: Warehouse,
@@ -55,12 +55,14 @@ def run_stream_news_pages_upsert(spark: SparkSession, source_dir: str, history:
     The earliest-arrived page version of a key wins even when it lands after another one.  An
     undated one wins as well: its row stays in the table, without a date, and keeps others out.
     """
-    create_table(warehouse, "news", history.select(*upsert.STORED_NEWS_COLUMNS))
+    # History rows lie apart: a merge never rewrites them.
+    create_table(warehouse, "news", history.select(*upsert.STORED_NEWS_COLUMNS), within="origin")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         versions = upsert.first_page_versions(upsert.page_articles(landing.news_page_items(batch)))
-        merge_batch(warehouse, "news", versions.select(*upsert.STORED_NEWS_COLUMNS), batch_id, upsert.merge_news)
+        merge_batch(warehouse, "news", versions.select(*upsert.STORED_NEWS_COLUMNS), batch_id, upsert.merge_news,
+                    within="origin")
 
     _run(spark, NEWS_PAGES, source_dir, checkpoint_dir, files_per_batch, apply_batch)
-    table = warehouse.load("news", history.select(*upsert.STORED_NEWS_COLUMNS).schema)
+    table = read_merged(warehouse, "news", history.select(*upsert.STORED_NEWS_COLUMNS).schema)
     return table.where(F.col("date").isNotNull()).drop("_arrival")
