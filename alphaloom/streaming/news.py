@@ -4,7 +4,8 @@ Raw news rows land as files in arrival (``seq``) order.  The first row of each
 (ticker, id) is kept.  Which keys were seen is stored (see ``seen_keys``), so a
 re-delivery is dropped however many batches later it comes: each batch reduces its own
 rows to the first of each key, in a hash aggregation, and drops the keys of earlier
-batches with an anti-join.  Everything runs in the JVM.
+batches with an anti-join.  Only keys take part in that; the texts are read once the
+repeats are known, and written once.  Everything runs in the JVM.
 
 A batch writes its rows under its own number and reads only what earlier batches
 wrote.  Replayed after a stop, it overwrites its own rows with the same ones.
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators import sentiment
-from ..operators.news import CLEAN_NEWS_COLUMNS, dedup_news, normalize_news_dates
+from ..operators.news import CLEAN_NEWS_COLUMNS, normalize_news_dates
 from ..sources.schemas import CLEAN_NEWS, NEWS_RAW
 from ..sources.warehouse import Warehouse
 from .seen_keys import SeenKeys
@@ -46,16 +47,17 @@ def _before(warehouse: Warehouse, name: str, schema: T.StructType, batch_id: int
     return warehouse.load(name, schema).where(F.col(BATCH) < batch_id)
 
 
-def first_arrivals(batch: DataFrame, batch_id: int, warehouse: Warehouse) -> DataFrame:
-    """The first row of every (ticker, id) that no earlier batch held; remembers the new keys."""
+def first_arrivals(batch: DataFrame, batch_id: int, warehouse: Warehouse, columns: list[str]) -> DataFrame:
+    """The first row of every (ticker, id) that no earlier batch held, with ``columns``; remembers the new keys."""
     keys = SeenKeys(warehouse)
     seen = keys.before(batch_id, batch).select(F.col("ticker").alias("_ticker"), F.col("id").alias("_id"))
-    columns = ["published_utc", "title", "description", "article_url"]
-    new = dedup_news(batch, columns).join(
+    new = batch.groupBy("ticker", "id").agg(F.min("seq").alias("seq")).join(
         seen, F.col("ticker").eqNullSafe(F.col("_ticker")) & F.col("id").eqNullSafe(F.col("_id")), "left_anti")
     new = warehouse.save(new, f"first_arrivals/{batch_id}")
     keys.add(batch_id, new)
-    return new
+    # Repeats are few as a rule: stored, they are known to be small enough to send out, and the texts stay where they are.
+    repeats = warehouse.save(batch.select("seq").join(new, "seq", "left_anti"), f"repeats/{batch_id}")
+    return batch.where("seq IS NOT NULL").select("seq", "ticker", "id", *columns).join(repeats, "seq", "left_anti")
 
 
 def run_news_stream(spark: SparkSession, source_dir: str, checkpoint_dir: str, files_per_batch: int | None,
@@ -74,7 +76,8 @@ def run_stream_clean_news(spark: SparkSession, source_dir: str, warehouse: Wareh
     """Append everything landed so far, cleaned, to the table ``clean_news`` and return the table."""
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        clean = normalize_news_dates(first_arrivals(batch, batch_id, warehouse)).where(F.col("date").isNotNull())
+        columns = ["published_utc", "title", "description", "article_url"]
+        clean = normalize_news_dates(first_arrivals(batch, batch_id, warehouse, columns)).where(F.col("date").isNotNull())
         _save_batch(clean.select(*CLEAN_NEWS_COLUMNS), warehouse, "clean_news", batch_id)
 
     run_news_stream(spark, source_dir, checkpoint_dir, files_per_batch, apply_batch)
@@ -95,7 +98,8 @@ def run_stream_daily_sentiment(spark: SparkSession, source_dir: str, scores: Dat
     labels = warehouse.save(sentiment.latest_label_per_article(scores), "article_labels")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        clean = normalize_news_dates(first_arrivals(batch, batch_id, warehouse)).where(F.col("date").isNotNull())
+        columns = ["published_utc", "title", "description", "article_url"]
+        clean = normalize_news_dates(first_arrivals(batch, batch_id, warehouse, columns)).where(F.col("date").isNotNull())
         daily = sentiment.daily_sentiment(sentiment.attach_labels(clean, labels))
         parts = warehouse.save(daily.select("ticker", "date", "sent_sum", "sent_count",
                                             F.date_format("date", "yyyy-MM").alias("month")), f"new_parts/{batch_id}")

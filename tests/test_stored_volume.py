@@ -6,8 +6,10 @@ import os
 from pyspark.sql import functions as F
 
 from alphaloom.operators import upsert
+from alphaloom.sources.schemas import NEWS_RAW
 from alphaloom.sources.warehouse import Warehouse, list_children
 from alphaloom.streaming import merge
+from alphaloom.streaming.news import first_arrivals
 
 
 def _files(folder):
@@ -46,3 +48,13 @@ def test_merging_pages_leaves_the_files_of_history_alone(spark):
     found = merge.read_merged(wh, "news", history.schema).select("ticker", "id", "title").collect()
     assert {tuple(r) for r in found} == {("AAA", "a", "old"), ("AAA", None, "no id"), ("BBB", "b", "old"), ("AAA", "c", "new")}
     assert len(found) == 4
+
+
+def test_finding_first_arrivals_stores_no_text(spark):
+    wh = Warehouse.for_run(spark, "first-arrivals-test")
+    # Made-up feed rows for the test; the third repeats the first.
+    rows = spark.createDataFrame([(n, "AAA", i, "2025-01-03T10:00:00Z", f"title {n}", None, "", None, "pub", ["AAA"], [])
+                                  for n, i in ((1, "a"), (2, "b"), (3, "a"))], NEWS_RAW)
+    assert sorted(r.title for r in first_arrivals(rows, 0, wh, ["title"]).collect()) == ["title 1", "title 2"]
+    assert set(wh.load("first_arrivals/0").columns) == {"ticker", "id", "seq"}
+    assert wh.load("repeats/0").columns == ["seq"]
