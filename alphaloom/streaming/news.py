@@ -37,6 +37,8 @@ CLEAN_NEWS_BATCHES = T.StructType([*CLEAN_NEWS.fields, T.StructField(BATCH, T.Lo
 
 def _save_batch(rows: DataFrame, warehouse: Warehouse, name: str, batch_id: int, *partitions: str) -> None:
     """Write a batch's partition of a table, replacing what an earlier attempt left there."""
+    if partitions:
+        rows = rows.hint("rebalance", *partitions)
     warehouse.save(rows.withColumn(BATCH, F.lit(batch_id).cast("long")), name, partition_by=[BATCH, *partitions], dynamic=True)
 
 
@@ -98,8 +100,7 @@ def run_stream_daily_sentiment(spark: SparkSession, source_dir: str, scores: Dat
     labels = warehouse.save(sentiment.latest_label_per_article(scores), "article_labels")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        columns = ["published_utc", "title", "description", "article_url"]
-        clean = normalize_news_dates(first_arrivals(batch, batch_id, warehouse, columns)).where(F.col("date").isNotNull())
+        clean = normalize_news_dates(first_arrivals(batch, batch_id, warehouse, ["published_utc"])).where(F.col("date").isNotNull())
         daily = sentiment.daily_sentiment(sentiment.attach_labels(clean, labels))
         parts = warehouse.save(daily.select("ticker", "date", "sent_sum", "sent_count",
                                             F.date_format("date", "yyyy-MM").alias("month")), f"new_parts/{batch_id}")
@@ -109,7 +110,7 @@ def run_stream_daily_sentiment(spark: SparkSession, source_dir: str, scores: Dat
                  .agg(F.sum("sent_sum").alias("sent_sum"), F.sum("sent_count").alias("sent_count")))
         _save_batch(parts, warehouse, "daily_parts", batch_id, "month")
         warehouse.save(total.select("ticker", "date", (F.col("sent_sum") / F.col("sent_count")).alias("sent_mean"),
-                                    "sent_sum", "sent_count", "month"),
+                                    "sent_sum", "sent_count", "month").hint("rebalance", "month"),
                        "daily_sentiment", partition_by=["month"], dynamic=True)
 
     run_news_stream(spark, source_dir, checkpoint_dir, files_per_batch, apply_batch)
