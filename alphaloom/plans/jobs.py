@@ -536,7 +536,7 @@ def vendor_revision_impact_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def backtest(bars: DataFrame, name: str) -> DataFrame:
         own = Warehouse(spark, wh.path(name))
-        return _pipeline(spark, data_dir, warehouse=own, store={"targets", "backtest"}, target_columns=REPORT_TARGETS).with_stages(
+        return _pipeline(spark, data_dir, warehouse=own, store={"targets"}, target_columns=REPORT_TARGETS).with_stages(
             clean_bars=bars.select("ticker", "date", *BAR_VALUE_COLUMNS), daily_sentiment=moods).backtest
 
     return research.revision_impact(before, after, backtest(before, "before"), backtest(after, "after"))

@@ -6,6 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from alphaloom.operators import upsert
+from alphaloom.plans import jobs
 from alphaloom.sources.schemas import NEWS_RAW
 from alphaloom.sources.warehouse import Warehouse, list_children
 from alphaloom.streaming import merge
@@ -58,3 +59,10 @@ def test_finding_first_arrivals_stores_no_text(spark):
     assert sorted(r.title for r in first_arrivals(rows, 0, wh, ["title"]).collect()) == ["title 1", "title 2"]
     assert set(wh.load("first_arrivals/0").columns) == {"ticker", "id", "seq"}
     assert wh.load("repeats/0").columns == ["seq"]
+
+
+def test_comparing_two_runs_stores_no_backtest(spark, data_root, monkeypatch):
+    stored, save = [], Warehouse.save_bucketed
+    monkeypatch.setattr(Warehouse, "save_bucketed", lambda self, df, name: stored.append(name) or save(self, df, name))
+    jobs.vendor_revision_impact_job(spark, f"{data_root}/sf0.001")
+    assert stored == ["targets", "targets"]
