@@ -55,11 +55,10 @@ def sweep_backtests(raw_bars: DataFrame, raw_news: DataFrame, scores: DataFrame,
     if not parts:
         return warehouse.spark.createDataFrame(
             [], "config_id bigint, ticker string, date date, " + ", ".join(f"{c} double" for c in BACKTEST_OUTPUT[2:]))
-    z_all = warehouse.save(reduce(DataFrame.unionByName, parts), "sweep_signal_inputs")
 
     cfg = configs.select("config_id", *[F.col(c).cast("int") for c in STRUCTURAL],
                          *[F.col(c).cast("double") for c in SCALAR], "rebalance_weekday")
-    rows = z_all.join(cfg, list(STRUCTURAL))
+    rows = reduce(DataFrame.unionByName, parts).join(F.broadcast(cfg), list(STRUCTURAL))
     as_columns = replace(base, rebalance_weekday=F.col("rebalance_weekday"),
                          **{c: F.col(c) for c in SCALAR})
     # Stored: the ledger reads the targets twice.  There is a row per parameter set, so only what the ledger needs.

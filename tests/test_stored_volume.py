@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from alphaloom.operators import upsert
 from alphaloom.plans import jobs
+from alphaloom.plans.sweep import sweep_backtests
+from alphaloom.sources.raw import RawInputs
 from alphaloom.sources.schemas import NEWS_RAW
 from alphaloom.sources.warehouse import Warehouse, list_children
 from alphaloom.streaming import merge
@@ -61,6 +63,13 @@ def test_finding_first_arrivals_stores_no_text(spark):
     assert wh.load("repeats/0").columns == ["seq"]
 
 
+def test_a_sweep_stores_its_signals_only_as_targets(spark, data_root):
+    raw = RawInputs(spark, f"{data_root}/sf0.001")
+    wh = Warehouse.for_run(spark, "sweep-stages-test")
+    sweep_backtests(raw.bar_history, raw.news_raw, raw.article_scores, raw.strategy_configs.where("config_id <= 2"), wh)
+    assert {n for n in list_children(spark, wh.root) if n.startswith("sweep")} == {"sweep_targets"}
+
+
 def test_comparing_two_runs_stores_no_backtest(spark, data_root, monkeypatch):
     stored, save = [], Warehouse.save_bucketed
     monkeypatch.setattr(Warehouse, "save_bucketed", lambda self, df, name: stored.append(name) or save(self, df, name))
