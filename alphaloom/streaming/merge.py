@@ -7,8 +7,8 @@ under its own number, then replaces the partitions from there.  A batch that is
 replayed after a stop finds those rows and replaces the partitions again, whatever
 state the stop left them in.
 
-A table may also be partitioned by a column ``within`` each of which values a merge
-replaces or leaves alone: partitions that get no merged rows stay as they are.
+With ``within``, a table is also partitioned by that column.  Partitions that a merge
+has no rows for stay as they are, so rows that never change need not be written again.
 """
 
 from __future__ import annotations
