@@ -64,6 +64,44 @@ def rolling_zscore(c: str | Column, n: int, w: WindowSpec, epsilon: float = 1e-1
     return F.when(full, F.when(sd == F.lit(0.0), F.lit(0.0)).otherwise(z))
 
 
+def with_rolling_zscores(rows: DataFrame, inputs: dict[str, str], n: int, key: str | list[str] = "ticker",
+                         order: str | list[str] = "date", epsilon: float = 1e-12) -> DataFrame:
+    """Add the ``rolling_zscore`` of several columns, named by the keys of ``inputs``, at a cost that doesn't grow with n.
+
+    Each series is cut into blocks of n rows.  A frame of n rows is the end of one block
+    and the start of the next, so its mean and deviation are those of two parts, which
+    running aggregates give for every row.  Only values in the frame enter them: nothing is
+    subtracted from longer sums, and a frame of equal values has a deviation of exactly 0.
+    """
+    keys, n = [key] if isinstance(key, str) else list(key), int(n)
+    out = rows.withColumn("_at", F.row_number().over(series_window(keys, order)) - F.lit(1)).withColumns({
+        "_block": F.floor(F.col("_at") / F.lit(n)), "_size": F.col("_at") % F.lit(n) + F.lit(1)})
+
+    def moments(w: WindowSpec) -> Column:
+        return F.struct(*[F.struct(F.count(c).over(running(w)).alias("n"), F.avg(c).over(running(w)).alias("mean"),
+                                   F.var_pop(c).over(running(w)).alias("var"), F.col(c).alias("x")).alias(name)
+                          for name, c in inputs.items()])
+
+    blocks = Window.partitionBy(*keys, "_block")
+    out = out.withColumn("_end", moments(blocks.orderBy(F.desc("_at")))).withColumn("_start", moments(blocks.orderBy("_at")))
+    # Ordered by block and place, which is the order the rows are in already.
+    out = out.withColumn("_end", F.lag("_end", n - 1).over(series_window(keys, ["_block", "_at"])))
+
+    def zscore(name: str, c: str) -> Column:
+        a, b = F.col(f"_start.{name}"), F.col(f"_end.{name}")
+        whole = F.col("_size") == F.lit(n)  # the frame is a block
+        step = F.when(whole, F.lit(0.0)).otherwise(b["mean"] - a["mean"])
+        size, rest = F.col("_size"), F.lit(n) - F.col("_size")
+        mean = a["mean"] + step * rest / F.lit(n)
+        squares = a["var"] * size + F.when(whole, F.lit(0.0)).otherwise(b["var"] * rest) + step * step * size * rest / F.lit(n)
+        full = F.lit(n > 1) & (a["n"] == size) & (whole | (b["n"] == rest))
+        flat = (a["var"] == F.lit(0.0)) & (whole | ((b["var"] == F.lit(0.0)) & (b["x"] == F.col(c))))
+        z = (F.col(c) - mean) / (F.sqrt(squares / F.lit(max(n - 1, 1))) + F.lit(float(epsilon)))
+        return F.when(full, F.when(flat, F.lit(0.0)).otherwise(z))
+
+    return out.withColumns({name: zscore(name, c) for name, c in inputs.items()}).drop("_at", "_block", "_size", "_start", "_end")
+
+
 def forward_fill(c: str | Column, w: WindowSpec, default: float | None = 0.0) -> Column:
     """Latest non-null value up to the row; ``default`` before the first one."""
     filled = F.last(col_of(c), ignorenulls=True).over(running(w))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT_PARAMS, StrategyParams
 from ..functions.columns import clip, param
-from ..functions.windows import forward_fill, rolling_zscore, series_window
+from ..functions.windows import forward_fill, series_window, with_rolling_zscores
 
 ALPHA_COLUMNS = ["alpha_trend", "alpha_reversion", "alpha_sentiment", "regime", "alpha_combined"]
 RAW_Z_COLUMNS = ["trend_z", "reversion_z", "sentiment_z"]
@@ -35,17 +35,16 @@ def _blend(weights: tuple[float, float, float]) -> Column:
 def with_raw_signal_zscores(features: DataFrame, params: StrategyParams = DEFAULT_PARAMS) -> DataFrame:
     """Unclipped z-scores of the three signal inputs, plus v and regime."""
     w = series_window()
-    n, eps = params.z_window, params.epsilon
     inputs = features.withColumns({
         "_mom": F.col("close") / F.lag("close", params.mom_lookback).over(w) - F.lit(1.0),
         "_rev": F.col("close") / F.lag("close", params.rev_lookback).over(w) - F.lit(1.0),
         "_sent": F.coalesce(F.col("sent_mean"), F.lit(0.0)),
         "v": carried_volatility(),
     })
-    return inputs.withColumns({
-        "trend_z": rolling_zscore("_mom", n, w, eps),
-        "reversion_z": -rolling_zscore("_rev", n, w, eps),
-        "sentiment_z": rolling_zscore("_sent", n, w, eps),
+    scored = with_rolling_zscores(inputs, {"trend_z": "_mom", "reversion_z": "_rev", "sentiment_z": "_sent"},
+                                  params.z_window, epsilon=params.epsilon)
+    return scored.withColumns({
+        "reversion_z": -F.col("reversion_z"),
         "regime": regime_of(F.col("v"), params),
     }).drop("_mom", "_rev", "_sent")
 

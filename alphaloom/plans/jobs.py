@@ -37,10 +37,10 @@ def _raw(spark: SparkSession, data_dir: str) -> RawInputs:
 
 def _pipeline(spark: SparkSession, data_dir: str, params: StrategyParams = DEFAULT_PARAMS,
               warehouse: Warehouse | None = None, store: set[str] | None = None,
-              target_columns: list[str] | None = None) -> StrategyPipeline:
+              target_columns: list[str] | None = None, backtest_columns: list[str] | None = None) -> StrategyPipeline:
     raw = _raw(spark, data_dir)
     return StrategyPipeline(raw.bar_history, raw.news_raw, raw.article_scores, params, warehouse, store=store,
-                            target_columns=target_columns)
+                            target_columns=target_columns, backtest_columns=backtest_columns)
 
 
 def _clean_bars(spark, data_dir) -> DataFrame:
@@ -638,7 +638,7 @@ def export_clean_news_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_strategy_end_to_end_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stage stored, targets audited, metrics stored and published as JSON."""
     wh = Warehouse.for_run(spark, "run_strategy")
-    return _pipeline(spark, data_dir, warehouse=wh).run().select("ticker", *METRIC_COLUMNS)
+    return _pipeline(spark, data_dir, warehouse=wh, backtest_columns=REPORT_TARGETS).run().select("ticker", *METRIC_COLUMNS)
 
 
 def resume_strategy_run_job(spark: SparkSession, data_dir: str) -> DataFrame:

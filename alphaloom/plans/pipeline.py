@@ -38,7 +38,7 @@ class StrategyPipeline:
                  params: StrategyParams = DEFAULT_PARAMS, warehouse: Warehouse | None = None,
                  scored_news: DataFrame | None = None, strict: bool = True,
                  store: set[str] | None = None, labels: DataFrame | None = None, reuse: bool = False,
-                 target_columns: list[str] | None = None):
+                 target_columns: list[str] | None = None, backtest_columns: list[str] | None = None):
         self.raw_bars = raw_bars
         self.raw_news = raw_news
         self.scores = scores
@@ -54,6 +54,8 @@ class StrategyPipeline:
         self.reuse = reuse
         # Columns that the targets and the backtest carry (all when not given; ``alphas`` needs them all).
         self.target_columns = target_columns
+        # Columns of the targets that the backtest repeats beside its own (all when not given).
+        self.backtest_columns = backtest_columns
         self._given: set[str] = set()
 
     def with_stages(self, **stages: DataFrame) -> "StrategyPipeline":
@@ -141,7 +143,8 @@ class StrategyPipeline:
     def backtest(self) -> DataFrame:
         if self.strict:
             validation.assert_audit_passed(self.audit)
-        return self._store(ledger.backtest_weekly(self.targets, self.params), "backtest")
+        rows = self.targets.select(*self.backtest_columns) if self.backtest_columns else self.targets
+        return self._store(ledger.backtest_weekly(rows, self.params), "backtest")
 
     @cached_property
     def metrics(self) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.windows import dealt_by_series
 from ..sources.schemas import METRIC_COLUMNS
 
 # CSV options that round-trip any text: quotes escaped by doubling, leading and
@@ -63,10 +64,11 @@ def write_metrics_json(metrics: DataFrame, path: str, digits: int = 10) -> None:
     """One JSON object per ticker, holding exactly the ten figures rounded to ``digits``.
 
     Files land in ``path/ticker=<T>/``; each ticker's rows go through one task, so
-    each ticker gets one file.
+    each ticker gets one file.  The rows are few but the files are many, so they are
+    dealt to many tasks whatever the size of the rows.
     """
     rounded = metrics.select("ticker", *[F.round(F.col(c), digits).alias(c) for c in METRIC_COLUMNS])
-    (rounded.repartition("ticker").write.mode("overwrite").option("ignoreNullFields", "false")
+    (dealt_by_series(rounded).write.mode("overwrite").option("ignoreNullFields", "false")
      .partitionBy("ticker").json(path))
 
 
@@ -78,7 +80,7 @@ def read_metrics_json(spark: SparkSession, path: str) -> DataFrame:
 
 def export_per_ticker(df: DataFrame, path: str, order: str = "date") -> None:
     """One header CSV file per ticker (``path/ticker=<T>/``), rows in ascending ``order``."""
-    laid_out = df.repartition("ticker").sortWithinPartitions("ticker", order)
+    laid_out = dealt_by_series(df).sortWithinPartitions("ticker", order)
     writer = laid_out.write.mode("overwrite").partitionBy("ticker")
     for k, v in CSV_WRITE_OPTIONS.items():
         writer = writer.option(k, v)

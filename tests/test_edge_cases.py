@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from alphaloom.config import StrategyParams
 from alphaloom.functions.columns import clip, label_score, normalized_label
-from alphaloom.functions.windows import forward_fill, rolling, rolling_zscore, series_window
+from alphaloom.functions.windows import forward_fill, rolling, rolling_zscore, series_window, with_rolling_zscores
 from alphaloom.operators import cleaning, ledger, news, performance, signals, sizing, splits, validation
 from alphaloom.sources.schemas import BAR_HISTORY, NEWS_RAW
 
@@ -92,6 +92,21 @@ def test_zscore_window_and_flat_window(spark):
     assert flat[2:] == [0.0, 0.0, 0.0]
 
 
+@pytest.mark.parametrize("n", [2, 3, 7])
+def test_zscores_by_blocks_equal_those_of_whole_frames(spark, n):
+    # Two tickers of uneven length with gaps, equal stretches and values of different size.
+    rows = spark.range(60).selectExpr(
+        "IF(id < 23, 'A', 'B') AS ticker", "date_add(DATE '2025-01-01', CAST(id AS INT)) AS date",
+        "IF(id % 17 = 5, NULL, IF(id BETWEEN 30 AND 41, 0.1D, sin(id * id) * pow(10D, id % 4))) AS x", "CAST(id AS DOUBLE) AS y")
+    w = series_window()
+    got = with_rolling_zscores(rows, {"zx": "x", "zy": "y"}, n).withColumns(
+        {"ex": rolling_zscore("x", n, w), "ey": rolling_zscore("y", n, w)}).collect()
+    assert len(got) == 60 and any(r.zx == 0.0 for r in got)
+    for r in got:
+        for z, expected in ((r.zx, r.ex), (r.zy, r.ey)):
+            assert z == expected or math.isclose(z, expected, rel_tol=1e-9), r
+
+
 def test_clip_keeps_null(spark):
     out = [r.c for r in _series(spark, [None, 5.0, -4.0, 1.0]).select("date", clip("x", -3, 3).alias("c"))
            .orderBy("date").collect()]

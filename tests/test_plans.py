@@ -77,6 +77,12 @@ def test_series_windows_run_in_as_many_tasks_as_the_session_shuffles_into(pipeli
     assert re.search(r"hashpartitioning\(ticker#\d+, 8\), REPARTITION_BY_NUM", _plan(pipeline.feature_store))
 
 
+def test_signals_never_add_up_whole_frames_for_each_row(pipeline):
+    plan = _plan(pipeline.targets)
+    assert "specifiedwindowframe(RowFrame, -19, currentrow$())" in plan  # how a frame shows
+    assert "specifiedwindowframe(RowFrame, -59, currentrow$())" not in plan
+
+
 def test_reports_store_only_the_columns_they_read(spark, data_root):
     assert jobs._stored_run(spark, f"{data_root}/sf0.001").targets.columns == REPORT_TARGETS
 

@@ -13,6 +13,7 @@ from alphaloom.functions.ordering import global_row_number
 from alphaloom.operators import features, ledger, news, validation
 from alphaloom.plans import jobs
 from alphaloom.sources import landing
+from alphaloom.sources.files import write_metrics_json
 from alphaloom.sources.raw import read_table
 from alphaloom.sources.schemas import BAR_PAYLOADS, METRIC_COLUMNS
 from alphaloom.sources.warehouse import Warehouse, list_children
@@ -114,3 +115,11 @@ def test_metrics_files_hold_the_ten_figures(spark, data_root):
     run = next(n for n in set(list_children(spark, shared)) - before if n.startswith("write_metrics_json"))
     files = list(Path(shared.removeprefix("file:"), run, "metrics_json").glob("ticker=*/*.json"))
     assert files and all(set(json.loads(f.read_text())) == set(METRIC_COLUMNS) for f in files)
+
+
+def test_many_small_files_are_written_by_many_tasks(spark, tmp_path):
+    metrics = spark.range(40).select(F.concat(F.lit("T"), "id").alias("ticker"), *[F.lit(1.5).alias(c) for c in METRIC_COLUMNS])
+    write_metrics_json(metrics, str(tmp_path / "json"))
+    written = list((tmp_path / "json").glob("ticker=*/part-*.json"))
+    assert len(written) == 40
+    assert len({f.name.split("-")[1] for f in written}) > 1  # the number of the task that wrote it
