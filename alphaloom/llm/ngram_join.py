@@ -12,8 +12,9 @@ so cost next to nothing.
 The search is divided over shards.  A document goes to ``SHARD_KEYS`` shards,
 each named by the minima of its set under two hash functions; two documents of
 similarity 0.8 miss each other in all of them once in a billion pairs.  Only
-documents that meet another one somewhere are shuffled, equal sets go as one, and
-a shard too large for a task is searched in pairs of blocks.  A shard returns a
+documents that meet another one somewhere are shuffled, equal sets go as one, of
+shards with the same members one is searched, and a shard too large for a task is
+searched in pairs of blocks.  A shard returns a
 link from each document to its class there, never all pairs.
 
 Words are lower-cased (A-Z) runs of characters other than ASCII white space.  A
@@ -214,6 +215,19 @@ def _row_name(doc_id: str = "doc_id", text: str = "text") -> Column:
     return F.xxhash64(F.col(doc_id), F.col(text).cast("binary"))
 
 
+def _distinct_shards(keys: DataFrame) -> DataFrame:
+    """``key, blocks`` of the shards to search: those with several members, and of shards with the same members one.
+
+    Similar sets share most of their shards, so the same few sets meet again and again.
+    ``keys`` has a row for each ``set_name`` in a shard.  Members are compared by their
+    number and two 64-bit sums of hashes.
+    """
+    members = [F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("set_name")).alias("a"),
+               F.bit_xor(F.xxhash64(F.lit(1), "set_name")).alias("b")]
+    shards = keys.groupBy("key").agg(F.ceil(F.sum("n_shingles") * 2 / BLOCK_SHINGLES).alias("blocks"), *members)
+    return shards.where("n > 1").groupBy("n", "a", "b", "blocks").agg(F.min("key").alias("key")).select("key", "blocks")
+
+
 def _classes(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``doc_id, row_name, n_shingles, component`` of every row; documents of a class share a component."""
     keep_batches_small(docs.sparkSession)
@@ -230,9 +244,7 @@ def _classes(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     keys = distinct.select("set_name", "row_name", "n_shingles", F.explode("keys").alias("key"))
     repeated = build_repeat_filter(keys.select("key"))
     keys = store.save(keys.where(may_repeat(F.col("key"), repeated)), "keys")
-    shards = store.save(keys.groupBy("key").agg(
-        F.ceil(F.sum("n_shingles") * 2 / BLOCK_SHINGLES).alias("blocks"), F.count(F.lit(1)).alias("n"))
-        .where("n > 1").drop("n"), "shards")
+    shards = store.save(_distinct_shards(keys), "shards")
     # In a shard of several blocks a set goes to each pair of blocks that its own one is in.
     own = F.pmod(F.col("set_name"), F.col("blocks"))
     pairs = F.when(F.col("blocks") == 1, F.array(F.col("key"))).otherwise(F.transform(

@@ -158,3 +158,10 @@ def test_empty_tables(no_docs):
     assert ngram_join.near_duplicate_classes(no_docs).count() == 0
     assert ngram_join.drop_near_duplicates(no_docs).count() == 0
     assert repeated_text.remove_repeated_text(no_docs).count() == 0
+
+
+def test_shards_with_the_same_members_are_searched_once(spark):
+    members = {1: "ab", 2: "ab", 3: "abc", 4: "d", 5: "bc"}
+    rows = [(key, ord(name), 10) for key, names in members.items() for name in names]
+    shards = ngram_join._distinct_shards(spark.createDataFrame(rows, "key long, set_name long, n_shingles long"))
+    assert sorted((r.key, r.blocks) for r in shards.collect()) == [(1, 1), (3, 1), (5, 1)]
