@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_PARAMS, StrategyParams
-from ..functions.windows import series_window
+from ..functions.windows import dealt_by_series, series_window
 from ..operators import features, ledger, sentiment, signals, sizing, upsert, validation
 from ..sources.schemas import BAR_VALUE_COLUMNS
 from ..sources.warehouse import Warehouse
@@ -94,7 +94,7 @@ class DailyStrategy:
 
         # Bars before the change that its rolling windows look back on.
         reach = max(p.z_window + max(p.mom_lookback, p.rev_lookback), p.vol_lookback, p.adv_window) + 1
-        rows = inputs.join(changes, "ticker").withColumn("_old", F.col("date") < F.col("first_change"))
+        rows = dealt_by_series(inputs).join(changes, "ticker").withColumn("_old", F.col("date") < F.col("first_change"))
         back = Window.partitionBy("ticker", "_old").orderBy(F.desc("date"))
         rows = rows.withColumn("_n", F.row_number().over(back)).where(~F.col("_old") | (F.col("_n") <= reach))
         panel = features.with_market_features(rows, p).where("_row > 1")

@@ -8,7 +8,7 @@ from alphaloom.plans.daily import DailyStrategy
 from alphaloom.plans.pipeline import StrategyPipeline
 from alphaloom.sources import landing
 from alphaloom.sources.raw import RawInputs
-from alphaloom.sources.warehouse import Warehouse
+from alphaloom.sources.warehouse import Warehouse, list_children
 
 from .compare import assert_same_rows, spark_rows
 
@@ -48,6 +48,13 @@ def test_only_days_from_the_first_change_are_redone(landed):
     assert daily.warehouse.load("updates/again/changes").isEmpty()
 
 
+def test_signals_are_redone_by_many_tasks(landed):
+    # Few rows, but each costs much: they are dealt out by ticker, not merged into tasks by their size.
+    _, daily = landed
+    assert len([f for f in list_children(daily.warehouse.spark, daily.warehouse.path("updates/history/targets"))
+                if f.startswith("part-")]) > 1
+
+
 def test_an_account_continues_from_its_opening_state(spark, landed):
     _, daily = landed
     rows = daily.table("strategy").select("ticker", "date", "target_weight_raw", "exec_cost_bps",
